@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_FEWEST_FIT_ROWS = 3_000
+_MOST_FIT_ROWS = 1_000_000
+
 
 def fetch(rows: DataFrame, max_rows: int) -> pa.Table:
     """Collect a result whose size does not grow with the data; fail if it has over ``max_rows``."""
@@ -30,3 +34,18 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     """How many tasks to give ``rows``: one per core, unless they would be too small or too large."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
     return max(1, worthwhile, math.ceil(rows / most_rows))
+
+
+@contextmanager
+def laid_out_for_fitting(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    """``count`` rows, cached in a layout that depends on their unique ``key`` alone.
+
+    Spark ML draws its random numbers per partition and position. A fixed layout makes a seeded fit
+    repeatable, also when a lost executor's partitions are computed again.
+    """
+    tasks = task_count(rows.sparkSession, count, _FEWEST_FIT_ROWS, _MOST_FIT_ROWS)
+    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

@@ -27,6 +27,13 @@ def ranked_list(item: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", item.alias("item"))))["item"]
 
 
+def explode_ranked(rows: DataFrame, column: str, item: str) -> DataFrame:
+    """One row per ``item`` of a list, with its ``rank`` from 1. A row without items stays, with nulls."""
+    kept = [name for name in rows.columns if name != column]
+    exploded = rows.select(*kept, F.posexplode_outer(column).alias("rank", item))
+    return exploded.withColumn("rank", F.col("rank") + 1)
+
+
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 0 in the order of ``order_by``, which must be unique.
 

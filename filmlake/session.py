@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-MAX_CONCURRENT_JOBS = 10
+MAX_CONCURRENT_JOBS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,3 +37,21 @@ def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: It
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run unrelated jobs at once and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)
+
+
+class Once:
+    """Computes the value of each key a single time, also when concurrent jobs ask for it together."""
+
+    def __init__(self):
+        self._locks, self._values = {}, {}
+
+    def __call__[T](self, key: Hashable, compute: Callable[[], T]) -> T:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._values:
+                self._values[key] = compute()
+            return self._values[key]

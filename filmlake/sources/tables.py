@@ -61,3 +61,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read a table that jobs can do without; ``None`` if the folder lacks it."""
     return read_table(spark, data_dir, name) if path_exists(spark, table_path(data_dir, name)) else None
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream that picks up the files added to it."""
+    # A file stream wants a folder, but through a glob it also reads a table that is a single file.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -1,24 +1,25 @@
 """A shared local Spark session, and the folders of test tables named by TEST_DATA_DIR."""
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
 
+from filmlake.models.library import ModelLibrary
 from filmlake.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    # Started from elsewhere, Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -57,3 +58,16 @@ def each_dir(request, data_root):
     if request.param == "odd" and not folder.exists():
         pytest.skip("no odd copy of the tables")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, small_dir, tmp_path_factory):
+    """A store with every model fitted to the small tables, at its default settings."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    assert ModelLibrary.open(spark, small_dir, folder).train() == {}
+    return folder
+
+
+@pytest.fixture(scope="session")
+def library(spark, small_dir, model_dir):
+    return ModelLibrary.open(spark, small_dir, model_dir)
