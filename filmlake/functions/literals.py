@@ -2,7 +2,8 @@
 
 A value such as ``[{'id': 7, 'name': "Children's", 'parent': None}]`` is nearly JSON. It is
 rewritten by quote-aware patterns and handed to Spark's JSON reader, so no row leaves the JVM.
-Null, text that does not parse and values that are no list all count as the empty list.
+Most lists have the exact layout that Python prints; one pattern recognises those, and they skip
+the rewriting. Null, text that does not parse and values that are no list count as the empty list.
 """
 
 from __future__ import annotations
@@ -15,6 +16,12 @@ _NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 _CONSTANT = r"None|True|False"
 _TRAILING_COMMA = r",(?=\s*+[\]}])"
 
+_PRINTED_FIELD = rf"'\w++': (?>'[^'\\\r\n]*+'|[0-9]++|{_CONSTANT}|{_STRING})"
+_NEXT_PRINTED_ELEMENT = rf"\G(?:\A\[|(?!\A), )\{{(?:{_PRINTED_FIELD}(?:, |(?=\}})))*+\}}"
+_PRINTED_ENTRY = r"""\{'id': [0-9]++, 'name': (?:'[^'\\\r\n]++'|"[^"\\\r\n]++")\}"""
+_PRINTED_ENTRIES = rf"\A\[(?:{_PRINTED_ENTRY}(?:, {_PRINTED_ENTRY})*+)?\]\z"
+_PRINTED_NAME = r"""(?s)'name': (['"])(.*?)\1"""
+
 _LIST_OUTLINE = r'\A\s*+\[[\s\[\]{},:"]*+\z'
 _OUTLINE_TRAILING_COMMA = rf'(?<=["\]}}])\s*+{_TRAILING_COMMA}'
 
@@ -24,20 +31,26 @@ _NEXT_TRAILING_COMMA = rf"""\G((?:[^'",]++|{_STRING}|,(?!\s*+[\]}}]))*+),"""
 
 _ASTRAL_ESCAPE = r"\\U(?=(?:000[1-9a-fA-F]|0010)\p{XDigit}{4})"
 _PLAIN_BACKSLASH = r"""\\(?![ubfnrt'"])"""
+_RAW_TABS = {"allowUnquotedControlChars": "true"}
 
 
 def list_length(text: Column) -> Column:
     """The number of top-level elements of the list, whatever their kind."""
-    outline = F.regexp_replace(text, f"{_STRING}|{_CONSTANT}|{_NUMBER}", '""')
-    outline = F.regexp_replace(outline, _OUTLINE_TRAILING_COMMA, "")
-    return F.coalesce(_bind(outline, _outline_length), F.lit(0))
+
+    def count(marks: Column) -> Column:
+        is_printed = text.endswith("}]") & marks.rlike(r"\A#++\]\z")
+        return F.when(is_printed, F.length(marks) - 1).otherwise(_any_length(text))
+
+    return _bind(F.regexp_replace(text, _NEXT_PRINTED_ELEMENT, "#"), count)
 
 
 def list_names(text: Column) -> Column:
     """The non-empty ``name`` of each element, in order; none unless all elements are dictionaries."""
-    elements = F.from_json(_as_json(text), "array<struct<name: string>>")
+    elements = F.from_json(_as_json(text), "array<struct<name: string>>", _RAW_TABS)
     names = _bind(elements, lambda found: F.when(F.forall(found, lambda one: one.isNotNull()), found["name"]))
-    return F.coalesce(F.filter(names, lambda name: name != ""), F.array())
+    of_any_list = F.coalesce(F.filter(names, lambda name: name != ""), F.array())
+    of_printed_list = F.regexp_extract_all(text, F.lit(_PRINTED_NAME), 2)
+    return F.when(text.rlike(_PRINTED_ENTRIES), of_printed_list).otherwise(of_any_list)
 
 
 def joined_names(text: Column) -> Column:
@@ -48,7 +61,12 @@ def joined_names(text: Column) -> Column:
 def first_name(text: Column, default: str) -> Column:
     """The ``name`` of the first element: ``default`` if there is none, and null if it is ``None``."""
     element = F.from_json(F.get_json_object(_as_json(text, start=r"\{"), "$[0]"), "map<string, string>")
-    return _bind(element, lambda first: F.when(F.map_contains_key(first, "name"), first["name"]).otherwise(default))
+    name = _bind(element, lambda first: F.when(F.map_contains_key(first, "name"), first["name"]).otherwise(default))
+    return (
+        F.when(text == "[]", default)
+        .when(text.rlike(_PRINTED_ENTRIES), F.regexp_extract(text, _PRINTED_NAME, 2))
+        .otherwise(name)
+    )
 
 
 def _bind(value: Column, use) -> Column:
@@ -56,6 +74,12 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _any_length(text: Column) -> Column:
+    outline = F.regexp_replace(text, f"{_STRING}|{_CONSTANT}|{_NUMBER}", '""')
+    outline = F.regexp_replace(outline, _OUTLINE_TRAILING_COMMA, "")
+    return F.coalesce(_bind(outline, _outline_length), F.lit(0))
+
+
 def _outline_length(outline: Column) -> Column:
     # An outline holds no letters, so "true" comes second only if exactly one value precedes it.
     is_one_value = F.get_json_object(F.concat(F.lit("["), outline, F.lit(",true]")), "$[1]") == "true"
@@ -67,7 +91,7 @@ def _as_json(text: Column, start: str = "") -> Column:
     rewritten = F.regexp_replace(text, _NEXT_CONSTANT, "$1null")
     rewritten = F.regexp_replace(rewritten, _NEXT_TRAILING_COMMA, "$1")
     rewritten = _bind(rewritten, lambda json: F.when(json.contains("\\"), _json_escapes(json)).otherwise(json))
-    return F.when(text.rlike(rf"\A\s*+\[\s*+{start}") & (list_length(text) > 0), rewritten)
+    return F.when(text.rlike(rf"\A\s*+\[\s*+{start}") & (_any_length(text) > 0), rewritten)
 
 
 def _json_escapes(text: Column) -> Column:

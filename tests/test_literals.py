@@ -51,6 +51,15 @@ HAND_WRITTEN = [
     "[1 2]",
     "[NoneNone]",
     "[{'name': 'raw\nbreak'}]",
+    "[{'name': 'raw\ttab'}]",
+    "##]",
+    "[#]",
+    ", {'id': 1}]",
+    "[{'id': 1}#]",
+    "[{'id': 1}[{'id': 2}]",
+    "[{}, {'id': 1.5}, {'id': 2, }]",
+    """[{'id': 1, 'name': "'name': 'inner'"}, {'id': 2, 'name': 'a "b"\u2028c'}]""",
+    "[{'id': 1, 'name': ''}, {'id': 2, 'name': 'Second'}]",
 ]
 
 
@@ -60,9 +69,9 @@ def random_literals():
 
     def element():
         name = None if rng.random() < 0.2 else "".join(rng.choices(pieces, k=rng.randrange(7)))
-        return {"id": rng.randrange(99), "name": name, "lead": rng.random() < 0.5}
+        return {"id": rng.randrange(99), "name": name} | rng.choice([{}, {}, {"lead": True}, {"lead": False}])
 
-    whole = [rng.choice([repr, ascii])([element() for _ in range(rng.randrange(5))]) for _ in range(600)]
+    whole = [rng.choice([repr, ascii])([element() for _ in range(rng.randrange(5))]) for _ in range(1500)]
     return whole + [text[: rng.randrange(len(text))] for text in whole[:200]]
 
 
