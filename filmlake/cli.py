@@ -8,13 +8,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake.films.catalogue import Catalogue
 from filmlake.films.features import NoFilmsError
 from filmlake.films.updates import apply_updates
 from filmlake.models import inspection
+from filmlake.models.clustering import DBSCAN, HIERARCHICAL, KMEANS, Clusterings
 from filmlake.models.library import CLUSTERINGS, MODEL_NAMES, ModelLibrary, list_models
-from filmlake.models.specs import COMPARED_MODELS, REVENUE, SUCCESS, served_models
+from filmlake.models.specs import COMPARED_MODELS, SERVED_MODELS, SPECS
 from filmlake.models.store import ModelStore
 from filmlake.operators.bounded import small_table
+from filmlake.serving.answers import score_films
 from filmlake.serving.requests import BODY_FIELDS, CLASSIFY_ROUTE, RECOMMEND_ROUTE, REVENUE_ROUTE, admit_bodies
 from filmlake.serving.service import FilmService
 from filmlake.session import build_session
@@ -40,11 +43,10 @@ _LOGS = {
     "clusters": ("cluster_requests", FilmService.answer_clusters),
 }
 
-_SERVED = served_models(REVENUE) + served_models(SUCCESS)
 _REPORTS: dict[str, Callable[[SparkSession, ModelLibrary], DataFrame]] = {
-    "metrics": lambda spark, library: inspection.metrics_table(spark, library.available(_SERVED)),
+    "metrics": lambda spark, library: inspection.metrics_table(spark, library.available(SERVED_MODELS)),
     "comparison": lambda spark, library: inspection.comparison(spark, library.available(COMPARED_MODELS)),
-    "importances": lambda spark, library: inspection.feature_importances(spark, library.available(_SERVED)),
+    "importances": lambda spark, library: inspection.feature_importances(spark, library.available(SERVED_MODELS)),
     "revenue-tree": lambda _, library: inspection.tree_nodes(library.get("revenue_tree")),
     "success-tree": lambda _, library: inspection.tree_nodes(library.get("decision_tree")),
     "clusterings": lambda _, library: library.get(CLUSTERINGS).metrics,
@@ -83,6 +85,18 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--only", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES, metavar="MODEL")
     train.add_argument("--refit", action="store_true", help="also fit models that the store has, as new versions")
 
+    cluster = command("cluster", _cluster, "data", "models")
+    cluster.add_argument("--hierarchical", type=int, default=HIERARCHICAL.settings["n_clusters"], metavar="CLUSTERS")
+    cluster.add_argument("--kmeans", type=int, nargs="+", default=[KMEANS.settings["n_clusters"]], metavar="CLUSTERS")
+    cluster.add_argument("--eps", type=float, default=DBSCAN.settings["eps"], help="the radius of DBSCAN")
+    cluster.add_argument("--min-samples", type=int, default=DBSCAN.settings["min_samples"], help="films to a core")
+
+    score = command("score", _score, "data", "models", "output")
+    score.add_argument("--only", nargs="+", choices=SPECS, default=SERVED_MODELS, metavar="MODEL")
+
+    rules = command("rules", _rules, "data", "models")
+    rules.add_argument("model", choices=["revenue_tree", "decision_tree", "baseline_tree"])
+
     answer = command("answer", _answer, "data", "models", "output")
     answer.add_argument("log", choices=_LOGS)
     answer.add_argument("--requests", help="folder that holds the log, if it is not the data folder")
@@ -142,6 +156,29 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit("\n".join(f"{name} was not fitted: {error}" for name, error in failures.items()))
 
 
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cluster the films with other settings, and store the result as a new version."""
+    specs = [
+        HIERARCHICAL.tuned(n_clusters=options.hierarchical),
+        *[KMEANS.tuned(n_clusters=count) for count in sorted(set(options.kmeans))],
+        DBSCAN.tuned(eps=options.eps, min_samples=options.min_samples),
+    ]
+    clusterings = Clusterings.fit(Catalogue.read(spark, options.data).facts, specs)
+    ModelStore(spark, options.models).save(CLUSTERINGS, clusterings)
+    _show(clusterings.metrics)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each model's prediction for every film."""
+    library = ModelLibrary.open(spark, options.data, options.models)
+    score_films(library.available(options.only), library.catalogue.facts).write.parquet(options.output)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the rules of a decision tree."""
+    print(inspection.tree_text(ModelLibrary.open(spark, options.data, options.models).get(options.model)))
+
+
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write one JSON response per request of a log."""
     table, respond = _LOGS[options.log]

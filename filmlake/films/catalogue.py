@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.literals import first_name, joined_names, list_length
 from filmlake.functions.numbers import parse_film_id, parse_number
-from filmlake.functions.text import strip_space
+from filmlake.functions.text import is_blank
 from filmlake.operators.joins import lookup
 from filmlake.sources.tables import read_optional_table, read_table
 from filmlake.storage import checkpoint
@@ -98,7 +98,7 @@ class Catalogue:
                 keywords = keywords.groupBy("film_id").agg(F.min_by("keywords", "row_id").alias("keywords"))
             films = lookup(films, keywords.select("film_id", "keywords"), on=["film_id"], spread_by=["row_id"])
         texts = films.fillna("").select("row_id", F.concat_ws(" ", "genres", "overview", "keywords").alias("text"))
-        return texts.where(strip_space(F.col("text")) != "") if drop_blank else texts
+        return texts.where(~is_blank(F.col("text"))) if drop_blank else texts
 
 
 def _by_film(records: DataFrame) -> DataFrame:

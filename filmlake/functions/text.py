@@ -17,6 +17,11 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is missing, empty or only Unicode white space."""
+    return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
+
+
 def search_key(typed: Column) -> Column:
     """What a typed title is matched by: stripped and lower-cased, and empty if nothing was typed."""
     return F.lower(strip_space(F.coalesce(typed, F.lit(""))))

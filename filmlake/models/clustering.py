@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlake.films.features import CLUSTER_FEATURES, can_cluster, require_films, with_features
 from filmlake.functions.display import percent
-from filmlake.operators.bounded import small_table
+from filmlake.operators.bounded import fetch, small_table
 from filmlake.operators.dbscan import NOISE, dbscan
 from filmlake.operators.joins import lookup
 from filmlake.operators.kmeans import kmeans
@@ -28,6 +28,7 @@ MEMBERS_SHOWN = 20
 # The silhouette needs several groups per cluster, and the number of groups is bounded.
 MAX_SILHOUETTE_CLUSTERS = 1000
 
+_MAX_CLUSTERINGS = 10_000
 _ALGORITHMS = {"hierarchical": ward, "kmeans": kmeans, "dbscan": dbscan}
 
 _METRICS = (
@@ -48,6 +49,10 @@ class ClusterSpec:
         """What the result is kept under. There can be one k-means result for each number of clusters."""
         return f"kmeans-{self.settings['n_clusters']}" if self.method == "kmeans" else self.method
 
+    def tuned(self, **settings: float) -> ClusterSpec:
+        """The same method with some settings changed, such as ``n_clusters=8``."""
+        return ClusterSpec(self.method, {**self.settings, **settings})
+
 
 HIERARCHICAL = ClusterSpec("hierarchical", {"n_clusters": 5})
 KMEANS = ClusterSpec("kmeans", {"n_clusters": 5})
@@ -67,24 +72,24 @@ class FilmSpace:
     def __init__(self, films: DataFrame):
         self.features = cluster_features(films)
         vector = F.array(*Scaler.fit(self.features, CLUSTER_FEATURES).scaled())
-        vectors = self.features.select("row_id", vector.alias("vector"))
-        self._points = checkpoint(
-            vectors.groupBy("vector").agg(F.min("row_id").alias("id"), F.count("*").alias("weight"))
-        )
-        self._point_of_film = checkpoint(
-            lookup(vectors, self._points, on=["vector"], spread_by=["row_id"]).select("row_id", "id")
-        )
+        vectors = self.features.select("row_id", vector.alias("vector")).withColumn("digest", F.xxhash64("vector"))
+        # With a hash in front, sorts hardly ever have to compare whole vectors.
+        point = ["digest", "vector"]
+        points = checkpoint(vectors.groupBy(*point).agg(F.min("row_id").alias("id"), F.count("*").alias("weight")))
+        repeated = lookup(vectors, points.where("weight > 1"), on=point, spread_by=["row_id"], how="inner")
+        self.points = points.drop("digest")
+        self._copies = checkpoint(repeated.where("row_id != id").select("row_id", "id"))
 
     def labels(self, spec: ClusterSpec) -> DataFrame:
         """Cluster the films: ``(clustering, row_id, cluster_id)``, clusters numbered in file order."""
-        of_points = _ALGORITHMS[spec.method](self._points, **spec.settings)
-        of_films = lookup(self._point_of_film, of_points, on=["id"], spread_by=["row_id"])
-        return checkpoint(of_films.select(F.lit(spec.name).alias("clustering"), "row_id", "cluster_id"))
+        of_points = checkpoint(_ALGORITHMS[spec.method](self.points, **spec.settings))
+        of_copies = lookup(self._copies, of_points, on=["id"], spread_by=["row_id"]).select("row_id", "cluster_id")
+        return checkpoint(of_copies.union(of_points).select(F.lit(spec.name).alias("clustering"), "*"))
 
-    def measure(self, spec: ClusterSpec, labels: DataFrame) -> DataFrame:
+    def measure(self, spec: ClusterSpec, labels: DataFrame, with_silhouette: bool = True) -> DataFrame:
         """One row on the quality of ``labels``. There is no silhouette if any film is noise."""
         is_noise = F.col("cluster_id") == NOISE
-        points = self._points.join(labels.select(F.col("row_id").alias("id"), "cluster_id"), "id")
+        points = self.points.join(labels.select(F.col("row_id").alias("id"), "cluster_id"), "id")
         films, n_clusters, n_noise, inertia = (
             _scatter(points)
             .agg(
@@ -95,7 +100,7 @@ class FilmSpace:
             )
             .first()
         )
-        can_score = n_noise == 0 and n_clusters <= MAX_SILHOUETTE_CLUSTERS
+        can_score = with_silhouette and n_noise == 0 and n_clusters <= MAX_SILHOUETTE_CLUSTERS
         score = silhouette(checkpoint(points)) if can_score else Silhouette()
         density = spec.settings.get("eps"), spec.settings.get("min_samples")
         row = (spec.name, films, n_clusters, n_noise, inertia, *score, *density)
@@ -119,17 +124,23 @@ class Clusterings:
     metrics: DataFrame
 
     @classmethod
-    def fit(cls, films: DataFrame, specs: Sequence[ClusterSpec] = DEFAULT_CLUSTERINGS) -> Clusterings:
-        """Cluster ``Catalogue.facts`` in each way, side by side."""
+    def fit(
+        cls, films: DataFrame, specs: Sequence[ClusterSpec] = DEFAULT_CLUSTERINGS, with_silhouette: bool = True
+    ) -> Clusterings:
+        """Cluster ``Catalogue.facts`` in each way, side by side. The silhouette is the one costly metric."""
         space = FilmSpace(films)
 
         def run(spec: ClusterSpec) -> tuple[DataFrame, DataFrame]:
             labels = space.labels(spec)
-            return labels, space.measure(spec, labels)
+            return labels, space.measure(spec, labels, with_silhouette)
 
         labels, metrics = zip(*map_concurrently(films.sparkSession, run, specs))
         return cls(space.features, reduce(DataFrame.unionByName, labels), reduce(DataFrame.unionByName, metrics))
 
+    def names(self) -> list[str]:
+        """The names of the clusterings."""
+        return fetch(self.metrics.select("clustering"), _MAX_CLUSTERINGS)["clustering"].to_pylist()
+
     def distribution(self) -> DataFrame:
         """The ``size`` of each cluster and its ``percent`` of the films; noise is cluster -1."""
         sizes = self.labels.groupBy("clustering", "cluster_id").agg(F.count("*").alias("size"))

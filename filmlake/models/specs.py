@@ -80,6 +80,8 @@ SPECS = {
     )
 }
 
+SERVED_MODELS = tuple(name for name, spec in SPECS.items() if spec.model_type)
+
 # The ensembles and four baselines on one split, in the order that settles equal accuracies.
 COMPARED_MODELS = (
     "baseline_logistic",
@@ -93,4 +95,4 @@ COMPARED_MODELS = (
 
 def served_models(task: Task) -> list[str]:
     """The names of the models that answer calls for a task."""
-    return [spec.name for spec in SPECS.values() if spec.task is task and spec.model_type]
+    return [name for name in SERVED_MODELS if SPECS[name].task is task]

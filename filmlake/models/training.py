@@ -24,7 +24,7 @@ from filmlake.functions.numbers import finite, or_zero
 from filmlake.models.knn import NeighbourVote
 from filmlake.models.specs import SUCCESS, TASKS, ModelSpec, Task
 from filmlake.operators.boosting import BoostedTrees
-from filmlake.operators.bounded import fetch, laid_out_for_fitting, small_table
+from filmlake.operators.bounded import fetch, lay_out_for_fitting, small_table
 from filmlake.operators.encoding import CategoryCodes
 from filmlake.operators.holdout import TEST, TRAIN, with_balanced_weights, with_split
 from filmlake.operators.scaling import Scaler
@@ -66,6 +66,10 @@ class Examples:
         rows = with_features(codes.encode(labelled, "row_id"), task.features)
         return cls(checkpoint(rows.select("row_id", *task.features, "label")), codes)
 
+    def split(self, spec: ModelSpec, *sides: str) -> DataFrame:
+        """The rows on the given sides of a model's hold-out split, each with its ``split``."""
+        return with_split(self.rows, "row_id", spec.test_share, spec.seed).where(F.col("split").isin(*sides))
+
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -80,8 +84,7 @@ class FittedModel:
     @classmethod
     def fit(cls, spec: ModelSpec, examples: Examples, measure: bool = True) -> FittedModel:
         """Fit on the training split and ``measure`` on both; a neighbour vote only on the test split."""
-        rows = with_split(examples.rows, "row_id", spec.test_share, spec.seed)
-        training = require_films(rows.where(F.col("split") == TRAIN), f"training {spec.name}")
+        training = require_films(examples.split(spec, TRAIN), f"training {spec.name}")
         features = spec.task.features
         scaler = Scaler.identity(features) if spec.algorithm in _TREES else Scaler.fit(training, features)
         predictor = _fit_predictor(spec, training.select("row_id", F.array(*scaler.scaled()).alias("vector"), "label"))
@@ -89,8 +92,7 @@ class FittedModel:
         if not measure:
             return model
 
-        if isinstance(predictor, NeighbourVote):
-            rows = rows.where(F.col("split") == TEST)
+        rows = examples.split(spec, TEST) if spec.algorithm == "knn" else examples.split(spec, TRAIN, TEST)
         measured = fetch(spec.task.measure(model.predict(rows), ["split"]), max_rows=2).to_pylist()
         return replace(model, metrics={row.pop("split"): row for row in measured})
 
@@ -158,7 +160,4 @@ def _fit_predictor(spec: ModelSpec, training: DataFrame) -> PipelineModel | Neig
         training = with_balanced_weights(training)
     else:
         estimator = _TREES[spec.algorithm](**spec.settings, seed=spec.seed)
-
-    with laid_out_for_fitting(training, "row_id", count) as cached:
-        fitted = estimator.fit(cached)
-    return fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted])
+    return PipelineModel([estimator.fit(lay_out_for_fitting(training, "row_id", count))])

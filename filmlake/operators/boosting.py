@@ -11,10 +11,15 @@ take the step that as many single trees would. Set it to 1 for strictly sequenti
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.storage import checkpoint
@@ -30,27 +35,35 @@ class BoostedTrees:
         self._trees, self._learning_rate, self._trees_per_step, self._seed = trees, learning_rate, trees_per_step, seed
         self._tree_settings = tree_settings
 
-    def fit(self, rows: DataFrame) -> PipelineModel:
-        """A model that adds ``prediction``."""
-        mean = rows.agg(F.avg("label")).first()[0]
-        residuals = rows.select("features", (F.col("label") - mean).alias("label"))
-        forests, weights = [], {}
-        for grown in range(0, self._trees, self._trees_per_step):
-            size, column = min(self._trees_per_step, self._trees - grown), f"_step_{len(forests)}"
-            residuals = checkpoint(residuals)
-            forest = RandomForestRegressor(
+    def fit(self, rows: DataFrame) -> GBTRegressionModel:
+        """An ordinary Spark ML model, whose first tree is a single leaf that predicts the mean."""
+        latest, step = DecisionTreeRegressor(maxDepth=0).fit(rows), 1.0
+        trees, weights = [latest], [step]
+        for number, grown in enumerate(range(0, self._trees, self._trees_per_step)):
+            residual = F.col("label") - step * F.col("prediction")
+            rows = checkpoint(latest.transform(rows).select("features", residual.alias("label")))
+            size = min(self._trees_per_step, self._trees - grown)
+            latest = RandomForestRegressor(
                 numTrees=size,
                 bootstrap=False,
                 featureSubsetStrategy="all",
-                predictionCol=column,
-                seed=self._seed + len(forests) * _SEED_STRIDE,
+                seed=self._seed + number * _SEED_STRIDE,
                 **self._tree_settings,
-            ).fit(residuals)
-            forests.append(forest)
-            weights[column] = 1 - (1 - self._learning_rate) ** size
-            left = F.col("label") - weights[column] * F.col(column)
-            residuals = forest.transform(residuals).select("features", left.alias("label"))
-
-        steps = " + ".join(f"{weight!r}D * {column}" for column, weight in weights.items())
-        total = f"SELECT * EXCEPT ({', '.join(weights)}), {mean!r}D + {steps} AS prediction FROM __THIS__"
-        return PipelineModel([*forests, SQLTransformer(statement=total)])
+            ).fit(rows)
+            step = 1 - (1 - self._learning_rate) ** size
+            trees += latest.trees
+            weights += [step / size] * size
+        return _weighted_sum(rows.sparkSession, trees, weights)
+
+
+def _weighted_sum(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
+    """Spark offers the constructor of a boosted model on the JVM only."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        java_trees[index], java_weights[index] = tree._java_obj, weight
+    uid = f"boosted_{trees[0].uid}"
+    return GBTRegressionModel(regression.GBTRegressionModel(uid, java_trees, java_weights, trees[0].numFeatures))

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filmlake.storage import checkpoint
+
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_ROWS = 500_000
+
+_ENTRY_OVERHEAD_BYTES = 64
 _FEWEST_FIT_ROWS = 3_000
 _MOST_FIT_ROWS = 1_000_000
 
@@ -23,6 +29,20 @@ def fetch(rows: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
+def fits_broadcast(text: str, max_bytes: int = BROADCAST_BYTES) -> Column:
+    """An aggregate: whether a table keyed by the column ``text`` takes at most ``max_bytes`` in memory."""
+    return F.coalesce(F.sum(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES), F.lit(0)) <= max_bytes
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, and mark them for broadcasting if they are counted to be few.
+
+    Adaptive execution would find that out too, but only after shuffling the other side of the join.
+    """
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a local relation, which needs no task or Python worker to read."""
     struct = StructType.fromDDL(schema)
@@ -36,16 +56,12 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
-@contextmanager
-def laid_out_for_fitting(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
-    """``count`` rows, cached in a layout that depends on their unique ``key`` alone.
+def lay_out_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """``count`` rows, checkpointed in a layout that depends on their unique ``key`` alone.
 
-    Spark ML draws its random numbers per partition and position. A fixed layout makes a seeded fit
-    repeatable, also when a lost executor's partitions are computed again.
+    Spark ML draws its random numbers per partition and position, so a fixed layout makes a seeded
+    fit repeatable, also when an executor is lost. The checkpoint also keeps the query plan out of
+    the hundreds of short tasks that an iterative fit sends.
     """
     tasks = task_count(rows.sparkSession, count, _FEWEST_FIT_ROWS, _MOST_FIT_ROWS)
-    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key).drop(key))

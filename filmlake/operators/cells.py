@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,21 +73,16 @@ class KdTree:
         return dict(group_rows(self.leaf_of(points), np.arange(len(points))))
 
     def leaves_within(
-        self, points: np.ndarray, radii: np.ndarray, enters: Callable[..., np.ndarray] | None = None
+        self, points: np.ndarray, radius: Callable[[np.ndarray, np.ndarray], np.ndarray | float]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Leaves and rows, pairwise, where the leaf's box lies within the row's radius.
-
-        ``enters(rows, nodes)`` can bar a row from a node and all below it.
-        """
+        """Leaves and rows, pairwise, where the leaf's box lies within ``radius(rows, nodes)`` of the row."""
         leaves, visitors = [], []
         pending = [(np.zeros(len(points), dtype=np.int64), np.arange(len(points)))]
         while pending:
             nodes, rows = pending.pop()
             at = points[rows]
             gaps = np.clip(at, self.low[nodes], self.high[nodes]) - at
-            reached = np.einsum("ij,ij->i", gaps, gaps) <= radii[rows] ** 2 * (1 + 1e-12)
-            if enters:
-                reached &= enters(rows, nodes)
+            reached = np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) <= radius(rows, nodes) * (1 + 1e-12)
             child = self.child[nodes]
             at_leaf, descends = reached & (child == 0), reached & (child > 0)
             leaves.append(nodes[at_leaf])
@@ -97,7 +92,7 @@ class KdTree:
                 pending.append((nodes[start : start + _PAIRS_PER_STEP], rows[start : start + _PAIRS_PER_STEP]))
         return np.concatenate(leaves), np.concatenate(visitors)
 
-    def lowest_below(self, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def lowest_below(self, leaves: Sequence[int], values: Sequence[int]) -> np.ndarray:
         """For each node, the lowest of the integers given for the leaves under it."""
         lowest = np.full(len(self.child), np.iinfo(np.int64).max)
         lowest[leaves] = values
@@ -142,24 +137,28 @@ class Cells:
 
         return checkpoint(points.withColumn("bucket", cell_of("vector")))
 
-    def visit(self, points: DataFrame, lowest_labels: DataFrame | None = None) -> DataFrame:
+    def visit(
+        self, points: DataFrame, by: str | None = None, reach: Callable[..., np.ndarray] | None = None
+    ) -> DataFrame:
         """Repeat each row for every ``bucket`` that comes within its ``radius``.
 
-        Given ``lowest_labels``, one ``(bucket, label)`` per cell, a row only visits cells whose
-        label is below its own.
+        When placed points search each other, the radius can depend on who lives in a cell. It is
+        then ``reach(radius, own, lowest)``, from the row's value in the whole-number column ``by``
+        and the lowest such value in the cell.
         """
         shared, lowest = self._shared, None
-        if lowest_labels is not None:
-            known = fetch(lowest_labels, MAX_BUCKETS)
-            lowest = self._tree.lowest_below(known["bucket"].to_numpy(), known["label"].to_numpy())
+        if by:
+            known = fetch(points.groupBy("bucket").agg(F.min(by).alias(by)), MAX_BUCKETS)
+            lowest = self._tree.lowest_below(known["bucket"].to_numpy(), known[by].to_numpy())
 
         @F.arrow_udf("array<int>")
-        def cells_within(vectors: pa.Array, radii: pa.Array, labels: pa.Array) -> pa.Array:
-            own = labels.to_numpy()
-            enters = None if lowest is None else lambda rows, nodes: lowest[nodes] < own[rows]
-            cells, rows = KdTree(**shared.value).leaves_within(to_matrix(vectors), radii.to_numpy(), enters)
-            return to_lists(cells[np.argsort(rows)].astype(np.int32), np.bincount(rows, minlength=len(own)))
-
-        label = F.lit(0) if lowest is None else F.col("label")
-        routed = checkpoint(points.withColumn("bucket", cells_within("vector", "radius", label)))
+        def cells_within(vectors: pa.Array, radii: pa.Array, values: pa.Array) -> pa.Array:
+            radii, values = radii.to_numpy(), values.to_numpy()
+            cells, rows = KdTree(**shared.value).leaves_within(
+                to_matrix(vectors),
+                lambda rows, nodes: reach(radii[rows], values[rows], lowest[nodes]) if by else radii[rows],
+            )
+            return to_lists(cells[np.argsort(rows)].astype(np.int32), np.bincount(rows, minlength=len(radii)))
+
+        routed = checkpoint(points.withColumn("bucket", cells_within("vector", "radius", by or F.lit(0))))
         return routed.withColumn("bucket", F.explode("bucket"))

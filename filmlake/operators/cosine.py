@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import cheapest_cells, first_k, group_rows
+from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, to_lists
 from filmlake.operators.bounded import fetch, small_table
-from filmlake.operators.ranking import top_k
+from filmlake.operators.ranking import first_copies, top_k
 from filmlake.operators.tfidf import MAX_VOCABULARY
 from filmlake.operators.tiles import TILE_ROWS, apply_in_tiles
 from filmlake.storage import checkpoint
@@ -34,15 +34,15 @@ from filmlake.storage import checkpoint
 SCORE_DECIMALS = 9
 _SCORE_ERROR = 10.0**-SCORE_DECIMALS
 
-_PROBED_TERMS = 3
+_HEAVIEST_TERMS = 5
 _CHAMPIONS_PER_TERM = 64
-_BLOCK_POSTINGS = 256
+_BLOCK_POSTINGS = 2048
 _MAX_BANDS = 16
 _BANDS_PER_TILE = 8
 _DENSE_SHARE = 1 / 16
 _CELLS_PER_STEP = 2**19
 
-_MATCHES = "id bigint, match_id bigint, score double"
+_MATCHES = "id bigint, k int, match_id bigint, score double"
 
 
 def most_similar(vectors: DataFrame, wanted: DataFrame, max_k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -54,31 +54,27 @@ def most_similar(vectors: DataFrame, wanted: DataFrame, max_k: int, tile_rows: i
     """
     queries = checkpoint(vectors.join(wanted, "id"))
     # Ties go to the lower id, so later copies of one vector can never be on anyone's list.
-    documents = checkpoint(top_k(vectors, ["term_ids", "weights"], ["id"], max_k + 1).drop("rank"))
+    documents = checkpoint(_with_norms(first_copies(vectors, ["term_ids", "weights"], max_k + 1)))
     blocks = F.broadcast(_term_blocks(documents, tile_rows))
-
-    probed = apply_in_tiles(
-        _probes(queries, blocks), _champions(documents, blocks, max_k), _search_tile, _MATCHES, tile_rows
-    )
-    floors = _best(probed, queries, max_k).where("rank = k").select("id", F.col("score").alias("floor"))
-    queries = checkpoint(queries.join(floors, "id", "left").fillna(0.0, "floor"))
+    queries = checkpoint(_with_norms(_with_floors(queries, documents, blocks, max_k, tile_rows)))
 
     norm, bands = F.col("norm"), F.col("bands")
     needed = F.col("floor") - _SCORE_ERROR
-    bucket = (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket")
-    residents = (
-        _remainders(documents, blocks)
-        .withColumn("band", F.least(F.ceil(norm * bands), bands))
-        .select(bucket, *documents.columns)
-    )
+    residents = _block_entries(documents, blocks).withColumn("band", F.least(F.ceil(norm * bands), bands))
     visitors = (
-        _remainders(queries, blocks)
+        _block_entries(queries, blocks)
         .where(norm >= needed)
         .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(needed / norm * bands), F.lit(1)), bands)))
-        .select(bucket, *queries.columns)
     )
-    found = apply_in_tiles(visitors, residents, _search_tile, _MATCHES, tile_rows)
-    return _best(found, queries, max_k).drop("k")
+    shipped = [
+        (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket"),
+        "id",
+        *[F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")],
+    ]
+    found = apply_in_tiles(
+        visitors.select(*shipped, "k", "floor"), residents.select(*shipped), _search_tile, _MATCHES, tile_rows
+    )
+    return _best(found, max_k).drop("k")
 
 
 def _term_blocks(documents: DataFrame, tile_rows: int) -> DataFrame:
@@ -98,42 +94,52 @@ def _term_blocks(documents: DataFrame, tile_rows: int) -> DataFrame:
     return small_table(documents.sparkSession, rows, "term_id int, block int, bands int")
 
 
-def _probes(queries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each query, whole, in the blocks of its heaviest terms."""
-    heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _PROBED_TERMS)
-    return (
-        queries.withColumn("term_id", F.explode(heaviest["term_ids"]))
-        .join(blocks, "term_id")
-        .select(F.col("block").alias("bucket"), *queries.columns, F.lit(0.0).alias("floor"))
+def _with_floors(queries: DataFrame, documents: DataFrame, blocks: DataFrame, max_k: int, tile_rows: int) -> DataFrame:
+    """Add ``floor``: each query's k-th best score among the champions of its heaviest terms, or 0."""
+    heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _HEAVIEST_TERMS)
+    each_term = F.inline(heaviest).alias("weight", "term_id")
+    probes, candidates = queries.select("*", each_term), documents.select("*", each_term)
+    champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], max(_CHAMPIONS_PER_TERM, max_k + 1))
+    shipped = [F.col("block").alias("bucket"), "id", "term_ids", "weights"]
+    probed = apply_in_tiles(
+        probes.join(blocks, "term_id").select(*shipped, "k", F.lit(0.0).alias("floor")),
+        checkpoint(champions.join(blocks, "term_id").select(*shipped)),
+        _search_tile,
+        _MATCHES,
+        tile_rows,
     )
+    floors = _best(probed, max_k).where("rank = k").select("id", F.col("score").alias("floor"))
+    return queries.join(floors, "id", "left").fillna(0.0, "floor")
+
+
+def _with_norms(vectors: DataFrame) -> DataFrame:
+    """Add ``norms``: for each entry, a tight upper bound on the norm of the vector from there on."""
 
+    @F.arrow_udf("array<double>")
+    def norms(weights: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(weights).to_numpy()
+        totals = np.concatenate([[0], np.cumsum(np.square(pc.list_flatten(weights).to_numpy()))])
+        slack = np.spacing(totals[-1]) * (lengths + 1)
+        return to_lists(np.sqrt(np.repeat(totals[np.cumsum(lengths)] + slack, lengths) - totals[:-1]), lengths)
 
-def _champions(documents: DataFrame, blocks: DataFrame, max_k: int) -> DataFrame:
-    """Per block, the whole documents in which one of its terms weighs most."""
-    postings = documents.select("id", F.inline(F.arrays_zip("term_ids", "weights"))).toDF("id", "term_id", "weight")
-    best = top_k(postings, ["term_id"], [F.desc("weight"), "id"], max(_CHAMPIONS_PER_TERM, max_k + 1))
-    chosen = checkpoint(best.join(blocks, "term_id").select(F.col("block").alias("bucket"), "id").distinct())
-    return chosen.join(documents, "id")
+    return vectors.withColumn("norms", norms("weights"))
 
 
-def _remainders(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per vector and block that it has a term in, the vector from that term on, and its ``norm``."""
+def _block_entries(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
     position = F.col("position")
-    opens_block = F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block")
     return (
         vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
         .join(blocks, "term_id")
-        .where(opens_block)
-        .withColumns({name: F.slice(name, position + 1, F.size(name)) for name in ("term_ids", "weights")})
-        .withColumn("norm", F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, one: total + one * one)))
+        .where(F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block"))
+        .withColumn("norm", F.get("norms", position))
     )
 
 
-def _best(matches: DataFrame, queries: DataFrame, max_k: int) -> DataFrame:
+def _best(matches: DataFrame, max_k: int) -> DataFrame:
     # A pair's score is complete in the block of its first shared term and partial in later ones.
-    complete = matches.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
-    ranked = top_k(complete, ["id"], [F.desc("score"), "match_id"], max_k)
-    return ranked.join(queries.select("id", "k"), "id").where("rank <= k")
+    complete = matches.repartition("id").groupBy("id", "k", "match_id").agg(F.max("score").alias("score"))
+    return top_k(complete, ["id"], [F.desc("score"), "match_id"], max_k).where("rank <= k")
 
 
 def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
@@ -149,8 +155,9 @@ def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
         row, column = row[other], column[other]
         query, match, cost = rows[row], document_ids[column], costs[row, column].round(SCORE_DECIMALS)
         kept = first_k(query, cost, match, ks[query])
-        found.append(pa.table({"id": query_ids[query[kept]], "match_id": match[kept], "score": -cost[kept]}))
-    return pa.concat_tables(found)
+        found.append((query[kept], match[kept], -cost[kept]))
+    query, match, score = map(np.concatenate, zip(*found))
+    return pa.table({"id": query_ids[query], "k": ks[query].astype(np.int32), "match_id": match, "score": score})
 
 
 def _negated_scores(queries: pa.Table, documents: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -89,8 +89,8 @@ def _connect(core: DataFrame, cells: Cells, eps: float, cell_rows: int) -> DataF
         labelled = checkpoint(labelled_by(links(cells.visit(scouts), labelled)))
 
     # Of two near points with different labels, the higher always visits the cell of the lower.
-    lowest_labels = labelled.groupBy("bucket").agg(F.min("label").alias("label"))
-    missing = links(cells.visit(labelled, lowest_labels), labelled)
+    visitors = cells.visit(labelled, by="label", reach=lambda radius, own, lowest: np.where(lowest < own, radius, -1))
+    missing = links(visitors, labelled)
     return labelled_by(missing.union(labelled.where("id = fragment").select("fragment", "label")))
 
 
@@ -127,7 +127,7 @@ def _link_tile(visitors: pa.Table, residents: pa.Table, eps: float) -> pa.Table:
     tree = KdTree.fit(points)
     members = tree.rows_by_leaf(points)
     links = [pa.table({"source": sources[:0], "target": targets[:0]})]
-    for leaf, rows in group_rows(*tree.leaves_within(queries, np.full(len(queries), eps))):
+    for leaf, rows in group_rows(*tree.leaves_within(queries, lambda *_: eps)):
         labels, starts = np.unique(targets[members[leaf]], return_index=True)
         near = within(queries[rows], points[members[leaf]], eps)
         row, column = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))

@@ -7,15 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import fetch
+from filmlake.operators.bounded import BROADCAST_BYTES, fetch, fits_broadcast
 from filmlake.operators.joins import lookup
 from filmlake.operators.ranking import with_position
 from filmlake.storage import checkpoint
 
-BROADCAST_BYTES = 16 * 2**20
-
-_ENTRY_OVERHEAD_BYTES = 64
-
 
 class CategoryCodes:
     """A ``table`` of ``(category, value, code)``; each column's values count from 0 in sorted order.
@@ -29,7 +25,7 @@ class CategoryCodes:
         self.table = table
         fallback = F.create_map(*[F.lit(text) for pair in fallbacks.items() for text in pair])[F.col("category")]
         summary = table.groupBy("category").agg(
-            (F.sum(F.octet_length("value") + _ENTRY_OVERHEAD_BYTES) <= broadcast_bytes).alias("is_small"),
+            fits_broadcast("value", broadcast_bytes).alias("is_small"),
             F.max(F.when(F.col("value") == fallback, F.col("code"))).alias("fallback_code"),
         )
         self._categories = fetch(summary, len(fallbacks)).sort_by("category").to_pylist()

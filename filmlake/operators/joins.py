@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 SLICE_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
+_DRAWS_PER_SLICE = 100
+_SLICES_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -22,22 +25,13 @@ def lookup(
     """Join ``rows`` to ``table``, salting each key that has more than ``slice_rows`` rows.
 
     A hot key's rows are dealt into slices by a hash of ``spread_by``, and its rows of ``table``
-    are repeated once per slice; other keys join as usual. Only the hashes of the
-    ``MAX_HOT_KEYS`` largest keys are broadcast, and any key beyond those holds less than
-    ``1 / MAX_HOT_KEYS`` of the rows.
+    are repeated once per slice; other keys join as usual. The result is that of a plain join.
 
     ``how`` is ``left`` or ``inner``. The key columns of ``rows`` are read twice, so pass rows
     that are cheap to compute or checkpointed.
     """
-    key = F.xxhash64(*on)
-    hot_keys = F.broadcast(
-        rows.groupBy(key.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    is_hot = key == F.col("_hot_key")
+    hot_keys = F.broadcast(_hot_keys(rows, on, spread_by, slice_rows))
+    is_hot = F.xxhash64(*on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot_keys, is_hot, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
@@ -46,3 +40,22 @@ def lookup(
         *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int) -> DataFrame:
+    """The hashes of at most ``MAX_HOT_KEYS`` keys, largest first, with the number of slices for each.
+
+    Any key beyond those holds under ``1 / MAX_HOT_KEYS`` of the rows. Sizes are estimated from
+    rows drawn by hash, which shuffles next to nothing and gives the same answer on every attempt.
+    """
+    one_in = max(1, slice_rows // _DRAWS_PER_SLICE)
+    most_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.where(F.pmod(F.hash(*spread_by), F.lit(one_in)) == 0)
+        .groupBy(F.xxhash64(*on).alias("_hot_key"))
+        .agg(F.ceil(F.count("*") * one_in / slice_rows).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .withColumn("_slices", F.least("_slices", F.lit(most_slices)))
+    )

@@ -9,32 +9,35 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import fetch, laid_out_for_fitting
+from filmlake.operators.bounded import fetch, lay_out_for_fitting
 from filmlake.session import map_concurrently
 
+_CACHED_ROWS_PER_CORE = 4_000_000
+
 
 def kmeans(
     points: DataFrame, n_clusters: int = 5, restarts: int = 10, max_iter: int = 300, tol: float = 1e-4, seed: int = 0
 ) -> DataFrame:
     """Cluster distinct ``(id, vector, weight)`` points: ``(id, cluster_id)``, numbered by lowest id.
 
-    The restarts run side by side and the one with the least inertia wins. A run stops once the
-    squared moves of its centres add up to at most ``tol``.
+    Restarts run side by side as far as memory allows, and the one with the least inertia wins. A
+    run stops once the squared moves of its centres add up to at most ``tol``.
     """
-    count = points.count()
+    spark, count = points.sparkSession, points.count()
     n_clusters = min(n_clusters, count)
     if n_clusters <= 1:
         return points.select("id", F.lit(0).cast("bigint").alias("cluster_id"))
     points = points.select("id", array_to_vector("vector").alias("features"), "weight")
+    laid_out = lay_out_for_fitting(points, "id", count)
 
-    with laid_out_for_fitting(points, "id", count) as cached:
-
-        def fit(start: int) -> KMeansModel:
-            # Spark's tolerance is the unsquared move of each single centre.
-            estimator = KMeans(k=n_clusters, initMode="random", maxIter=max_iter, tol=math.sqrt(tol / n_clusters))
-            return estimator.setSeed(seed + start).setWeightCol("weight").fit(cached)
+    def fit(start: int) -> KMeansModel:
+        # Spark's tolerance is the unsquared move of each single centre.
+        estimator = KMeans(k=n_clusters, initMode="random", maxIter=max_iter, tol=math.sqrt(tol / n_clusters))
+        return estimator.setSeed(seed + start).setWeightCol("weight").fit(laid_out)
 
-        models = map_concurrently(points.sparkSession, fit, range(restarts))
+    # Every running restart caches its own copy of the points.
+    at_once = max(1, _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // count)
+    models = map_concurrently(spark, fit, range(restarts), at_once)
 
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     firsts = fetch(assigned.groupBy("prediction").agg(F.min("id").alias("first")), n_clusters)

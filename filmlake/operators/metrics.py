@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ def classification_metrics(scored: DataFrame, group_by: Sequence[str] = ()) -> D
     )
 
 
+def probability_auc(scored: DataFrame) -> float:
+    """The exact area under the ROC curve of ``probability``, for a ``label`` that has both classes."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+
+
 def regression_metrics(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """R², MAE, MSE and RMSE of ``prediction``. For a constant ``label``, R² is 1 if it is met and else 0."""
     error = F.col("prediction") - F.col("label")

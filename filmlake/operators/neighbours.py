@@ -23,7 +23,7 @@ from filmlake.operators.arrays import (
     to_matrix,
 )
 from filmlake.operators.cells import CELL_ROWS, Cells, KdTree
-from filmlake.operators.ranking import top_k
+from filmlake.operators.ranking import first_copies, top_k
 from filmlake.operators.tiles import apply_in_tiles
 from filmlake.storage import checkpoint
 
@@ -37,7 +37,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, cell_rows:
     label, that is returned with it. Ties go to the lower id.
     """
     # Ties go to the lower id, so later copies of one point can never be among anyone's neighbours.
-    points = checkpoint(top_k(points.select("id", "vector", "value"), ["vector"], ["id"], k).drop("rank"))
+    points = checkpoint(first_copies(points.select("id", "vector", "value"), ["vector"], k))
     count = points.count()
     if not count:
         raise ValueError("there are no points to search")
@@ -81,7 +81,7 @@ def _search_tile(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
             radii[rows] = np.minimum(radii[rows], np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1] + error))
 
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    for leaf, rows in group_rows(*tree.leaves_within(queries, radii)):
+    for leaf, rows in group_rows(*tree.leaves_within(queries, lambda rows, _: radii[rows])):
         squares, error = squared_distances(queries[rows], points[members[leaf]])
         row, column = cheapest_cells(squares, radii[rows] ** 2, k, error)
         query, point = rows[row], members[leaf][column]

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.operators.bounded import broadcast_if_few
 from filmlake.storage import checkpoint
 
 
@@ -22,6 +23,13 @@ def top_k(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Col
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def first_copies(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """Of the rows that are equal in ``columns``, the ``k`` with the lowest ``id``."""
+    # With a hash in front, the sort hardly ever has to compare whole arrays.
+    digested = rows.withColumn("_digest", F.xxhash64(*columns))
+    return top_k(digested, ["_digest", *columns], ["id"], k).select(*rows.columns)
+
+
 def ranked_list(item: Column) -> Column:
     """Aggregate the at most ``k`` rows that ``top_k`` left in a group into an array, best first."""
     return F.sort_array(F.collect_list(F.struct("rank", item.alias("item"))))["item"]
@@ -99,4 +107,4 @@ def _sorted_ranges(
         .withColumn("_before", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
         .withColumn("_total", F.sum("_size").over(group))
     )
-    return ranges, spans
+    return ranges, broadcast_if_few(spans)

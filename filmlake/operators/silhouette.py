@@ -10,6 +10,7 @@ more than ``max_groups`` distinct points each is its own group, and the score is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import squared_distances, to_matrix
+from filmlake.operators.arrays import group_rows, lowest_connected, squared_distances, to_lists, to_matrix
 from filmlake.operators.bounded import fetch, task_count
-from filmlake.operators.ward import MAX_GROUPS, condense
+from filmlake.operators.cells import Cells, KdTree
+from filmlake.operators.tiles import apply_in_slices
+from filmlake.operators.ward import merge_all
+from filmlake.storage import checkpoint
 
+MAX_GROUPS = 2**14
+
+_LEAF_ROWS = 2048
+_LEAST_SHARE_KEPT = 1 / 32
 _ROWS_PER_STEP = 128
 _MOST_TASK_ROWS = 500_000
 
+_GROUPS = "id bigint, cluster_id bigint, vector array<double>, weight bigint, scatter double"
+
 
 class Silhouette(NamedTuple):
     """The mean silhouette; the exact value is at most ``error`` away."""
@@ -35,9 +45,8 @@ class Silhouette(NamedTuple):
 def silhouette(points: DataFrame, max_groups: int = MAX_GROUPS) -> Silhouette:
     """Score distinct ``(id, vector, weight, cluster_id)`` points; no score for a single cluster."""
     spark = points.sparkSession
-    condensed, _ = condense(points.withColumnRenamed("cluster_id", "part"), max_groups)
-    groups = fetch(condensed, max_groups).sort_by("part")
-    if len(groups["part"].unique()) < 2:
+    groups = fetch(_tight_groups(points, max_groups), max_groups).sort_by("cluster_id")
+    if len(groups["cluster_id"].unique()) < 2:
         return Silhouette()
     total = int(groups["weight"].to_numpy().sum())
     shared = spark.sparkContext.broadcast(groups)
@@ -51,10 +60,54 @@ def silhouette(points: DataFrame, max_groups: int = MAX_GROUPS) -> Silhouette:
     return Silhouette(score, max(score - low, high - score))
 
 
+def _tight_groups(points: DataFrame, max_groups: int) -> DataFrame:
+    """Merge near points of the same cluster, cell by cell, until at most ``max_groups`` are left.
+
+    A group has its centre as ``vector``, and as ``scatter`` the weighted sum of its points' squared
+    distances to that centre.
+    """
+    groups, count = points.withColumn("scatter", F.lit(0.0)), points.count()
+    while count > max_groups:
+        merge = partial(_merge_tile, share=max(max_groups / count, _LEAST_SHARE_KEPT))
+        groups = checkpoint(apply_in_slices(Cells.fit(groups, count).place(groups), merge, _GROUPS))
+        count, before = groups.count(), count
+        if count == before:
+            raise ValueError(f"the points have too many clusters to be merged into {max_groups} groups")
+    return groups
+
+
+def _merge_tile(tile: pa.Table, share: float) -> pa.Table:
+    """Merge a tile down to ``share`` of its rows by Ward's method, which keeps the scatter low."""
+    tile = tile.sort_by("id")
+    centres, weights = to_matrix(tile["vector"]), tile["weight"].to_numpy()
+    roots = np.arange(len(centres))
+    for _, cluster in group_rows(tile["cluster_id"].to_numpy(), roots.copy()):
+        for leaf in KdTree.fit(centres[cluster], _LEAF_ROWS).rows_by_leaf(centres[cluster]).values():
+            rows = cluster[leaf]
+            kept, absorbed, costs, _ = merge_all(centres[rows], weights[rows])
+            applied = np.argsort(costs, kind="stable")[: len(rows) - int(len(rows) * share)]
+            roots[rows] = rows[lowest_connected(len(rows), kept[applied], absorbed[applied])]
+
+    firsts, group = np.unique(roots, return_inverse=True)
+    totals, merged = np.zeros_like(weights[firsts]), np.zeros_like(centres[firsts])
+    np.add.at(totals, group, weights)
+    np.add.at(merged, group, centres * (weights / totals[group])[:, None])
+    scatter = tile["scatter"].to_numpy() + weights * np.square(centres - merged[group]).sum(axis=1)
+    return pa.table(
+        {
+            "id": tile["id"].take(firsts),
+            "cluster_id": tile["cluster_id"].take(firsts),
+            "vector": to_lists(merged, np.full(len(merged), merged.shape[1])),
+            "weight": totals,
+            "scatter": np.bincount(group, scatter),
+        }
+    )
+
+
 def _sum_scores(batches: Iterator[pa.RecordBatch], groups: pa.Table) -> Iterator[pa.RecordBatch]:
     centres, weights = to_matrix(groups["vector"]), groups["weight"].to_numpy().astype(float)
     variances = groups["scatter"].to_numpy() / weights
-    clusters, starts = np.unique(groups["part"].to_numpy(), return_index=True)
+    clusters, starts = np.unique(groups["cluster_id"].to_numpy(), return_index=True)
     sizes = np.add.reduceat(weights, starts)
 
     def mean_distances(squares: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.operators.bounded import BROADCAST_BYTES, fits_broadcast
 from filmlake.operators.joins import lookup
+from filmlake.storage import checkpoint
 
 ANCHOR_LENGTH = 4
 
 
-def first_texts_containing(needles: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+def first_texts_containing(
+    needles: DataFrame, texts: DataFrame, k: int, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """For each distinct ``needle``, the ``k`` lowest ``id`` of the texts holding it: ``(needle, rank, id)``.
 
     Testing needles against texts would pair every needle with every text that shares a common
@@ -18,34 +22,45 @@ def first_texts_containing(needles: DataFrame, texts: DataFrame, k: int) -> Data
     all short ones, and the longer ones for which some needle has the same opening (its anchor)
     and the same length. The work per text therefore depends on the text's length and not on the
     number of needles, and frequent substrings are cut to ``k`` texts before they are shuffled.
+
+    Needles that are measured to fit ``broadcast_bytes`` are broadcast, and only matches are shuffled.
     """
+    needles = checkpoint(needles)
+    are_few = needles.agg(fits_broadcast("needle", broadcast_bytes)).first()[0]
+    substrings = _possible_needles(texts, needles, are_few)
+    if are_few:
+        return _first_texts(substrings.join(F.broadcast(needles), "needle", "left_semi"), k)
+    return _first_texts(substrings, k).join(needles, "needle", "left_semi")
+
+
+def _possible_needles(texts: DataFrame, needles: DataFrame, are_few: bool) -> DataFrame:
     suffix, length = F.col("suffix"), F.col("length")
     suffixes = (
         texts.where(F.col("text") != "")
         .select("id", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("start"))
         .select("id", F.substr("text", "start").alias("suffix"))
+        .withColumn("anchor", F.substring(suffix, 1, ANCHOR_LENGTH))
     )
     anchors = (
         needles.where(F.length("needle") >= ANCHOR_LENGTH)
         .groupBy(F.substring("needle", 1, ANCHOR_LENGTH).alias("anchor"))
         .agg(F.collect_set(F.length("needle")).alias("lengths"))
     )
-    anchored = suffixes.where(F.length(suffix) >= ANCHOR_LENGTH).withColumn(
-        "anchor", F.substring(suffix, 1, ANCHOR_LENGTH)
-    )
-    long = lookup(anchored, anchors, on=["anchor"], spread_by=["id"], how="inner").drop("anchor")
+    if are_few:
+        long = suffixes.join(F.broadcast(anchors), "anchor")
+    else:
+        anchored = suffixes.where(F.length(suffix) >= ANCHOR_LENGTH)
+        long = lookup(anchored, anchors, on=["anchor"], spread_by=["id"], how="inner")
     short = suffixes.withColumn("lengths", F.lit(list(range(1, ANCHOR_LENGTH))))
-
-    # A text may hold a substring twice; the dense rank counts it once.
-    rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
     return (
         long.unionByName(short)
         .select("id", "suffix", F.explode("lengths").alias("length"))
         .where(length <= F.length(suffix))
         .select(F.left(suffix, length).alias("needle"), "id")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .join(needles, "needle", "left_semi")
-        .select("needle", "rank", "id")
-        .distinct()
     )
+
+
+def _first_texts(substrings: DataFrame, k: int) -> DataFrame:
+    # A text may hold a substring twice; the dense rank counts it once.
+    rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
+    return substrings.select("needle", rank.alias("rank"), "id").where(F.col("rank") <= k).distinct()

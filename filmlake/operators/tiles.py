@@ -26,14 +26,14 @@ _TILES_PER_TASK = 4
 def apply_in_slices(
     rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Call ``kernel`` once per slice of about ``tile_rows`` rows of a bucket."""
+    """Call ``kernel`` once per slice of about ``tile_rows`` rows of a bucket; ``slices`` tells it how many there are."""
     spark = rows.sparkSession
     sizes = fetch(rows.groupBy("bucket").count(), MAX_BUCKETS).to_pylist()
     slices = [(size["bucket"], math.ceil(size["count"] / tile_rows)) for size in sizes]
     tasks = task_count(spark, sum(size["count"] for size in sizes), _FEWEST_TASK_ROWS, _TILES_PER_TASK * TILE_ROWS)
     return (
         rows.join(F.broadcast(small_table(spark, slices, "bucket int, slices int")), "bucket")
-        .select(*rows.columns, _own_slice("slices").alias("slice"))
+        .withColumn("slice", _own_slice("slices"))
         .repartition(tasks, "bucket", "slice")
         .groupBy("bucket", "slice")
         .applyInArrow(lambda tile: kernel(tile), schema)

@@ -1,140 +1,175 @@
-"""Ward's agglomerative clustering, with the early merges made in parallel.
+"""Exact Ward clustering without a distance matrix.
 
-Ward's method starts by merging near points, and near points mostly share a cell. So cells merge
-their own points, level by level, until at most ``max_groups`` weighted groups are left; one task
-then makes the remaining merges. With no more distinct points than that the result is exact.
-Beyond it, the only difference is that early merges do not cross a cell's border.
+Two clusters that are each other's cheapest partner will merge whatever else happens, so all such
+pairs can merge at once (Murtagh, 1983; Sumengen et al., 2021). A step is therefore a neighbour
+search followed by a ``groupBy`` on the pair. It removes about a quarter of the clusters, so all
+steps together cost a few searches of the full table. Only the top of the tree, at most
+``TOP_CLUSTERS`` weighted centres however many points there are, is finished in one task.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import group_rows, lowest_connected, squared_distances, to_lists, to_matrix
+from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, squared_distances, to_matrix
+from filmlake.operators.bounded import fetch
 from filmlake.operators.cells import CELL_ROWS, Cells, KdTree
-from filmlake.operators.tiles import apply_in_slices
+from filmlake.operators.components import connected_components
+from filmlake.operators.ranking import top_k
+from filmlake.operators.tiles import apply_in_slices, apply_in_tiles
 from filmlake.storage import checkpoint
 
-MAX_GROUPS = 2**14
+TOP_CLUSTERS = 2**13
 
-_LEAF_ROWS = 2048
-_LEAST_SHARE_KEPT = 1 / 32
-_CELLS_PER_STEP = 2**21
+_CELLS_PER_STEP = 2**19
 
-_LEVEL = "id bigint, parent bigint, part bigint, vector array<double>, weight bigint, scatter double"
+_CHOICES = "home int, slices int, id bigint, vector array<double>, weight bigint, partner bigint, cost double"
+_MERGES = "id bigint, absorbed bigint, cost double, weight bigint"
 
 
-def ward(points: DataFrame, n_clusters: int = 5, max_groups: int = MAX_GROUPS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def ward(
+    points: DataFrame, n_clusters: int = 5, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """Cluster distinct ``(id, vector, weight)`` points: ``(id, cluster_id)``, numbered by lowest id."""
-    groups, levels = condense(points.withColumn("part", F.lit(0)), max_groups, cell_rows)
-    labels = groups.groupBy().applyInArrow(lambda last: _finish(last, n_clusters), "id bigint, cluster_id bigint")
+    merges = merge_tree(points, top_clusters, cell_rows)
+    last = merges.orderBy(F.desc("cost"), F.desc("weight"), "absorbed").limit(n_clusters - 1)
+    undone = fetch(last, n_clusters)["absorbed"].to_pylist()
+    links = merges.where(~F.col("absorbed").isin(undone)).select("id", "absorbed").toDF("source", "target")
+    firsts = F.lit(sorted([points.agg(F.min("id")).first()[0], *undone])).cast("array<bigint>")
+    cluster = F.array_position(firsts, F.coalesce("component", "id")) - 1
+    return points.join(connected_components(links), "id", "left").select("id", cluster.alias("cluster_id"))
 
-    def hand_down(of_parents: DataFrame, level: DataFrame) -> DataFrame:
-        return level.join(of_parents.withColumnRenamed("id", "parent"), "parent").select("id", "cluster_id")
 
-    return reduce(hand_down, reversed(levels), labels)
+def merge_tree(points: DataFrame, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The whole dendrogram, one ``(id, absorbed, cost, weight)`` row per merge.
 
+    Clusters are named by their lowest id. ``cost`` is the scatter that the merge adds, and
+    ``weight`` is that of the new cluster.
+    """
+    clusters, merges = points, []
+    while (count := clusters.count()) > top_clusters:
+        clusters = checkpoint(_merge_mutual_choices(_choose_partners(clusters, count, cell_rows)))
+        merges.append(clusters.where("id != absorbed").select("id", "absorbed", "cost", "weight"))
+    top = clusters.select("id", "vector", "weight").groupBy().applyInArrow(_merge_top, _MERGES)
+    return reduce(DataFrame.unionByName, merges, checkpoint(top))
+
+
+def _choose_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:
+    """Add each cluster's cheapest ``partner``: first in its own cell, then wherever a cheaper one can be."""
+    cells = Cells.fit(clusters, count, cell_rows)
+    undecided = cells.place(clusters.select("id", "vector", "weight")).withColumns(
+        {"home": F.col("bucket"), "partner": F.col("id"), "cost": F.lit(math.inf)}
+    )
+    at_home = checkpoint(apply_in_slices(undecided, lambda tile: _search_tile(tile, tile), _CHOICES, 2 * cell_rows))
+    residents = at_home.withColumn("bucket", F.col("home"))
+    visitors = cells.visit(residents.withColumn("radius", F.sqrt("cost")), by="weight", reach=_reach)
+    elsewhere = apply_in_tiles(
+        visitors.where("bucket != home OR slices > 1"), residents, _search_for_better, _CHOICES, 2 * cell_rows
+    )
+    return top_k(at_home.unionByName(elsewhere), ["id"], ["cost", F.expr("id ^ partner")], 1)
 
-def condense(points: DataFrame, max_groups: int, cell_rows: int = CELL_ROWS) -> tuple[DataFrame, list[DataFrame]]:
-    """Merge ``(id, part, vector, weight)`` points, each within its part, into at most ``max_groups``.
 
-    Returns the groups, and the ``(id, parent)`` table of every level from the points upwards. A
-    group has its lowest ``id``, its centre as ``vector``, and as ``scatter`` the weighted sum of
-    its points' squared distances to that centre.
-    """
-    groups = points.select("id", F.col("part").cast("bigint"), "vector", "weight", F.lit(0.0).alias("scatter"))
-    levels, count = [], groups.count()
-    while count > max_groups:
-        merge = partial(_merge_tile, share=max(max_groups / count, _LEAST_SHARE_KEPT))
-        placed = Cells.fit(groups, count, cell_rows).place(groups)
-        level = checkpoint(apply_in_slices(placed, merge, _LEVEL, tile_rows=2 * cell_rows))
-        levels.append(level.select("id", "parent"))
-        groups = level.where("id = parent").drop("parent")
-        count, before = groups.count(), count
-        if count == before:
-            raise ValueError(f"the points have too many parts to be merged into {max_groups} groups")
-    return groups, levels
-
-
-def _finish(groups: pa.Table, n_clusters: int) -> pa.Table:
-    groups = groups.sort_by("id")
-    roots = _merge(to_matrix(groups["vector"]), groups["weight"].to_numpy(), n_clusters)
-    return pa.table({"id": groups["id"], "cluster_id": np.unique(roots, return_inverse=True)[1]})
-
-
-def _merge_tile(tile: pa.Table, share: float) -> pa.Table:
-    """Merge a tile down to ``share`` of its rows. A row that is its own parent describes the new group."""
-    tile = tile.sort_by("id")
-    centres, weights = to_matrix(tile["vector"]), tile["weight"].to_numpy()
-    parents = np.arange(len(centres))
-    for _, part in group_rows(tile["part"].to_numpy(), parents.copy()):
-        for leaf in KdTree.fit(centres[part], _LEAF_ROWS).rows_by_leaf(centres[part]).values():
-            rows = part[leaf]
-            parents[rows] = rows[_merge(centres[rows], weights[rows], max(1, int(len(rows) * share)))]
-
-    totals, merged = np.zeros_like(weights), np.zeros_like(centres)
-    np.add.at(totals, parents, weights)
-    np.add.at(merged, parents, centres * (weights / totals[parents])[:, None])
-    scatter = tile["scatter"].to_numpy() + weights * np.square(centres - merged[parents]).sum(axis=1)
-    return pa.table(
-        {
-            "id": tile["id"],
-            "parent": tile["id"].take(parents),
-            "part": tile["part"],
-            "vector": to_lists(merged, np.full(len(merged), merged.shape[1])),
-            "weight": totals,
-            "scatter": np.bincount(parents, scatter, minlength=len(parents)),
-        }
+def _merge_mutual_choices(choices: DataFrame) -> DataFrame:
+    """One row per cluster after the step; one that did not merge has ``absorbed`` equal to its ``id``."""
+    pairs = choices.groupBy(F.least("id", "partner"), F.greatest("id", "partner")).agg(
+        F.min(F.struct("id", "vector")).alias("first"),
+        F.max(F.struct("id", "vector", "weight")).alias("last"),
+        F.sum("weight").alias("weight"),
+        F.min("cost").alias("cost"),
     )
+    share = F.col("last.weight") / F.col("weight")
+    centre = F.zip_with("first.vector", "last.vector", lambda first, last: first + (last - first) * share)
+    return pairs.select("first.id", F.col("last.id").alias("absorbed"), "cost", "weight", centre.alias("vector"))
+
+
+def _reach(root_cost: np.ndarray, weight: np.ndarray, lightest: np.ndarray) -> np.ndarray:
+    """How far away a partner of at least the ``lightest`` weight can be without costing more."""
+    return root_cost * np.sqrt(1 / weight + 1 / lightest)
+
 
+def _search_for_better(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    chosen = _search_tile(visitors, residents)
+    return chosen.filter(chosen["partner"].to_numpy() != visitors["partner"].to_numpy())
 
-def _merge(centres: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    """For each row, the first row of its cluster when Ward's method leaves ``n_clusters``.
 
-    Two clusters that are each other's cheapest partner will merge whatever else happens, so all
-    such pairs merge at once (Murtagh, 1983). The cheapest merges of the full tree are then applied.
+def _search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """The visitors, each with the cheapest of its present partner and the residents.
+
+    Ties go to the lower ``id ^ partner``. Both clusters of a pair see the same cost and the same
+    tie-break, so the cheapest pair of all is always mutual and every step makes progress.
     """
-    size = len(centres)
-    if size <= n_clusters:
-        return np.arange(size)
-    centres, weights = centres.copy(), weights.astype(float)
-    partner, cost = np.zeros(size, dtype=int), np.zeros(size)
-    alive = stale = np.arange(size)
-    merges = []
+    queries, centres = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
+    ids, weights = visitors["id"].to_numpy(), visitors["weight"].to_numpy()
+    other_ids, other_weights = residents["id"].to_numpy(), residents["weight"].to_numpy()
+    partners, costs = visitors["partner"].to_numpy().copy(), visitors["cost"].to_numpy().copy()
+    tree = KdTree.fit(centres)
+    members = tree.rows_by_leaf(centres)
+
+    def try_leaf(leaf: int, rows: np.ndarray) -> None:
+        squares, error = squared_distances(queries[rows], centres[members[leaf]])
+        divisors = np.add.outer(1 / weights[rows], 1 / other_weights[members[leaf]])
+        # Two candidates are kept, since a cluster may find itself; they are then measured directly.
+        row, column = cheapest_cells(squares / divisors, costs[rows], 2, error / divisors.min())
+        own, other = rows[row], members[leaf][column]
+        cost = np.square(queries[own] - centres[other]).sum(axis=1) / divisors[row, column]
+        tie_break = ids[own] ^ other_ids[other]
+        cost[tie_break == 0] = np.inf
+        wins = (cost < costs[own]) | ((cost == costs[own]) & (tie_break < ids[own] ^ partners[own]))
+        wins &= first_k(own, cost, tie_break, 1)
+        partners[own[wins]], costs[own[wins]] = other_ids[other[wins]], cost[wins]
+
+    own_leaves = tree.leaf_of(queries)
+    for leaf, rows in group_rows(own_leaves, np.arange(len(queries))):
+        try_leaf(leaf, rows)
+    lightest = tree.lowest_below(list(members), [other_weights[rows].min() for rows in members.values()])
+    leaves, visiting = tree.leaves_within(
+        queries, lambda rows, nodes: _reach(np.sqrt(costs[rows]), weights[rows], lightest[nodes])
+    )
+    untried = leaves != own_leaves[visiting]
+    for leaf, rows in group_rows(leaves[untried], visiting[untried]):
+        try_leaf(leaf, rows)
+
+    kept = visitors.select(["home", "slices", "id", "vector", "weight"])
+    return kept.append_column("partner", pa.array(partners)).append_column("cost", pa.array(costs))
+
+
+def _merge_top(clusters: pa.Table) -> pa.Table:
+    clusters = clusters.sort_by("id")
+    kept, absorbed, costs, weights = merge_all(to_matrix(clusters["vector"]), clusters["weight"].to_numpy())
+    ids = clusters["id"].to_numpy()
+    return pa.table({"id": ids[kept], "absorbed": ids[absorbed], "cost": costs, "weight": weights})
+
+
+def merge_all(centres: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same steps for a bounded set of rows: the kept row, absorbed row, cost and weight of each merge."""
+    centres, weights = centres.copy(), weights.copy()
+    partner, cost = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
+    alive = stale = np.arange(len(centres))
+    merges = [(alive[:0], alive[:0], cost[:0], weights[:0])]
     while len(alive) > 1:
-        partner[stale], cost[stale] = _cheapest_partners(centres, weights, stale, alive)
+        others = centres[alive]
+        for rows in np.array_split(stale, min(len(stale), 1 + len(stale) * len(alive) // _CELLS_PER_STEP)):
+            costs, _ = squared_distances(centres[rows], others)
+            costs /= np.add.outer(1 / weights[rows], 1 / weights[alive])
+            costs[np.arange(len(rows)), np.searchsorted(alive, rows)] = np.inf
+            best = costs.argmin(axis=1)
+            partner[rows], cost[rows] = alive[best], costs[np.arange(len(rows)), best]
         kept = alive[(partner[partner[alive]] == alive) & (alive < partner[alive])]
         if not len(kept):
             # Among equal costs, partners can form a ring; the cheapest merge of all is always right.
-            kept = alive[[np.argmin(cost[alive])]]
+            cheapest = alive[np.argmin(cost[alive])]
+            first, last = sorted([cheapest, partner[cheapest]])
+            kept, partner[first] = np.array([first]), last
         absorbed = partner[kept]
-        merges.append((cost[kept], kept, absorbed))
         weights[kept] += weights[absorbed]
         centres[kept] += (centres[absorbed] - centres[kept]) * (weights[absorbed] / weights[kept])[:, None]
+        merges.append((kept, absorbed, cost[kept], weights[kept]))
         alive = np.setdiff1d(alive, absorbed, assume_unique=True)
         stale = alive[np.isin(partner[alive], [kept, absorbed])]
-    costs, kept, absorbed = map(np.concatenate, zip(*merges))
-    applied = np.argsort(costs, kind="stable")[: size - n_clusters]
-    return lowest_connected(size, kept[applied], absorbed[applied])
-
-
-def _cheapest_partners(
-    centres: np.ndarray, weights: np.ndarray, rows: np.ndarray, alive: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the living cluster whose merge with it adds the least scatter, and how much."""
-    others, inverse_weights = centres[alive], 1 / weights[alive]
-    found = []
-    for step in np.array_split(rows, min(len(rows), 1 + len(rows) * len(alive) // _CELLS_PER_STEP)):
-        costs, _ = squared_distances(centres[step], others)
-        costs /= np.add.outer(1 / weights[step], inverse_weights)
-        each = np.arange(len(step))
-        costs[each, np.searchsorted(alive, step)] = np.inf
-        best = costs.argmin(axis=1)
-        found.append((alive[best], costs[each, best]))
-    partners, least = map(np.concatenate, zip(*found))
-    return partners, least
+    return tuple(map(np.concatenate, zip(*merges)))

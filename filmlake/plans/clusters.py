@@ -31,19 +31,26 @@ def clustering_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return Clusterings.fit(Catalogue.read(spark, data_dir).facts).metrics
 
 
+def kmeans_by_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and silhouette of k-means with three, five and eight clusters, to choose a number by."""
+    specs = [KMEANS.tuned(n_clusters=count) for count in (3, 5, 8)]
+    metrics = Clusterings.fit(Catalogue.read(spark, data_dir).facts, specs).metrics
+    return metrics.select("clustering", "films", "n_clusters", "inertia", "silhouette_score", "silhouette_error")
+
+
 def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and percentage of every cluster of the three methods."""
-    return Clusterings.fit(Catalogue.read(spark, data_dir).facts).distribution()
+    return Clusterings.fit(Catalogue.read(spark, data_dir).facts, with_silhouette=False).distribution()
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and deviation of every feature in every cluster of the three methods."""
-    return Clusterings.fit(Catalogue.read(spark, data_dir).facts).profiles()
+    return Clusterings.fit(Catalogue.read(spark, data_dir).facts, with_silhouette=False).profiles()
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a cluster with its size and its first twenty films, one row per film."""
-    clusterings = Clusterings.fit(Catalogue.read(spark, data_dir).facts, [HIERARCHICAL, KMEANS])
+    clusterings = Clusterings.fit(Catalogue.read(spark, data_dir).facts, [HIERARCHICAL, KMEANS], with_silhouette=False)
     answered = list_members(read_table(spark, data_dir, "cluster_requests"), clusterings)
     return explode_ranked(answered.select("request_id", "status", "size", "titles"), "titles", "title")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.json_text import is_strict_object, number_value, string_value
-from filmlake.functions.text import search_key, strip_space
+from filmlake.functions.text import is_blank, search_key, strip_space
 from filmlake.sources.tables import table_path
 from filmlake.storage import checkpoint
 
@@ -25,8 +25,12 @@ BODY_FIELDS = ("movie_title", "n_recommendations", *MODEL_FIELDS)
 
 
 def once_each(log: DataFrame) -> DataFrame:
-    """One row per request of a log that is delivered at least once."""
-    return log.dropDuplicates(["request_id"])
+    """One row per request of a log that is delivered at least once.
+
+    Repeats are equal in all columns. Comparing whole rows lets Spark hash them, whereas keeping
+    the first row per id would sort the log.
+    """
+    return log.distinct()
 
 
 def route(title_requests: DataFrame) -> DataFrame:
@@ -35,23 +39,25 @@ def route(title_requests: DataFrame) -> DataFrame:
     ``status`` is ``unknown_route``, ``blank``, ``bad_count`` or ``accepted``, whichever applies
     first. This is a plain projection, so it also runs on a stream.
     """
-    count = F.when(
-        F.col("route") == RECOMMEND_ROUTE, F.coalesce("n_recommendations", F.lit(DEFAULT_RECOMMENDATIONS))
+    asked = F.coalesce("n_recommendations", F.lit(DEFAULT_RECOMMENDATIONS))
+    routed = title_requests.withColumns(
+        {"n_recommendations": F.when(F.col("route") == RECOMMEND_ROUTE, asked), "model_used": _model_used()}
     )
     status = (
         F.when(F.col("model_used").isNull(), "unknown_route")
-        .when(F.col("search_key") == "", "blank")
+        .when(is_blank(F.col("movie_title")), "blank")
         .when(~F.col("n_recommendations").between(1, MAX_RECOMMENDATIONS), "bad_count")
         .otherwise("accepted")
     )
-    return title_requests.select(
+    return routed.select(
         "request_id",
         "requested_at",
         "route",
         search_key(F.col("movie_title")).alias("search_key"),
-        count.alias("n_recommendations"),
-        _model_used().alias("model_used"),
-    ).withColumn("status", status)
+        "n_recommendations",
+        "model_used",
+        status.alias("status"),
+    )
 
 
 def _model_used() -> Column:

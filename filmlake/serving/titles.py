@@ -36,7 +36,7 @@ class TitleIndex:
         The film is the first with exactly that title, else the first whose title contains it.
         ``status`` is ``ok``, ``not_found``, or the reason for which ``route`` refused the request.
         """
-        routed = checkpoint(once_each(route(title_requests)))
+        routed = checkpoint(route(once_each(title_requests)))
         is_accepted = F.col("status") == "accepted"
         keys = routed.where(is_accepted).select("search_key").distinct()
         exact = checkpoint(keys.join(self.exact_titles(), "search_key", "left"))

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs run the same plans again and again; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,13 +31,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run ``job`` for every item at once and return the results in order.
+def map_concurrently[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
+    """Run ``job`` for every item, ``at_once`` of them together, and return the results in order.
 
     Iterative fits are chains of short Spark jobs that leave executors idle between steps, so
     several of them together take little longer than one.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -63,7 +63,10 @@ class Delivery:
 def _file_names(spark: SparkSession, folder: str | None) -> list[str]:
     if not folder or not path_exists(spark, folder):
         return []
-    return sorted(path.rpartition("/")[2] for path in spark.read.text(folder).inputFiles())
+    names = sorted(path.rpartition("/")[2] for path in spark.read.text(folder).inputFiles())
+    if len(set(names)) < len(names):
+        raise ValueError(f"files are ordered by name, but some under {folder} share theirs")
+    return names
 
 
 def _records_of_texts(texts: DataFrame) -> DataFrame:

@@ -41,12 +41,14 @@ def python_tfidf(texts, max_terms):
     return words, matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
 
-def test_substring_search(spark, many_partitions):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_substring_search(spark, many_partitions, broadcast_bytes):
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab é🎬%_", k=rng.randrange(14))) for _ in range(400)] + [None, "x" * 900 + "tail"]
     needles = {text[start:end] for text in texts[:400] for start, end in [sorted(rng.sample(range(14), 2))]}
     needles = (needles | {"%", "a.b", "zz", "xtail", "x" * 900 + "t", "x" * 1600}) - {""}
-    found = first_texts_containing(small_table(spark, zip(needles), "needle string"), text_table(spark, texts), 3)
+    wanted = small_table(spark, zip(needles), "needle string")
+    found = first_texts_containing(wanted, text_table(spark, texts), 3, broadcast_bytes)
     assert tuples(found) == [
         (needle, rank, number)
         for needle in sorted(needles)

@@ -9,7 +9,7 @@ from filmlake.operators.dbscan import NOISE, dbscan
 from filmlake.operators.kmeans import kmeans
 from filmlake.operators.neighbours import nearest_neighbours
 from filmlake.operators.silhouette import silhouette
-from filmlake.operators.ward import ward
+from filmlake.operators.ward import merge_tree, ward
 from tests import brute_force
 from tests.support import tuples
 
@@ -106,21 +106,30 @@ def test_components_by_contraction(spark):
 
 
 @pytest.mark.parametrize("n_clusters", [1, 5, 40])
-def test_ward_is_exact_within_the_group_limit(spark, n_clusters):
+def test_ward_on_few_points(spark, n_clusters):
     points = blobs()
     assert (labels_from(spark, points, ward, n_clusters=n_clusters) == brute_force.ward(points, n_clusters)).all()
 
 
-def test_ward_in_levels_is_nearly_as_tight(spark):
-    points = blobs(1200)
-    found = labels_from(spark, points, ward, n_clusters=5, max_groups=150, cell_rows=200)
-    assert list(dict.fromkeys(found)) == [0, 1, 2, 3, 4]
-    assert brute_force.inertia(points, found) < 1.05 * brute_force.inertia(points, brute_force.ward(points, 5))
+def test_ward_is_exact_across_cells(spark):
+    # The two far points merge in the first step, yet theirs is among the merges that must be undone.
+    points = np.vstack([blobs(1200), np.full(5, 300.0), np.full(5, 400.0)])
+    found = labels_from(spark, points, ward, n_clusters=200, top_clusters=250, cell_rows=40)
+    assert found.tolist() == brute_force.ward(points, 200).tolist()
 
 
-def test_ward_with_ties_and_with_too_few_points(spark):
-    assert len(set(labels_from(spark, lattice(), ward, n_clusters=7))) == 7
+def test_ward_with_ties_builds_a_whole_tree(spark):
+    points = lattice()
+    table, owners = distinct_points(spark, points)
+    merges = merge_tree(table, top_clusters=300, cell_rows=30).toPandas()
+    assert sorted(merges.absorbed) == sorted(set(owners))[1:] and (merges.id < merges.absorbed).all()
+    assert merges.cost.sum() == pytest.approx(brute_force.inertia(points, np.zeros(len(points))))
+    assert len(set(labels_from(spark, points, ward, n_clusters=7))) == 7
+
+
+def test_ward_with_too_few_points(spark):
     assert labels_from(spark, np.array([[1.0], [2.0], [1.0]]), ward).tolist() == [0, 1, 0]
+    assert labels_from(spark, np.array([[1.0], [1.0]]), ward).tolist() == [0, 0]
 
 
 def test_kmeans_finds_separate_blobs(spark):
