@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.literals import first_name, joined_names, list_length
 from filmlake.functions.numbers import parse_film_id, parse_number
 from filmlake.functions.text import is_blank
+from filmlake.operators.bounded import BROADCAST_ROWS
 from filmlake.operators.joins import lookup
 from filmlake.sources.tables import read_optional_table, read_table
 from filmlake.storage import checkpoint
@@ -69,6 +70,27 @@ class Catalogue:
         """What models know of each record, with ``cast_count``; parsed and joined once for all of them."""
         return checkpoint(self.with_cast_count(self.films.drop("genres", "overview")))
 
+    def narrowed_to(self, row_ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> Catalogue:
+        """A catalogue with at least the records in the ``row_id`` column of ``row_ids``.
+
+        If those are counted to be few, all others are left out before anything is parsed or
+        shuffled, so that a small batch of requests does not pay for the whole catalogue.
+        """
+        row_ids = checkpoint(row_ids.select("row_id").distinct())
+        if row_ids.count() > max_rows:
+            return self
+        movies = self.movies.join(F.broadcast(row_ids), "row_id", "left_semi")
+        film_ids = F.broadcast(_by_film(movies).select("film_id"))
+        keywords, credits = (
+            None if table is None else _by_film(table).join(film_ids, "film_id", "left_semi")
+            for table in (self.keywords, self.credits)
+        )
+        return Catalogue(movies, keywords, credits)
+
+    def facts_of(self, row_ids: DataFrame) -> DataFrame:
+        """The ``facts`` of at least the given records; of all, if those have been worked out anyway."""
+        return self.facts if "facts" in vars(self) else self.narrowed_to(row_ids).facts
+
     def cast_counts(self) -> DataFrame | None:
         """``(film_id, cast_count)`` by each film's first credits record. Only the counts are shuffled."""
         if self.credits is None:

@@ -109,10 +109,15 @@ class FilmSpace:
 
 def _scatter(points: DataFrame) -> DataFrame:
     """Each cluster's ``size``, and as ``scatter`` the sum of its films' squared distances to its centre."""
-    weight, size = F.col("weight"), F.sum("weight")
-    axes = [F.col("vector")[axis] for axis in range(len(CLUSTER_FEATURES))]
-    scatter = sum(F.sum(weight * axis * axis) - F.sum(weight * axis) ** 2 / size for axis in axes)
-    return points.groupBy("cluster_id").agg(size.alias("size"), F.greatest(scatter, F.lit(0.0)).alias("scatter"))
+    weight, value, size = F.col("weight"), F.col("value"), F.sum("weight")
+    along_axis = F.greatest(F.sum(weight * value * value) - F.sum(weight * value) ** 2 / size, F.lit(0.0))
+    return (
+        points.select("cluster_id", "weight", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("cluster_id", "axis")
+        .agg(size.alias("size"), along_axis.alias("scatter"))
+        .groupBy("cluster_id")
+        .agg(F.max("size").alias("size"), F.sum("scatter").alias("scatter"))
+    )
 
 
 @dataclass(frozen=True)

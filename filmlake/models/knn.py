@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.neighbours import nearest_neighbours
+from filmlake.operators.neighbours import NeighbourIndex
 from filmlake.storage import checkpoint
 
 
@@ -21,6 +22,10 @@ class NeighbourVote:
     def transform(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``vote_share`` and ``prediction`` to rows with a ``vector``; a tied vote goes to class 0."""
         rows = checkpoint(rows)
-        neighbours = nearest_neighbours(rows.select(F.col(key).alias("id"), "vector"), self.examples, self.k)
+        neighbours = self._index.search(rows.select(F.col(key).alias("id"), "vector"))
         votes = neighbours.groupBy(F.col("id").alias(key)).agg(F.avg("value").alias("vote_share"))
         return rows.join(votes, key).withColumn("prediction", (F.col("vote_share") > 0.5).cast("double"))
+
+    @cached_property
+    def _index(self) -> NeighbourIndex:
+        return NeighbourIndex(self.examples, self.k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from filmlake.films.catalogue import Catalogue
 from filmlake.operators.bounded import fetch, small_table
-from filmlake.operators.cosine import most_similar
+from filmlake.operators.cosine import CosineIndex
 from filmlake.operators.tfidf import fit_vocabulary, vectorize
+from filmlake.session import Once
 from filmlake.storage import checkpoint
 
 
@@ -21,6 +22,7 @@ class Recommender:
 
     vocabulary: DataFrame
     vectors: DataFrame
+    _indexes: Once = field(default_factory=Once, init=False, repr=False)
 
     @classmethod
     def fit(cls, catalogue: Catalogue, stop_words: DataFrame | None = None, **vocabulary_limits) -> Recommender:
@@ -32,14 +34,18 @@ class Recommender:
         vocabulary = fit_vocabulary(texts, stop_words, **vocabulary_limits)
         return cls(vocabulary, checkpoint(vectorize(texts, vocabulary)))
 
+    def index(self, max_k: int) -> CosineIndex:
+        """The vectors prepared for lists of up to ``max_k`` films; later batches reuse them."""
+        return self._indexes(max_k, lambda: CosineIndex(self.vectors.withColumnRenamed("row_id", "id"), max_k))
+
     def similar_films(self, wanted: DataFrame, max_k: int, fill: bool = True) -> DataFrame:
         """For each ``(row_id, k)``, the ``k <= max_k`` most similar other films, ties in file order.
 
         Returns ``(row_id, rank, similar_row_id, similarity_score)``. If too few films share a term
         with it, ``fill`` completes a film's list with the first films of the catalogue at score 0.
         """
-        wanted = checkpoint(wanted.select(F.col("row_id").alias("id"), "k"))
-        matches = most_similar(self.vectors.withColumnRenamed("row_id", "id"), wanted, max_k)
+        wanted = wanted.select(F.col("row_id").alias("id"), "k")
+        matches = self.index(max_k).search(wanted)
         if fill:
             matches = self._filled(checkpoint(matches), wanted, max_k)
         columns = matches.select("id", "rank", "match_id", "score")

@@ -160,4 +160,5 @@ def _fit_predictor(spec: ModelSpec, training: DataFrame) -> PipelineModel | Neig
         training = with_balanced_weights(training)
     else:
         estimator = _TREES[spec.algorithm](**spec.settings, seed=spec.seed)
-    return PipelineModel([estimator.fit(lay_out_for_fitting(training, "row_id", count))])
+    fitted = estimator.fit(lay_out_for_fitting(training, "row_id", count))
+    return fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted])

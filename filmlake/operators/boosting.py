@@ -7,12 +7,16 @@ mean and every tree is shrunk, as in Friedman (2002).
 Spark grows any number of trees in the same passes over the data, one pass per level. So
 ``trees_per_step`` trees are fitted to the same residuals, each on its own subsample, and together
 take the step that as many single trees would. Set it to 1 for strictly sequential boosting.
+
+Of all cuts that divide a node's rows alike, Spark takes the lowest rather than the middle one. Deep
+nodes have wide gaps between their rows, so unseen values would lean to the upper side. Every other
+step therefore sees the features negated, and leans the other way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -27,6 +31,8 @@ from filmlake.storage import checkpoint
 # Spark adds the partition number to a seed, so the seeds of two steps must lie far apart.
 _SEED_STRIDE = 1_000_003
 
+_TOTAL = "SELECT * EXCEPT (_even, _odd, _negated), _even + _odd AS prediction FROM __THIS__"
+
 
 class BoostedTrees:
     """An estimator for ``features`` and ``label``; other settings go to Spark ML's trees."""
@@ -35,35 +41,39 @@ class BoostedTrees:
         self._trees, self._learning_rate, self._trees_per_step, self._seed = trees, learning_rate, trees_per_step, seed
         self._tree_settings = tree_settings
 
-    def fit(self, rows: DataFrame) -> GBTRegressionModel:
-        """An ordinary Spark ML model, whose first tree is a single leaf that predicts the mean."""
-        latest, step = DecisionTreeRegressor(maxDepth=0).fit(rows), 1.0
-        trees, weights = [latest], [step]
-        for number, grown in enumerate(range(0, self._trees, self._trees_per_step)):
-            residual = F.col("label") - step * F.col("prediction")
-            rows = checkpoint(latest.transform(rows).select("features", residual.alias("label")))
+    def fit(self, rows: DataFrame) -> PipelineModel:
+        """A model of ordinary Spark ML stages that adds ``prediction``."""
+        latest, rate = DecisionTreeRegressor(maxDepth=0).fit(rows), 1.0
+        negate = ElementwiseProduct(scalingVec=[-1.0] * latest.numFeatures, inputCol="features", outputCol="_negated")
+        even, odd = [(latest, rate)], []
+        for step, grown in enumerate(range(0, self._trees, self._trees_per_step)):
+            residual = F.col("label") - rate * F.col("prediction")
+            features = F.col("_negated" if step else "features").alias("features")
+            rows = checkpoint(negate.transform(latest.transform(rows)).select(features, residual.alias("label")))
             size = min(self._trees_per_step, self._trees - grown)
             latest = RandomForestRegressor(
                 numTrees=size,
                 bootstrap=False,
                 featureSubsetStrategy="all",
-                seed=self._seed + number * _SEED_STRIDE,
+                seed=self._seed + step * _SEED_STRIDE,
                 **self._tree_settings,
             ).fit(rows)
-            step = 1 - (1 - self._learning_rate) ** size
-            trees += latest.trees
-            weights += [step / size] * size
-        return _weighted_sum(rows.sparkSession, trees, weights)
+            rate = 1 - (1 - self._learning_rate) ** size
+            (odd if step % 2 else even).extend((tree, rate / size) for tree in latest.trees)
+
+        of_even = _weighted_sum(rows.sparkSession, even)
+        if not odd:
+            return PipelineModel([of_even])
+        of_odd = _weighted_sum(rows.sparkSession, odd).setFeaturesCol("_negated").setPredictionCol("_odd")
+        return PipelineModel([of_even.setPredictionCol("_even"), negate, of_odd, SQLTransformer(statement=_TOTAL)])
 
 
-def _weighted_sum(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """Spark offers the constructor of a boosted model on the JVM only."""
+def _weighted_sum(spark: SparkSession, terms: list[tuple[DecisionTreeRegressionModel, float]]) -> GBTRegressionModel:
+    """One model of weighted trees. Spark offers this constructor on the JVM only."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        java_trees[index], java_weights[index] = tree._java_obj, weight
-    uid = f"boosted_{trees[0].uid}"
-    return GBTRegressionModel(regression.GBTRegressionModel(uid, java_trees, java_weights, trees[0].numFeatures))
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(terms))
+    weights = gateway.new_array(gateway.jvm.double, len(terms))
+    for index, (tree, weight) in enumerate(terms):
+        trees[index], weights[index] = tree._java_obj, weight
+    first, _ = terms[0]
+    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{first.uid}", trees, weights, first.numFeatures))

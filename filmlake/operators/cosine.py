@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, to_lists
-from filmlake.operators.bounded import fetch, small_table
+from filmlake.operators.bounded import broadcast_if_few, fetch, small_table
 from filmlake.operators.ranking import first_copies, top_k
 from filmlake.operators.tfidf import MAX_VOCABULARY
 from filmlake.operators.tiles import TILE_ROWS, apply_in_tiles
@@ -45,36 +45,69 @@ _CELLS_PER_STEP = 2**19
 _MATCHES = "id bigint, k int, match_id bigint, score double"
 
 
-def most_similar(vectors: DataFrame, wanted: DataFrame, max_k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The best matches of each wanted vector among the others: ``(id, match_id, score, rank)``.
+class CosineIndex:
+    """Vectors prepared once for any number of searches for up to ``max_k`` matches.
 
-    ``vectors`` is a stored or checkpointed table of ``(id, term_ids, weights)``, and ``wanted`` has
-    one ``(id, k)`` row per query, with ``k <= max_k``. Ties go to the lower id. Vectors that share
-    no term are no matches, so a query may get fewer than ``k``.
+    ``vectors`` is a stored or checkpointed table of ``(id, term_ids, weights)``.
     """
-    queries = checkpoint(vectors.join(wanted, "id"))
-    # Ties go to the lower id, so later copies of one vector can never be on anyone's list.
-    documents = checkpoint(_with_norms(first_copies(vectors, ["term_ids", "weights"], max_k + 1)))
-    blocks = F.broadcast(_term_blocks(documents, tile_rows))
-    queries = checkpoint(_with_norms(_with_floors(queries, documents, blocks, max_k, tile_rows)))
-
-    norm, bands = F.col("norm"), F.col("bands")
-    needed = F.col("floor") - _SCORE_ERROR
-    residents = _block_entries(documents, blocks).withColumn("band", F.least(F.ceil(norm * bands), bands))
-    visitors = (
-        _block_entries(queries, blocks)
-        .where(norm >= needed)
-        .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(needed / norm * bands), F.lit(1)), bands)))
-    )
-    shipped = [
-        (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket"),
-        "id",
-        *[F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")],
-    ]
-    found = apply_in_tiles(
-        visitors.select(*shipped, "k", "floor"), residents.select(*shipped), _search_tile, _MATCHES, tile_rows
-    )
-    return _best(found, max_k).drop("k")
+
+    def __init__(self, vectors: DataFrame, max_k: int, tile_rows: int = TILE_ROWS):
+        self._vectors, self._max_k, self._tile_rows = vectors, max_k, tile_rows
+        # Ties go to the lower id, so later copies of one vector can never be on anyone's list.
+        self._documents = checkpoint(_with_norms(first_copies(vectors, ["term_ids", "weights"], max_k + 1)))
+        self._blocks = F.broadcast(_term_blocks(self._documents, tile_rows))
+
+    def search(self, wanted: DataFrame) -> DataFrame:
+        """For each ``(id, k)``, that vector's ``k`` best matches among the others: ``(id, match_id, score, rank)``.
+
+        Ties go to the lower id. Vectors that share no term are no matches, so there may be fewer than ``k``.
+        """
+        queries = checkpoint(self._vectors.join(broadcast_if_few(wanted), "id"))
+        queries = checkpoint(_with_norms(queries.join(self._floors(queries), "id", "left").fillna(0.0, "floor")))
+
+        norm, bands = F.col("norm"), F.col("bands")
+        needed = F.col("floor") - _SCORE_ERROR
+        residents = self._block_entries(self._documents).withColumn("band", F.least(F.ceil(norm * bands), bands))
+        visitors = (
+            self._block_entries(queries)
+            .where(norm >= needed)
+            .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(needed / norm * bands), F.lit(1)), bands)))
+        )
+        remainder = [
+            (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket"),
+            "id",
+            *[F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")],
+        ]
+        return self._best(visitors.select(*remainder, "k", "floor"), residents.select(*remainder)).drop("k")
+
+    def _floors(self, queries: DataFrame) -> DataFrame:
+        """``(id, floor)``: a query's k-th best score among the champions of its heaviest terms, if it has k."""
+        heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _HEAVIEST_TERMS)
+        each_term = F.inline(heaviest).alias("weight", "term_id")
+        probes, candidates = queries.select("*", each_term), self._documents.select("*", each_term)
+        champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], max(_CHAMPIONS_PER_TERM, self._max_k + 1))
+        whole = [F.col("block").alias("bucket"), "id", "term_ids", "weights"]
+        probed = self._best(
+            probes.join(self._blocks, "term_id").select(*whole, "k", F.lit(0.0).alias("floor")),
+            checkpoint(champions.join(self._blocks, "term_id").select(*whole)),
+        )
+        return probed.where("rank = k").select("id", F.col("score").alias("floor"))
+
+    def _block_entries(self, vectors: DataFrame) -> DataFrame:
+        """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
+        position = F.col("position")
+        return (
+            vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
+            .join(self._blocks, "term_id")
+            .where(F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block"))
+            .withColumn("norm", F.get("norms", position))
+        )
+
+    def _best(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
+        matches = apply_in_tiles(visitors, residents, _search_tile, _MATCHES, self._tile_rows)
+        # A pair's score is complete in the block of its first shared term and partial in later ones.
+        complete = matches.repartition("id").groupBy("id", "k", "match_id").agg(F.max("score").alias("score"))
+        return top_k(complete, ["id"], [F.desc("score"), "match_id"], self._max_k).where("rank <= k")
 
 
 def _term_blocks(documents: DataFrame, tile_rows: int) -> DataFrame:
@@ -94,24 +127,6 @@ def _term_blocks(documents: DataFrame, tile_rows: int) -> DataFrame:
     return small_table(documents.sparkSession, rows, "term_id int, block int, bands int")
 
 
-def _with_floors(queries: DataFrame, documents: DataFrame, blocks: DataFrame, max_k: int, tile_rows: int) -> DataFrame:
-    """Add ``floor``: each query's k-th best score among the champions of its heaviest terms, or 0."""
-    heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _HEAVIEST_TERMS)
-    each_term = F.inline(heaviest).alias("weight", "term_id")
-    probes, candidates = queries.select("*", each_term), documents.select("*", each_term)
-    champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], max(_CHAMPIONS_PER_TERM, max_k + 1))
-    shipped = [F.col("block").alias("bucket"), "id", "term_ids", "weights"]
-    probed = apply_in_tiles(
-        probes.join(blocks, "term_id").select(*shipped, "k", F.lit(0.0).alias("floor")),
-        checkpoint(champions.join(blocks, "term_id").select(*shipped)),
-        _search_tile,
-        _MATCHES,
-        tile_rows,
-    )
-    floors = _best(probed, max_k).where("rank = k").select("id", F.col("score").alias("floor"))
-    return queries.join(floors, "id", "left").fillna(0.0, "floor")
-
-
 def _with_norms(vectors: DataFrame) -> DataFrame:
     """Add ``norms``: for each entry, a tight upper bound on the norm of the vector from there on."""
 
@@ -125,23 +140,6 @@ def _with_norms(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("norms", norms("weights"))
 
 
-def _block_entries(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
-    position = F.col("position")
-    return (
-        vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
-        .join(blocks, "term_id")
-        .where(F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block"))
-        .withColumn("norm", F.get("norms", position))
-    )
-
-
-def _best(matches: DataFrame, max_k: int) -> DataFrame:
-    # A pair's score is complete in the block of its first shared term and partial in later ones.
-    complete = matches.repartition("id").groupBy("id", "k", "match_id").agg(F.max("score").alias("score"))
-    return top_k(complete, ["id"], [F.desc("score"), "match_id"], max_k).where("rank <= k")
-
-
 def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
     """Each query's ``k`` best documents of one tile that reach its floor."""
     query_ids, ks, floors = (queries[name].to_numpy() for name in ("id", "k", "floor"))

@@ -30,25 +30,31 @@ from filmlake.storage import checkpoint
 _NEIGHBOURS = "id bigint, neighbour_id bigint, distance double, value bigint"
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """The ``k`` nearest points of each query: ``(id, neighbour_id, distance, value, rank)``.
+class NeighbourIndex:
+    """``(id, vector, value)`` points, placed in cells once for any number of searches for the ``k`` nearest.
 
-    ``queries`` has ``(id, vector)``. ``points`` also has a whole-number ``value``, such as a class
-    label, that is returned with it. Ties go to the lower id.
+    ``value`` is a whole number, such as a class label, that is returned with its point.
     """
-    # Ties go to the lower id, so later copies of one point can never be among anyone's neighbours.
-    points = checkpoint(first_copies(points.select("id", "vector", "value"), ["vector"], k))
-    count = points.count()
-    if not count:
-        raise ValueError("there are no points to search")
-    cells = Cells.fit(points, count, cell_rows)
-    residents, queries = cells.place(points), cells.place(queries.select("id", "vector"))
-
-    at_home = checkpoint(search_cells(queries.withColumn("radius", F.lit(math.inf)), residents, k, cell_rows))
-    radii = at_home.where(F.col("rank") == k).select("id", F.col("distance").alias("radius"))
-    bounded = queries.withColumnRenamed("bucket", "home").join(radii, "id", "left").fillna(math.inf, "radius")
-    elsewhere = search_cells(cells.visit(bounded).where("bucket != home"), residents, k, cell_rows)
-    return _closest(at_home.unionByName(elsewhere), k)
+
+    def __init__(self, points: DataFrame, k: int, cell_rows: int = CELL_ROWS):
+        # Ties go to the lower id, so later copies of one point can never be among anyone's neighbours.
+        points = checkpoint(first_copies(points.select("id", "vector", "value"), ["vector"], k))
+        count = points.count()
+        if not count:
+            raise ValueError("there are no points to search")
+        self._k, self._cell_rows = k, cell_rows
+        self._cells = Cells.fit(points, count, cell_rows)
+        self._residents = self._cells.place(points)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``(id, neighbour_id, distance, value, rank)`` for each ``(id, vector)``; ties go to the lower id."""
+        search = partial(search_cells, residents=self._residents, k=self._k, cell_rows=self._cell_rows)
+        queries = self._cells.place(queries.select("id", "vector"))
+        at_home = checkpoint(search(queries.withColumn("radius", F.lit(math.inf))))
+        radii = at_home.where(F.col("rank") == self._k).select("id", F.col("distance").alias("radius"))
+        bounded = queries.withColumnRenamed("bucket", "home").join(radii, "id", "left").fillna(math.inf, "radius")
+        elsewhere = search(self._cells.visit(bounded).where("bucket != home"))
+        return _closest(at_home.unionByName(elsewhere), self._k)
 
 
 def search_cells(visitors: DataFrame, residents: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.bounded import fetch
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -25,8 +27,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         """Measure at least one row in a single pass. A constant column is only centred."""
-        measures = [F.array(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in columns]
-        means, scales = zip(*(_mean_and_scale(*measured) for measured in rows.agg(*measures).first()))
+        values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        measures = F.array(*[measure("value") for measure in (F.min, F.max, F.avg, F.stddev_pop)]).alias("measures")
+        measured = fetch(values.groupBy("position").agg(measures), len(columns)).sort_by("position")
+        means, scales = zip(*(_mean_and_scale(*one) for one in measured["measures"].to_pylist()))
         return cls(list(columns), list(means), list(scales))
 
     @classmethod

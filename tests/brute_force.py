@@ -53,3 +53,26 @@ def silhouette(points, labels):
 
 def inertia(points, labels):
     return sum(np.square(points[labels == one] - points[labels == one].mean(axis=0)).sum() for one in set(labels))
+
+
+def boosted_predictions(known, labels, asked, trees=300, rate=0.05, depth=8, subsample=0.8):
+    """Gradient boosting by the book: one tree at a time, each trying every split."""
+    rng, rows = np.random.default_rng(0), np.vstack([known, asked])
+    predictions = np.full(len(rows), labels.mean())
+
+    def grow(fitted, reached, residuals, levels):
+        values, left_sizes = np.sort(known[fitted], axis=0), np.arange(1, len(fitted))[:, None]
+        sums = np.cumsum((residuals[fitted] - residuals[fitted].mean())[known[fitted].argsort(axis=0)], axis=0)[:-1]
+        gains = (sums**2 / left_sizes / left_sizes[::-1] * (values[:-1] < values[1:]))[1:-1]
+        if levels == 0 or len(fitted) < 5 or not gains.any():
+            predictions[reached] += rate * residuals[fitted].mean()
+            return
+        place, feature = np.unravel_index(gains.argmax(), gains.shape)
+        goes_left = rows[:, feature] <= values[place + 1 : place + 3, feature].mean()
+        for side in (goes_left, ~goes_left):
+            grow(fitted[side[fitted]], reached[side[reached]], residuals, levels - 1)
+
+    for _ in range(trees):
+        drawn = rng.permutation(len(known))[: int(subsample * len(known))]
+        grow(drawn, np.arange(len(rows)), labels - predictions[: len(known)], depth)
+    return predictions[len(known) :]

@@ -61,6 +61,14 @@ def test_keywords_and_credits_are_optional(catalogue):
     assert column(alone.texts(), "text")[0] == "Drama War A ship at war. "
 
 
+def test_a_narrowed_catalogue_knows_the_same_about_its_films(spark, catalogue):
+    asked = small_table(spark, [(0,), (0,), (4,), (None,), (99,)], "row_id bigint")
+    narrowed = catalogue.narrowed_to(asked)
+    assert tuples(narrowed.facts) == tuples(catalogue.facts.where("row_id IN (0, 4)"))
+    assert tuples(narrowed.texts()) == tuples(catalogue.texts().where("row_id IN (0, 4)"))
+    assert catalogue.narrowed_to(asked, max_rows=1) is catalogue
+
+
 def test_which_films_each_task_uses(catalogue):
     assert column(catalogue.films.where(has_votes()), "row_id") == [0, 1, 2, 3, 5, 6]
     assert column(catalogue.films.where(has_box_office()), "row_id") == [0, 2, 3, 5, 6]

@@ -117,6 +117,13 @@ def test_folders_with_absent_sources(spark, tmp_path, whole_file_bytes):
     assert dict(tuples(check_sources(delivery), "source_name", "files")) == {"movies": 0, "keywords": 4, "credits": 0}
 
 
+def test_files_that_share_a_name_are_refused(spark, tmp_path):
+    for day in ("day=1", "day=2"):
+        write_files(tmp_path / day, {"a.csv": "id\n1"})
+    with pytest.raises(ValueError, match="share"):
+        Delivery.from_folders(spark, {"movies": str(tmp_path)})
+
+
 def test_existing_tables_are_not_replaced(spark, tmp_path):
     delivery = Delivery.from_folders(spark, {})
     ingest(delivery, str(tmp_path))

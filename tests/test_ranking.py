@@ -29,6 +29,13 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, many_partitions):
     assert len(tasks) > 1000 and np.bincount(tasks).max() < 400
 
 
+def test_lookup_finds_a_hot_key_from_a_draw_of_its_rows(spark, many_partitions):
+    rows = spark.range(3_000_000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 5000))
+    joined = lookup(rows, spark.range(5000).selectExpr("id AS key", "1 AS found"), ["key"], ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).sum("found").collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_000_000
+
+
 def test_top_k_cuts_groups_before_the_shuffle(skewed):
     best = top_k(skewed, ["key"], [F.desc("id")], 2)
     assert tuples(best.where("key = 7"), "rank", "id") == [(1, 2807), (2, 2607)]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from filmlake.operators.bounded import small_table
-from filmlake.operators.cosine import most_similar
+from filmlake.operators.cosine import CosineIndex
 from filmlake.operators.substring import first_texts_containing
 from filmlake.operators.tfidf import fit_vocabulary, vectorize
 from filmlake.storage import checkpoint
@@ -75,7 +75,7 @@ def test_cosine_search_equals_all_pairs(spark, tile_rows):
     table = text_table(spark, texts)
     vectors = checkpoint(vectorize(table, fit_vocabulary(table, stop_words(spark), max_terms=300)))
     wanted = [(number, 1 + number % 12) for number in range(len(texts))]
-    found = most_similar(vectors, small_table(spark, wanted, "id bigint, k int"), 12, tile_rows)
+    found = CosineIndex(vectors, 12, tile_rows).search(small_table(spark, wanted, "id bigint, k int"))
 
     _, matrix = python_tfidf(texts, 300)
     scores = (matrix @ matrix.T).round(9)
@@ -93,4 +93,4 @@ def test_texts_without_a_vocabulary_have_no_matches(spark, texts):
     table = text_table(spark, texts)
     vectors = vectorize(table, fit_vocabulary(table, stop_words(spark)))
     assert tuples(vectors) == [(number, [], []) for number in range(len(texts))]
-    assert most_similar(vectors, vectors.selectExpr("id", "2 AS k"), 2).count() == 0
+    assert CosineIndex(vectors, 2).search(vectors.selectExpr("id", "2 AS k")).count() == 0

@@ -7,7 +7,7 @@ from filmlake.operators.bounded import small_table
 from filmlake.operators.components import connected_components
 from filmlake.operators.dbscan import NOISE, dbscan
 from filmlake.operators.kmeans import kmeans
-from filmlake.operators.neighbours import nearest_neighbours
+from filmlake.operators.neighbours import NeighbourIndex
 from filmlake.operators.silhouette import silhouette
 from filmlake.operators.ward import merge_tree, ward
 from tests import brute_force
@@ -54,7 +54,7 @@ def numbered(spark, points):
 @pytest.mark.parametrize("make, cell_rows", [(blobs, 20), (blobs, 5000), (lattice, 40)])
 def test_nearest_neighbours(spark, make, cell_rows):
     points, queries = make(), make(300, seed=1)
-    found = nearest_neighbours(numbered(spark, queries), numbered(spark, points), 5, cell_rows)
+    found = NeighbourIndex(numbered(spark, points), 5, cell_rows).search(numbered(spark, queries))
     assert tuples(found, "id", "rank", "neighbour_id", "value") == [
         (query, rank, point, point % 7)
         for query, closest in enumerate(brute_force.nearest(queries, points, 5))
@@ -64,10 +64,11 @@ def test_nearest_neighbours(spark, make, cell_rows):
 
 def test_neighbours_with_few_points_or_no_queries(spark):
     two = numbered(spark, np.array([[0.0], [3.0]]))
-    assert tuples(nearest_neighbours(two, two, 5), "id", "distance") == [(0, 0.0), (0, 3.0), (1, 0.0), (1, 3.0)]
-    assert nearest_neighbours(two.limit(0), two, 5).count() == 0
+    index = NeighbourIndex(two, 5)
+    assert tuples(index.search(two), "id", "distance") == [(0, 0.0), (0, 3.0), (1, 0.0), (1, 3.0)]
+    assert index.search(two.limit(0)).count() == 0
     with pytest.raises(ValueError, match="no points"):
-        nearest_neighbours(two, two.limit(0), 5)
+        NeighbourIndex(two.limit(0), 5)
 
 
 @pytest.mark.parametrize(
