@@ -103,6 +103,8 @@ class Catalogue:
         counts = self.cast_counts()
         if counts is None:
             return films.withColumn("cast_count", F.lit(0))
+        if films.isStreaming:
+            return films.join(checkpoint(counts), "film_id", "left").fillna(0, "cast_count")
         return lookup(films, counts, on=["film_id"], spread_by=[key]).fillna(0, "cast_count")
 
     def texts(self, every_keyword_record: bool = False, drop_blank: bool = False) -> DataFrame:

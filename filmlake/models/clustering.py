@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.films.features import CLUSTER_FEATURES, can_cluster, require_films, with_features
@@ -28,6 +28,7 @@ MEMBERS_SHOWN = 20
 # The silhouette needs several groups per cluster, and the number of groups is bounded.
 MAX_SILHOUETTE_CLUSTERS = 1000
 
+_MAX_CENTRES = 1000
 _MAX_CLUSTERINGS = 10_000
 _ALGORITHMS = {"hierarchical": ward, "kmeans": kmeans, "dbscan": dbscan}
 
@@ -71,7 +72,8 @@ class FilmSpace:
 
     def __init__(self, films: DataFrame):
         self.features = cluster_features(films)
-        vector = F.array(*Scaler.fit(self.features, CLUSTER_FEATURES).scaled())
+        self.scaler = Scaler.fit(self.features, CLUSTER_FEATURES)
+        vector = F.array(*self.scaler.scaled())
         vectors = self.features.select("row_id", vector.alias("vector")).withColumn("digest", F.xxhash64("vector"))
         # With a hash in front, sorts hardly ever have to compare whole vectors.
         point = ["digest", "vector"]
@@ -122,9 +124,10 @@ def _scatter(points: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Clusterings:
-    """The clustered films' ``features``, their ``labels`` in each clustering, and its ``metrics``."""
+    """The clustered films' ``features`` and their ``scaler``, and each clustering's ``labels`` and ``metrics``."""
 
     features: DataFrame
+    scaler: Scaler
     labels: DataFrame
     metrics: DataFrame
 
@@ -139,8 +142,9 @@ class Clusterings:
             labels = space.labels(spec)
             return labels, space.measure(spec, labels, with_silhouette)
 
-        labels, metrics = zip(*map_concurrently(films.sparkSession, run, specs))
-        return cls(space.features, reduce(DataFrame.unionByName, labels), reduce(DataFrame.unionByName, metrics))
+        results = map_concurrently(films.sparkSession, run, specs)
+        labels, metrics = (reduce(DataFrame.unionByName, tables) for tables in zip(*results))
+        return cls(space.features, space.scaler, labels, metrics)
 
     def names(self) -> list[str]:
         """The names of the clusterings."""
@@ -171,8 +175,34 @@ class Clusterings:
         titles = first.groupBy(*cluster).agg(ranked_list(F.col("title")).alias("titles"))
         return self.labels.groupBy(*cluster).agg(F.count("*").alias("size")).join(titles, cluster)
 
+    def centres(self, clustering: str) -> DataFrame:
+        """``(cluster_id, centre)``: the mean of each cluster's standardised features. Noise has none."""
+        members = self.labels.where((F.col("clustering") == clustering) & (F.col("cluster_id") != NOISE))
+        centre = F.array(*map(F.avg, self.scaler.scaled()))
+        return members.join(self.features, "row_id").groupBy("cluster_id").agg(centre.alias("centre"))
+
+    def assign(self, films: DataFrame, clustering: str = KMEANS.name) -> DataFrame:
+        """Add the ``cluster_id`` with the nearest centre, and its ``distance``, without clustering again.
+
+        ``films`` are typed and have a ``cast_count``, and may be a stream. One that could not have
+        been clustered gets nulls.
+        """
+        centres = fetch(self.centres(clustering), _MAX_CENTRES).to_pylist()
+        if not centres:
+            raise ValueError(f"there are no clusters in {clustering!r}")
+
+        def offer(cluster_id: int, centre: list[float]) -> Column:
+            squares = F.zip_with("vector", F.lit(centre), lambda own, other: (own - other) ** 2)
+            distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+            return F.struct(distance.alias("distance"), F.lit(cluster_id).cast("bigint").alias("cluster_id"))
+
+        nearest = F.when(can_cluster(), F.array_min(F.array(*[offer(**one) for one in centres])))
+        placed = with_features(films, CLUSTER_FEATURES).withColumn("vector", F.array(*self.scaler.scaled()))
+        return placed.withColumn("nearest", nearest).select("*", "nearest.*").drop("vector", "nearest")
+
     def write(self, path: str) -> None:
-        """Write the three tables into a new folder."""
+        """Write all four parts into a new folder."""
+        self.scaler.write(self.features.sparkSession, f"{path}/scaler")
         self.features.write.parquet(f"{path}/features")
         self.labels.write.partitionBy("clustering").parquet(f"{path}/labels")
         self.metrics.write.parquet(f"{path}/metrics")
@@ -181,4 +211,5 @@ class Clusterings:
     def read(cls, spark: SparkSession, path: str) -> Clusterings:
         """Read what ``write`` wrote."""
         features, labels, metrics = (spark.read.parquet(f"{path}/{name}") for name in ("features", "labels", "metrics"))
-        return cls(features, labels.select("clustering", "row_id", "cluster_id"), metrics)
+        scaler = Scaler.read(spark, f"{path}/scaler")
+        return cls(features, scaler, labels.select("clustering", "row_id", "cluster_id"), metrics)

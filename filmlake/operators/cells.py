@@ -124,9 +124,6 @@ class Cells:
         sample = to_matrix(fetch(drawn.select("vector"), sample_rows)["vector"])
         return cls(spark, KdTree.fit(sample, math.ceil(len(sample) / cells), is_sample=True))
 
-    def __len__(self) -> int:
-        return int((self._tree.child == 0).sum())
-
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``bucket`` that each ``vector`` lies in."""
         shared = self._shared

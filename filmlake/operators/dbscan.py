@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import group_rows, to_matrix, within
+from filmlake.operators.arrays import group_rows, lowest_connected, to_matrix, within
 from filmlake.operators.cells import CELL_ROWS, Cells, KdTree
 from filmlake.operators.components import connected_components
 from filmlake.operators.joins import lookup
@@ -30,7 +30,7 @@ from filmlake.storage import checkpoint
 NOISE = -1
 
 _SCOUTS_PER_FRAGMENT = 8
-_CELLS_WORTH_SCOUTING = 16
+_CELLS_PER_SCOUT = 16
 _FRONTIER_ROWS = 128
 
 
@@ -41,7 +41,8 @@ def dbscan(points: DataFrame, eps: float = 0.5, min_samples: int = 5, cell_rows:
     Clusters are numbered from 0 by their lowest core point. Any other point joins the
     lowest-numbered cluster with a core point within ``eps``, or is ``NOISE``.
     """
-    cells = Cells.fit(points, points.count(), cell_rows)
+    count = points.count()
+    cells = Cells.fit(points, count, cell_rows)
     points = checkpoint(
         apply_in_slices(
             cells.place(points),
@@ -61,7 +62,7 @@ def dbscan(points: DataFrame, eps: float = 0.5, min_samples: int = 5, cell_rows:
         .select("bucket", "id", "vector", "radius", F.coalesce("fragment", "id").alias("fragment"))
     )
 
-    connected = checkpoint(_connect(core, cells, eps, cell_rows).select("id", "label"))
+    connected = checkpoint(_connect(core, cells, eps, cell_rows, scout=count > 2 * cell_rows).select("id", "label"))
     numbers = with_position(connected.where("id = label").select("label"), ["label"], "cluster_id")
     of_core = checkpoint(lookup(connected, numbers, on=["label"], spread_by=["id"]).select("id", "cluster_id"))
     # Every unsettled point is its own neighbour, so noise is among these rows too.
@@ -70,7 +71,7 @@ def dbscan(points: DataFrame, eps: float = 0.5, min_samples: int = 5, cell_rows:
     return of_core.union(of_neighbours.select("id", "cluster_id")).groupBy("id").agg(cluster.alias("cluster_id"))
 
 
-def _connect(core: DataFrame, cells: Cells, eps: float, cell_rows: int) -> DataFrame:
+def _connect(core: DataFrame, cells: Cells, eps: float, cell_rows: int, scout: bool) -> DataFrame:
     """Give each core point the lowest id of its cluster as ``label``."""
 
     def links(visitors: DataFrame, residents: DataFrame) -> DataFrame:
@@ -83,10 +84,12 @@ def _connect(core: DataFrame, cells: Cells, eps: float, cell_rows: int) -> DataF
         return core.join(labels, "fragment", "left").withColumn("label", F.coalesce("label", "fragment"))
 
     labelled = core.withColumn("label", F.col("fragment"))
-    if len(cells) > _CELLS_WORTH_SCOUTING:
+    if scout:
         # A few points per fragment join up the bulk of each cluster, sparing all others the visits.
+        # Whatever they miss, the full search below finds.
         scouts = top_k(labelled, ["fragment"], [F.xxhash64("id")], _SCOUTS_PER_FRAGMENT)
-        labelled = checkpoint(labelled_by(links(cells.visit(scouts), labelled)))
+        trips = top_k(cells.visit(scouts), ["id"], [F.xxhash64("id", "bucket")], _CELLS_PER_SCOUT)
+        labelled = checkpoint(labelled_by(links(trips, labelled)))
 
     # Of two near points with different labels, the higher always visits the cell of the lower.
     visitors = cells.visit(labelled, by="label", reach=lambda radius, own, lowest: np.where(lowest < own, radius, -1))
@@ -120,16 +123,21 @@ def _flood_fill(vectors: np.ndarray, eps: float) -> np.ndarray:
 
 
 def _link_tile(visitors: pa.Table, residents: pa.Table, eps: float) -> pa.Table:
-    """The distinct pairs of labels that have a visitor and a resident within ``eps``."""
+    """One edge per label, so that labels with a visitor and a resident within ``eps`` are connected."""
     residents = residents.sort_by("label")
     queries, points = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
-    sources, targets = visitors["label"].to_numpy(), residents["label"].to_numpy()
+    labels, numbers = np.unique(np.concatenate([visitors["label"], residents["label"]]), return_inverse=True)
+    sources, targets = np.split(numbers, [len(queries)])
+    roots = np.arange(len(labels))
     tree = KdTree.fit(points)
     members = tree.rows_by_leaf(points)
-    links = [pa.table({"source": sources[:0], "target": targets[:0]})]
     for leaf, rows in group_rows(*tree.leaves_within(queries, lambda *_: eps)):
-        labels, starts = np.unique(targets[members[leaf]], return_index=True)
-        near = within(queries[rows], points[members[leaf]], eps)
-        row, column = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
-        links.append(pa.table({"source": sources[rows[row]], "target": labels[column]}))
-    return pa.concat_tables(links).group_by(["source", "target"], use_threads=False).aggregate([])
+        held, starts = np.unique(targets[members[leaf]], return_index=True)
+        # A visitor that is already connected to the whole leaf has nothing to find there.
+        own = roots[sources[rows]]
+        rows = rows[(own != roots[held].min()) | (own != roots[held].max())]
+        if len(rows):
+            near = within(queries[rows], points[members[leaf]], eps)
+            row, column = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
+            roots = lowest_connected(len(roots), roots[sources[rows[row]]], roots[held[column]])[roots]
+    return pa.table({"source": labels, "target": labels[roots]})

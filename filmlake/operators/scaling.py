@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import fetch
+from filmlake.operators.bounded import fetch, small_table
+
+_SCHEMA = "columns array<string>, means array<double>, scales array<double>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,15 @@ class Scaler:
         """A scaler that leaves values as they are."""
         return cls(list(columns), [0.0] * len(columns), [1.0] * len(columns))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Write the scaler as a table of one row."""
+        small_table(spark, [astuple(self)], _SCHEMA).write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Scaler:
+        """Read what ``write`` wrote."""
+        return cls(*spark.read.schema(_SCHEMA).parquet(path).first())
+
     def scaled(self) -> list[Column]:
         """The standardised columns, under their own names."""
         return [

@@ -26,7 +26,7 @@ _TILES_PER_TASK = 4
 def apply_in_slices(
     rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Call ``kernel`` once per slice of about ``tile_rows`` rows of a bucket; ``slices`` tells it how many there are."""
+    """Call ``kernel`` once per slice of about ``tile_rows`` rows of a bucket, with their number as ``slices``."""
     spark = rows.sparkSession
     sizes = fetch(rows.groupBy("bucket").count(), MAX_BUCKETS).to_pylist()
     slices = [(size["bucket"], math.ceil(size["count"] / tile_rows)) for size in sizes]

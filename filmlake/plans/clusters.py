@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.films.catalogue import Catalogue
+from filmlake.films.catalogue import NUMBER_COLUMNS, Catalogue, typed_films
 from filmlake.models.clustering import DBSCAN, HIERARCHICAL, KMEANS, Clusterings, ClusterSpec, FilmSpace
 from filmlake.operators.ranking import explode_ranked
 from filmlake.serving.answers import list_members
@@ -55,5 +55,14 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_ranked(answered.select("request_id", "status", "size", "titles"), "titles", "title")
 
 
+def cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cluster that each new or changed film is nearest to; null without votes or runtime."""
+    catalogue = Catalogue.read(spark, data_dir)
+    clusterings = Clusterings.fit(catalogue.facts, [KMEANS], with_silhouette=False)
+    updates = typed_films(read_table(spark, data_dir, "movie_updates")).select("update_id", "film_id", *NUMBER_COLUMNS)
+    assigned = clusterings.assign(catalogue.with_cast_count(updates.distinct(), "update_id"))
+    return assigned.select("update_id", "film_id", "cluster_id", "distance")
+
+
 def _labels(spark: SparkSession, data_dir: str, spec: ClusterSpec) -> DataFrame:
     return FilmSpace(Catalogue.read(spark, data_dir).facts).labels(spec).select("row_id", "cluster_id")

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.models.library import ModelLibrary
+from filmlake.operators.bounded import small_table
+from filmlake.serving.answers import FORECAST_SCHEMA
 from filmlake.serving.responses import RESPONSE_SCHEMA
 from filmlake.serving.service import FilmService
 from filmlake.sources.tables import read_stream
 from filmlake.storage import path_exists, scratch_path
-from filmlake.streaming.films import score_updates
+from filmlake.streaming.films import score_stream
 from filmlake.streaming.requests import answer_stream
 
 
 def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the type-ahead log as a stream, with exactly one JSON response per request."""
-    folder = scratch_path(spark, "suggestions")
+    output, progress = scratch_path(spark, "suggestions"), scratch_path(spark, "progress")
     service = FilmService(ModelLibrary.open(spark, data_dir))
-    searches = read_stream(spark, data_dir, "search_requests")
-    writer = answer_stream(searches, service.answer_searches, f"{folder}/responses", f"{folder}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
-    if not path_exists(spark, f"{folder}/responses"):
-        return spark.createDataFrame([], RESPONSE_SCHEMA)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{folder}/responses").drop("day")
+    writer = answer_stream(read_stream(spark, data_dir, "search_requests"), service.answer_searches, output, progress)
+    return _caught_up(spark, writer, output, RESPONSE_SCHEMA)
 
 
 def stream_update_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the revenue of each film update as it arrives, with the tree fitted on the catalogue."""
-    folder = scratch_path(spark, "forecasts")
+    output, progress = scratch_path(spark, "forecasts"), scratch_path(spark, "progress")
     library = ModelLibrary.open(spark, data_dir)
     updates = read_stream(spark, data_dir, "movie_updates")
-    scored = score_updates(updates, library.get("revenue_tree"), library.catalogue)
-    writer = scored.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    writer.start(f"{folder}/forecasts").awaitTermination()
-    written = spark.read.schema(scored.schema).parquet(f"{folder}/forecasts")
-    return written.drop("model_metrics").dropDuplicates(["update_id"])
+    writer = score_stream(updates, library.get("revenue_tree"), library.catalogue, output, progress)
+    forecasts = _caught_up(spark, writer, output, f"update_id bigint, updated_at timestamp, {FORECAST_SCHEMA}")
+    return forecasts.drop("model_metrics")
+
+
+def _caught_up(spark: SparkSession, writer: DataStreamWriter, output: str, schema: str) -> DataFrame:
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if not path_exists(spark, output):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(output).drop("day")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.films.catalogue import Catalogue, typed_films
 from filmlake.models.specs import REVENUE
 from filmlake.models.training import FittedModel
 from filmlake.serving.answers import forecasts, verdicts
-from filmlake.storage import checkpoint
+from filmlake.streaming.sink import append_once
 
 
 def score_updates(updates: DataFrame, model: FittedModel, catalogue: Catalogue) -> DataFrame:
@@ -18,11 +20,14 @@ def score_updates(updates: DataFrame, model: FittedModel, catalogue: Catalogue)
     No state is kept: cast sizes and category codes are static tables, and the rest is a projection.
     """
     if updates.isStreaming and model.spec.algorithm == "knn":
-        raise ValueError("a neighbour vote searches in several steps; call it from foreachBatch")
-    films, cast_counts = typed_films(updates), catalogue.cast_counts()
-    if cast_counts is None:
-        films = films.withColumn("cast_count", F.lit(0))
-    else:
-        films = films.join(checkpoint(cast_counts), "film_id", "left")
+        raise ValueError("a neighbour vote searches in several steps; use score_stream, which runs it in foreachBatch")
     answer = forecasts if model.spec.task is REVENUE else verdicts
-    return answer(model, films, key="update_id")
+    return answer(model, catalogue.with_cast_count(typed_films(updates), "update_id"), "update_id", "updated_at")
+
+
+def score_stream(
+    updates: DataFrame, model: FittedModel, catalogue: Catalogue, scores_dir: str, progress_dir: str
+) -> DataStreamWriter:
+    """A writer that appends exactly one score per update to ``scores_dir``; start it to run."""
+    score = partial(score_updates, model=model, catalogue=catalogue)
+    return append_once(updates, "update_id", "updated_at", score, scores_dir, progress_dir)

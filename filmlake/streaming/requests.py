@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.operators.bounded import fetch
 from filmlake.serving.requests import route
-from filmlake.serving.responses import RESPONSE_SCHEMA
 from filmlake.serving.titles import TitleIndex
-from filmlake.storage import checkpoint, path_exists
-
-_MAX_DAYS_PER_BATCH = 100_000
-_SECONDS_PER_DAY = 86_400
+from filmlake.storage import checkpoint
+from filmlake.streaming.sink import append_once
 
 
 def answer_exact_titles(title_requests: DataFrame, titles: TitleIndex, film_answers: DataFrame) -> DataFrame:
@@ -35,21 +31,6 @@ def answer_stream(
 ) -> DataStreamWriter:
     """A writer that appends exactly one response per request to ``responses_dir``; start it to run.
 
-    ``answer`` is one of the calls of ``FilmService``. Logs repeat a request after any delay, so no
-    watermark could bound a deduplication state. The responses themselves are the record instead:
-    a batch skips the requests that have one, which also makes a replay after a failure harmless.
-    Copies share their timestamp, so only the days that the batch touches are read.
+    ``answer`` is one of the calls of ``FilmService``.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / _SECONDS_PER_DAY).cast("int")).alias("day")
-
-    def append(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        if path_exists(spark, responses_dir):
-            days = fetch(batch.select(day).distinct(), _MAX_DAYS_PER_BATCH)["day"].to_pylist()
-            earlier = spark.read.schema(f"{RESPONSE_SCHEMA}, day date").parquet(responses_dir)
-            batch = batch.join(earlier.where(F.col("day").isin(days)), "request_id", "left_anti")
-        batch = checkpoint(batch)
-        if not batch.isEmpty():
-            answer(batch).select("*", day).write.partitionBy("day").mode("append").parquet(responses_dir)
-
-    return requests.writeStream.foreachBatch(append).option("checkpointLocation", progress_dir)
+    return append_once(requests, "request_id", "requested_at", answer, responses_dir, progress_dir)

@@ -39,11 +39,13 @@ def write_data_folder(spark, folder):
         for method, count in [("hierarchical", None), ("kmeans", 5), ("kmeans", 4), ("other", 5)]
         for number in range(6)
     ]
+    updates = [{"update_id": number, **film} for number, film in enumerate([*films, {"id": "x", "runtime": "0"}])]
     title_requests = log_of(spark, "title_requests", calls)
     tables = {
         "movies": odd.movies.union(table_of(spark, "movies", movies)),
         "movie_keywords": odd.keywords,
         "movie_credits": odd.credits.union(table_of(spark, "movie_credits", credits)),
+        "movie_updates": table_of(spark, "movie_updates", updates + updates[:9]),
         "title_requests": title_requests.union(title_requests.limit(9)),
         "cluster_requests": log_of(spark, "cluster_requests", clusters),
     }

@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,13 @@ def tuples(frame, *columns):
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)
 
 
+def side_by_side(spark, job, items):
+    """Run ``job`` for all items at once, and return a function that gives an item's result or raises its error."""
+    with ThreadPoolExecutor(8) as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return lambda item: futures[item].result()
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from filmlake.models.library import ModelLibrary
+from filmlake.films.catalogue import typed_films
+from filmlake.models.library import CLUSTERINGS, ModelLibrary
 from filmlake.plans import streams
 from filmlake.plans.titles import resolved_on_route
 from filmlake.serving import answers
@@ -52,6 +53,18 @@ def test_streamed_forecasts_equal_the_batch(spark, small_dir, library):
     assert streamed.where("predicted_revenue >= 0").count() == updates.count()
 
 
+def test_updates_are_scored_and_clustered_without_state(spark, small_dir, library, tmp_path):
+    def outcomes(updates):
+        films = library.catalogue.with_cast_count(typed_films(updates), "update_id")
+        clustered = library.get(CLUSTERINGS).assign(films)
+        return answers.forecasts(library.get("revenue_boosting"), clustered, "update_id", "cluster_id")
+
+    writer = outcomes(read_stream(spark, small_dir, "movie_updates")).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "scores"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    batch = outcomes(read_table(spark, small_dir, "movie_updates"))
+    assert tuples(spark.read.parquet(str(tmp_path / "scores"))) == tuples(batch) != []
+
+
 def test_exact_titles_are_answered_by_a_stream_static_join(spark, small_dir, library, tmp_path):
     model = library.get("logistic")
     ready = answers.verdicts(model, library.catalogue.facts)
