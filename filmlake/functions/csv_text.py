@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
+_FIELD_PARTS = rf',(?:"({_QUOTED_TEXT})"?+)?+({_PLAIN_TEXT})'
 _RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
@@ -23,8 +25,13 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _unquote)
+    quoted, plain = _field_parts(record, 1), _field_parts(record, 2)
+    return F.zip_with(quoted, plain, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields of one record."""
+    return F.size(_field_parts(record, 2))
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -32,7 +39,5 @@ def ends_inside_quotes(line: Column) -> Column:
     return ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+def _field_parts(record: Column, group: int) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_PARTS), group)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 _STRING = r"""'(?:[^'\\\r\n]++|\\[^\r\n])*+'|"(?:[^"\\\r\n]++|\\[^\r\n])*+\""""
 _NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 _CONSTANT = r"None|True|False"
-_TRAILING_COMMA = r",(?=\s*+[\]}])"
 
 _PRINTED_FIELD = rf"'\w++': (?>'[^'\\\r\n]*+'|[0-9]++|{_CONSTANT}|{_STRING})"
 _NEXT_PRINTED_ELEMENT = rf"\G(?:\A\[|(?!\A), )\{{(?:{_PRINTED_FIELD}(?:, |(?=\}})))*+\}}"
@@ -23,7 +22,7 @@ _PRINTED_ENTRIES = rf"\A\[(?:{_PRINTED_ENTRY}(?:, {_PRINTED_ENTRY})*+)?\]\z"
 _PRINTED_NAME = r"""(?s)'name': (['"])(.*?)\1"""
 
 _LIST_OUTLINE = r'\A\s*+\[[\s\[\]{},:"]*+\z'
-_OUTLINE_TRAILING_COMMA = rf'(?<=["\]}}])\s*+{_TRAILING_COMMA}'
+_OUTLINE_TRAILING_COMMA = r'(?<=["\]}])\s*+,(?=\s*+[\]}])'
 
 # Each match resumes where the last one ended and steps over whole strings, leaving their text alone.
 _NEXT_CONSTANT = rf"""\G((?:[^'"NTF]++|{_STRING})*+)(?:{_CONSTANT})"""
@@ -76,6 +75,8 @@ def _bind(value: Column, use) -> Column:
 
 def _any_length(text: Column) -> Column:
     outline = F.regexp_replace(text, f"{_STRING}|{_CONSTANT}|{_NUMBER}", '""')
+    # A tuple becomes an array in an object, so that its brackets pair up with no others.
+    outline = F.replace(F.replace(outline, F.lit("("), F.lit('{"":[')), F.lit(")"), F.lit("]}"))
     outline = F.regexp_replace(outline, _OUTLINE_TRAILING_COMMA, "")
     return F.coalesce(_bind(outline, _outline_length), F.lit(0))
 

@@ -96,7 +96,7 @@ def parse_bodies(request_bodies: DataFrame) -> DataFrame:
             **{name: string_value(sent[name]) for name in MODEL_FIELDS},
         }
     )
-    title_of_wrong_type = F.col("movie_title").isNull() & F.array_contains(F.json_object_keys("body"), "movie_title")
+    title_of_wrong_type = F.col("movie_title").isNull() & _was_sent("movie_title")
     status = (
         F.when(sent.isNull(), "malformed")
         .when(title_of_wrong_type | (wants_count & F.col("n_recommendations").isNull()), "bad_field")
@@ -111,7 +111,13 @@ def _list_length_asked(sent: Column) -> Column:
     """The default if nothing was sent, the number without its fraction, or null if it is unusable."""
     text = string_value(sent)
     number = F.coalesce(number_value(sent), F.when(text.rlike(r"\A[0-9]+\z"), text.cast("double")))
-    return F.when(sent.isNull(), DEFAULT_RECOMMENDATIONS).otherwise(number.try_cast("int"))
+    is_absent = sent.isNull() & ~_was_sent("n_recommendations")
+    return F.when(is_absent, DEFAULT_RECOMMENDATIONS).otherwise(number.try_cast("int"))
+
+
+def _was_sent(name: str) -> Column:
+    """Also true for a field whose value no variant can hold, such as an object with a repeated key."""
+    return F.array_contains(F.json_object_keys("body"), name)
 
 
 def admit_bodies(request_bodies: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:

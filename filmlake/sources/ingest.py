@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.csv_text import split_fields
+from filmlake.functions.csv_text import count_fields, split_fields
 from filmlake.functions.literals import list_length
 from filmlake.functions.numbers import parse_film_id
 from filmlake.operators.bounded import small_table
@@ -56,7 +56,7 @@ def check_sources(delivery: Delivery) -> DataFrame:
         delivery.records.where(is_known)
         .select(
             "source_name",
-            (F.size(split_fields(F.col("record_text"))) - F.size("header")).alias("surplus"),
+            (count_fields(F.col("record_text")) - F.size("header")).alias("surplus"),
             F.when(is_header, F.struct("file_id", shown_names.alias("names"))).alias("heading"),
         )
         .groupBy("source_name")
@@ -90,30 +90,40 @@ def ingest(delivery: Delivery, data_dir: str, sources: Sequence[Source] = SOURCE
     jobs. Existing tables are never replaced: the write fails instead.
     """
     spark = delivery.records.sparkSession
-    records = checkpoint(
-        delivery.records.where(F.col("source_name").isin([source.name for source in sources]))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", split_fields(F.col("record_text")))
-        .withColumn("too_wide", F.size("fields") > F.size("header"))
-        .withColumn("record_text", F.when(F.col("too_wide"), F.col("record_text")))
-    )
-    kept = with_position(records.where(~F.col("too_wide")), ["file_id", "record_no"], "row_id", ["source_name"])
-
-    tables = {source.table: _table_rows(kept, source) for source in sources}
-    tables[QUARANTINE_TABLE] = records.where("too_wide").select(
-        "source_name",
-        "file_id",
-        "record_no",
-        F.size("header").alias("expected_fields"),
-        F.size("fields").alias("found_fields"),
-        "record_text",
-    )
+    records = checkpoint(_lined_up(delivery.records, sources))
+    is_kept = F.col("found_fields") <= F.col("expected_fields")
+    kept = records.where(is_kept).select("source_name", "file_id", "record_no", "values")
+    numbered = with_position(kept, ["file_id", "record_no"], "row_id", ["source_name"])
+
+    tables = {source.table: _table_rows(numbered, source) for source in sources}
+    tables[QUARANTINE_TABLE] = records.where(~is_kept).drop("values")
     map_concurrently(spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), tables)
     return {name: spark.read.schema(rows.schema).parquet(table_path(data_dir, name)) for name, rows in tables.items()}
 
 
+def _lined_up(records: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """Each record's ``values`` in the order of its source's schema; only one that is too wide keeps its text."""
+    values = [
+        F.when(F.col("source_name") == source.name, F.array(*map(_field, source.text_schema.values())))
+        for source in sources
+    ]
+    return (
+        records.where(F.col("source_name").isin([source.name for source in sources]) & (F.col("record_no") > 0))
+        .withColumn("fields", split_fields(F.col("record_text")))
+        .select(
+            "source_name",
+            "file_id",
+            "record_no",
+            F.size("header").alias("expected_fields"),
+            F.size("fields").alias("found_fields"),
+            F.when(F.size("fields") > F.size("header"), F.col("record_text")).alias("record_text"),
+            F.coalesce(*values).alias("values"),
+        )
+    )
+
+
 def _table_rows(records: DataFrame, source: Source) -> DataFrame:
-    columns = [_field(header_name).alias(column) for column, header_name in source.text_schema.items()]
+    columns = [F.col("values")[index].alias(column) for index, column in enumerate(source.text_schema)]
     rows = (
         records.where(F.col("source_name") == source.name)
         .select("row_id", "file_id", "record_no", *columns)

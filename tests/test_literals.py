@@ -52,6 +52,9 @@ HAND_WRITTEN = [
     "[NoneNone]",
     "[{'name': 'raw\nbreak'}]",
     "[{'name': 'raw\ttab'}]",
+    "[(1, 'a'), (), (2,)]",
+    "[(1], 2)]",
+    "(1, 2)",
     "##]",
     "[#]",
     ", {'id': 1}]",

@@ -13,6 +13,7 @@ from tests.support import table_of, tuples
 COUNTS = [
     "4.8", "-4.8", "0", "1e2", "2147483647", "2147483647.9", "2147483648", "-2147483648", "-2147483649", "1e999",
     "9" * 50, '"007"', '"-7"', '" 7"', '"7\\n"', '""', '"٣"', '"2147483648"', "null", "true", "[1]", "NaN", "01", "+1",
+    '{"a": 1, "a": 2}',
 ]
 BODIES = [
     None,
