@@ -35,6 +35,8 @@ def apply_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
     next_row = movies.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).first()[0]
-    unknown = latest.join(current.select("film_id").distinct(), "film_id", "left_anti")
+    # Updates without an id would all meet in one task of the join, so they go around it.
+    has_id, known = F.col("film_id").isNotNull(), current.select("film_id").distinct()
+    unknown = latest.where(has_id).join(known, "film_id", "left_anti").unionByName(latest.where(~has_id))
     added = with_position(unknown, ["first_update"], "position").select(F.col("position") + next_row, "latest")
     return kept.union(added).select("row_id", "latest.*")

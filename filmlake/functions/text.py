@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind tries each inner run of white space once, which keeps the search linear.
-_OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# Unicode's white space, which ends at U+3000. Python also counts four separator controls as such.
+_WHITE_SPACE = "".join(one for one in map(chr, range(0x3001)) if one.isspace() and one not in "\x1c\x1d\x1e\x1f")
 
 # A term is a run of two or more letters, digits or underscores, in any script.
 _TERM = r"[\p{L}\p{N}_]{2,}+"
 
 
 def strip_space(text: Column) -> Column:
-    """``text`` without Unicode white space at either end; Spark's ``trim`` only removes blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """``text`` without Unicode white space at either end, such as tabs and no-break spaces."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:

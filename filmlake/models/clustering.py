@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlake.films.features import CLUSTER_FEATURES, can_cluster, require_films, with_features
 from filmlake.functions.display import percent
-from filmlake.operators.bounded import fetch, small_table
+from filmlake.operators.bounded import broadcast_if_few, fetch, small_table
 from filmlake.operators.dbscan import NOISE, dbscan
 from filmlake.operators.joins import lookup
 from filmlake.operators.kmeans import kmeans
@@ -153,7 +153,7 @@ class Clusterings:
     def distribution(self) -> DataFrame:
         """The ``size`` of each cluster and its ``percent`` of the films; noise is cluster -1."""
         sizes = self.labels.groupBy("clustering", "cluster_id").agg(F.count("*").alias("size"))
-        totals = self.metrics.select("clustering", "films")
+        totals = broadcast_if_few(self.metrics.select("clustering", "films"))
         share = percent(F.col("size") / F.col("films"))
         return sizes.join(totals, "clustering").select(*sizes.columns, share.alias("percent"))
 

@@ -29,7 +29,7 @@ def fetch(rows: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
-def fits_broadcast(text: str, max_bytes: int = BROADCAST_BYTES) -> Column:
+def fits_broadcast(text: Column | str, max_bytes: int = BROADCAST_BYTES) -> Column:
     """An aggregate: whether a table keyed by the column ``text`` takes at most ``max_bytes`` in memory."""
     return F.coalesce(F.sum(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES), F.lit(0)) <= max_bytes
 

@@ -1,8 +1,15 @@
-"""Exact substring search for many needles in many texts, using equi-joins only."""
+"""Exact substring search for many needles in many texts, using equi-joins only.
+
+Testing needles against texts would pair every needle with every text that shares a common word
+with it. Instead each text lists those of its own substrings that could be a needle: all short
+ones, and the longer ones for which some needle has the same opening (its anchor), the same length
+and the same one of 64 hash bits. The work per text therefore depends on the text's length and not
+on the number of needles, and frequent substrings are cut to ``k`` texts before they are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.operators.bounded import BROADCAST_BYTES, fits_broadcast
@@ -15,52 +22,58 @@ ANCHOR_LENGTH = 4
 def first_texts_containing(
     needles: DataFrame, texts: DataFrame, k: int, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """For each distinct ``needle``, the ``k`` lowest ``id`` of the texts holding it: ``(needle, rank, id)``.
-
-    Testing needles against texts would pair every needle with every text that shares a common
-    word with it. Instead each ``text`` lists those of its own substrings that could be a needle:
-    all short ones, and the longer ones for which some needle has the same opening (its anchor)
-    and the same length. The work per text therefore depends on the text's length and not on the
-    number of needles, and frequent substrings are cut to ``k`` texts before they are shuffled.
+    """For each distinct ``needle``, the ``k`` lowest ``id`` whose ``text`` holds it: ``(needle, rank, id)``.
 
-    Needles that are measured to fit ``broadcast_bytes`` are broadcast, and only matches are shuffled.
+    Short and long needles are each broadcast if they are measured to fit ``broadcast_bytes``.
     """
-    needles = checkpoint(needles)
-    are_few = needles.agg(fits_broadcast("needle", broadcast_bytes)).first()[0]
-    substrings = _possible_needles(texts, needles, are_few)
-    if are_few:
-        return _first_texts(substrings.join(F.broadcast(needles), "needle", "left_semi"), k)
-    return _first_texts(substrings, k).join(needles, "needle", "left_semi")
-
-
-def _possible_needles(texts: DataFrame, needles: DataFrame, are_few: bool) -> DataFrame:
-    suffix, length = F.col("suffix"), F.col("length")
+    needles, is_short = checkpoint(needles), F.length("needle") < ANCHOR_LENGTH
+    short, long = needles.where(is_short), needles.where(~is_short)
+    few_short, few_long = needles.agg(
+        *[fits_broadcast(F.when(kind, F.col("needle")), broadcast_bytes) for kind in (is_short, ~is_short)]
+    ).first()
     suffixes = (
         texts.where(F.col("text") != "")
         .select("id", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("start"))
         .select("id", F.substr("text", "start").alias("suffix"))
-        .withColumn("anchor", F.substring(suffix, 1, ANCHOR_LENGTH))
+        .withColumn("room", F.length("suffix"))
     )
+    short_candidates = _openings(suffixes.withColumn("length", F.explode(F.lit(list(range(1, ANCHOR_LENGTH))))))
+    long_candidates = _anchored_candidates(suffixes, long, few_long)
+    return _first_texts(short_candidates, short, few_short, k).union(_first_texts(long_candidates, long, few_long, k))
+
+
+def _anchored_candidates(suffixes: DataFrame, needles: DataFrame, are_few: bool) -> DataFrame:
     anchors = (
-        needles.where(F.length("needle") >= ANCHOR_LENGTH)
-        .groupBy(F.substring("needle", 1, ANCHOR_LENGTH).alias("anchor"))
-        .agg(F.collect_set(F.length("needle")).alias("lengths"))
+        needles.groupBy(F.substring("needle", 1, ANCHOR_LENGTH).alias("anchor"), F.length("needle").alias("length"))
+        .agg(F.bit_or(_hash_bit()).alias("bits"))
+        .groupBy("anchor")
+        .agg(F.collect_list(F.struct("length", "bits")).alias("lengths"))
     )
+    suffixes = suffixes.where(F.col("room") >= ANCHOR_LENGTH)
+    suffixes = suffixes.withColumn("anchor", F.substring("suffix", 1, ANCHOR_LENGTH))
     if are_few:
-        long = suffixes.join(F.broadcast(anchors), "anchor")
+        anchored = suffixes.join(F.broadcast(anchors), "anchor")
     else:
-        anchored = suffixes.where(F.length(suffix) >= ANCHOR_LENGTH)
-        long = lookup(anchored, anchors, on=["anchor"], spread_by=["id"], how="inner")
-    short = suffixes.withColumn("lengths", F.lit(list(range(1, ANCHOR_LENGTH))))
-    return (
-        long.unionByName(short)
-        .select("id", "suffix", F.explode("lengths").alias("length"))
-        .where(length <= F.length(suffix))
-        .select(F.left(suffix, length).alias("needle"), "id")
-    )
+        anchored = lookup(suffixes, anchors, on=["anchor"], spread_by=["id"], how="inner")
+    return _openings(anchored.select("*", F.inline("lengths"))).where(_hash_bit().bitwiseAND(F.col("bits")) != 0)
+
+
+def _openings(suffixes: DataFrame) -> DataFrame:
+    return suffixes.where("length <= room").withColumn("needle", F.left("suffix", "length"))
+
 
+def _hash_bit() -> Column:
+    return F.expr("shiftleft(1L, hash(needle) & 63)")
 
-def _first_texts(substrings: DataFrame, k: int) -> DataFrame:
-    # A text may hold a substring twice; the dense rank counts it once.
-    rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
-    return substrings.select("needle", rank.alias("rank"), "id").where(F.col("rank") <= k).distinct()
+
+def _first_texts(candidates: DataFrame, needles: DataFrame, are_few: bool, k: int) -> DataFrame:
+    if are_few:
+        candidates = candidates.join(F.broadcast(needles), "needle", "left_semi")
+    if k == 1:
+        first = candidates.groupBy("needle").agg(F.lit(1).alias("rank"), F.min("id").alias("id"))
+    else:
+        # A text may hold a substring twice; the dense rank counts it once.
+        rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
+        first = candidates.select("needle", rank.alias("rank"), "id").where(F.col("rank") <= k).distinct()
+    # A semi-join would be moved below the cut, where frequent substrings are still hot keys.
+    return first if are_few else first.join(needles, "needle")

@@ -40,6 +40,12 @@ def test_search_keys_drop_unicode_space_and_case(spark):
     check(spark, text.search_key, cases)
 
 
+def test_stripping_and_the_blank_test_agree_on_what_white_space_is(spark):
+    characters = [chr(code) for code in range(0x3100)] + ["\N{BOM}"]
+    stripped, blank = (apply_to(spark, function, characters) for function in (text.strip_space, text.is_blank))
+    assert [rest == "" for rest in stripped] == blank and sum(blank) == 25
+
+
 def test_terms_have_two_or_more_word_characters(spark):
     check(spark, text.terms, {"A cat's t.r. CAT_2 仚啨丷 é-té": ["cat", "cat_2", "仚啨丷", "té"], None: []})
 

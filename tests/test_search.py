@@ -41,22 +41,30 @@ def python_tfidf(texts, max_terms):
     return words, matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
 
+@pytest.mark.parametrize("k", [1, 3])
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_substring_search(spark, many_partitions, broadcast_bytes):
+def test_substring_search(spark, many_partitions, broadcast_bytes, k):
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab é🎬%_", k=rng.randrange(14))) for _ in range(400)] + [None, "x" * 900 + "tail"]
     needles = {text[start:end] for text in texts[:400] for start, end in [sorted(rng.sample(range(14), 2))]}
     needles = (needles | {"%", "a.b", "zz", "xtail", "x" * 900 + "t", "x" * 1600}) - {""}
     wanted = small_table(spark, zip(needles), "needle string")
-    found = first_texts_containing(wanted, text_table(spark, texts), 3, broadcast_bytes)
+    found = first_texts_containing(wanted, text_table(spark, texts), k, broadcast_bytes)
     assert tuples(found) == [
         (needle, rank, number)
         for needle in sorted(needles)
-        for rank, number in enumerate([at for at, text in enumerate(texts) if needle in (text or "")][:3], start=1)
+        for rank, number in enumerate([at for at, text in enumerate(texts) if needle in (text or "")][:k], start=1)
     ]
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+@pytest.mark.parametrize("k, cut", [(1, "partial_min"), (3, "WindowGroupLimit")])
+def test_frequent_substrings_are_cut_before_they_meet_many_needles(spark, many_partitions, k, cut):
+    needles = small_table(spark, [("a",), ("abcd",)], "needle string")
+    plan = plan_of(first_texts_containing(needles, text_table(spark, ["abcde"]), k, broadcast_bytes=0))
+    assert plan.index("SortMergeJoin [needle") < plan.index(cut)
+
+
 def test_tfidf_weights(spark):
     texts = made_up_texts()
     words, expected = python_tfidf(texts, 300)
