@@ -15,12 +15,14 @@ _STRING = r"""'(?:[^'\\\r\n]++|\\[^\r\n])*+'|"(?:[^"\\\r\n]++|\\[^\r\n])*+\""""
 _NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 _CONSTANT = r"None|True|False"
 
+# The printed layout of a list of flat dictionaries, and of the usual ones with just an id and a name.
 _PRINTED_FIELD = rf"'\w++': (?>'[^'\\\r\n]*+'|[0-9]++|{_CONSTANT}|{_STRING})"
 _NEXT_PRINTED_ELEMENT = rf"\G(?:\A\[|(?!\A), )\{{(?:{_PRINTED_FIELD}(?:, |(?=\}})))*+\}}"
 _PRINTED_ENTRY = r"""\{'id': [0-9]++, 'name': (?:'[^'\\\r\n]++'|"[^"\\\r\n]++")\}"""
 _PRINTED_ENTRIES = rf"\A\[(?:{_PRINTED_ENTRY}(?:, {_PRINTED_ENTRY})*+)?\]\z"
 _PRINTED_NAME = r"""(?s)'name': (['"])(.*?)\1"""
 
+# An outline is the text with every string, number and constant replaced by "".
 _LIST_OUTLINE = r'\A\s*+\[[\s\[\]{},:"]*+\z'
 _OUTLINE_TRAILING_COMMA = r'(?<=["\]}])\s*+,(?=\s*+[\]}])'
 
@@ -37,6 +39,7 @@ def list_length(text: Column) -> Column:
     """The number of top-level elements of the list, whatever their kind."""
 
     def count(marks: Column) -> Column:
+        # Of a list in the printed layout, one mark per element and the closing bracket are left.
         is_printed = text.endswith("}]") & marks.rlike(r"\A#++\]\z")
         return F.when(is_printed, F.length(marks) - 1).otherwise(_any_length(text))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filmlake.operators.bounded import fetch, lay_out_for_fitting
 from filmlake.session import map_concurrently
 
-_CACHED_ROWS_PER_CORE = 4_000_000
+_CACHED_ROWS_PER_CORE = 2_000_000
 
 
 def kmeans(

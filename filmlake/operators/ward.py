@@ -1,20 +1,25 @@
-"""Exact Ward clustering without a distance matrix.
+"""Ward clustering without a distance matrix.
 
 Two clusters that are each other's cheapest partner will merge whatever else happens, so all such
 pairs can merge at once (Murtagh, 1983; Sumengen et al., 2021). A step is therefore a neighbour
 search followed by a ``groupBy`` on the pair. It removes about a quarter of the clusters, so all
 steps together cost a few searches of the full table. Only the top of the tree, at most
 ``TOP_CLUSTERS`` weighted centres however many points there are, is finished in one task.
+
+The result is exact unless a step stalls, which is logged. Points in a long row with steadily
+shrinking gaps have a single mutual pair at a time; after such a step, clusters also settle for a
+partner that costs up to ``tolerance`` more than their cheapest (Dhulipala et al., 2023).
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, squared_distances, to_matrix
@@ -27,17 +32,18 @@ from filmlake.storage import checkpoint
 
 TOP_CLUSTERS = 2**13
 
+_LEAST_PROGRESS = 0.02
 _CELLS_PER_STEP = 2**19
 
 _CHOICES = "home int, slices int, id bigint, vector array<double>, weight bigint, partner bigint, cost double"
 _MERGES = "id bigint, absorbed bigint, cost double, weight bigint"
 
+_log = logging.getLogger(__name__)
 
-def ward(
-    points: DataFrame, n_clusters: int = 5, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS
-) -> DataFrame:
+
+def ward(points: DataFrame, n_clusters: int = 5, **tree_settings) -> DataFrame:
     """Cluster distinct ``(id, vector, weight)`` points: ``(id, cluster_id)``, numbered by lowest id."""
-    merges = merge_tree(points, top_clusters, cell_rows)
+    merges = merge_tree(points, **tree_settings)
     last = merges.orderBy(F.desc("cost"), F.desc("weight"), "absorbed").limit(n_clusters - 1)
     undone = fetch(last, n_clusters)["absorbed"].to_pylist()
     links = merges.where(~F.col("absorbed").isin(undone)).select("id", "absorbed").toDF("source", "target")
@@ -46,16 +52,24 @@ def ward(
     return points.join(connected_components(links), "id", "left").select("id", cluster.alias("cluster_id"))
 
 
-def merge_tree(points: DataFrame, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def merge_tree(
+    points: DataFrame, tolerance: float = 0.01, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """The whole dendrogram, one ``(id, absorbed, cost, weight)`` row per merge.
 
     Clusters are named by their lowest id. ``cost`` is the scatter that the merge adds, and
     ``weight`` is that of the new cluster.
     """
-    clusters, merges = points, []
-    while (count := clusters.count()) > top_clusters:
-        clusters = checkpoint(_merge_mutual_choices(_choose_partners(clusters, count, cell_rows)))
+    clusters, count, merges, stalled = points, points.count(), [], False
+    while count > top_clusters:
+        choices = _choose_partners(clusters, count, cell_rows)
+        if stalled and tolerance:
+            _log.warning("merging stalled at %d clusters; one step now has a tolerance of %g", count, tolerance)
+            choices = _settle_for_suitors(checkpoint(choices), tolerance)
+        clusters = checkpoint(_merge_mutual_choices(choices))
         merges.append(clusters.where("id != absorbed").select("id", "absorbed", "cost", "weight"))
+        count, before = clusters.count(), count
+        stalled = count > (1 - _LEAST_PROGRESS) * before
     top = clusters.select("id", "vector", "weight").groupBy().applyInArrow(_merge_top, _MERGES)
     return reduce(DataFrame.unionByName, merges, checkpoint(top))
 
@@ -75,6 +89,23 @@ def _choose_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFra
     return top_k(at_home.unionByName(elsewhere), ["id"], ["cost", F.expr("id ^ partner")], 1)
 
 
+def _settle_for_suitors(choices: DataFrame, tolerance: float) -> DataFrame:
+    """Half of the clusters propose to their partner; the others take their best proposal if it is good enough."""
+
+    def proposes(cluster: str) -> Column:
+        return F.hash(cluster) < 0
+
+    suitors = (
+        choices.where(proposes("id") & ~proposes("partner"))
+        .groupBy("partner")
+        .agg(F.min(F.struct("cost", F.col("id").alias("partner"))).alias("suitor"))
+        .withColumnRenamed("partner", "id")
+    )
+    settles = F.col("suitor.cost") <= F.col("cost") * (1 + tolerance)
+    changed = {name: F.when(settles, F.col("suitor")[name]).otherwise(F.col(name)) for name in ("partner", "cost")}
+    return choices.join(suitors, "id", "left").withColumns(changed)
+
+
 def _merge_mutual_choices(choices: DataFrame) -> DataFrame:
     """One row per cluster after the step; one that did not merge has ``absorbed`` equal to its ``id``."""
     pairs = choices.groupBy(F.least("id", "partner"), F.greatest("id", "partner")).agg(

@@ -128,6 +128,13 @@ def test_ward_with_ties_builds_a_whole_tree(spark):
     assert len(set(labels_from(spark, points, ward, n_clusters=7))) == 7
 
 
+def test_ward_gets_past_a_row_of_points_with_one_mutual_pair(spark, caplog):
+    points = np.log(np.arange(2000.0, 2800.0))[:, None]
+    found = labels_from(spark, points, ward, top_clusters=600, cell_rows=200)
+    assert caplog.text.count("stalled") == 1
+    assert (np.diff(found) >= 0).all() and np.bincount(found).min() > 80
+
+
 def test_ward_with_too_few_points(spark):
     assert labels_from(spark, np.array([[1.0], [2.0], [1.0]]), ward).tolist() == [0, 1, 0]
     assert labels_from(spark, np.array([[1.0], [1.0]]), ward).tolist() == [0, 0]
