@@ -16,6 +16,14 @@ from filmlake.session import Once
 from filmlake.storage import checkpoint
 
 
+def choose_terms(texts: DataFrame, stop_words: DataFrame | None = None, **vocabulary_limits) -> DataFrame:
+    """The vocabulary of film texts. ``stop_words`` has a ``word`` column and defaults to Spark's English list."""
+    if stop_words is None:
+        english = zip(StopWordsRemover.loadDefaultStopWords("english"))
+        stop_words = small_table(texts.sparkSession, english, "word string")
+    return fit_vocabulary(texts, stop_words, **vocabulary_limits)
+
+
 @dataclass(frozen=True)
 class Recommender:
     """The TF-IDF ``vocabulary``, and every film's ``vectors``: ``(row_id, term_ids, weights)``."""
@@ -26,12 +34,9 @@ class Recommender:
 
     @classmethod
     def fit(cls, catalogue: Catalogue, stop_words: DataFrame | None = None, **vocabulary_limits) -> Recommender:
-        """Index the catalogue. ``stop_words`` has a ``word`` column and defaults to Spark's English list."""
-        if stop_words is None:
-            english = zip(StopWordsRemover.loadDefaultStopWords("english"))
-            stop_words = small_table(catalogue.movies.sparkSession, english, "word string")
+        """Weigh the terms of every film; the arguments are those of ``choose_terms``."""
         texts = checkpoint(catalogue.texts())
-        vocabulary = fit_vocabulary(texts, stop_words, **vocabulary_limits)
+        vocabulary = choose_terms(texts, stop_words, **vocabulary_limits)
         return cls(vocabulary, checkpoint(vectorize(texts, vocabulary)))
 
     def index(self, max_k: int) -> CosineIndex:

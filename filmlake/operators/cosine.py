@@ -9,8 +9,10 @@ that with the prefix and norm bounds of Bayardo et al. (2007) and Anastasiu and
    is at most the product of the norms of what is left of each. So a query visits a term only
    while its own remainder can reach the floor, and there meets only documents whose remainder is
    large enough. Common terms come last, when little is left, and are hardly ever visited.
+3. In a large index the rare terms are visited in a wave of their own. That costs little and finds
+   most of the best matches, so the other terms are visited with a floor that is nearly final.
 
-The first step only speeds up the second: no match that belongs in the result is lost.
+Floors only speed the search up: no match that belongs in the result is lost.
 """
 
 from __future__ import annotations
@@ -39,7 +41,9 @@ _CHAMPIONS_PER_TERM = 64
 _BLOCK_POSTINGS = 2048
 _MAX_BANDS = 16
 _BANDS_PER_TILE = 8
-_DENSE_SHARE = 1 / 16
+_TILES_WORTH_TWO_WAVES = 32
+_FIRST_WAVE_SHARE = 1 / 4
+_DENSE_SHARE = 1 / 32
 _CELLS_PER_STEP = 2**19
 
 _MATCHES = "id bigint, k int, match_id bigint, score double"
@@ -55,76 +59,89 @@ class CosineIndex:
         self._vectors, self._max_k, self._tile_rows = vectors, max_k, tile_rows
         # Ties go to the lower id, so later copies of one vector can never be on anyone's list.
         self._documents = checkpoint(_with_norms(first_copies(vectors, ["term_ids", "weights"], max_k + 1)))
-        self._blocks = F.broadcast(_term_blocks(self._documents, tile_rows))
+        self._blocks, self._waves = _term_blocks(self._documents, tile_rows)
+        candidates, kept = _by_heaviest_terms(self._documents), max(_CHAMPIONS_PER_TERM, max_k + 1)
+        champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], kept)
+        self._champions = checkpoint(self._whole_in_blocks(champions).withColumn("norm", F.lit(1.0)))
 
     def search(self, wanted: DataFrame) -> DataFrame:
         """For each ``(id, k)``, that vector's ``k`` best matches among the others: ``(id, match_id, score, rank)``.
 
         Ties go to the lower id. Vectors that share no term are no matches, so there may be fewer than ``k``.
         """
-        queries = checkpoint(self._vectors.join(broadcast_if_few(wanted), "id"))
-        queries = checkpoint(_with_norms(queries.join(self._floors(queries), "id", "left").fillna(0.0, "floor")))
-
-        norm, bands = F.col("norm"), F.col("bands")
-        needed = F.col("floor") - _SCORE_ERROR
-        residents = self._block_entries(self._documents).withColumn("band", F.least(F.ceil(norm * bands), bands))
+        queries = checkpoint(_with_norms(self._vectors.join(broadcast_if_few(wanted), "id")))
+        probes = self._whole_in_blocks(_by_heaviest_terms(queries), "k")
+        probes = probes.withColumns({"floor": F.lit(0.0), "least_norm": F.lit(0.0)})
+        best = self._best(apply_in_tiles(probes, self._champions, _search_tile, _MATCHES, self._tile_rows))
+        for wave in range(self._waves):
+            best = checkpoint(best)
+            floors = best.where("rank = k").select("id", F.col("score").alias("floor"))
+            found = self._visit_terms(checkpoint(queries.join(floors, "id", "left").fillna(0.0, "floor")), wave)
+            best = self._best(found.unionByName(best.drop("rank")))
+        return best.drop("k")
+
+    def _visit_terms(self, queries: DataFrame, wave: int) -> DataFrame:
+        """The matches that reach their query's ``floor`` and whose first shared term is in this wave."""
+        norm, least_norm, bands = F.col("norm"), F.col("least_norm"), F.col("bands")
+        residents = self._block_entries(self._documents, wave).withColumn("band", F.least(F.ceil(norm * bands), bands))
         visitors = (
-            self._block_entries(queries)
-            .where(norm >= needed)
-            .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(needed / norm * bands), F.lit(1)), bands)))
+            self._block_entries(queries, wave)
+            .withColumn("least_norm", (F.col("floor") - _SCORE_ERROR) / norm)
+            .where(least_norm <= 1)
+            .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(least_norm * bands), F.lit(1)), bands)))
         )
         remainder = [
             (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket"),
             "id",
             *[F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")],
         ]
-        return self._best(visitors.select(*remainder, "k", "floor"), residents.select(*remainder)).drop("k")
-
-    def _floors(self, queries: DataFrame) -> DataFrame:
-        """``(id, floor)``: a query's k-th best score among the champions of its heaviest terms, if it has k."""
-        heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _HEAVIEST_TERMS)
-        each_term = F.inline(heaviest).alias("weight", "term_id")
-        probes, candidates = queries.select("*", each_term), self._documents.select("*", each_term)
-        champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], max(_CHAMPIONS_PER_TERM, self._max_k + 1))
-        whole = [F.col("block").alias("bucket"), "id", "term_ids", "weights"]
-        probed = self._best(
-            probes.join(self._blocks, "term_id").select(*whole, "k", F.lit(0.0).alias("floor")),
-            checkpoint(champions.join(self._blocks, "term_id").select(*whole)),
-        )
-        return probed.where("rank = k").select("id", F.col("score").alias("floor"))
+        visitors, residents = visitors.select(*remainder, "k", "floor", least_norm), residents.select(*remainder, norm)
+        return apply_in_tiles(visitors, residents, _search_tile, _MATCHES, self._tile_rows)
 
-    def _block_entries(self, vectors: DataFrame) -> DataFrame:
+    def _block_entries(self, vectors: DataFrame, wave: int) -> DataFrame:
         """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
         position = F.col("position")
+        opens_block = F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block")
         return (
             vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
             .join(self._blocks, "term_id")
-            .where(F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block"))
+            .where((F.col("wave") == wave) & opens_block)
             .withColumn("norm", F.get("norms", position))
         )
 
-    def _best(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        matches = apply_in_tiles(visitors, residents, _search_tile, _MATCHES, self._tile_rows)
+    def _whole_in_blocks(self, by_term: DataFrame, *more: str) -> DataFrame:
+        in_blocks = by_term.join(self._blocks, "term_id")
+        return in_blocks.select(F.col("block").alias("bucket"), "id", "term_ids", "weights", *more)
+
+    def _best(self, matches: DataFrame) -> DataFrame:
         # A pair's score is complete in the block of its first shared term and partial in later ones.
         complete = matches.repartition("id").groupBy("id", "k", "match_id").agg(F.max("score").alias("score"))
         return top_k(complete, ["id"], [F.desc("score"), "match_id"], self._max_k).where("rank <= k")
 
 
-def _term_blocks(documents: DataFrame, tile_rows: int) -> DataFrame:
-    """``(term_id, block, bands)``: rare terms share a block, and a common term is cut into norm bands.
+def _term_blocks(documents: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """The broadcast ``(term_id, block, bands, wave)`` of a bounded vocabulary, and the number of waves.
 
-    A block is named by its first term.
+    Rare terms share a block, which is named by its first term. A common term is cut into norm bands.
     """
     postings = documents.select(F.explode("term_ids").alias("term_id")).groupBy("term_id").count()
-    rows, block, filled = [], 0, 0
-    for term in fetch(postings, MAX_VOCABULARY).sort_by("term_id").to_pylist():
-        if filled + term["count"] > min(_BLOCK_POSTINGS, tile_rows):
-            block, filled = term["term_id"], 0
-        filled += term["count"]
-        is_alone = term["count"] > min(_BLOCK_POSTINGS, tile_rows)
-        bands = min(_MAX_BANDS, 1 + term["count"] * _BANDS_PER_TILE // tile_rows) if is_alone else 1
-        rows.append((term["term_id"], block, bands))
-    return small_table(documents.sparkSession, rows, "term_id int, block int, bands int")
+    counts = {row["term_id"]: row["count"] for row in fetch(postings, MAX_VOCABULARY).to_pylist()}
+    total, block_postings = sum(counts.values()), min(_BLOCK_POSTINGS, tile_rows)
+    first_wave = total * _FIRST_WAVE_SHARE if total > _TILES_WORTH_TWO_WAVES * tile_rows else total
+    rows, block, wave, block_start, passed = [], 0, 0, 0, 0
+    for term_id, count in sorted(counts.items()):
+        if passed + count - block_start > block_postings:
+            block, block_start, wave = term_id, passed, int(passed > first_wave)
+        passed += count
+        bands = min(_MAX_BANDS, 1 + count * _BANDS_PER_TILE // tile_rows) if count > block_postings else 1
+        rows.append((term_id, block, bands, wave))
+    blocks = small_table(documents.sparkSession, rows, "term_id int, block int, bands int, wave int")
+    return F.broadcast(blocks), wave + 1
+
+
+def _by_heaviest_terms(vectors: DataFrame) -> DataFrame:
+    heaviest = F.slice(F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False), 1, _HEAVIEST_TERMS)
+    return vectors.select("*", F.inline(heaviest).alias("weight", "term_id"))
 
 
 def _with_norms(vectors: DataFrame) -> DataFrame:
@@ -142,6 +159,7 @@ def _with_norms(vectors: DataFrame) -> DataFrame:
 
 def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
     """Each query's ``k`` best documents of one tile that reach its floor."""
+    queries, documents = queries.sort_by("least_norm"), documents.sort_by([("norm", "descending")])
     query_ids, ks, floors = (queries[name].to_numpy() for name in ("id", "k", "floor"))
     document_ids = documents["id"].to_numpy()
     limits = -np.maximum(floors, 2 * _SCORE_ERROR)
@@ -159,16 +177,17 @@ def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
 
 
 def _negated_scores(queries: pa.Table, documents: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of query rows, each with its negated dot products with the tile's documents.
+    """Runs of query rows, each with its negated dot products with the leading documents of enough norm.
 
     Terms that are frequent in the tile go through a dense matrix product; the others are added
     posting by posting.
     """
     query_rows, query_terms, query_weights = _entries(queries)
     document_rows, document_terms, document_weights = _entries(documents)
-    width = documents.num_rows
+    size = documents.num_rows
+    widths = np.searchsorted(-documents["norm"].to_numpy(), -queries["least_norm"].to_numpy(), side="right")
     frequency = np.bincount(document_terms, minlength=query_terms.max() + 1)
-    is_dense = frequency > width * _DENSE_SHARE
+    is_dense = frequency > max(1, size * _DENSE_SHARE)
     dense_column = np.cumsum(is_dense) - 1
 
     def dense_part(height: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -176,18 +195,21 @@ def _negated_scores(queries: pa.Table, documents: pa.Table) -> Iterator[tuple[np
         part[rows[chosen], dense_column[terms[chosen]]] = weights[chosen]
         return part
 
-    dense_documents = dense_part(width, document_rows, document_terms, document_weights)
-    by_term = np.argsort(document_terms)
-    posting_rows, posting_weights = document_rows[by_term], document_weights[by_term]
-    posting_ends = np.cumsum(frequency)
-    all_hits = np.where(is_dense, 0, frequency)[query_terms]
+    dense_documents = dense_part(size, document_rows, document_terms, document_weights)
+    keys = document_terms * size + document_rows
+    by_key = np.argsort(keys)
+    posting_keys, posting_rows, posting_weights = keys[by_key], document_rows[by_key], document_weights[by_key]
+    posting_starts = np.cumsum(frequency) - frequency
 
-    steps = np.cumsum(np.bincount(query_rows, all_hits) + width + dense_column[-1]) // _CELLS_PER_STEP
+    most_hits = np.bincount(query_rows, np.where(is_dense, 0, frequency)[query_terms])
+    steps = np.cumsum(most_hits + size + dense_column[-1]) // _CELLS_PER_STEP
     for _, run in group_rows(steps, np.arange(queries.num_rows)):
-        own = slice(*np.searchsorted(query_rows, [run[0], run[-1] + 1]))
-        rows, terms, weights, hits = query_rows[own] - run[0], query_terms[own], -query_weights[own], all_hits[own]
-        costs = dense_part(len(run), rows, terms, weights) @ dense_documents.T
-        postings = np.repeat(posting_ends[terms] - np.cumsum(hits), hits) + np.arange(hits.sum())
+        own, width = slice(*np.searchsorted(query_rows, [run[0], run[-1] + 1])), widths[run[0]]
+        rows, terms, weights = query_rows[own] - run[0], query_terms[own], -query_weights[own]
+        costs = dense_part(len(run), rows, terms, weights) @ dense_documents[:width].T
+        ends = np.searchsorted(posting_keys, terms * size + width)
+        hits = np.where(is_dense[terms], 0, ends - posting_starts[terms])
+        postings = np.repeat(ends - np.cumsum(hits), hits) + np.arange(hits.sum())
         cells = np.repeat(rows * width, hits) + posting_rows[postings]
         np.add.at(costs.ravel(), cells, np.repeat(weights, hits) * posting_weights[postings])
         yield run, costs
@@ -196,4 +218,5 @@ def _negated_scores(queries: pa.Table, documents: pa.Table) -> Iterator[tuple[np
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of every entry."""
     rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["term_ids"]).to_numpy())
-    return rows, pc.list_flatten(vectors["term_ids"]).to_numpy(), pc.list_flatten(vectors["weights"]).to_numpy()
+    terms, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("term_ids", "weights"))
+    return rows, terms.astype(np.int64), weights

@@ -36,6 +36,16 @@ def test_routing_shuffles_once_and_never_sorts(spark, tiny_dir, whole_plans):
     assert plan.count("Exchange") == 1 and "Sort" not in plan
 
 
+def test_a_result_outlives_every_cached_block_and_shuffle_file(spark, tiny_dir):
+    resolved = titles.resolve_titles(spark, tiny_dir)
+    before = sorted(resolved.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(resolved.collect()) == before != []
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "example").startswith(spark.conf.get(CHECKPOINT_SETTING))
 

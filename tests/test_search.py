@@ -31,6 +31,12 @@ def made_up_texts():
     return rng.sample(texts, len(texts))
 
 
+def nearly_equal_texts():
+    """As above, but the identical texts now differ in a word or two."""
+    rng = random.Random(6)
+    return [text and f"{text} w{rng.randrange(400)} w{rng.randrange(3)}" for text in made_up_texts()]
+
+
 def python_tfidf(texts, max_terms):
     counts = [Counter(word for word in (text or "").split() if word != "the") for text in texts]
     totals, documents = sum(counts, Counter()), Counter(word for count in counts for word in count)
@@ -77,9 +83,9 @@ def test_tfidf_weights(spark):
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("tile_rows", [40, 10_000])
-def test_cosine_search_equals_all_pairs(spark, tile_rows):
-    texts = made_up_texts()
+@pytest.mark.parametrize("make, tile_rows", [(made_up_texts, 40), (made_up_texts, 10_000), (nearly_equal_texts, 100)])
+def test_cosine_search_equals_all_pairs(spark, make, tile_rows):
+    texts = make()
     table = text_table(spark, texts)
     vectors = checkpoint(vectorize(table, fit_vocabulary(table, stop_words(spark), max_terms=300)))
     wanted = [(number, 1 + number % 12) for number in range(len(texts))]
