@@ -23,7 +23,7 @@ from filmlake.serving.service import FilmService
 from filmlake.session import build_session
 from filmlake.sources.deliveries import Delivery
 from filmlake.sources.ingest import SOURCES, check_sources, ingest
-from filmlake.sources.tables import SCHEMAS, read_stream, read_table, table_path
+from filmlake.sources.tables import SCHEMAS, read_optional_table, read_stream, read_table, table_path
 from filmlake.streaming.requests import answer_stream
 
 _ROWS_SHOWN = 200
@@ -132,9 +132,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a movies table with all film updates applied."""
+    """Write a new data folder to train on, with all film updates applied."""
     movies, updates = (read_table(spark, options.data, name) for name in ("movies", "movie_updates"))
     apply_updates(movies, updates).write.parquet(table_path(options.output, "movies"))
+    for name in ("movie_keywords", "movie_credits", "stop_words"):
+        if (table := read_optional_table(spark, options.data, name)) is not None:
+            table.write.parquet(table_path(options.output, name))
 
 
 def _admit(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -48,6 +48,7 @@ class Recommender:
 
         Returns ``(row_id, rank, similar_row_id, similarity_score)``. If too few films share a term
         with it, ``fill`` completes a film's list with the first films of the catalogue at score 0.
+        A film that is newer than the recommender gets no rows.
         """
         wanted = wanted.select(F.col("row_id").alias("id"), "k")
         matches = self.index(max_k).search(wanted)
@@ -66,6 +67,7 @@ class Recommender:
             .withColumn("listed", F.coalesce("listed", F.array()))
             .withColumn("found", F.size("listed"))
             .where("found < k")
+            .join(self.vectors.select(F.col("row_id").alias("id")), "id")
         )
         fillers = F.slice(F.array_except(spare, F.array_append("listed", F.col("id"))), 1, F.col("k") - F.col("found"))
         filled = short.select("id", "found", F.posexplode(fillers).alias("place", "match_id")).select(

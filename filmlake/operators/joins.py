@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.storage import checkpoint
+
 SLICE_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
+SMALL_TABLE_ROWS = 50_000
 
 _DRAWS_PER_SLICE = 100
 _SLICES_PER_PARTITION = 4
@@ -42,6 +45,16 @@ def lookup(
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def lookup_in_small(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], max_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """A left ``lookup`` in a table that is usually small. If it is counted to be, ``rows`` are not shuffled."""
+    table = checkpoint(table)
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), list(on), "left")
+    return lookup(rows, table, on, spread_by)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int) -> DataFrame:
     """The hashes of at most ``MAX_HOT_KEYS`` keys, largest first, with the number of slices for each.
 

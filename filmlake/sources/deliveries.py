@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.csv_text import split_fields, split_records
 from filmlake.operators.bounded import small_table
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup_in_small
 from filmlake.sources.large_csv import assemble_records
 from filmlake.storage import checkpoint, path_exists
 
@@ -105,5 +105,5 @@ def _records_of_folder(folder: str, files: DataFrame, whole_file_bytes: int) ->
         .select("file_name", split_fields(F.col("record_text")).alias("header"))
         .join(files, "file_name")
     )
-    of_large_files = lookup(records, headers, on=["file_name"], spread_by=["record_no"], how="inner")
+    of_large_files = lookup_in_small(records, headers, on=["file_name"], spread_by=["record_no"])
     return of_small_files.unionByName(of_large_files.drop("file_name"))

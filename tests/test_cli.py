@@ -5,6 +5,7 @@ import json
 import pytest
 
 from filmlake.cli import main
+from filmlake.sources.tables import read_table
 from tests.support import tuples
 
 MOVIES_CSV = """id,title,genres,overview,vote_average,vote_count,popularity,runtime,budget,revenue
@@ -59,6 +60,9 @@ def test_a_log_with_a_progress_folder_is_answered_once(filmlake, spark, small_di
 def test_updates_and_raw_calls_become_tables(filmlake, spark, tiny_dir, tmp_path):
     filmlake("update", "--data", tiny_dir, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path / "movies.parquet")).where("update_id IS NOT NULL").count() > 0
+    assert tuples(read_table(spark, str(tmp_path), "movie_credits")) == tuples(
+        read_table(spark, tiny_dir, "movie_credits")
+    )
     shown = filmlake("admit", "--data", tiny_dir, "--output", tmp_path)
     assert f"accepted: {spark.read.parquet(str(tmp_path / 'title_requests.parquet')).count()}," in shown
 

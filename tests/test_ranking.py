@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.operators.bounded import fetch, small_table
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, lookup_in_small
 from filmlake.operators.ranking import exact_quantiles, top_k, with_position
 from tests.support import plan_of, tuples
 
@@ -23,6 +23,14 @@ def test_lookup_equals_a_plain_join(spark, skewed, many_partitions, how):
     assert tuples(salted, "id", "key", "value") == tuples(skewed.join(table, "key", how), "id", "key", "value")
 
 
+@pytest.mark.parametrize("max_rows", [9, 10])
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, skewed, many_partitions, max_rows):
+    table = spark.range(10).selectExpr("id AS key", "id * 2 AS value")
+    joined = lookup_in_small(skewed, table, ["key"], ["id"], max_rows)
+    assert ("SortMergeJoin" in plan_of(joined)) == (max_rows < 10)
+    assert tuples(joined) == tuples(skewed.join(table, "key", "left"))
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, many_partitions):
     joined = lookup(skewed, spark.range(200).toDF("key"), ["key"], ["id"], slice_rows=50)
     tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 7]
