@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import threading
 import uuid
@@ -37,6 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read it back.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns and rows they need.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -58,8 +69,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with contextlib.closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def _locate(spark: SparkSession, path: str):
