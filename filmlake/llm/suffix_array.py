@@ -102,7 +102,8 @@ def _merge(order: np.ndarray, middles: np.ndarray, ends: np.ndarray, width: int,
         low[pending[~before]] = probe[~before] + 1
         pending = pending[low[pending] < high[pending]]
 
-    targets = low + right - middle
+    # After a hash collision the places found may not ascend; the result must still be a permutation.
+    targets = np.maximum.accumulate(low) + right - middle
     free = np.zeros(len(order), bool)
     free[left] = free[right] = True
     free[targets] = False
