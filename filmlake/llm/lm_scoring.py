@@ -187,7 +187,7 @@ def _tail_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, shape: ModelShape) -> LogBilinear:
     model = LogBilinear.untrained(vocabulary.symbol_counts(), shape.context_sizes, shape.width, shape.seed)
-    lanes = min(_MAX_LANES, max(1, math.ceil(vocabulary.tokens / (shape.rounds * shape.lane_tokens))))
+    lanes = min(_MAX_LANES, max(1, math.ceil(vocabulary.tokens / max(1, shape.rounds * shape.lane_tokens))))
     dealt = encoded.select("doc_id", "symbols", hash_bucket(lanes * shape.rounds, "doc_id").alias("lane"))
     for turn in range(shape.rounds):
         share = dealt.where(F.col("lane").between(turn * lanes, (turn + 1) * lanes - 1))

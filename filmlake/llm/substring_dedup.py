@@ -70,12 +70,12 @@ def remove_repeated_words(
         others = one_task_each(passages.where(~is_broadcast), "shard", shards)
         return streamed.union(others.applyInArrow(lambda rows: _stream(rows, _index(rows), min_words), MATCH_SCHEMA))
 
-    found = with_repeated_spans(docs, Windows(_Words, min_words, shard_words), search, block_bytes)
+    found = with_repeated_spans(docs, Windows(Words, min_words, shard_words), search, block_bytes)
     rest = F.arrow_udf(_cut, "n_words bigint, kept string")(document_text().cast("binary"), "spans")
     return found.withColumn("kept", rest).withColumns({"n_words": F.col("kept.n_words"), "kept": F.col("kept.kept")})
 
 
-class _Words:
+class Words:
     """Texts as sequences of words; see ``passages.Units``."""
 
     def __init__(self, texts: pa.Array):

@@ -42,7 +42,7 @@ def remove_repeated_bytes(
     nothing from each other, and a row without an id neither loses bytes nor makes others lose any.
     A null text is empty. The two sizes steer the work only.
     """
-    windows = Windows(_Bytes, min_bytes, shard_bytes)
+    windows = Windows(Bytes, min_bytes, shard_bytes)
 
     def search(passages: DataFrame, shards: int) -> DataFrame:
         return one_task_each(passages, "shard", shards).applyInArrow(lambda rows: _search(rows, windows), MATCH_SCHEMA)
@@ -93,7 +93,7 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     )
 
 
-class _Bytes:
+class Bytes:
     """Texts as sequences of bytes; see ``passages.Units``."""
 
     def __init__(self, texts: pa.Array):
