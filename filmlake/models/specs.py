@@ -54,9 +54,8 @@ _FOREST = {"numTrees": 100, "featureSubsetStrategy": "3", **_SHALLOW}
 _SHALLOW_BOOSTING = {"maxIter": 100, "stepSize": 0.1, **_SHALLOW}
 _SINGLE_TREE = {"maxDepth": 4, "minInstancesPerNode": 2, "maxBins": 1024}
 _DEEP_BOOSTING = {
-    "trees": 300,
-    "learning_rate": 0.05,
-    "trees_per_step": 10,
+    "maxIter": 300,
+    "stepSize": 0.05,
     "maxDepth": 8,
     "minInstancesPerNode": 2,
     "subsamplingRate": 0.8,
@@ -74,7 +73,7 @@ SPECS = {
         ModelSpec("random_forest", SUCCESS, "forest", _FOREST, 0, "ensemble"),
         ModelSpec("gradient_boosting", SUCCESS, "boosting", _SHALLOW_BOOSTING, 0, "ensemble"),
         ModelSpec("baseline_logistic", SUCCESS, "logistic", {"maxIter": 1000}, 0),
-        ModelSpec("baseline_svm", SUCCESS, "svm", {}, 0),
+        ModelSpec("baseline_svm", SUCCESS, "svm", {"maxIter": 1000}, 0),
         ModelSpec("baseline_knn", SUCCESS, "knn", {"k": 5}, 0),
         ModelSpec("baseline_tree", SUCCESS, "tree", _SHALLOW, 0),
     )

@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,6 @@ from filmlake.films.features import CATEGORY_FALLBACKS, require_films, with_feat
 from filmlake.functions.numbers import finite, or_zero
 from filmlake.models.knn import NeighbourVote
 from filmlake.models.specs import SUCCESS, TASKS, ModelSpec, Task
-from filmlake.operators.boosting import BoostedTrees
 from filmlake.operators.bounded import fetch, lay_out_for_fitting, small_table
 from filmlake.operators.encoding import CategoryCodes
 from filmlake.operators.holdout import TEST, TRAIN, with_balanced_weights, with_split
@@ -36,7 +35,7 @@ NAMELESS_GENRE = "unknown"
 # Trees split alike on raw and on standardised values; raw ones keep their thresholds readable.
 _TREES = {
     "regression_tree": DecisionTreeRegressor,
-    "boosted_regression": BoostedTrees,
+    "boosted_regression": GBTRegressor,
     "tree": DecisionTreeClassifier,
     "forest": RandomForestClassifier,
     "boosting": GBTClassifier,
@@ -96,13 +95,16 @@ class FittedModel:
         measured = fetch(spec.task.measure(model.predict(rows), ["split"]), max_rows=2).to_pylist()
         return replace(model, metrics={row.pop("split"): row for row in measured})
 
-    def score(self, films: DataFrame, key: str = "row_id") -> DataFrame:
+    def score(self, films: DataFrame, key: str = "row_id", last_resort: int | None = None) -> DataFrame:
         """Encode typed films that have a ``cast_count``, and add their features and predictions.
 
-        A film whose genre or language has no code, not even by fallback, gets no prediction.
-        Except for a neighbour vote this also runs on a stream.
+        A genre or language that has no code, not even by fallback, takes the code ``last_resort``;
+        without one, the film gets no prediction. Unlike in training, a negative runtime gives no budget
+        per minute. Except for a neighbour vote this also runs on a stream.
         """
-        return self.predict(with_features(self.codes.encode(films, key), self.spec.task.features), key)
+        rows = with_features(self.codes.encode(films, key, last_resort), self.spec.task.features)
+        per_minute = F.when(F.col("runtime") > 0, F.col("budget_per_runtime")).otherwise(0.0)
+        return self.predict(rows.withColumn("budget_per_runtime", per_minute), key)
 
     def predict(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         """Add ``prediction`` and, where the model has one, the ``probability`` of success to feature rows."""
@@ -160,5 +162,4 @@ def _fit_predictor(spec: ModelSpec, training: DataFrame) -> PipelineModel | Neig
         training = with_balanced_weights(training)
     else:
         estimator = _TREES[spec.algorithm](**spec.settings, seed=spec.seed)
-    fitted = estimator.fit(lay_out_for_fitting(training, "row_id", count))
-    return fitted if isinstance(fitted, PipelineModel) else PipelineModel([fitted])
+    return PipelineModel([estimator.fit(lay_out_for_fitting(training, "row_id", count))])

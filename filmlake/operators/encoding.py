@@ -36,8 +36,8 @@ class CategoryCodes:
         values = rows.unpivot([], list(fallbacks), "category", "value").dropna().distinct()
         return cls(checkpoint(with_position(values, ["value"], "code", ["category"])), fallbacks)
 
-    def encode(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``<column>_encoded`` to rows identified by ``key``; null if even the fallback was never seen.
+    def encode(self, rows: DataFrame, key: str, last_resort: int | None = None) -> DataFrame:
+        """Add ``<column>_encoded`` to rows identified by ``key``; ``last_resort`` if even the fallback is unseen.
 
         A column's codes are broadcast if they were measured to be small, and joined with salting if not.
         """
@@ -48,5 +48,6 @@ class CategoryCodes:
                 joined = rows.join(F.broadcast(codes), column, "left")
             else:
                 joined = lookup(rows, codes, on=[column], spread_by=[key])
-            rows = joined.select(*rows.columns, F.coalesce(encoded, F.lit(category["fallback_code"])).alias(encoded))
+            code = F.coalesce(encoded, F.lit(category["fallback_code"]), F.lit(last_resort))
+            rows = joined.select(*rows.columns, code.alias(encoded))
         return rows
