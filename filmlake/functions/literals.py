@@ -1,38 +1,77 @@
 """Reading the Python-literal lists in which film exports keep genres, keywords and cast.
 
-A value such as ``[{'id': 7, 'name': "Children's", 'parent': None}]`` is nearly JSON. It is
-rewritten by quote-aware patterns and handed to Spark's JSON reader, so no row leaves the JVM.
-Most lists have the exact layout that Python prints; one pattern recognises those, and they skip
-the rewriting. Null, text that does not parse and values that are no list count as the empty list.
+Most lists, such as ``[{'id': 7, 'name': "Children's"}]``, have the exact layout that Python prints,
+and one pattern reads them. Any other text is cut into tokens, and its brackets are folded from the
+inside out. Counts and names come from that one reading, and no row leaves the JVM. Null, text that
+does not parse and values that are no list count as the empty list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r"""'(?:[^'\\\r\n]++|\\[^\r\n])*+'|"(?:[^"\\\r\n]++|\\[^\r\n])*+\""""
-_NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
+from filmlake.functions.binding import let, until_stable
+
+# The literals of the Python language.
+_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|N\{[\w -]++\}|\r\n|[^xuUN\x00])"
+_RAW_ESCAPE = r"\\[^\x00]"
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
+_EXPONENT = rf"[eE][-+]?{_DIGITS}"
+_FLOAT = rf"(?:{_DIGITS}\.(?:{_DIGITS})?+|\.{_DIGITS})(?:{_EXPONENT})?+|{_DIGITS}{_EXPONENT}"
+_DECIMAL = r"[1-9][0-9]*+(?:_[0-9]++)*+|0++(?:_0++)*+"
+_REAL = rf"0[xX](?:_?\p{{XDigit}})++|0[oO](?:_?[0-7])++|0[bB](?:_?[01])++|{_FLOAT}|{_DECIMAL}"
+_IMAGINARY = rf"(?:{_FLOAT}|{_DIGITS})[jJ]"
+_NUMBER = rf"(?:[-+]\s*+)?+(?:{_IMAGINARY}|(?:{_REAL})(?:\s*+[-+]\s*+{_IMAGINARY})?+)"
 _CONSTANT = r"None|True|False"
+_SPACE = r"[ \t\f\r\n]++|\\\r?\n|#[^\r\n]*+"
+_SIMPLE_ESCAPES = dict(zip("\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"))
+_MAX_DEPTH = 200
+
+
+def _quoted(escape: str) -> str:
+    forms = (
+        rf"{mark * 3}(?:[^{mark}\\\x00]++|{escape}|{mark}(?!{mark * 2}))*+{mark * 3}"
+        rf"|{mark}(?!{mark * 2})(?:[^{mark}\\\r\n\x00]++|{escape})*+{mark}"
+        for mark in "'\""
+    )
+    return f"(?:{'|'.join(forms)})"
+
+
+_STRING = rf"[uU]?+{_quoted(_ESCAPE)}|[rR]{_quoted(_RAW_ESCAPE)}"
+_BYTES = rf"(?:[bB][rR]?+|[rR][bB]){_quoted(_RAW_ESCAPE)}"
+_TOKEN = (
+    rf"\G(?:{_SPACE})*+((?:(?:{_STRING})(?:{_SPACE})*+)++|(?:{_BYTES}(?:{_SPACE})*+)++"
+    rf"|{_NUMBER}|{_CONSTANT}|\.\.\.|(?s:.))"
+)
 
 # The printed layout of a list of flat dictionaries, and of the usual ones with just an id and a name.
-_PRINTED_FIELD = rf"'\w++': (?>'[^'\\\r\n]*+'|[0-9]++|{_CONSTANT}|{_STRING})"
+_PLAIN_STRING = r"""'[^'\\\r\n\x00]++'|"[^"\\\r\n\x00]++\""""
+_PRINTED_FIELD = rf"'\w++': (?>{_PLAIN_STRING}|{_DECIMAL}|{_CONSTANT}|{_STRING})"
 _NEXT_PRINTED_ELEMENT = rf"\G(?:\A\[|(?!\A), )\{{(?:{_PRINTED_FIELD}(?:, |(?=\}})))*+\}}"
-_PRINTED_ENTRY = r"""\{'id': [0-9]++, 'name': (?:'[^'\\\r\n]++'|"[^"\\\r\n]++")\}"""
+_PRINTED_ENTRY = rf"\{{'id': (?:{_DECIMAL}), 'name': (?:{_PLAIN_STRING})\}}"
 _PRINTED_ENTRIES = rf"\A\[(?:{_PRINTED_ENTRY}(?:, {_PRINTED_ENTRY})*+)?\]\z"
 _PRINTED_NAME = r"""(?s)'name': (['"])(.*?)\1"""
 
-# An outline is the text with every string, number and constant replaced by "".
-_LIST_OUTLINE = r'\A\s*+\[[\s\[\]{},:"]*+\z'
-_OUTLINE_TRAILING_COMMA = r'(?<=["\]}])\s*+,(?=\s*+[\]}])'
-
-# Each match resumes where the last one ended and steps over whole strings, leaving their text alone.
-_NEXT_CONSTANT = rf"""\G((?:[^'"NTF]++|{_STRING})*+)(?:{_CONSTANT})"""
-_NEXT_TRAILING_COMMA = rf"""\G((?:[^'",]++|{_STRING}|,(?!\s*+[\]}}]))*+),"""
-
-_ASTRAL_ESCAPE = r"\\U(?=(?:000[1-9a-fA-F]|0010)\p{XDigit}{4})"
-_PLAIN_BACKSLASH = r"""\\(?![ubfnrt'"])"""
-_RAW_TABS = {"allowUnquotedControlChars": "true"}
+# In an outline each value is a mark. <s7> is the string that is token 7, <n7> one that spells "name",
+# <a7> any other atom, <z> None, <t> a tuple that can be a key, <u> a list, set or other tuple, and <d>
+# a dictionary, followed by the mark of its name if it has one, as in <ds7>.
+_VALUE, _KEY = r"<\w++>", r"<[snazt]\d*+>"
+_FOLDS = (
+    (rf"\{{(?=(?:{_KEY}:{_VALUE}(?:,|(?=\}})))*+\}})(?:[^{{}}]*<n\d++>:<(\w++)>)?+[^{{}}]*+\}}", "<d$1>"),
+    (r"\A\((\(*+\[.*\]\)*)\)\z", "$1"),
+    (rf"\(({_VALUE})\)", "$1"),
+    (rf"\((?!{_VALUE}\))(?:{_KEY}(?:,|(?=\))))*+\)", "<t>"),
+    (
+        rf"\{{(?:{_KEY}(?:,|(?=\}})))++\}}|(?!\A)\[(?:{_VALUE}(?:,|(?=\])))*+\](?!\)*+\z)"
+        rf"|\((?!{_VALUE}\))(?=[^()]*<[ud])(?:{_VALUE}(?:,|(?=\))))++\)",
+        "<u>",
+    ),
+)
+_FLAT_LIST = rf"\A\[(?:{_VALUE}(?:,|(?=\])))*+\]\z"
 
 
 def list_length(text: Column) -> Column:
@@ -41,18 +80,21 @@ def list_length(text: Column) -> Column:
     def count(marks: Column) -> Column:
         # Of a list in the printed layout, one mark per element and the closing bracket are left.
         is_printed = text.endswith("}]") & marks.rlike(r"\A#++\]\z")
-        return F.when(is_printed, F.length(marks) - 1).otherwise(_any_length(text))
+        return F.when(is_printed, F.length(marks) - 1).otherwise(_read(text, lambda elements, _: F.size(elements)))
 
-    return _bind(F.regexp_replace(text, _NEXT_PRINTED_ELEMENT, "#"), count)
+    return let(F.regexp_replace(text, _NEXT_PRINTED_ELEMENT, "#"), count)
 
 
 def list_names(text: Column) -> Column:
-    """The non-empty ``name`` of each element, in order; none unless all elements are dictionaries."""
-    elements = F.from_json(_as_json(text), "array<struct<name: string>>", _RAW_TABS)
-    names = _bind(elements, lambda found: F.when(F.forall(found, lambda one: one.isNotNull()), found["name"]))
-    of_any_list = F.coalesce(F.filter(names, lambda name: name != ""), F.array())
+    """Each element's ``name`` that is a non-empty string, in order; none unless all elements are dictionaries."""
+
+    def names(elements: Column, tokens: Column) -> Column:
+        named = F.filter(elements, lambda element: element.rlike(r"\Ad[sn]"))
+        found = F.array_remove(F.transform(named, lambda element: _unquoted(_name_token(element, tokens))), "")
+        return F.when(F.forall(elements, lambda element: element.startswith("d")), found).otherwise(F.array())
+
     of_printed_list = F.regexp_extract_all(text, F.lit(_PRINTED_NAME), 2)
-    return F.when(text.rlike(_PRINTED_ENTRIES), of_printed_list).otherwise(of_any_list)
+    return F.when(text.rlike(_PRINTED_ENTRIES), of_printed_list).otherwise(_read(text, names))
 
 
 def joined_names(text: Column) -> Column:
@@ -61,51 +103,71 @@ def joined_names(text: Column) -> Column:
 
 
 def first_name(text: Column, default: str) -> Column:
-    """The ``name`` of the first element: ``default`` if there is none, and null if it is ``None``."""
-    element = F.from_json(F.get_json_object(_as_json(text, start=r"\{"), "$[0]"), "map<string, string>")
-    name = _bind(element, lambda first: F.when(F.map_contains_key(first, "name"), first["name"]).otherwise(default))
+    """The ``name`` of the first element: ``default`` if there is none, and null if it is ``None`` or no string."""
+
+    def name(elements: Column, tokens: Column) -> Column:
+        first = F.get(elements, 0)
+        spelled = F.when(first.rlike(r"\Ad[sn]"), _unquoted(_name_token(first, tokens)))
+        return F.when(first.rlike(r"\Ad."), spelled).otherwise(default)
+
     return (
         F.when(text == "[]", default)
         .when(text.rlike(_PRINTED_ENTRIES), F.regexp_extract(text, _PRINTED_NAME, 2))
-        .otherwise(name)
+        .otherwise(_read(text, name))
     )
 
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)``, computing ``value`` once however many conditional branches mention it."""
-    return F.transform(F.array(value), use)[0]
+def _read(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(elements, tokens)``, with the marks of the list's elements; there are none unless it is a valid list."""
+
+    def mark(token: Column, place: Column) -> Column:
+        is_name = token.rlike(r"""\A[uUrR]?+('++|"++)name\1\s*+\z""")
+        kind = F.when(is_name, "<n").when(token.rlike(r"""\A[uUrR]?+['"]"""), "<s").otherwise("<a")
+        return (
+            F.when(token.rlike(r"\A[^0-9]\z"), F.replace(token, F.lit("<"), F.lit("?")))
+            .when(token == "None", "<z>")
+            .otherwise(F.concat(kind, place.cast("string"), F.lit(">")))
+        )
+
+    def fold(outline: Column) -> Column:
+        return reduce(lambda folded, rule: F.regexp_replace(folded, *rule), _FOLDS, outline)
 
+    def with_tokens(tokens: Column) -> Column:
+        outline = F.array_join(F.transform(tokens, mark), "")
+        flat = F.regexp_extract(until_stable(outline, fold, F.least(F.size(tokens), F.lit(_MAX_DEPTH))), _FLAT_LIST, 0)
+        return let(F.regexp_extract_all(flat, F.lit(r"<(\w++)>"), 1), lambda elements: use(elements, tokens))
 
-def _any_length(text: Column) -> Column:
-    outline = F.regexp_replace(text, f"{_STRING}|{_CONSTANT}|{_NUMBER}", '""')
-    # A tuple becomes an array in an object, so that its brackets pair up with no others.
-    outline = F.replace(F.replace(outline, F.lit("("), F.lit('{"":[')), F.lit(")"), F.lit("]}"))
-    outline = F.regexp_replace(outline, _OUTLINE_TRAILING_COMMA, "")
-    return F.coalesce(_bind(outline, _outline_length), F.lit(0))
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 1), with_tokens)
 
 
-def _outline_length(outline: Column) -> Column:
-    # An outline holds no letters, so "true" comes second only if exactly one value precedes it.
-    is_one_value = F.get_json_object(F.concat(F.lit("["), outline, F.lit(",true]")), "$[1]") == "true"
-    return F.when(outline.rlike(_LIST_OUTLINE) & is_one_value, F.json_array_length(outline))
+def _name_token(element: Column, tokens: Column) -> Column:
+    return F.get(tokens, F.substr(element, F.lit(3)).cast("int"))
 
 
-def _as_json(text: Column, start: str = "") -> Column:
-    """A valid, non-empty list whose content begins with ``start``, as JSON. Constants become null."""
-    rewritten = F.regexp_replace(text, _NEXT_CONSTANT, "$1null")
-    rewritten = F.regexp_replace(rewritten, _NEXT_TRAILING_COMMA, "$1")
-    rewritten = _bind(rewritten, lambda json: F.when(json.contains("\\"), _json_escapes(json)).otherwise(json))
-    return F.when(text.rlike(rf"\A\s*+\[\s*+{start}") & (_any_length(text) > 0), rewritten)
+def _unquoted(token: Column) -> Column:
+    """The text of a token of one or more strings in a row."""
 
+    def content(literal: Column) -> Column:
+        inner = F.regexp_extract(literal, r"""(?s)\A\w?+('{3}|"{3}|['"])(.*)\1\z""", 2)
+        pieces = F.regexp_extract_all(inner, F.lit(rf"[^\\]++|\\[0-7]{{1,3}}|{_ESCAPE}"), 0)
+        return F.when(literal.rlike(r"\A[rR]"), inner).otherwise(F.array_join(F.transform(pieces, _unescaped), ""))
 
-def _json_escapes(text: Column) -> Column:
-    # With escaped backslashes out of the way, every backslash that is left starts an escape.
-    text = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
-    text = F.replace(text, F.lit("\\x"), F.lit("\\u00"))
-    text = F.array_join(F.transform(F.split(text, _ASTRAL_ESCAPE), _decode_leading_code_point), "")
-    return F.regexp_replace(text, _PLAIN_BACKSLASH, "\\\\u005c")
+    return F.array_join(F.transform(F.regexp_extract_all(token, F.lit(rf"({_STRING})(?:{_SPACE})*+"), 1), content), "")
 
 
-def _decode_leading_code_point(piece: Column, index: Column) -> Column:
-    character = F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32")
-    return F.when(index == 0, piece).otherwise(F.concat(character, F.substr(piece, F.lit(9))))
+def _unescaped(piece: Column) -> Column:
+    """What plain text or one escape stands for. A surrogate, which no string can hold, becomes U+FFFD."""
+
+    def character(digits: Column) -> Column:
+        return F.decode(F.unhex(F.concat(F.lit("0000feff"), F.lpad(digits, 8, "0"))), "UTF-32")
+
+    code = F.substr(piece, F.lit(2))
+    return (
+        F.when(~piece.startswith("\\"), piece)
+        .when(code.isin(*_SIMPLE_ESCAPES), F.translate(code, *map("".join, zip(*_SIMPLE_ESCAPES.items()))))
+        .when(code.rlike(r"\A[\r\n]"), "")
+        .when(code.rlike(r"\A(?:u|U0000)[dD][89a-fA-F]"), "\N{REPLACEMENT CHARACTER}")
+        .when(code.rlike(r"\A[xuU]"), character(F.substr(piece, F.lit(3))))
+        .when(code.rlike(r"\A[0-7]"), character(F.conv(code, 8, 16)))
+        .otherwise(piece)
+    )

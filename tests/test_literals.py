@@ -63,6 +63,21 @@ HAND_WRITTEN = [
     "[{}, {'id': 1.5}, {'id': 2, }]",
     """[{'id': 1, 'name': "'name': 'inner'"}, {'id': 2, 'name': 'a "b"\u2028c'}]""",
     "[{'id': 1, 'name': ''}, {'id': 2, 'name': 'Second'}]",
+    "[{'id': 007, 'name': 'A'}]",
+    r"[{'id': 7, 'name': 'A\x4'}]",
+    "[{'id': 7, 'name': u'A'}]",
+    "[{1,2}]",
+    "[0x1F]",
+    "['a' 'b']",
+    "[{'id': 1, 'name': 'A', 'x': (1,2)}]",
+    "[{'id': +1, 'name': 'A'}]",
+    r"[{u'name': 'a' r'\n' '\101\a'}, {'name': 'first', 'name': 'last'}, {'of': {'name': 'inner'}}]",
+    "[{'name': 'A', 'x': [1]}, {'id': 2}]",
+    "[{[1]}]",
+    "[{((1,), 2): 0, ((3)): 1_0.e-1j}]",
+    "[{([], 2): 0}]",
+    "(([1, # two\n 3]))",
+    "[<s1>]",
 ]
 
 
@@ -75,14 +90,24 @@ def random_literals():
         return {"id": rng.randrange(99), "name": name} | rng.choice([{}, {}, {"lead": True}, {"lead": False}])
 
     whole = [rng.choice([repr, ascii])([element() for _ in range(rng.randrange(5))]) for _ in range(1500)]
-    return whole + [text[: rng.randrange(len(text))] for text in whole[:200]]
+    atoms = ["0", "00", "01", "-2.5", "1e", "0b1", "1_", "None", "'name'", "'''q''''", "R'\\x'", "b''", "f''", '"\\u12"']
+
+    def nested(depth):
+        if depth == 0 or rng.random() < 0.4:
+            return rng.choice(atoms) if rng.random() < 0.3 else rng.choice(["1", "'name'", "u'x' 'y'"])
+        opening, closing = rng.choice(["[]", "()", "{}", "{}"])
+        paired = opening == "{" and rng.random() < 0.8
+        items = [f"{nested(depth // 2)}: " * paired + nested(depth - 1) for _ in range(rng.randrange(3))]
+        return opening + ", ".join(items) + rng.choice(["", "", "", ","]) + closing
+
+    return whole + [text[: rng.randrange(len(text))] for text in whole[:200]] + [f"[{nested(3)}]" for _ in range(3000)]
 
 
 def python_list(text):
     try:
         with warnings.catch_warnings(action="ignore"):
             value = ast.literal_eval((text or "").strip())
-    except (SyntaxError, ValueError):
+    except (SyntaxError, TypeError, ValueError):
         return []
     return value if isinstance(value, list) else []
 
@@ -91,13 +116,13 @@ def python_names(text):
     elements = python_list(text)
     if not all(isinstance(element, dict) for element in elements):
         return []
-    return [element["name"] for element in elements if element.get("name")]
+    return [element["name"] for element in elements if element.get("name") and isinstance(element["name"], str)]
 
 
 def python_first_name(text):
     match python_list(text):
         case [{"name": name}, *_]:
-            return name
+            return name if isinstance(name, str) else None
     return "Unknown"
 
 
