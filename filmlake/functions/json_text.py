@@ -1,35 +1,76 @@
-"""Strict checks for JSON text, which Spark's own JSON functions read leniently."""
+"""Reading the top-level fields of a JSON object strictly, and with their types.
+
+Spark's own JSON functions are lenient. Asked for text, they skip a nested value whole but do not say
+whether a field was a string. So every string, keys included, first gets a mark in front.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Starts as an object, and every string is double-quoted and free of raw control characters.
-_STRICTLY_QUOTED_OBJECT = r"""\A\s*+\{(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+")*+\z"""
+from filmlake.functions.binding import let, until_stable
 
+_MARK = "s"
+# Spark's parser refuses values that are nested deeper, or have more digits, than this.
+_PARSER_LIMIT = 1000
+_MOST_LEVELS_FOLDED = 3000
 
-def is_one_value(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value.
+# The grammar of RFC 8259.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_SPACE}(?:{_STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|true|false|null){_SPACE}"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_FLAT = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
 
-    Spark stops reading after the first value and ignores what follows. So the text is put in an
-    array ahead of its own digest, which it cannot contain, and that must come out second.
+_STRICTLY_QUOTED_OBJECT = rf"""\A{_SPACE}\{{(?:[^"']++|{_STRING})*+\z"""
+# Each match resumes where the last one ended and steps over whole strings, leaving their text alone.
+_NEXT_FLAT = rf'\G((?:\A{_SPACE}\{{|[^"\[{{]++|{_STRING}|(?!{_FLAT})[\[{{])*+)(?:{_FLAT})'
+_NEXT_LONG_DIGITS = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,320}}+(?![0-9]))*+[0-9]{{320}})[0-9]++'
+
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields, null for those not sent; null unless ``text`` is one strict object.
+
+    Read a field with ``string_value`` or ``number_value``. Of a repeated field, the last counts.
     """
-    seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.coalesce(F.get_json_object(sealed, "$[1]") == seal, F.lit(False))
 
+    def read(marked: Column) -> Column:
+        def named(values: Column) -> Column:
+            sent = (F.when(F.array_contains(F.json_object_keys(marked), _MARK + name), "null") for name in names)
+            return F.struct(*[F.coalesce(values[_MARK + name], null).alias(name) for name, null in zip(names, sent)])
+
+        schema = ", ".join(f"{_MARK}{name} string" for name in names)
+        return F.when(_is_one_value(marked), let(F.from_json(marked, schema), named))
 
-def is_strict_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object by RFC 8259; false for null."""
-    return text.rlike(_STRICTLY_QUOTED_OBJECT) & is_one_value(text)
+    marked = F.regexp_replace(_within_parser_limits(text), r'"((?:[^"\\]++|\\.)*+)"', f'"{_MARK}$1"')
+    return F.when(text.rlike(_STRICTLY_QUOTED_OBJECT), let(marked, read))
 
 
-def string_value(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for every other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_value(field: Column) -> Column:
+    """The text of a field that holds a JSON string; null for every other type."""
+    return F.when(field.startswith(_MARK), F.substr(field, F.lit(2)))
 
 
-def number_value(value: Column) -> Column:
-    """The double of a variant that holds a JSON number; null for every other type."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+def number_value(field: Column) -> Column:
+    """The double of a field that holds a JSON number; null for every other type."""
+    return F.when(field.rlike(r"\A-?[0-9]"), field.try_cast("double"))
+
+
+def _within_parser_limits(text: Column) -> Column:
+    """A long object with its valid nested values folded to ``true``, and with more digits than a double has cut off."""
+    shortened = F.regexp_replace(text, _NEXT_LONG_DIGITS, "$1")
+    passes = F.least(F.regexp_count(text, F.lit(r"[\[{]")) - _PARSER_LIMIT + 2, F.lit(_MOST_LEVELS_FOLDED))
+    folded = until_stable(shortened, lambda nested: F.regexp_replace(nested, _NEXT_FLAT, "$1 true "), passes)
+    return F.when(F.octet_length(text) > _PARSER_LIMIT, folded).otherwise(text)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    Spark stops reading after the first value and ignores what follows. So the text is put in an
+    array ahead of an unmarked string, which it cannot contain, and that must come out second.
+    """
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(',"end"]')), "$[1]") == "end"

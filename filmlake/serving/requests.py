@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.json_text import is_strict_object, number_value, string_value
+from filmlake.functions.json_text import number_value, object_fields, string_value
 from filmlake.functions.text import is_blank, search_key, strip_space
 from filmlake.sources.tables import table_path
 from filmlake.storage import checkpoint
@@ -83,20 +83,16 @@ def parse_bodies(request_bodies: DataFrame) -> DataFrame:
     ``malformed`` is anything but one strict JSON object. ``bad_field`` is a title that is no string,
     or a list length that is no 32-bit number or string of digits. ``blank`` has no title to look up.
     """
-    # Variants keep each field's JSON type, and tell a JSON null from a field that was not sent.
-    schema = ", ".join(f"{name} variant" for name in BODY_FIELDS)
     sent = F.col("sent")
     wants_count = F.col("route") == RECOMMEND_ROUTE
-    decoded = request_bodies.withColumn(
-        "sent", F.when(is_strict_object(F.col("body")), F.from_json("body", schema))
-    ).withColumns(
+    decoded = request_bodies.withColumn("sent", object_fields(F.col("body"), BODY_FIELDS)).withColumns(
         {
             "movie_title": strip_space(string_value(sent["movie_title"])),
             "n_recommendations": F.when(wants_count, _list_length_asked(sent["n_recommendations"])),
             **{name: string_value(sent[name]) for name in MODEL_FIELDS},
         }
     )
-    title_of_wrong_type = F.col("movie_title").isNull() & _was_sent("movie_title")
+    title_of_wrong_type = F.col("movie_title").isNull() & sent["movie_title"].isNotNull()
     status = (
         F.when(sent.isNull(), "malformed")
         .when(title_of_wrong_type | (wants_count & F.col("n_recommendations").isNull()), "bad_field")
@@ -111,13 +107,7 @@ def _list_length_asked(sent: Column) -> Column:
     """The default if nothing was sent, the number without its fraction, or null if it is unusable."""
     text = string_value(sent)
     number = F.coalesce(number_value(sent), F.when(text.rlike(r"\A[0-9]+\z"), text.cast("double")))
-    is_absent = sent.isNull() & ~_was_sent("n_recommendations")
-    return F.when(is_absent, DEFAULT_RECOMMENDATIONS).otherwise(number.try_cast("int"))
-
-
-def _was_sent(name: str) -> Column:
-    """Also true for a field whose value no variant can hold, such as an object with a repeated key."""
-    return F.array_contains(F.json_object_keys("body"), name)
+    return F.when(sent.isNull(), DEFAULT_RECOMMENDATIONS).otherwise(number.try_cast("int"))
 
 
 def admit_bodies(request_bodies: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -43,6 +43,15 @@ BODIES = [
     '{"movie_title": "first", "movie_title": "last"}',
     '{"Movie_Title": "a", "client": {"movie_title": "x"}}',
     '{"n_recommendations": "ten"}',
+    '{"movie_title":"a","model":{"k":{"a":1,"a":2},"movie_title":"nested"}}',
+    '{"model":{"k":{"a":1,"a":2},"model_type":"nested"},"movie_title":"a"}',
+    '{"movie\\u005ftitle": "null", "model": "{}", "model_type": "7"}',
+    '{"movie_title": "a"},"end"',
+    '{"other": ' + "[" * 1001 + "]" * 1001 + ', "movie_title": "a"}',
+    '{"other": ' + '{"a": [1, ' * 700 + '"]"' + "]}" * 700 + ', "movie_title": "[]"}',
+    '{"other": ' + "[" * 1001 + "1,," + "]" * 1001 + ', "movie_title": "a"}',
+    '{"movie_title": ' + "[" * 1001 + "]" * 1001 + "}",
+    '{"other": ' + "7" * 1001 + ', "movie_title": "' + "7" * 1001 + '", "n_recommendations": 3.' + "1" * 1001 + "}",
     '{"movie_title": "a", "model_type": null, "model": 3, "ensemble_model": ""}',
     *(f'{{"movie_title": "a", "n_recommendations": {count}}}' for count in COUNTS),
 ]
