@@ -1,6 +1,6 @@
 """Splitting CSV text into records and fields.
 
-Fields are separated by commas and records by LF or CRLF. A field that starts with a double quote
+Fields are separated by commas and records by LF, CRLF or CR. A field that starts with a double quote
 runs to the closing quote, may hold commas and line breaks, and writes a quote as two; a quote
 anywhere else is plain text. Empty lines are no records.
 """
@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_PLAIN_TEXT = r"[^,\r\n]*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _FIELD_PARTS = rf',(?:"({_QUOTED_TEXT})"?+)?+({_PLAIN_TEXT})'
-_RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_RECORD = rf"(?![\r\n]|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+'
 
 
 def split_records(text: Column) -> Column:
@@ -35,8 +35,8 @@ def count_fields(record: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record stops within a quoted field."""
-    return ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    """Whether text without LF that starts a record stops within a quoted field."""
+    return ~line.rlike(rf"\A{_CLOSED_FIELD}(?:[,\r]{_CLOSED_FIELD})*+\z")
 
 
 def _field_parts(record: Column, group: int) -> Column:

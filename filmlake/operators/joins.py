@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.bounded import fits_broadcast
 from filmlake.storage import checkpoint
 
 SLICE_ROWS = 250_000
@@ -15,6 +16,7 @@ SMALL_TABLE_ROWS = 50_000
 
 _DRAWS_PER_SLICE = 100
 _SLICES_PER_PARTITION = 4
+_STREAM_SLICES = 16
 
 
 def lookup(
@@ -31,8 +33,13 @@ def lookup(
     are repeated once per slice; other keys join as usual. The result is that of a plain join.
 
     ``how`` is ``left`` or ``inner``. The key columns of ``rows`` are read twice, so pass rows
-    that are cheap to compute or checkpointed.
+    that are cheap to compute or checkpointed. A stream's keys cannot be counted ahead, so all are salted.
     """
+    if rows.isStreaming:
+        dealt = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), F.lit(_STREAM_SLICES)))
+        repeated = table.withColumn("_slice", F.explode(F.lit(list(range(_STREAM_SLICES)))))
+        return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
+
     hot_keys = F.broadcast(_hot_keys(rows, on, spread_by, slice_rows))
     is_hot = F.xxhash64(*on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
@@ -48,9 +55,9 @@ def lookup(
 def lookup_in_small(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], max_rows: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
-    """A left ``lookup`` in a table that is usually small. If it is counted to be, ``rows`` are not shuffled."""
+    """A left ``lookup`` in a usually small table. If its rows and bytes are few, ``rows`` are not shuffled."""
     table = checkpoint(table)
-    if table.count() <= max_rows:
+    if table.agg((F.count("*") <= max_rows) & fits_broadcast(F.to_json(F.struct(*table.columns)))).first()[0]:
         return rows.join(F.broadcast(table), list(on), "left")
     return lookup(rows, table, on, spread_by)
 

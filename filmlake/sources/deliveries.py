@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from filmlake.functions.csv_text import split_fields, split_records
 from filmlake.operators.bounded import small_table
 from filmlake.operators.joins import lookup_in_small
-from filmlake.sources.large_csv import assemble_records
+from filmlake.operators.ranking import with_position
+from filmlake.sources.large_csv import assemble_chunks
 from filmlake.storage import checkpoint, path_exists
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_FILES = "source_name string, file_id bigint, file_name string"
+_FILES = "source_name string, file_id bigint"
 _RECORDS = "source_name string, file_id bigint, header array<string>, record_no bigint, record_text string"
 
 
@@ -47,26 +48,26 @@ class Delivery:
     ) -> Delivery:
         """Read a folder, or a single file, per source name. An absent one delivers no files.
 
-        Files are numbered in the order of their names. Those of up to ``whole_file_bytes`` are
-        split within one task; larger ones are shared among tasks block by block.
+        Sub-folders are read too. Files are numbered in the order of their paths, empty ones last.
+        Those of up to ``whole_file_bytes`` are split within one task; larger ones are first cut into
+        chunks by many tasks, and the same patterns then split those.
         """
-        files, records = [], [small_table(spark, [], _RECORDS)]
+        files, records, first_id = [small_table(spark, [], _FILES)], [small_table(spark, [], _RECORDS)], 0
         for source_name, folder in folders.items():
-            names = _file_names(spark, folder)
-            listed = [(source_name, file_id, name) for file_id, name in enumerate(names, start=len(files))]
-            if listed:
-                records.append(_records_of_folder(folder, small_table(spark, listed, _FILES), whole_file_bytes))
-                files += listed
-        return cls(small_table(spark, files, _FILES), reduce(DataFrame.unionByName, records))
+            count = len(_read(spark, folder).inputFiles()) if folder and path_exists(spark, folder) else 0
+            if count:
+                source = F.lit(source_name).alias("source_name")
+                paths = _read(spark, folder, "binaryFile").select("_metadata.file_path")
+                numbered = with_position(paths, ["file_path"], "place")
+                listed = numbered.select("file_path", source, (F.col("place") + first_id).alias("file_id"))
+                records.append(_records_of_folder(folder, checkpoint(listed), whole_file_bytes))
+                files.append(spark.range(first_id, first_id + count).select(source, F.col("id").alias("file_id")))
+                first_id += count
+        return cls(reduce(DataFrame.unionByName, files), reduce(DataFrame.unionByName, records))
 
 
-def _file_names(spark: SparkSession, folder: str | None) -> list[str]:
-    if not folder or not path_exists(spark, folder):
-        return []
-    names = sorted(path.rpartition("/")[2] for path in spark.read.text(folder).inputFiles())
-    if len(set(names)) < len(names):
-        raise ValueError(f"files are ordered by name, but some under {folder} share theirs")
-    return names
+def _read(spark: SparkSession, folder: str, kind: str = "text", **options) -> DataFrame:
+    return spark.read.load(folder, kind, recursiveFileLookup=True, **options)
 
 
 def _records_of_texts(texts: DataFrame) -> DataFrame:
@@ -83,27 +84,26 @@ def _records_of_texts(texts: DataFrame) -> DataFrame:
 def _records_of_folder(folder: str, files: DataFrame, whole_file_bytes: int) -> DataFrame:
     spark = files.sparkSession
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = (
-        spark.read.text(folder, wholetext=True)
-        .where(is_small)
-        .select("_metadata.file_name", F.col("value").alias("csv_text"))
-    )
-    of_small_files = _records_of_texts(texts.join(files, "file_name"))
+    texts = _read(spark, folder, wholetext=True).where(is_small).selectExpr("_metadata.file_path", "value AS csv_text")
+    of_small_files = _records_of_texts(lookup_in_small(texts, files, on=["file_path"], spread_by=["file_path"]))
 
-    lines = spark.read.text(folder, lineSep="\n").where(~is_small)
+    lines = _read(spark, folder, lineSep="\n").where(~is_small)
     if lines.isEmpty():
         return of_small_files
     lines = lines.select(
-        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    records = checkpoint(assemble_records(lines))
+    split = F.posexplode(split_records(F.col("csv_text"))).alias("place", "record_text")
+    records = assemble_chunks(lines).select("file_path", "chunk_no", split)
+    records = with_position(records, ["chunk_no", "place"], "record_no", ["file_path"]).drop("chunk_no", "place")
     headers = (
         records.where(F.col("record_no") == 0)
-        .select("file_name", split_fields(F.col("record_text")).alias("header"))
-        .join(files, "file_name")
+        .select("file_path", split_fields(F.col("record_text")).alias("header"))
+        .join(files, "file_path")
     )
-    of_large_files = lookup_in_small(records, headers, on=["file_name"], spread_by=["record_no"])
-    return of_small_files.unionByName(of_large_files.drop("file_name"))
+    of_large_files = lookup_in_small(records, headers, on=["file_path"], spread_by=["record_no"])
+    return of_small_files.unionByName(of_large_files.drop("file_path"))

@@ -1,9 +1,9 @@
-"""Finding the records of a large CSV file in parallel, although quoted fields span lines.
+"""Cutting a large CSV file into chunks of whole records in parallel, although quoted fields span lines.
 
 Whether a line break ends a record depends on everything before it, which is why Spark's
 multi-line CSV reader gives a whole file to one task. But a line can only start outside or inside
 quotes. So each block of the file is worked out for both cases, a window over the block summaries
-settles which case holds, and the lines are then grouped into their records.
+settles which case holds, and the lines are then grouped into chunks that end outside quotes.
 """
 
 from __future__ import annotations
@@ -12,53 +12,58 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmlake.functions.csv_text import ends_inside_quotes
-from filmlake.storage import checkpoint
+from filmlake.storage import materialize
 
+_BYTE_ORDER_MARK_BYTES = 3
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Group ``(file_name, block, serial, line)`` rows into ``(file_name, record_no, record_text)``.
 
-    Lines are split at LF and ordered by ``block``, then ``serial``. The header is record 0.
+def assemble_chunks(lines: DataFrame) -> DataFrame:
+    """Group ``(file_path, file_size, block, serial, line)`` rows into ``(file_path, chunk_no, csv_text)``.
+
+    Lines are split at LF and ordered by ``block``, then ``serial``.
     """
-    in_block = Window.partitionBy("file_name", "block").orderBy("serial")
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    line = F.col("line")
-    without_byte_order_mark = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    lines = lines.withColumn("line", F.when(opens_file, without_byte_order_mark).otherwise(line))
+    in_block = Window.partitionBy("file_path", "block").orderBy("serial")
     lines = lines.withColumns(
         {
-            "open_if_outside": ends_inside_quotes(line),
-            "open_if_inside": ends_inside_quotes(F.concat(F.lit('"'), line)),
-            "has_text": ~line.isin("", "\r"),
+            "open_if_outside": ends_inside_quotes(F.col("line")),
+            "open_if_inside": ends_inside_quotes(F.concat(F.lit('"'), "line")),
         }
     )
-    lines = checkpoint(_accumulate(lines, in_block))
+    lines = materialize(_accumulate(lines, in_block), "csv-lines")
 
     is_open = F.when(F.col("starts_inside"), F.col("open_if_inside")).otherwise(F.col("open_if_outside"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
+    # The reader has dropped the file's byte-order mark; an empty line in front keeps any other as data.
+    text = F.concat(F.lit("\n"), F.array_join(in_order, "\n"), "ending")
     return (
-        lines.join(_block_starts(lines), ["file_name", "block"])
-        .where(is_open | F.col("has_text"))
-        .withColumn("record_no", F.col("records_before") + _sum_before((~is_open).cast("int"), in_block))
-        .groupBy("file_name", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record_text"))
+        lines.join(_block_starts(lines), ["file_path", "block"])
+        .withColumn("chunk_no", F.col("chunks_before") + _sum_before((~is_open).cast("int"), in_block))
+        .groupBy("file_path", "chunk_no", "ending")
+        .agg(text.alias("csv_text"))
+        .drop("ending")
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records end before it."""
-    blocks = lines.groupBy("file_name", "block").agg(
+    """For each block, whether it starts inside quotes, how many chunks end before it, and its file's ``ending``.
+
+    The ending is the last line's break, if the file's size shows one: a quote that is never closed keeps it.
+    """
+    blocks = lines.groupBy("file_path", "file_size", "block").agg(
         F.max_by("open_if_outside", "serial").alias("open_if_outside"),
         F.max_by("open_if_inside", "serial").alias("open_if_inside"),
-        F.count_if(F.col("has_text") & ~F.col("open_if_outside")).alias("ends_if_outside"),
-        F.count_if(F.col("has_text") & ~F.col("open_if_inside")).alias("ends_if_inside"),
+        F.count_if(~F.col("open_if_outside")).alias("ends_if_outside"),
+        F.count_if(~F.col("open_if_inside")).alias("ends_if_inside"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    in_file = Window.partitionBy("file_path").orderBy("block")
     ends = F.when(F.col("starts_inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
+    unread = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file_path"))
     return (
         _accumulate(blocks, in_file)
         .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
-        .select("file_name", "block", "starts_inside", _sum_before(ends, in_file).alias("records_before"))
+        .withColumn("ending", F.when(unread.isin(0, _BYTE_ORDER_MARK_BYTES), "\n").otherwise(""))
+        .select("file_path", "block", "starts_inside", "ending", _sum_before(ends, in_file).alias("chunks_before"))
     )
 
 

@@ -27,7 +27,8 @@ KEYWORD_FILES = {
 
 
 def python_records(text):
-    return [record for record in csv.reader(io.StringIO(text or "", newline="")) if record]
+    lines = io.StringIO((text or "").removeprefix("\N{BOM}"), newline="")
+    return [record for record in csv.reader(lines) if record]
 
 
 def python_rows(data_dir, source_name):
@@ -117,11 +118,13 @@ def test_folders_with_absent_sources(spark, tmp_path, whole_file_bytes):
     assert dict(tuples(check_sources(delivery), "source_name", "files")) == {"movies": 0, "keywords": 4, "credits": 0}
 
 
-def test_files_that_share_a_name_are_refused(spark, tmp_path):
-    for day in ("day=1", "day=2"):
-        write_files(tmp_path / day, {"a.csv": "id\n1"})
-    with pytest.raises(ValueError, match="share"):
-        Delivery.from_folders(spark, {"movies": str(tmp_path)})
+def test_sub_folders_are_read_in_the_order_of_their_paths(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": "id\n1"})
+    write_files(tmp_path / "in" / "day=2", {"a.csv": "id\n2"})
+    write_files(tmp_path / "in" / "late", {"a.csv": "id\n3"})
+    delivery = Delivery.from_folders(spark, {"keywords": folder})
+    assert tuples(delivery.records.where("record_no > 0"), "file_id", "record_text") == [(0, "1"), (1, "2"), (2, "3")]
+    assert delivery.files.count() == 3
 
 
 def test_existing_tables_are_not_replaced(spark, tmp_path):
@@ -134,9 +137,11 @@ def test_existing_tables_are_not_replaced(spark, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
 def test_random_quoting_is_read_alike_whole_and_in_blocks(spark, tmp_path, many_partitions, whole_file_bytes):
     rng = random.Random(3)
-    pieces = ["a", "é", ",", ",", '"', '"', '""', ',"', "\n", "\n", "\r\n"]
-    texts = ["".join(rng.choices(pieces, k=1500)) + "end" for _ in range(3)]
-    folder = write_files(tmp_path / "in", {f"{number}.csv": text for number, text in enumerate(texts)})
+    pieces = ["a", "é", ",", ",", '"', '"', '""', ',"', "\n", "\n", "\r\n", "\r", "\N{BOM}"]
+    endings = ["", "end", "\n", "\r", "\r\n", '\n1,"[cut', '\n1,"[cut\n', '\n1,"[cut\r']
+    bodies = ["".join(rng.choices(pieces, k=size)) for size in (0, 40, 300)]
+    texts = [start + body + end for start in ("", "\N{BOM}" * 2) for body in bodies for end in endings if body or end]
+    folder = write_files(tmp_path / "in", {f"{number:02}.csv": text for number, text in enumerate(texts)})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
         records = Delivery.from_folders(spark, {"movies": folder}, whole_file_bytes).records
