@@ -13,27 +13,24 @@ from filmlake.films.features import CLUSTER_FEATURES, can_cluster, require_films
 from filmlake.functions.display import percent
 from filmlake.operators.bounded import broadcast_if_few, fetch, small_table
 from filmlake.operators.dbscan import NOISE, dbscan
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, lookup_in_small
 from filmlake.operators.kmeans import kmeans
 from filmlake.operators.metrics import describe
-from filmlake.operators.ranking import ranked_list, top_k
+from filmlake.operators.ranking import ranked_list, top_k, with_position
 from filmlake.operators.scaling import Scaler
-from filmlake.operators.silhouette import Silhouette, silhouette
+from filmlake.operators.silhouette import Estimate, cluster_moments, euclidean_silhouette, squared_silhouette
 from filmlake.operators.ward import ward
 from filmlake.session import map_concurrently
 from filmlake.storage import checkpoint
 
 MEMBERS_SHOWN = 20
 
-# The silhouette needs several groups per cluster, and the number of groups is bounded.
-MAX_SILHOUETTE_CLUSTERS = 1000
-
 _MAX_CENTRES = 1000
 _MAX_CLUSTERINGS = 10_000
 _ALGORITHMS = {"hierarchical": ward, "kmeans": kmeans, "dbscan": dbscan}
 
 _METRICS = (
-    "clustering string, films bigint, n_clusters bigint, n_noise bigint, inertia double, "
+    "clustering string, films bigint, n_clusters bigint, n_noise bigint, inertia double, squared_silhouette double, "
     "silhouette_score double, silhouette_error double, eps double, min_samples int"
 )
 
@@ -89,11 +86,14 @@ class FilmSpace:
         return checkpoint(of_copies.union(of_points).select(F.lit(spec.name).alias("clustering"), "*"))
 
     def measure(self, spec: ClusterSpec, labels: DataFrame, with_silhouette: bool = True) -> DataFrame:
-        """One row on the quality of ``labels``. There is no silhouette if any film is noise."""
+        """One row on the quality of ``labels``. There are no silhouettes with noise or a single cluster.
+
+        ``squared_silhouette`` is exact; ``silhouette_score`` is the Euclidean one, with its standard error.
+        """
         is_noise = F.col("cluster_id") == NOISE
-        points = self.points.join(labels.select(F.col("row_id").alias("id"), "cluster_id"), "id")
+        points = checkpoint(self.points.join(labels.select(F.col("row_id").alias("id"), "cluster_id"), "id"))
         films, n_clusters, n_noise, inertia = (
-            _scatter(points)
+            cluster_moments(points)
             .agg(
                 F.sum("size"),
                 F.count_if(~is_noise),
@@ -102,26 +102,13 @@ class FilmSpace:
             )
             .first()
         )
-        can_score = with_silhouette and n_noise == 0 and n_clusters <= MAX_SILHOUETTE_CLUSTERS
-        score = silhouette(checkpoint(points)) if can_score else Silhouette()
+        can_score = with_silhouette and n_noise == 0 and n_clusters > 1
+        scores = (squared_silhouette(points), *euclidean_silhouette(points)) if can_score else (None, *Estimate())
         density = spec.settings.get("eps"), spec.settings.get("min_samples")
-        row = (spec.name, films, n_clusters, n_noise, inertia, *score, *density)
+        row = (spec.name, films, n_clusters, n_noise, inertia, *scores, *density)
         return small_table(labels.sparkSession, [row], _METRICS)
 
 
-def _scatter(points: DataFrame) -> DataFrame:
-    """Each cluster's ``size``, and as ``scatter`` the sum of its films' squared distances to its centre."""
-    weight, value, size = F.col("weight"), F.col("value"), F.sum("weight")
-    along_axis = F.greatest(F.sum(weight * value * value) - F.sum(weight * value) ** 2 / size, F.lit(0.0))
-    return (
-        points.select("cluster_id", "weight", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("cluster_id", "axis")
-        .agg(size.alias("size"), along_axis.alias("scatter"))
-        .groupBy("cluster_id")
-        .agg(F.max("size").alias("size"), F.sum("scatter").alias("scatter"))
-    )
-
-
 @dataclass(frozen=True)
 class Clusterings:
     """The clustered films' ``features`` and their ``scaler``, and each clustering's ``labels`` and ``metrics``."""
@@ -135,7 +122,7 @@ class Clusterings:
     def fit(
         cls, films: DataFrame, specs: Sequence[ClusterSpec] = DEFAULT_CLUSTERINGS, with_silhouette: bool = True
     ) -> Clusterings:
-        """Cluster ``Catalogue.facts`` in each way, side by side. The silhouette is the one costly metric."""
+        """Cluster ``Catalogue.facts`` in each way, side by side. Only the silhouettes are costly metrics."""
         space = FilmSpace(films)
 
         def run(spec: ClusterSpec) -> tuple[DataFrame, DataFrame]:
@@ -168,6 +155,14 @@ class Clusterings:
         members = self.labels.where((F.col("clustering") == clustering) & (F.col("cluster_id") == cluster_id))
         return self.features.join(members, "row_id", "left_semi").select("row_id", "title").orderBy("row_id")
 
+    def listing(self) -> DataFrame:
+        """Every film of every cluster with its ``title``, the ``cluster_size`` and its ``position`` from 1."""
+        cluster = ["clustering", "cluster_id"]
+        titled = self.labels.join(self.features.select("row_id", "title"), "row_id")
+        placed = with_position(titled, ["row_id"], "position", cluster).withColumn("position", F.col("position") + 1)
+        sizes = self.labels.groupBy(*cluster).agg(F.count("*").alias("cluster_size"))
+        return lookup_in_small(placed, sizes, on=cluster, spread_by=["row_id"])
+
     def members(self, shown: int = MEMBERS_SHOWN) -> DataFrame:
         """Each cluster's full ``size`` and the ``titles`` of its first ``shown`` films."""
         cluster = ["clustering", "cluster_id"]
@@ -201,11 +196,14 @@ class Clusterings:
         return placed.withColumn("nearest", nearest).select("*", "nearest.*").drop("vector", "nearest")
 
     def write(self, path: str) -> None:
-        """Write all four parts into a new folder."""
+        """Write all four parts, and the centres of each k-means clustering, into a new folder."""
         self.scaler.write(self.features.sparkSession, f"{path}/scaler")
         self.features.write.parquet(f"{path}/features")
         self.labels.write.partitionBy("clustering").parquet(f"{path}/labels")
         self.metrics.write.parquet(f"{path}/metrics")
+        for name in self.names():
+            if name.startswith(KMEANS.method):
+                self.centres(name).write.parquet(f"{path}/centres/clustering={name}")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Clusterings:

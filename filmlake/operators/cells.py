@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.arrays import group_rows, to_lists, to_matrix
 from filmlake.operators.bounded import fetch, task_count
-from filmlake.operators.tiles import MAX_BUCKETS
+from filmlake.operators.ranking import top_k
+from filmlake.operators.tiles import apply_in_tiles
 from filmlake.storage import checkpoint
 
 CELL_ROWS = 2**14
 LEAF_ROWS = 256
-MAX_CELLS = 2**15
+MAX_REGIONS = 2**12
 
 _FEWEST_CELL_ROWS = 1000
 _SAMPLE_PER_CELL = 256
 _MAX_SAMPLE_ROWS = 2**19
+_CELL_BITS = 32
 _PAIRS_PER_STEP = 2**13
 
 
@@ -102,14 +105,18 @@ class KdTree:
 
 
 class Cells:
-    """Regions of space with about equally many points; a row's cell is its ``bucket``.
+    """Parts of space with about equally many points; a row's cell is its ``bucket``.
 
     As with Spark's range partitioning, the boundaries come from a bounded sample, and every point
     is then placed. Dense areas get small cells, so they make no hot buckets.
+
+    One broadcast tree cuts space into at most ``MAX_REGIONS``. If that leaves them too large, executors
+    cut each region again with a tree of its own. Those trees stay in a table, and travel only to the
+    tasks that handle their region.
     """
 
-    def __init__(self, spark: SparkSession, tree: KdTree):
-        self._tree = tree
+    def __init__(self, spark: SparkSession, tree: KdTree, subtrees: DataFrame | None = None):
+        self._tree, self._subtrees = tree, subtrees
         # Only the arrays are broadcast, so that reading them needs no import of this package.
         self._shared = spark.sparkContext.broadcast(vars(tree))
 
@@ -117,45 +124,116 @@ class Cells:
     def fit(cls, points: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> Cells:
         """Draw cells for ``count`` > 0 rows of ``(id, vector)``."""
         spark = points.sparkSession
-        cells = min(MAX_CELLS, task_count(spark, count, _FEWEST_CELL_ROWS, cell_rows))
-        sample_rows = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE_ROWS)
-        lot = F.xxhash64("id") / 2.0**64 + 0.5
-        drawn = points.where(lot <= 2 * sample_rows / count).orderBy(lot).limit(sample_rows)
+        wanted = task_count(spark, count, _FEWEST_CELL_ROWS, cell_rows)
+        regions = min(MAX_REGIONS, wanted)
+        sample_rows = min(regions * _SAMPLE_PER_CELL, _MAX_SAMPLE_ROWS)
+        drawn = points.where(_lot() <= 2 * sample_rows / count).orderBy(_lot()).limit(sample_rows)
         sample = to_matrix(fetch(drawn.select("vector"), sample_rows)["vector"])
-        return cls(spark, KdTree.fit(sample, math.ceil(len(sample) / cells), is_sample=True))
+        coarse = cls(spark, KdTree.fit(sample, math.ceil(len(sample) / regions), is_sample=True))
+        return coarse if wanted == regions else cls(spark, coarse._tree, coarse._fit_subtrees(points, cell_rows))
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``bucket`` that each ``vector`` lies in."""
         shared = self._shared
 
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(KdTree(**shared.value).leaf_of(to_matrix(vectors)))
+        @F.arrow_udf("bigint")
+        def region_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(KdTree(**shared.value).leaf_of(to_matrix(vectors)), pa.int64())
+
+        def own_cells(tree: KdTree, rows: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:
+            return tree.leaf_of(to_matrix(rows["vector"])), np.arange(rows.num_rows)
 
-        return checkpoint(points.withColumn("bucket", cell_of("vector")))
+        placed = checkpoint(points.withColumn("bucket", region_of("vector")))
+        return placed if self._subtrees is None else _descend(placed, self._subtrees, own_cells)
 
     def visit(
-        self, points: DataFrame, by: str | None = None, reach: Callable[..., np.ndarray] | None = None
+        self,
+        points: DataFrame,
+        by: str | None = None,
+        reach: Callable[..., np.ndarray] | None = None,
+        residents: DataFrame | None = None,
     ) -> DataFrame:
         """Repeat each row for every ``bucket`` that comes within its ``radius``.
 
-        When placed points search each other, the radius can depend on who lives in a cell. It is
-        then ``reach(radius, own, lowest)``, from the row's value in the whole-number column ``by``
-        and the lowest such value in the cell.
+        The radius can depend on who lives in a cell. It is then ``reach(radius, own, lowest)``, from
+        the row's value in the whole-number column ``by`` and the lowest such value among the cell's
+        placed ``residents``, which by default are the points themselves.
         """
-        shared, lowest = self._shared, None
+        shared, subtrees, lowest = self._shared, self._subtrees, None
         if by:
-            known = fetch(points.groupBy("bucket").agg(F.min(by).alias(by)), MAX_BUCKETS)
-            lowest = self._tree.lowest_below(known["bucket"].to_numpy(), known[by].to_numpy())
-
-        @F.arrow_udf("array<int>")
-        def cells_within(vectors: pa.Array, radii: pa.Array, values: pa.Array) -> pa.Array:
-            radii, values = radii.to_numpy(), values.to_numpy()
-            cells, rows = KdTree(**shared.value).leaves_within(
-                to_matrix(vectors),
-                lambda rows, nodes: reach(radii[rows], values[rows], lowest[nodes]) if by else radii[rows],
+            of_cells = (points if residents is None else residents).groupBy("bucket").agg(F.min(by).alias("lowest"))
+            of_regions = of_cells
+            if subtrees is not None:
+                of_regions = checkpoint(_by_region(of_cells))
+                subtrees = subtrees.join(of_regions, "bucket")
+            known = fetch(of_regions.select("bucket", "lowest"), len(self._tree.child))
+            lowest = self._tree.lowest_below(known["bucket"].to_numpy(), known["lowest"].to_numpy())
+
+        def within(tree: KdTree, least: np.ndarray | None, *columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            vectors, radii, values = to_matrix(columns[0]), columns[1].to_numpy(), columns[2].to_numpy()
+            return tree.leaves_within(
+                vectors, lambda rows, nodes: reach(radii[rows], values[rows], least[nodes]) if by else radii[rows]
             )
-            return to_lists(cells[np.argsort(rows)].astype(np.int32), np.bincount(rows, minlength=len(radii)))
 
-        routed = checkpoint(points.withColumn("bucket", cells_within("vector", "radius", by or F.lit(0))))
-        return routed.withColumn("bucket", F.explode("bucket"))
+        inputs = ["vector", "radius", by or "id"]
+
+        @F.arrow_udf("array<bigint>")
+        def regions_within(vectors: pa.Array, radii: pa.Array, values: pa.Array) -> pa.Array:
+            regions, rows = within(KdTree(**shared.value), lowest, vectors, radii, values)
+            return to_lists(regions[np.argsort(rows)], np.bincount(rows, minlength=len(radii)))
+
+        def cells_within(tree: KdTree, rows: pa.Table, region: dict) -> tuple[np.ndarray, np.ndarray]:
+            least = tree.lowest_below(region["cells"], region["lowest_in_cells"]) if by else None
+            return within(tree, least, *rows.select(inputs).columns)
+
+        routed = checkpoint(points.withColumn("bucket", regions_within(*inputs)))
+        routed = routed.withColumn("bucket", F.explode("bucket"))
+        return routed if subtrees is None else _descend(routed, subtrees, cells_within)
+
+    def _fit_subtrees(self, points: DataFrame, cell_rows: int) -> DataFrame:
+        """``(bucket, id, tree)`` for every region, from a bounded sample of its own points."""
+        rate = min(1.0, _SAMPLE_PER_CELL / cell_rows)
+        whole_space = np.zeros((1, self._tree.low.shape[1]))
+
+        def fit(region: pa.Table, sample: pa.Table) -> pa.Table:
+            vectors = to_matrix(sample["vector"]) if sample.num_rows else whole_space
+            tree = KdTree.fit(vectors, math.ceil(cell_rows * rate), is_sample=True)
+            return region.append_column("tree", pa.array([pickle.dumps(vars(tree))]))
+
+        leaves = np.flatnonzero(self._tree.child == 0)
+        regions = points.sparkSession.createDataFrame(pa.table({"bucket": leaves, "id": leaves}))
+        drawn = self.place(points.select("id", "vector").where(_lot() <= rate))
+        samples = top_k(drawn, ["bucket"], [_lot()], _MAX_SAMPLE_ROWS).groupBy("bucket")
+        fitted = regions.groupBy("bucket").cogroup(samples).applyInArrow(fit, "bucket bigint, id bigint, tree binary")
+        return checkpoint(fitted)
+
+
+def _lot() -> Column:
+    return F.xxhash64("id") / 2.0**64 + 0.5
+
+
+def _by_region(of_cells: DataFrame) -> DataFrame:
+    """The ``lowest`` value of each region, with its ``cells`` and the ``lowest_in_cells``."""
+    cell = F.struct(F.col("bucket").bitwiseAND(2**_CELL_BITS - 1).alias("cell"), "lowest")
+    return (
+        of_cells.select(F.shiftright("bucket", _CELL_BITS).alias("bucket"), cell.alias("cell"))
+        .groupBy("bucket")
+        .agg(F.min("cell.lowest").alias("lowest"), F.collect_list("cell").alias("listed"))
+        .selectExpr("bucket", "lowest", "listed.cell AS cells", "listed.lowest AS lowest_in_cells")
+    )
+
+
+def _descend(
+    rows: DataFrame, subtrees: DataFrame, find: Callable[[KdTree, pa.Table, dict], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """Replace each row's region by the cells in it that ``find`` pairs the row with."""
+    names = [name for name in rows.columns if name != "bucket"]
+
+    def descend(arrivals: pa.Table, regions: pa.Table) -> pa.Table:
+        region = regions.to_pylist()[0]
+        cells, found = find(KdTree(**pickle.loads(region["tree"])), arrivals, region)
+        buckets = region["bucket"] << _CELL_BITS | cells.astype(np.int64)
+        return arrivals.select(names).take(found).append_column("bucket", pa.array(buckets))
+
+    schema = rows.select(*names, "bucket").schema.toDDL()
+    return checkpoint(apply_in_tiles(rows, subtrees, descend, schema))

@@ -47,7 +47,7 @@ def dbscan(points: DataFrame, eps: float = 0.5, min_samples: int = 5, cell_rows:
         apply_in_slices(
             cells.place(points),
             partial(_settle_locally, eps=eps, min_samples=min_samples),
-            "bucket int, id bigint, vector array<double>, weight bigint, fragment bigint",
+            "bucket bigint, id bigint, vector array<double>, weight bigint, fragment bigint",
             tile_rows=2 * cell_rows,
         ).withColumn("radius", F.lit(float(eps)))
     )

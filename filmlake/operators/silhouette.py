@@ -1,134 +1,158 @@
-"""The Euclidean silhouette of a clustering, in time linear in the number of points.
+"""Two silhouettes of a clustering, each with one definition at every size and for any number of clusters.
 
-The silhouette needs each point's mean distance to every cluster. Every point is scored, but
-against at most ``max_groups`` tight groups that together hold all points. The mean distance to a
-group lies between the distance to its centre and the root of the mean squared distance, and both
-follow from the centre and the scatter alone. That gives the score a certain error bound. With no
-more than ``max_groups`` distinct points each is its own group, and the score is exact.
+Both take distinct ``(id, vector, weight, cluster_id)`` points in at least two clusters. A point
+that is alone in its cluster scores 0.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import group_rows, lowest_connected, squared_distances, to_lists, to_matrix
+from filmlake.operators.arrays import group_rows, squared_distances, to_matrix
 from filmlake.operators.bounded import fetch, task_count
-from filmlake.operators.cells import Cells, KdTree
-from filmlake.operators.tiles import apply_in_slices
-from filmlake.operators.ward import merge_all
+from filmlake.operators.joins import lookup_in_small
+from filmlake.operators.neighbours import NeighbourIndex
 from filmlake.storage import checkpoint
 
-MAX_GROUPS = 2**14
+PROBES = 2**17
 
-_LEAF_ROWS = 2048
-_LEAST_SHARE_KEPT = 1 / 32
-_ROWS_PER_STEP = 128
-_MOST_TASK_ROWS = 500_000
+_BLOCK_ROWS = 768
+_FEWEST_TASK_ROWS = 1000
+_MOST_TASK_ROWS = 100_000
 
-_GROUPS = "id bigint, cluster_id bigint, vector array<double>, weight bigint, scatter double"
 
+class Estimate(NamedTuple):
+    value: float | None = None
+    standard_error: float | None = None
 
-class Silhouette(NamedTuple):
-    """The mean silhouette; the exact value is at most ``error`` away."""
 
-    score: float | None = None
-    error: float | None = None
+def cluster_moments(points: DataFrame) -> DataFrame:
+    """Each cluster's ``size``, its ``centre``, and as ``scatter`` the sum of its squared distances to that."""
+    weight, value, size = F.col("weight"), F.col("value"), F.sum("weight")
+    along_axis = F.greatest(F.sum(weight * value * value) - F.sum(weight * value) ** 2 / size, F.lit(0.0))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    return (
+        points.select("cluster_id", "weight", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("cluster_id", "axis")
+        .agg(size.alias("size"), (F.sum(weight * value) / size).alias("mean"), along_axis.alias("scatter"))
+        .groupBy("cluster_id")
+        .agg(F.max("size").alias("size"), centre.alias("centre"), F.sum("scatter").alias("scatter"))
+    )
+
 
+def squared_silhouette(points: DataFrame) -> float:
+    """The mean silhouette of all points by squared Euclidean distance, exactly.
 
-def silhouette(points: DataFrame, max_groups: int = MAX_GROUPS) -> Silhouette:
-    """Score distinct ``(id, vector, weight, cluster_id)`` points; no score for a single cluster."""
+    The mean squared distance to a cluster is that to its centre plus its variance. With the root of
+    the variance as one more coordinate of the centre, the nearest other cluster is a nearest neighbour.
+    """
+    lifted = F.array_append("centre", F.sqrt(F.col("scatter") / F.col("size")))
+    clusters = checkpoint(cluster_moments(points).select("cluster_id", "size", lifted.alias("centre")))
+    points = points.withColumn("vector", F.array_append("vector", 0.0))
+    index = NeighbourIndex(clusters.selectExpr("cluster_id AS id", "centre AS vector", "0 AS value"), 2)
+    nearest = index.search(points).groupBy("id").agg(F.collect_list(F.struct("neighbour_id", "distance")).alias("two"))
+
+    other = F.filter("two", lambda near: near["neighbour_id"] != F.col("cluster_id"))
+    squares = F.zip_with("vector", "centre", lambda own, centre: (own - centre) ** 2)
+    inside = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) * F.col("size")
+    score = _score(inside, F.col("size"), F.array_min(other["distance"]) ** 2)
+    scored = lookup_in_small(points, clusters, on=["cluster_id"], spread_by=["id"]).join(nearest, "id")
+    return scored.agg(F.sum(score * F.col("weight")) / F.sum("weight")).first()[0]
+
+
+def euclidean_silhouette(points: DataFrame, probes: int = PROBES) -> Estimate:
+    """The mean silhouette by Euclidean distance, from ``probes`` points that are each measured against all.
+
+    Scoring every point would take all pairs. The probes are a priority sample by weight (Duffield, Lund
+    and Thorup, 2007), so the standard error is at most ``1 / sqrt(probes)``, under 0.003, whatever the
+    data. It falls to 0 as the sample comes to hold every point.
+    """
     spark = points.sparkSession
-    groups = fetch(_tight_groups(points, max_groups), max_groups).sort_by("cluster_id")
-    if len(groups["cluster_id"].unique()) < 2:
-        return Silhouette()
-    total = int(groups["weight"].to_numpy().sum())
-    shared = spark.sparkContext.broadcast(groups)
-    sums = (
-        points.select("cluster_id", "vector", "weight")
-        .repartition(task_count(spark, total, _ROWS_PER_STEP, _MOST_TASK_ROWS))
-        .mapInArrow(lambda batches: _sum_scores(batches, shared.value), "score double, low double, high double")
+    priority = F.col("weight") / ((F.shiftrightunsigned(F.xxhash64("id"), 11) + 1) / 2.0**53)
+    ranked = points.select("vector", "weight", "cluster_id", priority.alias("priority")).orderBy(F.desc("priority"))
+    drawn = fetch(ranked.limit(probes + 1), probes + 1)
+    threshold, drawn = drawn["priority"][probes].as_py() if drawn.num_rows > probes else 0, drawn[:probes]
+
+    shared = spark.sparkContext.broadcast((to_matrix(drawn["vector"]), drawn["cluster_id"].to_numpy()))
+    tasks = task_count(spark, points.count(), _FEWEST_TASK_ROWS, _MOST_TASK_ROWS)
+    is_own, mean = F.col("is_own"), F.col("total") / F.col("size")
+    own_total, own_size = (F.max(F.when(is_own, F.col(name))) for name in ("total", "size"))
+    scores = (
+        points.repartitionByRange(tasks, "cluster_id", "id")
+        .sortWithinPartitions("cluster_id")
+        .mapInArrow(
+            lambda batches: _distance_totals(batches, *shared.value),
+            "probe bigint, cluster_id bigint, is_own boolean, total double, size bigint",
+        )
+        .groupBy("probe", "cluster_id", "is_own")
+        .agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+        .groupBy("probe")
+        .agg(_score(own_total, own_size, F.min(F.when(~is_own, mean))).alias("score"))
     )
-    score, low, high = sums.agg(*[F.sum(column) / total for column in sums.columns]).first()
+    scores = fetch(scores, probes).sort_by("probe")["score"].to_numpy()
     shared.unpersist()
-    return Silhouette(score, max(score - low, high - score))
 
+    weights = drawn["weight"].to_numpy()
+    stands_for = np.maximum(weights, threshold)
+    value = float(np.average(scores, weights=stands_for))
+    variance = np.square(scores - value) @ (stands_for * (stands_for - weights))
+    return Estimate(value, math.sqrt(variance) / float(stands_for.sum()))
 
-def _tight_groups(points: DataFrame, max_groups: int) -> DataFrame:
-    """Merge near points of the same cluster, cell by cell, until at most ``max_groups`` are left.
 
-    A group has its centre as ``vector``, and as ``scatter`` the weighted sum of its points' squared
-    distances to that centre.
-    """
-    groups, count = points.withColumn("scatter", F.lit(0.0)), points.count()
-    while count > max_groups:
-        merge = partial(_merge_tile, share=max(max_groups / count, _LEAST_SHARE_KEPT))
-        groups = checkpoint(apply_in_slices(Cells.fit(groups, count).place(groups), merge, _GROUPS))
-        count, before = groups.count(), count
-        if count == before:
-            raise ValueError(f"the points have too many clusters to be merged into {max_groups} groups")
-    return groups
-
-
-def _merge_tile(tile: pa.Table, share: float) -> pa.Table:
-    """Merge a tile down to ``share`` of its rows by Ward's method, which keeps the scatter low."""
-    tile = tile.sort_by("id")
-    centres, weights = to_matrix(tile["vector"]), tile["weight"].to_numpy()
-    roots = np.arange(len(centres))
-    for _, cluster in group_rows(tile["cluster_id"].to_numpy(), roots.copy()):
-        for leaf in KdTree.fit(centres[cluster], _LEAF_ROWS).rows_by_leaf(centres[cluster]).values():
-            rows = cluster[leaf]
-            kept, absorbed, costs, _ = merge_all(centres[rows], weights[rows])
-            applied = np.argsort(costs, kind="stable")[: len(rows) - int(len(rows) * share)]
-            roots[rows] = rows[lowest_connected(len(rows), kept[applied], absorbed[applied])]
-
-    firsts, group = np.unique(roots, return_inverse=True)
-    totals, merged = np.zeros_like(weights[firsts]), np.zeros_like(centres[firsts])
-    np.add.at(totals, group, weights)
-    np.add.at(merged, group, centres * (weights / totals[group])[:, None])
-    scatter = tile["scatter"].to_numpy() + weights * np.square(centres - merged[group]).sum(axis=1)
-    return pa.table(
-        {
-            "id": tile["id"].take(firsts),
-            "cluster_id": tile["cluster_id"].take(firsts),
-            "vector": to_lists(merged, np.full(len(merged), merged.shape[1])),
-            "weight": totals,
-            "scatter": np.bincount(group, scatter),
-        }
-    )
+def _score(own_total: Column, own_size: Column, outside: Column) -> Column:
+    inside = F.try_divide(own_total, own_size - 1)
+    return F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
 
 
-def _sum_scores(batches: Iterator[pa.RecordBatch], groups: pa.Table) -> Iterator[pa.RecordBatch]:
-    centres, weights = to_matrix(groups["vector"]), groups["weight"].to_numpy().astype(float)
-    variances = groups["scatter"].to_numpy() / weights
-    clusters, starts = np.unique(groups["cluster_id"].to_numpy(), return_index=True)
-    sizes = np.add.reduceat(weights, starts)
+def _distance_totals(
+    batches: Iterator[pa.RecordBatch], probes: np.ndarray, own: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Each probe's summed distance to the clusters of a sorted range of points, as far as it can matter.
 
-    def mean_distances(squares: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's mean distance to the rest of its own cluster and to the nearest other one."""
-        distances = np.sqrt(squares)
-        distances *= weights
-        totals, each = np.add.reduceat(distances, starts, axis=1), np.arange(len(own))
-        inside = totals[each, own] / np.maximum(sizes[own] - 1, 1)
-        totals[each, own] = np.inf
-        return inside, (totals / sizes).min(axis=1)
+    The first and last cluster may go on in another range. Of the whole ones between them, only a probe's
+    own and its nearest are passed on.
+    """
 
+    def rows(chosen: np.ndarray, *columns: np.ndarray | int) -> pa.RecordBatch:
+        cluster, total, size = (np.broadcast_to(column, own.shape)[chosen] for column in columns)
+        names = ["probe", "cluster_id", "is_own", "total", "size"]
+        return pa.record_batch([np.flatnonzero(chosen), cluster, cluster == own[chosen], total, size], names=names)
+
+    everyone, nearest, last = np.ones(len(own), bool), (own, np.full(len(own), np.inf), 1), None
+    for number, current in enumerate(_cluster_totals(batches, probes)):
+        if number == 1:
+            yield rows(everyone, *last)
+        elif number > 1:
+            yield rows(own == last[0], *last)
+            is_nearer = (own != last[0]) & (last[1] / last[2] < nearest[1] / nearest[2])
+            nearest = tuple(np.where(is_nearer, new, old) for new, old in zip(last, nearest))
+        last = current
+    if last:
+        yield rows(everyone, *last)
+        yield rows(nearest[0] != own, *nearest)
+
+
+def _cluster_totals(batches: Iterator[pa.RecordBatch], probes: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Each cluster of the sorted points, with every probe's summed distance to it and its size."""
+    cluster, total, size = None, None, 0
     for batch in batches:
-        sums = np.zeros(3)
-        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-            step = batch.slice(start, _ROWS_PER_STEP)
-            own = np.searchsorted(clusters, step["cluster_id"].to_numpy())
-            squares, _ = squared_distances(to_matrix(step["vector"]), centres)
-            least = mean_distances(np.maximum(squares, 0, out=squares), own)
-            most = mean_distances(np.add(squares, variances, out=squares), own) if variances.any() else least
-            inside, outside = np.array([most[0], most[0], least[0]]), np.array([most[1], least[1], most[1]])
-            scores = (outside - inside) / np.maximum(np.maximum(inside, outside), np.finfo(float).tiny)
-            # A point that is alone in its cluster scores 0.
-            sums += scores @ (step["weight"].to_numpy() * (sizes[own] > 1))
-        yield pa.record_batch(list(sums[:, None]), names=["score", "low", "high"])
+        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        for found, members in group_rows(batch["cluster_id"].to_numpy(), np.arange(batch.num_rows)):
+            if found != cluster:
+                if size:
+                    yield cluster, total, size
+                cluster, total, size = found, np.zeros(len(probes)), 0
+            size += weights[members].sum()
+            for block in np.array_split(members, math.ceil(len(members) / _BLOCK_ROWS)):
+                for start in range(0, len(probes), _BLOCK_ROWS):
+                    squares, _ = squared_distances(probes[start : start + _BLOCK_ROWS], vectors[block])
+                    total[start : start + _BLOCK_ROWS] += np.sqrt(squares.clip(min=0, out=squares)) @ weights[block]
+    if size:
+        yield cluster, total, size

@@ -1,40 +1,39 @@
 """Running a kernel on the rows of each bucket, in pieces of bounded size however hot the bucket.
 
 Inputs have a ``bucket`` and an ``id`` column. Buckets are regions of space or runs of vocabulary
-terms, so there are at most ``MAX_BUCKETS`` however large the data; this is checked before their
-sizes are broadcast.
+terms. Their sizes are broadcast while there are at most ``BROADCAST_BUCKETS``, and joined beyond.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import fetch, small_table, task_count
+from filmlake.operators.bounded import task_count
+from filmlake.operators.joins import lookup
+from filmlake.storage import checkpoint
 
-MAX_BUCKETS = 2**20
+BROADCAST_BUCKETS = 2**19
 TILE_ROWS = 2**15
 
 _FEWEST_TASK_ROWS = 500
 _TILES_PER_TASK = 4
+_MOST_NAMED_BUCKETS = 1000
 
 
 def apply_in_slices(
     rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Call ``kernel`` once per slice of about ``tile_rows`` rows of a bucket, with their number as ``slices``."""
-    spark = rows.sparkSession
-    sizes = fetch(rows.groupBy("bucket").count(), MAX_BUCKETS).to_pylist()
-    slices = [(size["bucket"], math.ceil(size["count"] / tile_rows)) for size in sizes]
-    tasks = task_count(spark, sum(size["count"] for size in sizes), _FEWEST_TASK_ROWS, _TILES_PER_TASK * TILE_ROWS)
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("shipped"))
+    grid = _Grid(sizes.withColumn("slices", _slices("shipped", tile_rows)))
     return (
-        rows.join(F.broadcast(small_table(spark, slices, "bucket int, slices int")), "bucket")
+        grid.attach(rows)
         .withColumn("slice", _own_slice("slices"))
-        .repartition(tasks, "bucket", "slice")
+        .repartition(grid.tasks, "bucket", "slice")
         .groupBy("bucket", "slice")
         .applyInArrow(lambda tile: kernel(tile), schema)
     )
@@ -46,39 +45,79 @@ def apply_in_tiles(
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     tile_rows: int = TILE_ROWS,
+    visitor_rows: int | None = None,
+    resident_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Let each visitor search the residents of its bucket: ``kernel(visitors, residents)`` per tile.
 
-    Both sides of a large bucket are cut into slices of about ``tile_rows`` rows, and a tile is one
-    slice of each. The kernel returns what it found, never the pairs that it looked at.
+    Both sides of a large bucket are cut into slices of about ``tile_rows`` rows, or ``visitor_rows``,
+    and a tile is one slice of each. The kernel returns what it found, never the pairs that it looked
+    at. An index that knows its ``(bucket, count)`` passes them, so its residents are read only once,
+    and only in the buckets that are visited if those are few.
     """
-    spark = visitors.sparkSession
-    sides = visitors.select("bucket", F.lit(True).alias("visits")).union(residents.select("bucket", F.lit(False)))
-    counts = sides.groupBy("bucket").agg(F.count_if("visits").alias("v"), F.count_if(~F.col("visits")).alias("r"))
-    grid, shipped = [], 0
-    for size in fetch(counts.where("v > 0 AND r > 0"), MAX_BUCKETS).to_pylist():
-        visitor_slices, resident_slices = math.ceil(size["v"] / tile_rows), math.ceil(size["r"] / tile_rows)
-        grid.append((size["bucket"], visitor_slices, resident_slices))
-        shipped += size["v"] * resident_slices + size["r"] * visitor_slices
-    tasks = task_count(spark, shipped, _FEWEST_TASK_ROWS, _TILES_PER_TASK * TILE_ROWS)
+    known = residents.selectExpr("bucket", "1L") if resident_counts is None else resident_counts
+    sides = visitors.selectExpr("bucket", "0L AS r", "1L AS v").union(known.selectExpr("*", "0L"))
+    grid = _Grid(
+        sides.groupBy("bucket")
+        .agg(F.sum("v").alias("v"), F.sum("r").alias("r"))
+        .where("v > 0 AND r > 0")
+        .withColumn("visitor_slices", _slices("v", visitor_rows or tile_rows))
+        .withColumn("resident_slices", _slices("r", tile_rows))
+        .withColumn("shipped", F.expr("v * resident_slices + r * visitor_slices"))
+        .drop("v", "r")
+    )
 
     def tiled(side: DataFrame, own: str, other: str):
-        slices = small_table(spark, grid, "bucket int, visitor_slices int, resident_slices int")
         tile = ["bucket", "visitor_slice", "resident_slice"]
-        dealt = side.join(F.broadcast(slices), "bucket").select(
+        dealt = grid.attach(side).select(
             *side.columns,
             _own_slice(f"{own}_slices").alias(f"{own}_slice"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
         )
         # Fresh column identities let both sides stem from the same table.
-        return dealt.toDF(*dealt.columns).repartition(tasks, *tile).groupBy(*tile)
+        return dealt.toDF(*dealt.columns).repartition(grid.tasks, *tile).groupBy(*tile)
 
     def search(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         return kernel(visiting, resident) if visiting.num_rows and resident.num_rows else pa.table({})
 
-    tiles = tiled(visitors, "visitor", "resident").cogroup(tiled(residents, "resident", "visitor"))
+    visited = residents if resident_counts is None else grid.narrow(residents)
+    tiles = tiled(visitors, "visitor", "resident").cogroup(tiled(visited, "resident", "visitor"))
     return tiles.applyInArrow(search, schema)
 
 
+class _Grid:
+    """How each bucket is sliced, and how many ``tasks`` the rows that are ``shipped`` deserve."""
+
+    def __init__(self, buckets: DataFrame):
+        spark = buckets.sparkSession
+        self._listed = buckets.limit(BROADCAST_BUCKETS + 1).toArrow()
+        self._is_whole = self._listed.num_rows <= BROADCAST_BUCKETS
+        if self._is_whole:
+            self._table = spark.createDataFrame(self._listed, buckets.schema)
+            shipped = int(self._listed["shipped"].to_numpy().sum())
+        else:
+            self._table = checkpoint(buckets)
+            shipped = self._table.agg(F.sum("shipped")).first()[0]
+        self.tasks = task_count(spark, shipped, _FEWEST_TASK_ROWS, _TILES_PER_TASK * TILE_ROWS)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        slices = self._table.drop("shipped")
+        if self._is_whole:
+            return rows.join(F.broadcast(slices), "bucket")
+        return lookup(rows, slices, on=["bucket"], spread_by=["id"], how="inner")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Name few buckets in a filter, which unlike a join lets a Parquet scan skip the others."""
+        if not self._is_whole or self._listed.num_rows > _MOST_NAMED_BUCKETS:
+            return rows
+        # Parquet would be given a long IN list only as the range from its least to its greatest value.
+        tests = [f"bucket = {bucket}" for bucket in self._listed["bucket"].to_pylist()]
+        return rows.where(" OR ".join(tests) or "false")
+
+
+def _slices(rows: str, slice_rows: int) -> Column:
+    return F.ceil(F.col(rows) / slice_rows).cast("int")
+
+
 def _own_slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("id", "bucket"), slices).cast("int")

@@ -1,50 +1,55 @@
-"""Ward clustering without a distance matrix.
+"""Exact Ward clustering without a distance matrix.
 
 Two clusters that are each other's cheapest partner will merge whatever else happens, so all such
 pairs can merge at once (Murtagh, 1983; Sumengen et al., 2021). A step is therefore a neighbour
-search followed by a ``groupBy`` on the pair. It removes about a quarter of the clusters, so all
-steps together cost a few searches of the full table. Only the top of the tree, at most
-``TOP_CLUSTERS`` weighted centres however many points there are, is finished in one task.
+search, for the clusters whose partner has changed, followed by a ``groupBy`` on the pair. It removes
+about a quarter of the clusters, so all steps together cost a few searches of the full table.
 
-The result is exact unless a step stalls, which is logged. Points in a long row with steadily
-shrinking gaps have a single mutual pair at a time; after such a step, clusters also settle for a
-partner that costs up to ``tolerance`` more than their cheapest (Dhulipala et al., 2023).
+Points in a row with steadily shrinking gaps have one mutual pair at a time. After a step that gains
+little, every cell therefore goes on merging by itself for as long as no cluster outside it could be
+cheaper. The last ``TOP_CLUSTERS`` centres are finished the same way, as one cell.
+
+All paths use the same arithmetic and give ties to the lowest ids, so the tree is that of merging the
+cheapest pair one at a time, whatever the sizes of the data and of the cells.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, squared_distances, to_matrix
-from filmlake.operators.bounded import fetch
+from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, squared_distances, to_lists, to_matrix
+from filmlake.operators.bounded import fetch, task_count
 from filmlake.operators.cells import CELL_ROWS, Cells, KdTree
 from filmlake.operators.components import connected_components
 from filmlake.operators.ranking import top_k
 from filmlake.operators.tiles import apply_in_slices, apply_in_tiles
 from filmlake.storage import checkpoint
 
-TOP_CLUSTERS = 2**13
+TOP_CLUSTERS = 2**9
 
-_LEAST_PROGRESS = 0.02
+_LEAST_PROGRESS = 0.05
+_HEADROOM = 1.5
 _CELLS_PER_STEP = 2**19
+_FEWEST_VISITORS = 500
+# Costs that are equal on paper differ in their last bits; with only these many kept, they tie.
+_COST_BITS = 40
 
-_CHOICES = "home int, slices int, id bigint, vector array<double>, weight bigint, partner bigint, cost double"
-_MERGES = "id bigint, absorbed bigint, cost double, weight bigint"
-
-_log = logging.getLogger(__name__)
+_CHOICES = "home bigint, id bigint, vector array<double>, weight bigint, partner bigint, cost double"
+# What a step leaves: the clusters, which have a vector, and the merges, which have an absorbed id.
+_OUTCOMES = "id bigint, vector array<double>, weight bigint, partner bigint, cost double, absorbed bigint"
+_UNDECIDED = ("id AS partner", "double('inf') AS cost")
 
 
 def ward(points: DataFrame, n_clusters: int = 5, **tree_settings) -> DataFrame:
     """Cluster distinct ``(id, vector, weight)`` points: ``(id, cluster_id)``, numbered by lowest id."""
     merges = merge_tree(points, **tree_settings)
-    last = merges.orderBy(F.desc("cost"), F.desc("weight"), "absorbed").limit(n_clusters - 1)
+    last = merges.orderBy(F.desc("cost"), F.desc("id"), F.desc("absorbed")).limit(n_clusters - 1)
     undone = fetch(last, n_clusters)["absorbed"].to_pylist()
     links = merges.where(~F.col("absorbed").isin(undone)).select("id", "absorbed").toDF("source", "target")
     firsts = F.lit(sorted([points.agg(F.min("id")).first()[0], *undone])).cast("array<bigint>")
@@ -52,155 +57,173 @@ def ward(points: DataFrame, n_clusters: int = 5, **tree_settings) -> DataFrame:
     return points.join(connected_components(links), "id", "left").select("id", cluster.alias("cluster_id"))
 
 
-def merge_tree(
-    points: DataFrame, tolerance: float = 0.01, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS
-) -> DataFrame:
+def merge_tree(points: DataFrame, top_clusters: int = TOP_CLUSTERS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The whole dendrogram, one ``(id, absorbed, cost, weight)`` row per merge.
 
     Clusters are named by their lowest id. ``cost`` is the scatter that the merge adds, and
-    ``weight`` is that of the new cluster.
+    ``weight`` is that of the new cluster. The two sizes steer the work only.
     """
-    clusters, count, merges, stalled = points, points.count(), [], False
+    clusters, count = points.selectExpr("id", "vector", "weight", *_UNDECIDED), points.count()
+    steps, stalled = [], False
     while count > top_clusters:
-        choices = _choose_partners(clusters, count, cell_rows)
-        if stalled and tolerance:
-            _log.warning("merging stalled at %d clusters; one step now has a tolerance of %g", count, tolerance)
-            choices = _settle_for_suitors(checkpoint(choices), tolerance)
-        clusters = checkpoint(_merge_mutual_choices(choices))
-        merges.append(clusters.where("id != absorbed").select("id", "absorbed", "cost", "weight"))
-        count, before = clusters.count(), count
-        stalled = count > (1 - _LEAST_PROGRESS) * before
-    top = clusters.select("id", "vector", "weight").groupBy().applyInArrow(_merge_top, _MERGES)
-    return reduce(DataFrame.unionByName, merges, checkpoint(top))
-
-
-def _choose_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:
-    """Add each cluster's cheapest ``partner``: first in its own cell, then wherever a cheaper one can be."""
-    cells = Cells.fit(clusters, count, cell_rows)
-    undecided = cells.place(clusters.select("id", "vector", "weight")).withColumns(
-        {"home": F.col("bucket"), "partner": F.col("id"), "cost": F.lit(math.inf)}
+        step = _merge_within_cells if stalled else _merge_mutual_partners
+        steps.append(checkpoint(step(clusters, count, cell_rows)))
+        clusters = _clusters_after(steps[-1])
+        count, before = steps[-1].where(F.col("vector").isNotNull()).count(), count
+        stalled = not stalled and count > (1 - _LEAST_PROGRESS) * before
+    top = clusters.selectExpr("id", "vector", "weight", *_UNDECIDED).groupBy().applyInArrow(_merge_tile, _OUTCOMES)
+    merges = reduce(DataFrame.unionByName, steps, checkpoint(top)).where(F.col("absorbed").isNotNull())
+    return merges.select("id", "absorbed", "cost", "weight")
+
+
+def _clusters_after(outcomes: DataFrame) -> DataFrame:
+    """The clusters that a step left. One keeps its partner unless that has merged, since no other got cheaper."""
+    merged = outcomes.where(F.col("absorbed").isNotNull()).selectExpr("explode(array(id, absorbed)) AS gone")
+    clusters = outcomes.where(F.col("vector").isNotNull()).join(merged, F.expr("partner = gone"), "left")
+    choice = ["nvl2(gone, id, partner) AS partner", "nvl2(gone, double('inf'), cost) AS cost"]
+    return checkpoint(clusters.selectExpr("id", "vector", "weight", *choice))
+
+
+def _merge_mutual_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:
+    """Find the missing partners, and merge the clusters that chose each other."""
+    choices = _missing_partners(clusters, count, cell_rows).select(clusters.columns)
+    pairs = (
+        choices.union(clusters.where("partner != id"))
+        .groupBy(F.least("id", "partner"), F.greatest("id", "partner"))
+        .agg(
+            F.min(F.struct("id", "partner", "cost", "vector")).alias("first"),
+            F.max(F.struct("id", "weight", "vector")).alias("last"),
+            F.sum("weight").alias("weight"),
+        )
     )
-    at_home = checkpoint(apply_in_slices(undecided, lambda tile: _search_tile(tile, tile), _CHOICES, 2 * cell_rows))
-    residents = at_home.withColumn("bucket", F.col("home"))
-    visitors = cells.visit(residents.withColumn("radius", F.sqrt("cost")), by="weight", reach=_reach)
-    elsewhere = apply_in_tiles(
-        visitors.where("bucket != home OR slices > 1"), residents, _search_for_better, _CHOICES, 2 * cell_rows
-    )
-    return top_k(at_home.unionByName(elsewhere), ["id"], ["cost", F.expr("id ^ partner")], 1)
+    share = F.col("last.weight") / F.col("weight")
+    centre = F.zip_with("first.vector", "last.vector", lambda first, last: first + (last - first) * share)
+    absorbed = F.nullif("last.id", "first.id").alias("absorbed")
+    return pairs.select("first.id", centre.alias("vector"), "weight", "first.partner", "first.cost", absorbed)
 
 
-def _settle_for_suitors(choices: DataFrame, tolerance: float) -> DataFrame:
-    """Half of the clusters propose to their partner; the others take their best proposal if it is good enough."""
+def _missing_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:
+    """The cheapest ``partner`` of each undecided cluster: first in its own cell, then wherever a cheaper can be."""
+    if count <= cell_rows:
+        together = clusters.selectExpr("*", "0L AS bucket", "0L AS home")
+        visitor_rows = math.ceil(count / task_count(clusters.sparkSession, count, _FEWEST_VISITORS, cell_rows))
+        return apply_in_tiles(together.where("partner = id"), together, _search_tile, _CHOICES, count, visitor_rows)
 
-    def proposes(cluster: str) -> Column:
-        return F.hash(cluster) < 0
+    cells = Cells.fit(clusters, count, cell_rows)
+    residents = cells.place(clusters).withColumn("home", F.col("bucket"))
+    at_home = apply_in_tiles(residents.where("partner = id"), residents, _search_tile, _CHOICES, 2 * cell_rows)
+    return _search_elsewhere(checkpoint(_cheapest(at_home)), residents, cells, cell_rows, "bucket != home")
+
+
+def _merge_within_cells(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:
+    """Find a cost below which each cluster has no partner outside its tile, and merge every tile up to those."""
+    cells = Cells.fit(clusters, count, cell_rows)
+    undecided = clusters.selectExpr("id", "vector", "weight", *_UNDECIDED)
+    residents = cells.place(undecided).withColumn("home", F.col("bucket"))
+
+    def search_own_tile(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, tile).append_column("slices", tile["slices"])
+
+    at_home = checkpoint(apply_in_slices(residents, search_own_tile, f"{_CHOICES}, slices int", 2 * cell_rows))
+    hoped = at_home.withColumns({"partner": F.col("id"), "cost": F.col("cost") * _HEADROOM})
+    bounded = checkpoint(_search_elsewhere(hoped, residents, cells, cell_rows, "bucket != home OR slices > 1"))
+    return apply_in_slices(bounded.withColumnRenamed("home", "bucket"), _merge_tile, _OUTCOMES, 2 * cell_rows)
+
+
+def _search_elsewhere(choices: DataFrame, residents: DataFrame, cells: Cells, cell_rows: int, where: str) -> DataFrame:
+    visitors = cells.visit(choices.withColumn("radius", F.sqrt("cost")), "weight", _reach, residents).where(where)
+    better = apply_in_tiles(visitors, residents, partial(_search_tile, only_changed=True), _CHOICES, 2 * cell_rows)
+    return _cheapest(better.union(choices.select(better.columns)))
 
-    suitors = (
-        choices.where(proposes("id") & ~proposes("partner"))
-        .groupBy("partner")
-        .agg(F.min(F.struct("cost", F.col("id").alias("partner"))).alias("suitor"))
-        .withColumnRenamed("partner", "id")
-    )
-    settles = F.col("suitor.cost") <= F.col("cost") * (1 + tolerance)
-    changed = {name: F.when(settles, F.col("suitor")[name]).otherwise(F.col(name)) for name in ("partner", "cost")}
-    return choices.join(suitors, "id", "left").withColumns(changed)
-
-
-def _merge_mutual_choices(choices: DataFrame) -> DataFrame:
-    """One row per cluster after the step; one that did not merge has ``absorbed`` equal to its ``id``."""
-    pairs = choices.groupBy(F.least("id", "partner"), F.greatest("id", "partner")).agg(
-        F.min(F.struct("id", "vector")).alias("first"),
-        F.max(F.struct("id", "vector", "weight")).alias("last"),
-        F.sum("weight").alias("weight"),
-        F.min("cost").alias("cost"),
-    )
-    share = F.col("last.weight") / F.col("weight")
-    centre = F.zip_with("first.vector", "last.vector", lambda first, last: first + (last - first) * share)
-    return pairs.select("first.id", F.col("last.id").alias("absorbed"), "cost", "weight", centre.alias("vector"))
+
+def _cheapest(choices: DataFrame) -> DataFrame:
+    return top_k(choices, ["id"], ["cost", "partner"], 1).drop("rank")
 
 
 def _reach(root_cost: np.ndarray, weight: np.ndarray, lightest: np.ndarray) -> np.ndarray:
     """How far away a partner of at least the ``lightest`` weight can be without costing more."""
-    return root_cost * np.sqrt(1 / weight + 1 / lightest)
-
+    return root_cost * np.sqrt(1 / weight + 1 / lightest) * (1 + 2.0**-_COST_BITS)
 
-def _search_for_better(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    chosen = _search_tile(visitors, residents)
-    return chosen.filter(chosen["partner"].to_numpy() != visitors["partner"].to_numpy())
 
+class _Clusters:
+    """The clusters of one tile, each with its cheapest ``partners`` and ``costs`` so far."""
 
-def _search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The visitors, each with the cheapest of its present partner and the residents.
+    def __init__(self, tile: pa.Table):
+        self.centres = to_matrix(tile["vector"]).copy()
+        self.ids, self.weights, self.partners, self.costs = (
+            tile[name].to_numpy().copy() for name in ("id", "weight", "partner", "cost")
+        )
 
-    Ties go to the lower ``id ^ partner``. Both clusters of a pair see the same cost and the same
-    tie-break, so the cheapest pair of all is always mutual and every step makes progress.
-    """
-    queries, centres = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
-    ids, weights = visitors["id"].to_numpy(), visitors["weight"].to_numpy()
-    other_ids, other_weights = residents["id"].to_numpy(), residents["weight"].to_numpy()
-    partners, costs = visitors["partner"].to_numpy().copy(), visitors["cost"].to_numpy().copy()
-    tree = KdTree.fit(centres)
-    members = tree.rows_by_leaf(centres)
-
-    def try_leaf(leaf: int, rows: np.ndarray) -> None:
-        squares, error = squared_distances(queries[rows], centres[members[leaf]])
-        divisors = np.add.outer(1 / weights[rows], 1 / other_weights[members[leaf]])
+    def consider(self, rows: np.ndarray, others: _Clusters, candidates: np.ndarray) -> None:
+        """Give each of ``rows`` the best of its present partner and the ``candidates`` among ``others``."""
+        squares, error = squared_distances(self.centres[rows], others.centres[candidates])
+        divisors = np.add.outer(1 / self.weights[rows], 1 / others.weights[candidates])
+        slack = (error + squares.max() * 2.0 ** (2 - _COST_BITS)) / divisors.min()
         # Two candidates are kept, since a cluster may find itself; they are then measured directly.
-        row, column = cheapest_cells(squares / divisors, costs[rows], 2, error / divisors.min())
-        own, other = rows[row], members[leaf][column]
-        cost = np.square(queries[own] - centres[other]).sum(axis=1) / divisors[row, column]
-        tie_break = ids[own] ^ other_ids[other]
-        cost[tie_break == 0] = np.inf
-        wins = (cost < costs[own]) | ((cost == costs[own]) & (tie_break < ids[own] ^ partners[own]))
-        wins &= first_k(own, cost, tie_break, 1)
-        partners[own[wins]], costs[own[wins]] = other_ids[other[wins]], cost[wins]
-
-    own_leaves = tree.leaf_of(queries)
-    for leaf, rows in group_rows(own_leaves, np.arange(len(queries))):
-        try_leaf(leaf, rows)
-    lightest = tree.lowest_below(list(members), [other_weights[rows].min() for rows in members.values()])
+        row, column = cheapest_cells(squares / divisors, self.costs[rows], 2, slack)
+        own, other, partner = rows[row], candidates[column], others.ids[candidates[column]]
+        fraction, power = np.frexp(np.square(self.centres[own] - others.centres[other]).sum(1) / divisors[row, column])
+        cost = np.ldexp(np.rint(np.ldexp(fraction, _COST_BITS)), power - _COST_BITS)
+        cost[partner == self.ids[own]] = np.inf
+        wins = (cost < self.costs[own]) | ((cost == self.costs[own]) & (partner < self.partners[own]))
+        wins &= first_k(own, cost, partner, 1)
+        self.partners[own[wins]], self.costs[own[wins]] = partner[wins], cost[wins]
+
+
+def _search_tile(visitors: pa.Table, residents: pa.Table, only_changed: bool = False) -> pa.Table:
+    """The visitors, each with the cheapest of its present partner and the residents."""
+    own, others = _Clusters(visitors), _Clusters(residents)
+    tree = KdTree.fit(others.centres)
+    members = tree.rows_by_leaf(others.centres)
+
+    own_leaves = tree.leaf_of(own.centres)
+    for leaf, rows in group_rows(own_leaves, np.arange(len(own_leaves))):
+        own.consider(rows, others, members[leaf])
+    lightest = tree.lowest_below(list(members), [others.weights[rows].min() for rows in members.values()])
     leaves, visiting = tree.leaves_within(
-        queries, lambda rows, nodes: _reach(np.sqrt(costs[rows]), weights[rows], lightest[nodes])
+        own.centres, lambda rows, nodes: _reach(np.sqrt(own.costs[rows]), own.weights[rows], lightest[nodes])
     )
     untried = leaves != own_leaves[visiting]
     for leaf, rows in group_rows(leaves[untried], visiting[untried]):
-        try_leaf(leaf, rows)
+        own.consider(rows, others, members[leaf])
 
-    kept = visitors.select(["home", "slices", "id", "vector", "weight"])
-    return kept.append_column("partner", pa.array(partners)).append_column("cost", pa.array(costs))
+    kept = visitors.select(["home", "id", "vector", "weight"])
+    chosen = kept.append_column("partner", pa.array(own.partners)).append_column("cost", pa.array(own.costs))
+    return chosen.filter(own.partners != visitors["partner"].to_numpy()) if only_changed else chosen
 
 
-def _merge_top(clusters: pa.Table) -> pa.Table:
-    clusters = clusters.sort_by("id")
-    kept, absorbed, costs, weights = merge_all(to_matrix(clusters["vector"]), clusters["weight"].to_numpy())
-    ids = clusters["id"].to_numpy()
-    return pa.table({"id": ids[kept], "absorbed": ids[absorbed], "cost": costs, "weight": weights})
+def _merge_tile(tile: pa.Table) -> pa.Table:
+    """Merge mutual partners within a tile again and again, while they are cheaper than both their given ``cost``.
 
-
-def merge_all(centres: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The same steps for a bounded set of rows: the kept row, absorbed row, cost and weight of each merge."""
-    centres, weights = centres.copy(), weights.copy()
-    partner, cost = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
+    A merged cluster is never cheaper to a third than the cheaper of its parts, so it inherits their bound.
+    """
+    own = _Clusters(tile.sort_by("id"))
+    ids, centres, weights, bounds = own.ids, own.centres, own.weights, own.costs.copy()
     alive = stale = np.arange(len(centres))
-    merges = [(alive[:0], alive[:0], cost[:0], weights[:0])]
+    merges = []
     while len(alive) > 1:
-        others = centres[alive]
+        own.costs[stale] = np.inf
         for rows in np.array_split(stale, min(len(stale), 1 + len(stale) * len(alive) // _CELLS_PER_STEP)):
-            costs, _ = squared_distances(centres[rows], others)
-            costs /= np.add.outer(1 / weights[rows], 1 / weights[alive])
-            costs[np.arange(len(rows)), np.searchsorted(alive, rows)] = np.inf
-            best = costs.argmin(axis=1)
-            partner[rows], cost[rows] = alive[best], costs[np.arange(len(rows)), best]
-        kept = alive[(partner[partner[alive]] == alive) & (alive < partner[alive])]
+            own.consider(rows, own, alive)
+        partner = np.searchsorted(ids, own.partners)
+        is_safe = own.costs < np.minimum(bounds, bounds[partner])
+        kept = alive[(partner[partner[alive]] == alive) & (alive < partner[alive]) & is_safe[alive]]
         if not len(kept):
-            # Among equal costs, partners can form a ring; the cheapest merge of all is always right.
-            cheapest = alive[np.argmin(cost[alive])]
-            first, last = sorted([cheapest, partner[cheapest]])
-            kept, partner[first] = np.array([first]), last
+            break
         absorbed = partner[kept]
         weights[kept] += weights[absorbed]
         centres[kept] += (centres[absorbed] - centres[kept]) * (weights[absorbed] / weights[kept])[:, None]
-        merges.append((kept, absorbed, cost[kept], weights[kept]))
+        bounds[kept] = np.minimum(bounds[kept], bounds[absorbed])
+        merges.append({"id": ids[kept], "weight": weights[kept], "cost": own.costs[kept], "absorbed": ids[absorbed]})
         alive = np.setdiff1d(alive, absorbed, assume_unique=True)
         stale = alive[np.isin(partner[alive], [kept, absorbed])]
-    return tuple(map(np.concatenate, zip(*merges)))
+
+    left = {
+        "id": ids[alive],
+        "vector": to_lists(centres[alive], np.full(len(alive), centres.shape[1])),
+        "weight": weights[alive],
+        "partner": ids[alive],
+        "cost": np.full(len(alive), np.inf),
+        "absorbed": pa.nulls(len(alive), pa.int64()),
+    }
+    return pa.concat_tables(map(pa.table, [left, *merges]), promote_options="default").combine_chunks()

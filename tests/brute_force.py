@@ -1,5 +1,7 @@
 """Plain all-pairs versions of the searches and clusterings, to compare the distributed ones with."""
 
+from fractions import Fraction
+
 import numpy as np
 
 
@@ -41,13 +43,27 @@ def ward(points, n_clusters):
     return np.unique(labels, return_inverse=True)[1]
 
 
-def silhouette(points, labels):
-    scores = []
-    for row, own in zip(distances(points, points), labels):
-        size = (labels == own).sum()
-        inside = row[labels == own].sum() / max(size - 1, 1)
-        outside = min(row[labels == other].mean() for other in set(labels) - {own})
-        scores.append((outside - inside) / max(inside, outside) if size > 1 else 0)
+def ward_merges_in_fractions(points):
+    """The ``(kept, absorbed)`` rows of every merge of whole-number points, in order; ties go to the lowest rows."""
+    rows, sums, sizes, merges = list(range(len(points))), points.astype(np.int64), np.ones(len(points), np.int64), []
+    while len(rows) > 1:
+        above = np.square(sums[:, None] * sizes[:, None] - sums * sizes[:, None, None]).sum(axis=2)
+        below = np.outer(sizes, sizes) * np.add.outer(sizes, sizes)
+        rough = np.where(np.triu(below, 1), above / below, np.inf)
+        close = np.argwhere(rough <= rough.min() * (1 + 1e-9)).tolist()
+        _, a, b = min((Fraction(int(above[a, b]), int(below[a, b])), a, b) for a, b in close)
+        merges.append((rows[a], rows.pop(b)))
+        sums[a], sizes[a] = sums[a] + sums[b], sizes[a] + sizes[b]
+        sums, sizes = np.delete(sums, b, axis=0), np.delete(sizes, b)
+    return merges
+
+
+def silhouette(points, labels, power=1):
+    scores, sizes = [], np.bincount(labels)
+    for row, own in zip(distances(points, points) ** power, labels):
+        totals = np.bincount(labels, row)
+        inside, outside = totals[own] / max(sizes[own] - 1, 1), np.delete(totals / sizes, own).min()
+        scores.append((outside - inside) / max(inside, outside) if sizes[own] > 1 else 0)
     return np.mean(scores)
 
 

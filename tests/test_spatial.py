@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from filmlake.operators import cells, tiles
+from filmlake.operators.arrays import lowest_connected
 from filmlake.operators.bounded import small_table
 from filmlake.operators.components import connected_components
 from filmlake.operators.dbscan import NOISE, dbscan
 from filmlake.operators.kmeans import kmeans
 from filmlake.operators.neighbours import NeighbourIndex
-from filmlake.operators.silhouette import silhouette
+from filmlake.operators.silhouette import euclidean_silhouette, squared_silhouette
 from filmlake.operators.ward import merge_tree, ward
 from tests import brute_force
 from tests.support import tuples
@@ -119,20 +121,27 @@ def test_ward_is_exact_across_cells(spark):
     assert found.tolist() == brute_force.ward(points, 200).tolist()
 
 
-def test_ward_with_ties_builds_a_whole_tree(spark):
-    points = lattice()
+@pytest.mark.parametrize("sizes", [{}, {"top_clusters": 200}, {"top_clusters": 230, "cell_rows": 30}], ids=str)
+def test_ward_gives_ties_to_the_lowest_rows_on_every_path(spark, sizes):
+    points = lattice(400)
     table, owners = distinct_points(spark, points)
-    merges = merge_tree(table, top_clusters=300, cell_rows=30).toPandas()
-    assert sorted(merges.absorbed) == sorted(set(owners))[1:] and (merges.id < merges.absorbed).all()
+    merges = merge_tree(table, **sizes).toPandas()
+    expected = [merge for merge in brute_force.ward_merges_in_fractions(points) if merge[1] in owners]
+    assert sorted(zip(merges.id, merges.absorbed)) == sorted(expected)
     assert merges.cost.sum() == pytest.approx(brute_force.inertia(points, np.zeros(len(points))))
-    assert len(set(labels_from(spark, points, ward, n_clusters=7))) == 7
 
 
-def test_ward_gets_past_a_row_of_points_with_one_mutual_pair(spark, caplog):
+def test_ward_stops_between_tied_merges_where_one_at_a_time_would(spark):
+    points = lattice(400)
+    made = np.array(brute_force.ward_merges_in_fractions(points)[: len(points) - 280])
+    expected = np.unique(lowest_connected(len(points), *made.T), return_inverse=True)[1]
+    assert labels_from(spark, points, ward, n_clusters=280).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("sizes", [{}, {"top_clusters": 600, "cell_rows": 200}, {"top_clusters": 800}], ids=str)
+def test_ward_is_exact_on_a_row_of_points_with_one_mutual_pair(spark, sizes):
     points = np.log(np.arange(2000.0, 2800.0))[:, None]
-    found = labels_from(spark, points, ward, top_clusters=600, cell_rows=200)
-    assert caplog.text.count("stalled") == 1
-    assert (np.diff(found) >= 0).all() and np.bincount(found).min() > 80
+    assert labels_from(spark, points, ward, **sizes).tolist() == brute_force.ward(points, 5).tolist()
 
 
 def test_ward_with_too_few_points(spark):
@@ -148,16 +157,32 @@ def test_kmeans_finds_separate_blobs(spark):
     assert labels_from(spark, points[:2], kmeans, restarts=2).tolist() == [0, 1]
 
 
-def test_silhouette_is_exact_or_within_its_bound(spark):
-    points = blobs(1500)
-    labels = brute_force.ward(points, 5)
+@pytest.mark.parametrize("n_clusters", [5, 1200])
+def test_both_silhouettes_equal_all_pairs_with_copies_and_many_clusters(spark, n_clusters):
+    points = blobs(2100)
+    labels = brute_force.nearest(points, np.unique(points, axis=0)[-n_clusters:], 1)[:, 0]
     table, _ = distinct_points(spark, points, labels)
+    assert squared_silhouette(table) == pytest.approx(brute_force.silhouette(points, labels, power=2), abs=1e-9)
     expected = brute_force.silhouette(points, labels)
-    assert silhouette(table) == (pytest.approx(expected, abs=1e-6), pytest.approx(0, abs=1e-12))
-    score, error = silhouette(table, max_groups=300)
-    assert abs(score - expected) <= error < 0.02
-
-
-def test_one_cluster_has_no_silhouette(spark):
-    table, _ = distinct_points(spark, lattice(20), np.zeros(20, dtype=int))
-    assert silhouette(table).score is None
+    assert euclidean_silhouette(table) == (pytest.approx(expected, abs=1e-6), 0)
+    value, standard_error = euclidean_silhouette(table, probes=700)
+    assert abs(value - expected) < 3 * standard_error < 0.03
+
+
+def test_oversized_regions_are_split_again_by_space(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_REGIONS", 2)
+    points, queries = blobs(), blobs(300, seed=1)
+    table, _ = distinct_points(spark, points)
+    fitted = cells.Cells.fit(table, table.count(), cell_rows=40)
+    placed = fitted.place(table)
+    assert max(size for _, size in tuples(placed.groupBy("bucket").count())) <= 40
+    assert placed.count() <= fitted.visit(table.selectExpr("*", "0.01d AS radius")).count() < 1.3 * placed.count()
+
+    found = NeighbourIndex(numbered(spark, points), 5, 40).search(numbered(spark, queries))
+    nearest = [neighbour for _, _, neighbour in tuples(found, "id", "rank", "neighbour_id")]
+    assert nearest == brute_force.nearest(queries, points, 5).ravel().tolist()
+    found = labels_from(spark, points, dbscan, eps=0.7, min_samples=5, cell_rows=40)
+    assert found.tolist() == brute_force.dbscan(points, 0.7, 5).tolist()
+    monkeypatch.setattr(tiles, "BROADCAST_BUCKETS", 3)
+    found = labels_from(spark, points, ward, n_clusters=400, top_clusters=500, cell_rows=40)
+    assert found.tolist() == brute_force.ward(points, 400).tolist()
