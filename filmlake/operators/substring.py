@@ -18,6 +18,8 @@ from filmlake.storage import checkpoint
 
 ANCHOR_LENGTH = 4
 
+_FEWEST_PIECE_STARTS = 256
+
 
 def first_texts_containing(
     needles: DataFrame, texts: DataFrame, k: int, broadcast_bytes: int = BROADCAST_BYTES
@@ -28,20 +30,30 @@ def first_texts_containing(
     """
     needles, is_short = checkpoint(needles), F.length("needle") < ANCHOR_LENGTH
     short, long = needles.where(is_short), needles.where(~is_short)
-    few_short, few_long = needles.agg(
-        *[fits_broadcast(F.when(kind, F.col("needle")), broadcast_bytes) for kind in (is_short, ~is_short)]
-    ).first()
-    suffixes = (
-        texts.where(F.col("text") != "")
-        .select("id", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("start"))
-        .select("id", F.substr("text", "start").alias("suffix"))
-        .withColumn("room", F.length("suffix"))
-    )
+    fits = [fits_broadcast(F.when(kind, F.col("needle")), broadcast_bytes) for kind in (is_short, ~is_short)]
+    few_short, few_long, longest = needles.agg(*fits, F.max(F.length("needle"))).first()
+    suffixes = _suffixes(texts, longest or 1)
     short_candidates = _openings(suffixes.withColumn("length", F.explode(F.lit(list(range(1, ANCHOR_LENGTH))))))
     long_candidates = _anchored_candidates(suffixes, long, few_long)
     return _first_texts(short_candidates, short, few_short, k).union(_first_texts(long_candidates, long, few_long, k))
 
 
+def _suffixes(texts: DataFrame, longest: int) -> DataFrame:
+    """The next ``longest`` characters from every position of every text, and how much ``room`` they have.
+
+    A long text is first cut into overlapping pieces, so the work grows with its length and not its square.
+    """
+    step = max(longest, _FEWEST_PIECE_STARTS)
+    return (
+        texts.where(F.col("text") != "")
+        .select("id", "text", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(step))).alias("start"))
+        .select("id", F.substring("text", F.col("start"), step + longest - 1).alias("piece"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(step)))).alias("start"))
+        .select("id", F.substring("piece", F.col("start"), longest).alias("suffix"))
+        .withColumn("room", F.length("suffix"))
+    )
+
+
 def _anchored_candidates(suffixes: DataFrame, needles: DataFrame, are_few: bool) -> DataFrame:
     anchors = (
         needles.groupBy(F.substring("needle", 1, ANCHOR_LENGTH).alias("anchor"), F.length("needle").alias("length"))

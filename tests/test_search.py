@@ -64,6 +64,13 @@ def test_substring_search(spark, many_partitions, broadcast_bytes, k):
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_a_very_long_text_is_searched_whole_and_across_its_pieces(spark):
+    text = "".join(random.Random(2).choices("abcdé", k=100_000))
+    needles = {text[start : start + 30] for start in (0, 227, 255, 256, 50_000, 99_970)}
+    wanted = small_table(spark, zip([*needles, "z"]), "needle string")
+    assert tuples(first_texts_containing(wanted, text_table(spark, [text]), 1), "needle") == sorted(zip(needles))
+
+
 @pytest.mark.parametrize("k, cut", [(1, "partial_min"), (3, "WindowGroupLimit")])
 def test_frequent_substrings_are_cut_before_they_meet_many_needles(spark, many_partitions, k, cut):
     needles = small_table(spark, [("a",), ("abcd",)], "needle string")
