@@ -23,13 +23,13 @@ from filmlake.serving.service import FilmService
 from filmlake.session import build_session
 from filmlake.sources.deliveries import Delivery
 from filmlake.sources.ingest import SOURCES, check_sources, ingest
-from filmlake.sources.tables import SCHEMAS, read_optional_table, read_stream, read_table, table_path
+from filmlake.sources.tables import FILM_TABLE, SCHEMAS, read_optional_table, read_stream, read_table, table_path
 from filmlake.streaming.requests import answer_stream
 
 _ROWS_SHOWN = 200
 
 _OPTIONS = {
-    "movies": {"help": "folder or file of movie CSVs"},
+    "films": {"help": "folder or file of film CSVs", "dest": FILM_TABLE, "metavar": "FILMS"},
     "keywords": {"help": "folder or file of keyword CSVs, if any"},
     "credits": {"help": "folder or file of credit CSVs, if any"},
     "data": {"help": "folder of Parquet tables", "required": True},
@@ -75,8 +75,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    command("check", _check, "movies", "keywords", "credits")
-    command("ingest", _ingest, "movies", "keywords", "credits", "output")
+    command("check", _check, "films", "keywords", "credits")
+    command("ingest", _ingest, "films", "keywords", "credits", "output")
     command("update", _update, "data", "output")
     command("admit", _admit, "data", "output")
     command("models", _models, "models")
@@ -124,17 +124,16 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV files into a new data folder."""
     delivery = _delivery(spark, options)
-    for source in SOURCES:
-        if source.required and delivery.files.where(delivery.files["source_name"] == source.name).isEmpty():
-            raise SystemExit(f"no {source.name} files found; give them with --{source.name}")
+    if delivery.files.where(delivery.files["source_name"] == FILM_TABLE).isEmpty():
+        raise SystemExit("no film files found; give them with --films")
     for name, table in ingest(delivery, options.output).items():
         print(f"{name}: {table.count()} rows")
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new data folder to train on, with all film updates applied."""
-    movies, updates = (read_table(spark, options.data, name) for name in ("movies", "movie_updates"))
-    apply_updates(movies, updates).write.parquet(table_path(options.output, "movies"))
+    records, updates = (read_table(spark, options.data, name) for name in (FILM_TABLE, "movie_updates"))
+    apply_updates(records, updates).write.parquet(table_path(options.output, FILM_TABLE))
     for name in ("movie_keywords", "movie_credits", "stop_words"):
         if (table := read_optional_table(spark, options.data, name)) is not None:
             table.write.parquet(table_path(options.output, name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,12 @@ from filmlake.functions.literals import first_name, joined_names, list_length
 from filmlake.functions.numbers import parse_film_id, parse_number
 from filmlake.functions.text import is_blank
 from filmlake.operators.bounded import BROADCAST_ROWS
-from filmlake.operators.joins import lookup
-from filmlake.sources.tables import read_optional_table, read_table
-from filmlake.storage import checkpoint
+from filmlake.operators.joins import lookup, lookup_all
+from filmlake.sources.tables import FILM_TABLE, read_optional_table, read_table
+from filmlake.storage import checkpoint, materialize
 
 NUMBER_COLUMNS = ("vote_average", "vote_count", "popularity", "runtime", "budget", "revenue")
+TEXT_KEY = ("row_id", "keyword_row_id")
 
 UNKNOWN_GENRE = "Unknown"
 DEFAULT_LANGUAGE = "en"
@@ -41,21 +42,22 @@ def typed_films(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The movies table and, where they exist, the keywords and credits tables, all still as text.
+    """The film table and, where they exist, the keywords and credits tables, all still as text.
 
     A film record is identified by its ``row_id``. Film ids repeat or are unreadable; they serve
     only to find keywords and credits.
     """
 
-    movies: DataFrame
+    records: DataFrame
     keywords: DataFrame | None = None
     credits: DataFrame | None = None
+    counted_casts: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Catalogue:
         """The catalogue of a data folder."""
         return cls(
-            read_table(spark, data_dir, "movies"),
+            read_table(spark, data_dir, FILM_TABLE),
             read_optional_table(spark, data_dir, "movie_keywords"),
             read_optional_table(spark, data_dir, "movie_credits"),
         )
@@ -63,12 +65,12 @@ class Catalogue:
     @cached_property
     def films(self) -> DataFrame:
         """Every record, typed."""
-        return typed_films(self.movies)
+        return typed_films(self.records)
 
     @cached_property
     def facts(self) -> DataFrame:
         """What models know of each record, with ``cast_count``; parsed and joined once for all of them."""
-        return checkpoint(self.with_cast_count(self.films.drop("genres", "overview")))
+        return materialize(self.with_cast_count(self.films.drop("genres", "overview")), "facts")
 
     def narrowed_to(self, row_ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> Catalogue:
         """A catalogue with at least the records in the ``row_id`` column of ``row_ids``.
@@ -79,13 +81,13 @@ class Catalogue:
         row_ids = checkpoint(row_ids.select("row_id").distinct())
         if row_ids.count() > max_rows:
             return self
-        movies = self.movies.join(F.broadcast(row_ids), "row_id", "left_semi")
-        film_ids = F.broadcast(_by_film(movies).select("film_id"))
+        records = self.records.join(F.broadcast(row_ids), "row_id", "left_semi")
+        film_ids = F.broadcast(_by_film(records).select("film_id"))
         keywords, credits = (
             None if table is None else _by_film(table).join(film_ids, "film_id", "left_semi")
             for table in (self.keywords, self.credits)
         )
-        return Catalogue(movies, keywords, credits)
+        return Catalogue(records, keywords, credits)
 
     def facts_of(self, row_ids: DataFrame) -> DataFrame:
         """The ``facts`` of at least the given records; of all, if those have been worked out anyway."""
@@ -93,35 +95,37 @@ class Catalogue:
 
     def cast_counts(self) -> DataFrame | None:
         """``(film_id, cast_count)`` by each film's first credits record. Only the counts are shuffled."""
-        if self.credits is None:
-            return None
+        if self.credits is None or self.counted_casts is not None:
+            return self.counted_casts
         counted = _by_film(self.credits).select("film_id", "row_id", list_length(F.col("cast_list")).alias("size"))
         return counted.groupBy("film_id").agg(F.min_by("size", "row_id").alias("cast_count"))
 
+    def with_casts_counted(self) -> Catalogue:
+        """The catalogue with its credits parsed once, for a stream that joins them in every batch."""
+        counts = self.cast_counts()
+        return self if counts is self.counted_casts else replace(self, counted_casts=materialize(counts, "casts"))
+
     def with_cast_count(self, films: DataFrame, key: str = "row_id") -> DataFrame:
         """Add ``cast_count``, 0 without credits, to typed films that ``key`` identifies."""
-        counts = self.cast_counts()
+        counts = (self.with_casts_counted() if films.isStreaming else self).cast_counts()
         if counts is None:
             return films.withColumn("cast_count", F.lit(0))
-        if films.isStreaming:
-            return films.join(checkpoint(counts), "film_id", "left").fillna(0, "cast_count")
         return lookup(films, counts, on=["film_id"], spread_by=[key]).fillna(0, "cast_count")
 
-    def texts(self, every_keyword_record: bool = False, drop_blank: bool = False) -> DataFrame:
-        """``(row_id, text)``: a film's genres, overview and keywords, separated by spaces.
+    def texts(self, drop_blank: bool = False) -> DataFrame:
+        """``(row_id, keyword_row_id, text)``: a film's genres, overview and keywords, separated by spaces.
 
-        A film with several keyword records takes the first, as it does for credits. With
-        ``every_keyword_record`` it gets one row per record instead, as from a plain left join.
+        A film has one text for each of its keyword records, or without any a single one whose
+        ``keyword_row_id`` is null.
         """
         films = self.films.select("row_id", "film_id", "genres", "overview")
         if self.keywords is None:
-            films = films.withColumn("keywords", F.lit(""))
+            films = films.withColumns({"keyword_row_id": F.lit(None).cast("bigint"), "keywords": F.lit("")})
         else:
-            keywords = _by_film(self.keywords).withColumn("keywords", joined_names(F.col("keywords")))
-            if not every_keyword_record:
-                keywords = keywords.groupBy("film_id").agg(F.min_by("keywords", "row_id").alias("keywords"))
-            films = lookup(films, keywords.select("film_id", "keywords"), on=["film_id"], spread_by=["row_id"])
-        texts = films.fillna("").select("row_id", F.concat_ws(" ", "genres", "overview", "keywords").alias("text"))
+            names = joined_names(F.col("keywords")).alias("keywords")
+            keywords = _by_film(self.keywords).select("film_id", F.col("row_id").alias("keyword_row_id"), names)
+            films = lookup_all(films, keywords, ["film_id"], spread_by=["row_id"], table_spread_by=["keyword_row_id"])
+        texts = films.fillna("").select(*TEXT_KEY, F.concat_ws(" ", "genres", "overview", "keywords").alias("text"))
         return texts.where(~is_blank(F.col("text"))) if drop_blank else texts
 
 

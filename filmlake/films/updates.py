@@ -1,4 +1,4 @@
-"""Bringing the movies table up to date, so that models can be fitted to the latest records."""
+"""Bringing the film table up to date, so that models can be fitted to the latest records."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from filmlake.sources.tables import FILM_FIELDS
 from filmlake.storage import checkpoint
 
 
-def apply_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
-    """The movies table with each film in its latest version, and the ``update_id`` that it came from.
+def apply_updates(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """The film table with each film in its latest version, and the ``update_id`` that it came from.
 
     The latest version is the one made last, then the one with the higher ``update_id``, so late
     and repeated deliveries change nothing. An updated record keeps its ``row_id``. New films follow
@@ -29,12 +29,12 @@ def apply_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .drop("loner")
     )
-    current = movies.withColumns({"film_id": film_id, "update_id": F.lit(None).cast("bigint")})
+    current = records.withColumns({"film_id": film_id, "update_id": F.lit(None).cast("bigint")})
     kept = lookup(current, latest, on=["film_id"], spread_by=["row_id"]).select(
         "row_id", F.coalesce("latest", version).alias("latest")
     )
 
-    next_row = movies.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).first()[0]
+    next_row = records.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).first()[0]
     # Updates without an id would all meet in one task of the join, so they go around it.
     has_id, known = F.col("film_id").isNotNull(), current.select("film_id").distinct()
     unknown = latest.where(has_id).join(known, "film_id", "left_anti").unionByName(latest.where(~has_id))

@@ -58,6 +58,11 @@ DBSCAN = ClusterSpec("dbscan", {"eps": 1.5, "min_samples": 5})
 DEFAULT_CLUSTERINGS = (HIERARCHICAL, KMEANS, DBSCAN)
 
 
+def method_of(clustering: Column | str) -> Column:
+    """The method in the name of a clustering."""
+    return F.substring_index(clustering, "-", 1)
+
+
 def cluster_features(films: DataFrame) -> DataFrame:
     """The row, title and unscaled features of each film of ``Catalogue.facts`` that can be clustered."""
     clustered = require_films(films.where(can_cluster()), "clustering")

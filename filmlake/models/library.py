@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake import __version__
 from filmlake.films.catalogue import Catalogue
 from filmlake.films.features import NoFilmsError
 from filmlake.models.clustering import Clusterings
 from filmlake.models.recommender import Recommender
 from filmlake.models.specs import SPECS, ModelSpec, Task
-from filmlake.models.store import ModelStore, Storable
+from filmlake.models.store import ModelStore
 from filmlake.models.training import Examples, FittedModel
 from filmlake.operators.bounded import small_table
+from filmlake.serving.titles import TitleIndex
 from filmlake.session import Once, map_concurrently
-from filmlake.sources.tables import read_optional_table
+from filmlake.sources.tables import FILM_TABLE, files_digest, read_optional_table
+from filmlake.storage import shared_folder
 
+TITLES = "titles"
 RECOMMENDER = "tfidf"
 CLUSTERINGS = "clusterings"
-MODEL_NAMES = (RECOMMENDER, CLUSTERINGS, *SPECS)
+MODEL_NAMES = (TITLES, RECOMMENDER, CLUSTERINGS, *SPECS)
+
+type Model = TitleIndex | Recommender | Clusterings | FittedModel
+
+_KINDS = {TITLES: TitleIndex, RECOMMENDER: Recommender, CLUSTERINGS: Clusterings} | dict.fromkeys(SPECS, FittedModel)
+_LEARNED_FROM = (FILM_TABLE, "movie_keywords", "movie_credits", "stop_words")
 
 _log = logging.getLogger(__name__)
 
@@ -30,7 +40,7 @@ class ModelLibrary:
 
     def __init__(self, catalogue: Catalogue, stop_words: DataFrame | None = None, store: ModelStore | None = None):
         self.catalogue = catalogue
-        self._stop_words, self._store = stop_words, store
+        self._stop_words, self.store = stop_words, store
         self._once = Once()
 
     @classmethod
@@ -39,26 +49,37 @@ class ModelLibrary:
         store = ModelStore(spark, model_dir) if model_dir else None
         return cls(Catalogue.read(spark, data_dir), read_optional_table(spark, data_dir, "stop_words"), store)
 
-    def get(self, name: str) -> Recommender | Clusterings | FittedModel:
+    @classmethod
+    def stored(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ModelLibrary:
+        """As ``open``, but by default with a store in the shared folder, so that jobs on the same data fit once.
+
+        That store is named after the catalogue's files and the models' settings; a change to either starts a new one.
+        """
+        if model_dir is None:
+            settings = [(spec.name, spec.settings, spec.seed) for spec in SPECS.values()]
+            state = repr((__version__, settings, files_digest(spark, data_dir, _LEARNED_FROM)))
+            model_dir = f"{shared_folder(spark)}/models-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
+        return cls.open(spark, data_dir, model_dir)
+
+    def get(self, name: str) -> Model:
         """The model with one of the ``MODEL_NAMES``."""
         if name not in MODEL_NAMES:
             raise KeyError(f"unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
-        if self._store is None:
+        if self.store is None:
             return self._once(name, lambda: self.fit(name))
-        kind = {RECOMMENDER: Recommender, CLUSTERINGS: Clusterings}.get(name, FittedModel)
-        return self._once(name, lambda: self._store.fit_or_load(name, kind, lambda: self.fit(name)))
+        return self._once(name, lambda: self.store.fit_or_load(name, _KINDS[name], lambda: self.fit(name)))
 
-    def available(self, names: Iterable[str]) -> list[Recommender | Clusterings | FittedModel]:
+    def available(self, names: Iterable[str]) -> list[Model]:
         """The named models, fitted side by side. One that has no films to learn from is left out."""
 
-        def attempt(name: str) -> Storable | None:
+        def attempt(name: str) -> Model | None:
             try:
                 return self.get(name)
             except NoFilmsError as error:
                 _log.warning("%s is unavailable: %s", name, error)
                 return None
 
-        models = map_concurrently(self.catalogue.movies.sparkSession, attempt, names)
+        models = map_concurrently(self.catalogue.records.sparkSession, attempt, names)
         return [model for model in models if model is not None]
 
     def train(self, names: Iterable[str] = MODEL_NAMES, refit: bool = False) -> dict[str, Exception]:
@@ -66,23 +87,39 @@ class ModelLibrary:
 
         One model's failure does not cost the others their work; the failures are returned by name.
         """
-        if self._store is None:
+        if self.store is None:
             raise ValueError("training needs a model store to save to")
 
         def attempt(name: str) -> Exception | None:
             try:
-                self._store.save(name, self.fit(name))
+                self.store.save(name, self.fit(name))
             except Exception as error:
                 _log.exception("fitting %s failed", name)
                 return error
             return None
 
-        due = [name for name in names if refit or self._store.latest_version(name) is None]
-        errors = map_concurrently(self._store.spark, attempt, due)
+        due = [name for name in names if refit or self.store.latest_version(name) is None]
+        errors = map_concurrently(self.store.spark, attempt, due)
         return {name: error for name, error in zip(due, errors) if error is not None}
 
-    def fit(self, name: str) -> Recommender | Clusterings | FittedModel:
+    def loaded(self, names: Iterable[str]) -> dict[str, Model]:
+        """The named models as the store has them after ``train``. One that cannot be fitted or read is left out."""
+
+        def attempt(name: str) -> Model | None:
+            try:
+                return None if self.train([name]) else self.store.load(name, _KINDS[name])
+            except Exception:
+                _log.exception("loading %s failed", name)
+                return None
+
+        names = list(names)
+        models = map_concurrently(self.catalogue.records.sparkSession, attempt, names)
+        return {name: model for name, model in zip(names, models) if model is not None}
+
+    def fit(self, name: str) -> Model:
         """Fit a model anew, without reading or writing the store."""
+        if name == TITLES:
+            return TitleIndex.build(self.catalogue.records)
         if name == RECOMMENDER:
             return Recommender.fit(self.catalogue, self._stop_words)
         if name == CLUSTERINGS:
@@ -103,7 +140,7 @@ class ModelLibrary:
 
 def list_models(store: ModelStore) -> DataFrame:
     """Every known model, the ``model_type`` that callers ask for it by, and whether the store has it."""
-    rows = [(RECOMMENDER, "recommendation", None), (CLUSTERINGS, "clustering", None)]
+    rows = [(TITLES, "search", None), (RECOMMENDER, "recommendation", None), (CLUSTERINGS, "clustering", None)]
     rows += [(spec.name, spec.task.name, spec.model_type) for spec in SPECS.values()]
     listed = [(*row, store.latest_version(row[0]) is not None) for row in rows]
     return small_table(store.spark, listed, "model string, task string, model_type string, available boolean")

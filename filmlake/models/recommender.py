@@ -8,12 +8,16 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.films.catalogue import Catalogue
-from filmlake.operators.bounded import fetch, small_table
+from filmlake.films.catalogue import TEXT_KEY, Catalogue
+from filmlake.operators.bounded import broadcast_if_few, small_table
 from filmlake.operators.cosine import CosineIndex
+from filmlake.operators.joins import lookup
+from filmlake.operators.ranking import with_position
 from filmlake.operators.tfidf import fit_vocabulary, vectorize
-from filmlake.session import Once
-from filmlake.storage import checkpoint
+from filmlake.session import Once, run_concurrently
+from filmlake.storage import checkpoint, materialize
+
+MAX_RECOMMENDATIONS = 50
 
 
 def choose_terms(texts: DataFrame, stop_words: DataFrame | None = None, **vocabulary_limits) -> DataFrame:
@@ -26,61 +30,89 @@ def choose_terms(texts: DataFrame, stop_words: DataFrame | None = None, **vocabu
 
 @dataclass(frozen=True)
 class Recommender:
-    """The TF-IDF ``vocabulary``, and every film's ``vectors``: ``(row_id, term_ids, weights)``."""
+    """The TF-IDF ``vocabulary``, and the ``vectors`` of all texts: their key, ``id``, ``term_ids`` and ``weights``.
+
+    ``id`` numbers the texts from 0 in file order, so those of one film are neighbours. A stored
+    recommender also has its search index ready.
+    """
 
     vocabulary: DataFrame
     vectors: DataFrame
+    stored_index: CosineIndex | None = None
     _indexes: Once = field(default_factory=Once, init=False, repr=False)
 
     @classmethod
     def fit(cls, catalogue: Catalogue, stop_words: DataFrame | None = None, **vocabulary_limits) -> Recommender:
-        """Weigh the terms of every film; the arguments are those of ``choose_terms``."""
-        texts = checkpoint(catalogue.texts())
-        vocabulary = choose_terms(texts, stop_words, **vocabulary_limits)
-        return cls(vocabulary, checkpoint(vectorize(texts, vocabulary)))
+        """Weigh the terms of every text; the arguments are those of ``choose_terms``."""
+        texts = materialize(catalogue.texts(), "film-texts")
+        vocabulary, numbered = run_concurrently(
+            texts.sparkSession,
+            lambda: choose_terms(texts, stop_words, **vocabulary_limits),
+            lambda: broadcast_if_few(with_position(texts.select(F.struct(*TEXT_KEY).alias("key")), ["key"], "id")),
+        )
+        texts = texts.join(numbered, F.struct(*TEXT_KEY) == F.col("key")).drop("key")
+        return cls(vocabulary, materialize(vectorize(texts, vocabulary), "film-vectors"))
 
     def index(self, max_k: int) -> CosineIndex:
-        """The vectors prepared for lists of up to ``max_k`` films; later batches reuse them."""
-        return self._indexes(max_k, lambda: CosineIndex(self.vectors.withColumnRenamed("row_id", "id"), max_k))
+        """The vectors prepared for lists of up to ``max_k`` texts; later batches reuse them."""
+
+        def build() -> CosineIndex:
+            most_texts = self.vectors.groupBy("row_id").count().agg(F.max("count")).first()[0] or 1
+            return CosineIndex.build(self.vectors, max_k, most_skipped=most_texts)
+
+        is_ready = self.stored_index is not None and max_k <= self.stored_index.max_k
+        return self.stored_index if is_ready else self._indexes(max_k, build)
 
     def similar_films(self, wanted: DataFrame, max_k: int, fill: bool = True) -> DataFrame:
-        """For each ``(row_id, k)``, the ``k <= max_k`` most similar other films, ties in file order.
+        """For each ``(row_id, k)``, the ``k <= max_k`` texts of other films most like its first, ties in file order.
 
-        Returns ``(row_id, rank, similar_row_id, similarity_score)``. If too few films share a term
-        with it, ``fill`` completes a film's list with the first films of the catalogue at score 0.
-        A film that is newer than the recommender gets no rows.
+        Returns ``(row_id, rank, similar_row_id, similarity_score)``, so a film with several texts can be
+        listed more than once. If too few texts share a term, ``fill`` completes a list with the first of the
+        catalogue at score 0. A film that is newer than the recommender gets no rows.
         """
-        wanted = wanted.select(F.col("row_id").alias("id"), "k")
-        matches = self.index(max_k).search(wanted)
+        own_texts = self.vectors.join(wanted.select("row_id", "k"), "row_id").groupBy("row_id", "k")
+        asked = checkpoint(own_texts.agg(F.min("id").alias("id"), F.max("id").alias("last_skipped")))
+        matches = checkpoint(self.index(max_k).search(self.vectors.drop("row_id").join(broadcast_if_few(asked), "id")))
         if fill:
-            matches = self._filled(checkpoint(matches), wanted, max_k)
-        columns = matches.select("id", "rank", "match_id", "score")
-        return columns.toDF("row_id", "rank", "similar_row_id", "similarity_score")
-
-    def _filled(self, matches: DataFrame, wanted: DataFrame, max_k: int) -> DataFrame:
-        # The first max_k + 1 films are enough to fill any list, whichever of them it already holds.
-        first_films = fetch(self.vectors.select("row_id").orderBy("row_id").limit(max_k + 1), max_k + 1)
-        spare = F.lit(first_films["row_id"].to_pylist()).cast("array<bigint>")
+            matches = checkpoint(matches.unionByName(self._fillers(matches, asked)))
+        return self._named(matches).join(asked, "id").select("row_id", "rank", "similar_row_id", "similarity_score")
+
+    def best_matches(self, texts: DataFrame) -> DataFrame:
+        """For new ``(row_id, text)`` rows, ``similar_row_id`` and ``similarity_score``; no row if no term is shared."""
+        # Ids below 0 are those of no catalogue text.
+        outsiders = texts.selectExpr("~row_id AS id", "~row_id AS last_skipped", "1 AS k", "text")
+        matches = self._named(checkpoint(self.index(1).search(vectorize(outsiders, self.vocabulary))))
+        return matches.selectExpr("~id AS row_id", "similar_row_id", "similarity_score")
+
+    def _named(self, matches: DataFrame) -> DataFrame:
+        films = self.vectors.selectExpr("id AS match_id", "row_id AS similar_row_id")
+        return lookup(matches, films, on=["match_id"], spread_by=["id"]).withColumnRenamed("score", "similarity_score")
+
+    def _fillers(self, matches: DataFrame, asked: DataFrame) -> DataFrame:
         listed = matches.groupBy("id").agg(F.collect_list("match_id").alias("listed"))
         short = (
-            wanted.join(listed, "id", "left")
+            asked.join(listed, "id", "left")
             .withColumn("listed", F.coalesce("listed", F.array()))
             .withColumn("found", F.size("listed"))
             .where("found < k")
-            .join(self.vectors.select(F.col("row_id").alias("id")), "id")
         )
-        fillers = F.slice(F.array_except(spare, F.array_append("listed", F.col("id"))), 1, F.col("k") - F.col("found"))
-        filled = short.select("id", "found", F.posexplode(fillers).alias("place", "match_id")).select(
-            "id", "match_id", F.lit(0.0).alias("score"), (F.col("found") + F.col("place") + 1).alias("rank")
+        # The first k texts of other films are enough to fill a list, whichever of them it already holds.
+        first = F.expr("transform(sequence(0L, k - 1), place -> if(place < id, place, place + last_skipped - id + 1))")
+        fillers = F.slice(F.array_except(first, "listed"), 1, F.col("k") - F.col("found"))
+        return (
+            short.select("id", "found", F.posexplode(fillers).alias("place", "match_id"))
+            .where(F.col("match_id") < self.vectors.count())
+            .selectExpr("id", "match_id", "0d AS score", "found + place + 1 AS rank")
         )
-        return matches.unionByName(filled)
 
     def write(self, path: str) -> None:
-        """Write the index into a new folder."""
+        """Write the vocabulary, the vectors and the search index into a new folder."""
         self.vocabulary.coalesce(1).write.parquet(f"{path}/vocabulary")
         self.vectors.write.parquet(f"{path}/vectors")
+        self.index(MAX_RECOMMENDATIONS).write(f"{path}/index")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Recommender:
         """Read what ``write`` wrote."""
-        return cls(spark.read.parquet(f"{path}/vocabulary"), spark.read.parquet(f"{path}/vectors"))
+        vocabulary, vectors = (spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "vectors"))
+        return cls(vocabulary, vectors, CosineIndex.read(spark, f"{path}/index"))

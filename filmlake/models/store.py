@@ -42,8 +42,12 @@ class ModelStore:
 
     def save(self, name: str, model: Storable) -> str:
         """Store a model as a new version, and return that."""
+        return self.add_version(name, model.write)
+
+    def add_version(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill the folder of a new version, and return that."""
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        model.write(f"{self.root}/{name}/{version}")
+        write(f"{self.root}/{name}/{version}")
         create_marker(self.spark, f"{self.root}/{name}/{version}/{_COMPLETE}")
         return version
 

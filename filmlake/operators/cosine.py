@@ -18,18 +18,20 @@ Floors only speed the search up: no match that belongs in the result is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.arrays import cheapest_cells, first_k, group_rows, to_lists
-from filmlake.operators.bounded import broadcast_if_few, fetch, small_table
+from filmlake.operators.bounded import fetch, small_table
 from filmlake.operators.ranking import first_copies, top_k
 from filmlake.operators.tfidf import MAX_VOCABULARY
 from filmlake.operators.tiles import TILE_ROWS, apply_in_tiles
+from filmlake.session import run_concurrently
 from filmlake.storage import checkpoint
 
 # Sums taken in different orders differ in their last bits; at this precision equal scores tie.
@@ -39,90 +41,133 @@ _SCORE_ERROR = 10.0**-SCORE_DECIMALS
 _HEAVIEST_TERMS = 5
 _CHAMPIONS_PER_TERM = 64
 _BLOCK_POSTINGS = 2048
-_MAX_BANDS = 16
+_FINE_BANDS = 16
+_MAX_BANDS = 2**14
 _BANDS_PER_TILE = 8
 _TILES_WORTH_TWO_WAVES = 32
 _FIRST_WAVE_SHARE = 1 / 4
 _DENSE_SHARE = 1 / 32
 _CELLS_PER_STEP = 2**19
+_ROW_GROUP_BYTES = 4 * 2**20
 
 _MATCHES = "id bigint, k int, match_id bigint, score double"
+_SETTINGS = "max_k int, tile_rows int, waves int"
+_ASKED = ("last_skipped", "k")
 
 
+@dataclass(frozen=True)
 class CosineIndex:
     """Vectors prepared once for any number of searches for up to ``max_k`` matches.
 
-    ``vectors`` is a stored or checkpointed table of ``(id, term_ids, weights)``.
+    A bucket of ``postings`` is a block of terms and a band of norms. Each posting holds the rest of its
+    vector from that block on, so a search needs no second look at the vectors.
     """
 
-    def __init__(self, vectors: DataFrame, max_k: int, tile_rows: int = TILE_ROWS):
-        self._vectors, self._max_k, self._tile_rows = vectors, max_k, tile_rows
+    max_k: int
+    tile_rows: int
+    waves: int
+    blocks: DataFrame
+    champions: DataFrame
+    postings: DataFrame
+    posting_counts: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, max_k: int, tile_rows: int = TILE_ROWS, most_skipped: int = 1) -> CosineIndex:
+        """Index a stored table of ``(id, term_ids, weights)`` for queries that skip up to ``most_skipped`` ids."""
         # Ties go to the lower id, so later copies of one vector can never be on anyone's list.
-        self._documents = checkpoint(_with_norms(first_copies(vectors, ["term_ids", "weights"], max_k + 1)))
-        self._blocks, self._waves = _term_blocks(self._documents, tile_rows)
-        candidates, kept = _by_heaviest_terms(self._documents), max(_CHAMPIONS_PER_TERM, max_k + 1)
-        champions = top_k(candidates, ["term_id"], [F.desc("weight"), "id"], kept)
-        self._champions = checkpoint(self._whole_in_blocks(champions).withColumn("norm", F.lit(1.0)))
+        needed, vector = max_k + most_skipped, ["term_ids", "weights"]
+        documents = checkpoint(_with_norms(first_copies(vectors.select("id", *vector), vector, needed)))
+        blocks, waves = _term_blocks(documents, tile_rows)
+        candidates, kept = _by_heaviest_terms(documents), max(_CHAMPIONS_PER_TERM, max_k + 1)
+        best = _whole_in_blocks(top_k(candidates, ["term_id"], [F.desc("weight"), "id"], kept), blocks)
+        band = F.least(F.ceil(F.col("norm") * F.col("bands")), "bands")
+        postings = _block_entries(documents, blocks).select(*_remainder(band), "norm", "wave")
+        champions, counts = run_concurrently(
+            vectors.sparkSession,
+            lambda: checkpoint(best.withColumn("norm", F.lit(1.0))),
+            lambda: checkpoint(postings.groupBy("bucket").count()),
+        )
+        return cls(max_k, tile_rows, waves, blocks, champions, postings, counts)
 
-    def search(self, wanted: DataFrame) -> DataFrame:
-        """For each ``(id, k)``, that vector's ``k`` best matches among the others: ``(id, match_id, score, rank)``.
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The ``k`` best matches of each ``(id, last_skipped, k, term_ids, weights)``: ``(id, match_id, score, rank)``.
 
-        Ties go to the lower id. Vectors that share no term are no matches, so there may be fewer than ``k``.
+        The vectors from ``id`` to ``last_skipped`` are the query's own and no matches, nor are those that
+        share no term with it, so there may be fewer than ``k``. Ties go to the lower id.
         """
-        queries = checkpoint(_with_norms(self._vectors.join(broadcast_if_few(wanted), "id")))
-        probes = self._whole_in_blocks(_by_heaviest_terms(queries), "k")
+        queries = checkpoint(_with_norms(queries.select("id", *_ASKED, "term_ids", "weights")))
+        probes = _whole_in_blocks(_by_heaviest_terms(queries), self.blocks, *_ASKED)
         probes = probes.withColumns({"floor": F.lit(0.0), "least_norm": F.lit(0.0)})
-        best = self._best(apply_in_tiles(probes, self._champions, _search_tile, _MATCHES, self._tile_rows))
-        for wave in range(self._waves):
+        best = self._best(apply_in_tiles(probes, self.champions, _search_tile, _MATCHES, self.tile_rows))
+        for wave in range(self.waves):
             best = checkpoint(best)
             floors = best.where("rank = k").select("id", F.col("score").alias("floor"))
             found = self._visit_terms(checkpoint(queries.join(floors, "id", "left").fillna(0.0, "floor")), wave)
             best = self._best(found.unionByName(best.drop("rank")))
         return best.drop("k")
 
+    def write(self, path: str) -> None:
+        """Write the index into a new folder. Postings are sorted by bucket, so a search reads only its own."""
+        settings = [(self.max_k, self.tile_rows, self.waves)]
+        small_table(self.blocks.sparkSession, settings, _SETTINGS).write.parquet(f"{path}/settings")
+        for name in ("blocks", "champions", "posting_counts"):
+            getattr(self, name).write.parquet(f"{path}/{name}")
+        postings = self.postings.repartitionByRange("bucket", "id").sortWithinPartitions("bucket")
+        postings.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{path}/postings", compression="zstd")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> CosineIndex:
+        """Read what ``write`` wrote."""
+        names = ("blocks", "champions", "postings", "posting_counts")
+        tables = (spark.read.parquet(f"{path}/{name}") for name in names)
+        return cls(*spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first(), *tables)
+
     def _visit_terms(self, queries: DataFrame, wave: int) -> DataFrame:
         """The matches that reach their query's ``floor`` and whose first shared term is in this wave."""
-        norm, least_norm, bands = F.col("norm"), F.col("least_norm"), F.col("bands")
-        residents = self._block_entries(self._documents, wave).withColumn("band", F.least(F.ceil(norm * bands), bands))
+        least_norm, bands, in_wave = F.col("least_norm"), F.col("bands"), F.col("wave") == wave
         visitors = (
-            self._block_entries(queries, wave)
-            .withColumn("least_norm", (F.col("floor") - _SCORE_ERROR) / norm)
-            .where(least_norm <= 1)
+            _block_entries(queries, self.blocks)
+            .withColumn("least_norm", (F.col("floor") - _SCORE_ERROR) / F.col("norm"))
+            .where(in_wave & (least_norm <= 1))
             .withColumn("band", F.explode(F.sequence(F.greatest(F.ceil(least_norm * bands), F.lit(1)), bands)))
+            .select(*_remainder(F.col("band")), *_ASKED, "floor", least_norm)
         )
-        remainder = [
-            (F.col("block") * _MAX_BANDS + F.col("band") - 1).cast("int").alias("bucket"),
-            "id",
-            *[F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")],
-        ]
-        visitors, residents = visitors.select(*remainder, "k", "floor", least_norm), residents.select(*remainder, norm)
-        return apply_in_tiles(visitors, residents, _search_tile, _MATCHES, self._tile_rows)
-
-    def _block_entries(self, vectors: DataFrame, wave: int) -> DataFrame:
-        """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
-        position = F.col("position")
-        opens_block = F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block")
-        return (
-            vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
-            .join(self._blocks, "term_id")
-            .where((F.col("wave") == wave) & opens_block)
-            .withColumn("norm", F.get("norms", position))
-        )
-
-    def _whole_in_blocks(self, by_term: DataFrame, *more: str) -> DataFrame:
-        in_blocks = by_term.join(self._blocks, "term_id")
-        return in_blocks.select(F.col("block").alias("bucket"), "id", "term_ids", "weights", *more)
+        residents, counts = self.postings.where(in_wave).drop("wave"), self.posting_counts
+        return apply_in_tiles(visitors, residents, _search_tile, _MATCHES, self.tile_rows, resident_counts=counts)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         # A pair's score is complete in the block of its first shared term and partial in later ones.
         complete = matches.repartition("id").groupBy("id", "k", "match_id").agg(F.max("score").alias("score"))
-        return top_k(complete, ["id"], [F.desc("score"), "match_id"], self._max_k).where("rank <= k")
+        return top_k(complete, ["id"], [F.desc("score"), "match_id"], self.max_k).where("rank <= k")
+
+
+def _block_entries(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per vector and block, the ``position`` of its first term there and the ``norm`` from that term on."""
+    position = F.col("position")
+    return (
+        vectors.select("*", F.posexplode("term_ids").alias("position", "term_id"))
+        .join(F.broadcast(blocks), "term_id")
+        .where(F.coalesce(F.get("term_ids", position - 1), F.lit(-1)) < F.col("block"))
+        .withColumn("norm", F.get("norms", position))
+    )
+
+
+def _remainder(band: Column) -> list[Column | str]:
+    """An entry's ``bucket`` in a band, and its vector from its ``position`` on."""
+    rest = [F.slice(name, F.col("position") + 1, F.size(name)).alias(name) for name in ("term_ids", "weights")]
+    return [(F.col("block") * _MAX_BANDS + band - 1).cast("int").alias("bucket"), "id", *rest]
+
+
+def _whole_in_blocks(by_term: DataFrame, blocks: DataFrame, *more: str) -> DataFrame:
+    in_blocks = by_term.join(F.broadcast(blocks), "term_id")
+    return in_blocks.select(F.col("block").alias("bucket"), "id", "term_ids", "weights", *more)
 
 
 def _term_blocks(documents: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """The broadcast ``(term_id, block, bands, wave)`` of a bounded vocabulary, and the number of waves.
+    """The ``(term_id, block, bands, wave)`` of a bounded vocabulary, and the number of waves.
 
-    Rare terms share a block, which is named by its first term. A common term is cut into norm bands.
+    Rare terms share a block, which is named by its first term. A common term is cut into norm bands,
+    at least one per tile, so that a query skips whole tiles before the shuffle.
     """
     postings = documents.select(F.explode("term_ids").alias("term_id")).groupBy("term_id").count()
     counts = {row["term_id"]: row["count"] for row in fetch(postings, MAX_VOCABULARY).to_pylist()}
@@ -134,9 +179,8 @@ def _term_blocks(documents: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
             block, block_start, wave = term_id, passed, int(passed > first_wave)
         passed += count
         bands = min(_MAX_BANDS, 1 + count * _BANDS_PER_TILE // tile_rows) if count > block_postings else 1
-        rows.append((term_id, block, bands, wave))
-    blocks = small_table(documents.sparkSession, rows, "term_id int, block int, bands int, wave int")
-    return F.broadcast(blocks), wave + 1
+        rows.append((term_id, block, max(bands, min(_MAX_BANDS, count // tile_rows)), wave))
+    return small_table(documents.sparkSession, rows, "term_id int, block int, bands int, wave int"), wave + 1
 
 
 def _by_heaviest_terms(vectors: DataFrame) -> DataFrame:
@@ -160,11 +204,14 @@ def _with_norms(vectors: DataFrame) -> DataFrame:
 def _search_tile(queries: pa.Table, documents: pa.Table) -> pa.Table:
     """Each query's ``k`` best documents of one tile that reach its floor."""
     queries, documents = queries.sort_by("least_norm"), documents.sort_by([("norm", "descending")])
-    query_ids, ks, floors = (queries[name].to_numpy() for name in ("id", "k", "floor"))
+    query_ids, last_skipped, ks, floors = (queries[name].to_numpy() for name in ("id", *_ASKED, "floor"))
     document_ids = documents["id"].to_numpy()
     limits = -np.maximum(floors, 2 * _SCORE_ERROR)
     found = []
     for rows, costs in _negated_scores(queries, documents):
+        for row in np.flatnonzero(last_skipped[rows] > query_ids[rows]):
+            met = document_ids[: costs.shape[1]]
+            costs[row, (met >= query_ids[rows[row]]) & (met <= last_skipped[rows[row]])] = 0
         # One more than k is kept, since a query may find itself.
         row, column = cheapest_cells(costs, limits[rows], ks[rows].max() + 1, _SCORE_ERROR)
         other = query_ids[rows[row]] != document_ids[column]

@@ -11,6 +11,7 @@ from filmlake.operators.bounded import fits_broadcast
 from filmlake.storage import checkpoint
 
 SLICE_ROWS = 250_000
+MULTIPLYING_SLICE_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 SMALL_TABLE_ROWS = 50_000
 
@@ -40,18 +41,23 @@ def lookup(
         repeated = table.withColumn("_slice", F.explode(F.lit(list(range(_STREAM_SLICES)))))
         return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
-    hot_keys = F.broadcast(_hot_keys(rows, on, spread_by, slice_rows))
-    is_hot = F.xxhash64(*on) == F.col("_hot_key")
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(hot_keys, is_hot, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
-    )
-    repeated = table.join(hot_keys, is_hot, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
+    dealt, repeated = _salted(rows, table, on, spread_by, slice_rows, "_slice")
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def lookup_all(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    table_spread_by: Sequence[str],
+    slice_rows: int = MULTIPLYING_SLICE_ROWS,
+) -> DataFrame:
+    """A left ``lookup`` in a table that may hold a key many times too: a key is sliced on whichever side it is hot."""
+    dealt, repeated = _salted(table.dropna(subset=list(on)), rows, on, table_spread_by, slice_rows, "_part")
+    return lookup(repeated, dealt, [*on, "_part"], spread_by, slice_rows=slice_rows).drop("_part")
+
+
 def lookup_in_small(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], max_rows: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
@@ -62,6 +68,20 @@ def lookup_in_small(
     return lookup(rows, table, on, spread_by)
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """``rows``, each with the ``salt`` of its slice, and ``table`` with its rows repeated for every slice."""
+    hot_keys = F.broadcast(_hot_keys(rows, on, spread_by, slice_rows))
+    is_hot = F.xxhash64(*on) == F.col("_hot_key")
+    slices = F.coalesce("_slices", F.lit(1))
+    own_slice, every_slice = F.pmod(F.xxhash64(*spread_by), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return (
+        rows.join(hot_keys, is_hot, "left").select(*rows.columns, own_slice.alias(salt)),
+        table.join(hot_keys, is_hot, "left").select(*table.columns, every_slice.alias(salt)),
+    )
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int) -> DataFrame:
     """The hashes of at most ``MAX_HOT_KEYS`` keys, largest first, with the number of slices for each.
 

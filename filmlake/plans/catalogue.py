@@ -10,7 +10,7 @@ from filmlake.films.features import can_cluster, has_box_office, has_votes, labe
 from filmlake.films.updates import apply_updates
 from filmlake.functions.display import escape_html, genre_tags, grouped_digits, preview, release_year
 from filmlake.functions.numbers import safe_ratio
-from filmlake.sources.tables import read_table
+from filmlake.sources.tables import FILM_TABLE, read_table
 
 
 def clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def film_display_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text that the recommender reads for each film: genres, overview and keywords."""
+    """The texts that the recommender reads: a film's genres and overview, once with each of its keyword records."""
     return Catalogue.read(spark, data_dir).texts()
 
 
@@ -46,7 +46,7 @@ def cast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films each kind of model can learn from, and how many of those have a cast.
 
-    A share near 0 means that the film ids of the movies and the credits do not match.
+    A share near 0 means that the film ids of the film table and the credits do not match.
     """
     catalogue = Catalogue.read(spark, data_dir)
     usable = {"revenue": has_box_office(), "success": has_votes(), "clustering": can_cluster()}
@@ -83,5 +83,5 @@ def success_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies table with all updates applied, ready for fitting the models again."""
-    return apply_updates(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_updates"))
+    """The film table with all updates applied, ready for fitting the models again."""
+    return apply_updates(read_table(spark, data_dir, FILM_TABLE), read_table(spark, data_dir, "movie_updates"))

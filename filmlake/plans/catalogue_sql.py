@@ -1,5 +1,7 @@
 """DuckDB statements of the catalogue queries' results."""
 
+from filmlake.sources.tables import FILM_TABLE
+
 
 def _number(column: str) -> str:
     return rf"""CASE WHEN regexp_full_match({column}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -37,7 +39,7 @@ FILM_ID = r"CASE WHEN regexp_full_match(id, ' *[+-]?\d+ *') THEN try_cast(id AS
 
 
 def typed(table: str, key: str) -> str:
-    """A query for the typed records of ``movies`` or ``movie_updates``."""
+    """A query for the typed records of the film table or of ``movie_updates``."""
     return f"""
     SELECT {key}, {FILM_ID} AS film_id, title, overview, release_date, {_names("listed")} AS genres,
         CASE WHEN json_exists(listed[1], '$.name') THEN listed[1] ->> 'name' ELSE 'Unknown' END AS main_genre,
@@ -48,7 +50,7 @@ def typed(table: str, key: str) -> str:
 
 
 FILMS = f"""
-films AS ({typed("movies", "row_id")}),
+films AS ({typed(FILM_TABLE, "row_id")}),
 casts AS (
     SELECT {FILM_ID} AS film_id, arg_min(len({_elements("cast_list")}), row_id) AS cast_size
     FROM movie_credits GROUP BY ALL
@@ -59,11 +61,11 @@ rated AS (
     FROM facts WHERE vote_count > 0 AND vote_average > 0 AND popularity > 0
 ),
 keyword_texts AS (
-    SELECT film_id, arg_min({_names("listed")}, row_id) AS keyword_text
-    FROM (SELECT row_id, {FILM_ID} AS film_id, {_elements("keywords")} AS listed FROM movie_keywords) GROUP BY ALL
+    SELECT film_id, row_id AS keyword_row_id, {_names("listed")} AS keyword_text
+    FROM (SELECT row_id, {FILM_ID} AS film_id, {_elements("keywords")} AS listed FROM movie_keywords)
 ),
 texts AS (
-    SELECT row_id, concat(genres, ' ', overview, ' ', keyword_text) AS text
+    SELECT row_id, keyword_row_id, concat(genres, ' ', overview, ' ', keyword_text) AS text
     FROM films LEFT JOIN keyword_texts USING (film_id)
 ),
 cards AS (
@@ -90,7 +92,7 @@ SELECT row_id, {_escaped("title")} AS title,
 FROM cards
 """
 
-FILM_TEXTS = f"WITH {FILMS} SELECT row_id, text FROM texts"
+FILM_TEXTS = f"WITH {FILMS} FROM texts"
 
 CAST_COUNTS = f"WITH {FILMS} SELECT row_id, film_id, cast_count FROM facts"
 
@@ -115,7 +117,7 @@ FROM rated GROUP BY ROLLUP (main_genre)
 """
 
 CURRENT_CATALOGUE = f"""
-WITH records AS (SELECT *, {FILM_ID} AS film_id FROM movies),
+WITH records AS (SELECT *, {FILM_ID} AS film_id FROM {FILM_TABLE}),
 versions AS (SELECT *, {FILM_ID} AS film_id FROM movie_updates),
 latest AS (
     SELECT *, min(update_id) OVER film AS first_update FROM versions
@@ -127,7 +129,7 @@ combined AS (
     UNION ALL BY NAME
     SELECT row_id, latest.* FROM records JOIN latest USING (film_id)
     UNION ALL BY NAME
-    SELECT (SELECT coalesce(max(row_id), -1) FROM movies) + row_number() OVER (ORDER BY first_update) AS row_id, *
+    SELECT (SELECT coalesce(max(row_id), -1) FROM {FILM_TABLE}) + row_number() OVER (ORDER BY first_update) AS row_id, *
     FROM latest ANTI JOIN records USING (film_id)
 )
 SELECT row_id, id, title, genres, overview, release_date, vote_average, vote_count, popularity, runtime, budget,

@@ -27,15 +27,16 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per clustering method: its clusters, noise, inertia and silhouette."""
+    """One row per clustering method: its clusters, noise, inertia, and its squared and Euclidean silhouette."""
     return Clusterings.fit(Catalogue.read(spark, data_dir).facts).metrics
 
 
 def kmeans_by_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and silhouette of k-means with three, five and eight clusters, to choose a number by."""
+    """Inertia and silhouettes of k-means with three, five and eight clusters, to choose a number by."""
     specs = [KMEANS.tuned(n_clusters=count) for count in (3, 5, 8)]
     metrics = Clusterings.fit(Catalogue.read(spark, data_dir).facts, specs).metrics
-    return metrics.select("clustering", "films", "n_clusters", "inertia", "silhouette_score", "silhouette_error")
+    silhouettes = ["squared_silhouette", "silhouette_score", "silhouette_error"]
+    return metrics.select("clustering", "films", "n_clusters", "inertia", *silhouettes)
 
 
 def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

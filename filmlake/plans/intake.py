@@ -12,16 +12,16 @@ from filmlake.sources.deliveries import Delivery
 from filmlake.sources.ingest import (
     COLUMNS_SHOWN,
     CREDITS,
+    FILMS,
     KEYWORDS,
-    MOVIES,
     QUARANTINE_TABLE,
     SOURCES,
     Source,
     check_sources,
     ingest,
 )
-from filmlake.sources.tables import read_optional_table, read_table
-from filmlake.storage import scratch_path
+from filmlake.sources.tables import FILM_FIELDS, read_table, table_path
+from filmlake.storage import path_exists, scratch_path
 
 
 def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,14 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_sources(_delivery(spark, data_dir))
 
 
-def ingest_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the movie CSV files into one table whose ``row_id`` keeps their order."""
-    return _ingest(spark, data_dir, MOVIES)[MOVIES.table]
+def ingest_films_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the film CSV files into one table whose ``row_id`` keeps their order; return the records as written."""
+    return ingested_film_table(spark, data_dir).select("file_id", "record_no", "row_id", *FILM_FIELDS)
+
+
+def ingested_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the film CSV files, and return the whole table, with each record's ``film_id`` as a number."""
+    return _ingest(spark, data_dir, FILMS)[FILMS.table]
 
 
 def ingest_keywords_credits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +63,12 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count and first column names of each catalogue table that exists."""
+    """The row count and first column names, as its files have them, of each catalogue table that exists."""
     profiles = []
     for source in SOURCES:
-        table = (read_table if source.required else read_optional_table)(spark, data_dir, source.table)
-        if table is not None:
+        path = table_path(data_dir, source.table)
+        if source.required or path_exists(spark, path):
+            table = spark.read.parquet(path)
             profiles.append(
                 table.agg(
                     F.lit(source.table).alias("table_name"),

@@ -1,5 +1,7 @@
 """DuckDB statements of the intake queries' results."""
 
+from filmlake.sources.tables import FILM_TABLE
+
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 ROUTED_REQUESTS = rf"""
@@ -32,10 +34,10 @@ routed AS (
 
 ROUTE_REQUESTS = f"WITH {ROUTED_REQUESTS} SELECT request_id, model_used, status FROM routed"
 
-TABLE_PROFILE = """
-SELECT 'movies' AS table_name, count(*) AS n_rows,
-    'row_id,id,title,genres,overview,release_date,vote_average,vote_count,popularity,runtime' AS first_columns
-FROM movies
-UNION ALL SELECT 'movie_keywords', count(*), 'row_id,id,keywords' FROM movie_keywords
-UNION ALL SELECT 'movie_credits', count(*), 'row_id,id,cast_list' FROM movie_credits
-"""
+TABLE_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS n_rows,
+        (SELECT array_to_string(names[:10], ',') FROM (SELECT list(column_name) AS names FROM (DESCRIBE {table})))
+        AS first_columns
+    FROM {table}"""
+    for table in (FILM_TABLE, "movie_keywords", "movie_credits")
+)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.models.library import ModelLibrary
+from filmlake.models.library import RECOMMENDER, TITLES, ModelLibrary
+from filmlake.models.specs import SERVED_MODELS
 from filmlake.operators.bounded import small_table
 from filmlake.serving.answers import FORECAST_SCHEMA
+from filmlake.serving.outcomes import OUTCOME_SCHEMA, StoredModels
 from filmlake.serving.responses import RESPONSE_SCHEMA
 from filmlake.serving.service import FilmService
 from filmlake.sources.tables import read_stream
@@ -24,6 +26,21 @@ def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, writer, output, RESPONSE_SCHEMA)
 
 
+def stream_title_requests(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, stream_dir: str | None = None
+) -> DataFrame:
+    """Answer the log of calls that name a film as a stream, exactly once each, from models that are loaded once.
+
+    A run with the ``stream_dir`` of an earlier one goes on where that stopped.
+    """
+    stream_dir = stream_dir or scratch_path(spark, "title-stream")
+    library = ModelLibrary.stored(spark, data_dir, model_dir)
+    models = StoredModels(library, [TITLES, RECOMMENDER, *SERVED_MODELS], library.catalogue.facts)
+    requests = read_stream(spark, data_dir, "title_requests")
+    writer = answer_stream(requests, models.outcomes, f"{stream_dir}/answers", f"{stream_dir}/progress")
+    return _caught_up(spark, writer, f"{stream_dir}/answers", OUTCOME_SCHEMA).drop("requested_at")
+
+
 def stream_update_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the revenue of each film update as it arrives, with the tree fitted on the catalogue."""
     output, progress = scratch_path(spark, "forecasts"), scratch_path(spark, "progress")

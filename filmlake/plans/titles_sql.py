@@ -1,12 +1,13 @@
 """DuckDB statements of the title queries' results, which simply test every search against every title."""
 
 from filmlake.plans.intake_sql import ROUTED_REQUESTS, WHITE_SPACE
+from filmlake.sources.tables import FILM_TABLE
 
 RESOLVED_REQUESTS = f"""
 {ROUTED_REQUESTS},
 matches AS (
     SELECT search_key, min(row_id) FILTER (lower(title) = search_key) AS exact_row, min(row_id) AS partial_row
-    FROM (SELECT DISTINCT search_key FROM routed) JOIN movies ON contains(lower(title), search_key)
+    FROM (SELECT DISTINCT search_key FROM routed) JOIN {FILM_TABLE} ON contains(lower(title), search_key)
     GROUP BY search_key
 ),
 resolved AS (
@@ -16,15 +17,17 @@ resolved AS (
     FROM routed LEFT JOIN matches ON routed.search_key = matches.search_key AND status = 'accepted'
 )"""
 
-_SUGGESTIONS = """
+_SUGGESTIONS = f"""
 suggestions AS (
     SELECT search_key, title, (row_number() OVER (PARTITION BY search_key ORDER BY min(row_id)))::INTEGER AS rank
     FROM (SELECT DISTINCT search_key FROM searches WHERE search_key <> '')
-    JOIN movies ON contains(lower(title), search_key)
+    JOIN {FILM_TABLE} ON contains(lower(title), search_key)
     GROUP BY search_key, title QUALIFY rank <= 10
 )"""
 
-RESOLVE_TITLES = f"WITH {RESOLVED_REQUESTS} SELECT request_id, status, matched, row_id FROM resolved"
+RESOLVE_TITLES = f"""
+WITH {RESOLVED_REQUESTS} SELECT request_id, coalesce(matched, status) AS status, row_id FROM resolved
+"""
 
 SUGGEST_TITLES = f"""
 WITH searches AS (

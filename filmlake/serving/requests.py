@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.json_text import number_value, object_fields, string_value
 from filmlake.functions.text import is_blank, search_key, strip_space
+from filmlake.models.recommender import MAX_RECOMMENDATIONS
 from filmlake.sources.tables import table_path
 from filmlake.storage import checkpoint
 
@@ -15,7 +16,6 @@ REVENUE_ROUTE = "predict-revenue"
 CLASSIFY_ROUTE = "classify-movie"
 
 DEFAULT_RECOMMENDATIONS = 10
-MAX_RECOMMENDATIONS = 50
 
 ACCEPTED_TABLE = "title_requests"
 REFUSED_TABLE = "refused_requests"

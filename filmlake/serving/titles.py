@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import search_key
@@ -10,21 +12,42 @@ from filmlake.operators.joins import lookup
 from filmlake.operators.ranking import ranked_list
 from filmlake.operators.substring import first_texts_containing
 from filmlake.serving.requests import once_each, route
-from filmlake.storage import checkpoint
+from filmlake.storage import checkpoint, materialize
 
 MAX_SUGGESTIONS = 10
 
 
+def match_status() -> Column:
+    """The ``status`` of a resolved request, with ``exact`` or ``partial`` in place of ``ok``."""
+    return F.when(F.col("status") == "ok", F.col("matched")).otherwise(F.col("status")).alias("status")
+
+
+@dataclass(frozen=True)
 class TitleIndex:
-    """The distinct titles of a movies table, each with the first row that has it.
+    """The ``(row_id, title)`` of all ``films``, and the distinct titles, each with the first row that has it.
 
     Matching ignores case and takes every character literally. Each distinct search is worked out
     once and then joined back with salting, so a title that everyone asks for costs no more than any.
     """
 
-    def __init__(self, movies: DataFrame):
-        titles = movies.where(F.col("title").isNotNull()).groupBy("title").agg(F.min("row_id").alias("id"))
-        self._titles = checkpoint(titles.withColumn("text", F.lower("title")))
+    films: DataFrame
+    _titles: DataFrame
+
+    @classmethod
+    def build(cls, records: DataFrame) -> TitleIndex:
+        """Index the titles of the film table."""
+        titles = records.where(F.col("title").isNotNull()).groupBy("title").agg(F.min("row_id").alias("id"))
+        return cls(records.select("row_id", "title"), checkpoint(titles.withColumn("text", F.lower("title"))))
+
+    def write(self, path: str) -> None:
+        """Write the index into a new folder."""
+        self.films.write.parquet(f"{path}/films")
+        self._titles.write.parquet(f"{path}/titles")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> TitleIndex:
+        """Read what ``write`` wrote."""
+        return cls(spark.read.parquet(f"{path}/films"), spark.read.parquet(f"{path}/titles"))
 
     def exact_titles(self) -> DataFrame:
         """``(search_key, row_id)``: the first film of each title."""
@@ -36,7 +59,7 @@ class TitleIndex:
         The film is the first with exactly that title, else the first whose title contains it.
         ``status`` is ``ok``, ``not_found``, or the reason for which ``route`` refused the request.
         """
-        routed = checkpoint(route(once_each(title_requests)))
+        routed = materialize(route(once_each(title_requests)), "routed-requests")
         is_accepted = F.col("status") == "accepted"
         keys = routed.where(is_accepted).select("search_key").distinct()
         exact = checkpoint(keys.join(self.exact_titles(), "search_key", "left"))

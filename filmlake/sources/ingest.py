@@ -1,4 +1,4 @@
-"""Checking a CSV delivery and loading it into the movies, keywords and credits tables."""
+"""Checking a CSV delivery and loading it into the film, keywords and credits tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from filmlake.operators.bounded import small_table
 from filmlake.operators.ranking import with_position
 from filmlake.session import map_concurrently
 from filmlake.sources.deliveries import Delivery
-from filmlake.sources.tables import FILM_FIELDS, table_path
+from filmlake.sources.tables import FILM_FIELDS, FILM_TABLE, table_path
 from filmlake.storage import checkpoint
 
 QUARANTINE_TABLE = "quarantined_records"
@@ -37,10 +37,10 @@ class Source:
     required: bool = False
 
 
-MOVIES = Source("movies", "movies", {field: field for field in FILM_FIELDS}, required=True)
+FILMS = Source(FILM_TABLE, FILM_TABLE, {field: field for field in FILM_FIELDS}, required=True)
 KEYWORDS = Source("keywords", "movie_keywords", {"id": "id", "keywords": "keywords"}, list_column="keywords")
 CREDITS = Source("credits", "movie_credits", {"id": "id", "cast_list": "cast"}, list_column="cast_list")
-SOURCES = (MOVIES, KEYWORDS, CREDITS)
+SOURCES = (FILMS, KEYWORDS, CREDITS)
 
 
 def check_sources(delivery: Delivery) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.storage import path_exists
 
+# The name of the film table, of its CSV source, and of a list of films in a response.
+FILM_TABLE = "movies"
 FILM_FIELDS = (
     "id",
     "title",
@@ -25,7 +29,7 @@ _FILM = ", ".join(f"{field} string" for field in FILM_FIELDS)
 _REQUEST = "request_id bigint, requested_at timestamp"
 
 SCHEMAS = {
-    "movies": f"row_id bigint, {_FILM}",
+    FILM_TABLE: f"row_id bigint, {_FILM}",
     "movie_keywords": "row_id bigint, id string, keywords string",
     "movie_credits": "row_id bigint, id string, cast_list string",
     "movie_updates": f"update_id bigint, updated_at timestamp, {_FILM}",
@@ -41,7 +45,8 @@ SCHEMAS = {
 }
 
 # Parsing these tables costs far more than reading them.
-_COSTLY_TO_PARSE = {"movies", "movie_keywords", "movie_credits", "csv_files"}
+_COSTLY_TO_PARSE = {FILM_TABLE, "movie_keywords", "movie_credits", "csv_files"}
+_MICRO_BATCH_BYTES = 64 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,7 +68,15 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return read_table(spark, data_dir, name) if path_exists(spark, table_path(data_dir, name)) else None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream that picks up the files added to it."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = _MICRO_BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream that picks up the files added to it, about ``batch_bytes`` of them at a time."""
     # A file stream wants a folder, but through a glob it also reads a table that is a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def files_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
+    """A hash of the paths, sizes and times of the files of those tables that exist. No file is opened."""
+    paths = [path for name in names if path_exists(spark, path := table_path(data_dir, name))]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -29,5 +29,5 @@ def score_stream(
     updates: DataFrame, model: FittedModel, catalogue: Catalogue, scores_dir: str, progress_dir: str
 ) -> DataStreamWriter:
     """A writer that appends exactly one score per update to ``scores_dir``; start it to run."""
-    score = partial(score_updates, model=model, catalogue=catalogue)
+    score = partial(score_updates, model=model, catalogue=catalogue.with_casts_counted())
     return append_once(updates, "update_id", "updated_at", score, scores_dir, progress_dir)

@@ -5,32 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.serving.requests import route
-from filmlake.serving.titles import TitleIndex
-from filmlake.storage import checkpoint
 from filmlake.streaming.sink import append_once
 
 
-def answer_exact_titles(title_requests: DataFrame, titles: TitleIndex, film_answers: DataFrame) -> DataFrame:
-    """Join a stream of requests to ready answers, for those that spell out a whole title.
-
-    ``film_answers`` holds the ``forecasts`` or ``verdicts`` of the catalogue. This is a stateless
-    stream-static join and the quickest way to an answer; ``answer_stream`` handles every request.
-    """
-    accepted = route(title_requests).where(F.col("status") == "accepted")
-    ready = checkpoint(titles.exact_titles().join(film_answers, "row_id"))
-    answered = accepted.join(ready, ["search_key", "model_used"])
-    return answered.select("request_id", "requested_at", *film_answers.columns)
-
-
 def answer_stream(
     requests: DataFrame, answer: Callable[[DataFrame], DataFrame], responses_dir: str, progress_dir: str
 ) -> DataStreamWriter:
     """A writer that appends exactly one response per request to ``responses_dir``; start it to run.
 
-    ``answer`` is one of the calls of ``FilmService``.
+    ``answer`` is one of the calls of ``FilmService``, or ``StoredModels.outcomes``.
     """
     return append_once(requests, "request_id", "requested_at", answer, responses_dir, progress_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.operators.bounded import fetch
-from filmlake.storage import checkpoint, path_exists
+from filmlake.storage import checkpoint, child_names
 
 _MAX_DAYS_PER_BATCH = 100_000
 _SECONDS_PER_DAY = 86_400
@@ -31,10 +31,11 @@ def append_once(
 
     def append(batch: DataFrame, _: int) -> None:
         spark, new = batch.sparkSession, batch.distinct()
-        if path_exists(spark, output_dir):
-            days = fetch(batch.select(day).distinct(), _MAX_DAYS_PER_BATCH)["day"].to_pylist()
-            earlier = spark.read.schema(f"{key} bigint, day date").parquet(output_dir)
-            new = new.join(earlier.where(F.col("day").isin(days)), key, "left_anti")
+        days = fetch(batch.select(day.cast("string").alias("day")).distinct(), _MAX_DAYS_PER_BATCH)["day"].to_pylist()
+        touched = {f"day={one}" for one in days}.intersection(child_names(spark, output_dir))
+        if touched:
+            earlier = spark.read.schema(f"{key} bigint").parquet(*(f"{output_dir}/{name}" for name in touched))
+            new = new.join(earlier, key, "left_anti")
         new = checkpoint(new)
         if not new.isEmpty():
             # Rebalancing gives each day files of a good size, and still splits a day that is large.

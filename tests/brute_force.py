@@ -1,5 +1,6 @@
 """Plain all-pairs versions of the searches and clusterings, to compare the distributed ones with."""
 
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -14,6 +15,15 @@ def nearest(queries, points, k):
     return np.argsort(distances(queries, points), axis=1, kind="stable")[:, :k]
 
 
+def unit_vectors(texts, idf):
+    """The TF-IDF weights of the texts as a dense matrix."""
+    columns, matrix = {term: column for column, term in enumerate(idf)}, np.zeros((len(texts), len(idf)))
+    for row, text in enumerate(texts):
+        for term in filter(idf.__contains__, re.findall(r"\w\w+", text.lower())):
+            matrix[row, columns[term]] += idf[term]
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+
+
 def dbscan(points, eps, min_samples):
     near = distances(points, points) <= eps
     is_core = near.sum(axis=1) >= min_samples

@@ -3,11 +3,12 @@
 from datetime import UTC, datetime
 
 from filmlake.films.catalogue import Catalogue
+from filmlake.sources.tables import FILM_TABLE
 from tests.support import table_of
 
 _COLUMNS = "id title genres vote_average vote_count popularity runtime budget revenue original_language".split()
 _DRAMA_AND_WAR = "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'War'}]"
-_MOVIES = [
+_FILMS = [
     ("1", "Alpha", _DRAMA_AND_WAR, "7.0", "100", "5.0", "100", "1000", "3000", "en"),
     ("2", "alpha", "[]", "6.4", "100", "5.0", "90", "0", "50", "fr"),
     ("3", "Alphabet", """[{'id': 1, 'name': "Director's cut"}]""", "6.5", "10", "1.0", "0", "10", "20", None),
@@ -34,7 +35,7 @@ def hand_written_catalogue(spark):
         return table_of(spark, name, [{"row_id": at, **dict(zip(columns, row))} for at, row in enumerate(rows)])
 
     return Catalogue(
-        numbered("movies", [*_COLUMNS, "overview"], [(*film, text) for film, text in zip(_MOVIES, _OVERVIEWS)]),
+        numbered(FILM_TABLE, [*_COLUMNS, "overview"], [(*film, text) for film, text in zip(_FILMS, _OVERVIEWS)]),
         numbered("movie_keywords", ["id", "keywords"], _KEYWORDS),
         numbered("movie_credits", ["id", "cast_list"], _CREDITS),
     )

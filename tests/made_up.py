@@ -1,11 +1,11 @@
 """A whole data folder of made-up films and calls, with a signal that models can learn and with odd rows.
 
-A third of the movie records are copies of one film, and a third of the calls name that film.
+A third of the film records are copies of one film, and a third of the calls name that film.
 """
 
 import random
 
-from filmlake.sources.tables import table_path
+from filmlake.sources.tables import FILM_TABLE, table_path
 from tests.films import hand_written_catalogue, log_of
 from tests.support import table_of
 
@@ -27,7 +27,7 @@ _MODEL_CHOICES = [
 def write_data_folder(spark, folder):
     rng, odd = random.Random(11), hand_written_catalogue(spark)
     films = [_film(rng, number) for number in range(100, 100 + FILMS)]
-    movies = [{"row_id": row, **film} for row, film in enumerate(films + films[:1] * (FILMS // 2), start=100)]
+    records = [{"row_id": row, **film} for row, film in enumerate(films + films[:1] * (FILMS // 2), start=100)]
     credits = [
         {"row_id": row, "id": film["id"], "cast_list": repr([{"lead": None}] * rng.randrange(30))}
         for row, film in enumerate(films, start=100)
@@ -42,7 +42,7 @@ def write_data_folder(spark, folder):
     updates = [{"update_id": number, **film} for number, film in enumerate([*films, {"id": "x", "runtime": "0"}])]
     title_requests = log_of(spark, "title_requests", calls)
     tables = {
-        "movies": odd.movies.union(table_of(spark, "movies", movies)),
+        FILM_TABLE: odd.records.union(table_of(spark, FILM_TABLE, records)),
         "movie_keywords": odd.keywords,
         "movie_credits": odd.credits.union(table_of(spark, "movie_credits", credits)),
         "movie_updates": table_of(spark, "movie_updates", updates + updates[:9]),

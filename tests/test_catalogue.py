@@ -23,6 +23,7 @@ from filmlake.operators.bounded import small_table
 from filmlake.operators.encoding import CategoryCodes
 from filmlake.operators.holdout import with_exact_split, with_split
 from filmlake.operators.scaling import Scaler
+from filmlake.sources.tables import FILM_TABLE
 from tests.films import hand_written_catalogue
 from tests.support import plan_of, table_of, tuples
 
@@ -47,16 +48,15 @@ def test_cast_count_comes_from_the_first_credits_record(catalogue):
     assert column(catalogue.facts, "cast_count") == [2, 0, 0, 0, 0, 1, 0]
 
 
-def test_texts_take_the_first_keyword_record_or_every_one(catalogue):
-    assert column(catalogue.texts(), "text")[:4:3] == ["Drama War A ship at war. sea", "  "]
-    assert column(catalogue.texts(drop_blank=True), "row_id") == [0, 1, 2, 4, 6]
-    every = catalogue.texts(every_keyword_record=True)
-    assert column(every, "row_id") == [0, 0, 1, 2, 3, 4, 5, 6]
-    assert [text.split()[-1] for text in column(every, "text")[:2]] == ["sea", "ship"]
+def test_a_film_has_one_text_per_keyword_record(catalogue):
+    texts = sorted(map(tuple, catalogue.texts().collect()))
+    assert texts[:2] == [(0, 0, "Drama War A ship at war. sea"), (0, 1, "Drama War A ship at war. ship")]
+    assert [text[:2] for text in texts[2:]] == [(row, None) for row in range(1, 7)] and texts[4][2] == "  "
+    assert column(catalogue.texts(drop_blank=True), "row_id") == [0, 0, 1, 2, 4, 6]
 
 
 def test_keywords_and_credits_are_optional(catalogue):
-    alone = Catalogue(catalogue.movies)
+    alone = Catalogue(catalogue.records)
     assert column(alone.facts, "cast_count") == [0] * 7
     assert column(alone.texts(), "text")[0] == "Drama War A ship at war. "
 
@@ -86,7 +86,7 @@ def test_features_stay_finite_on_placeholders_and_extremes(spark):
         {"row_id": 1, "budget": "1e-300", "revenue": "1e308", "runtime": "0"},
         {"row_id": 2, "budget": "-1e308", "revenue": "1e308"},
     ]
-    features = with_features(Catalogue(table_of(spark, "movies", records)).facts, CLUSTER_FEATURES)
+    features = with_features(Catalogue(table_of(spark, FILM_TABLE, records)).facts, CLUSTER_FEATURES)
     assert tuples(features, "row_id", "log_budget", "budget_per_runtime", "roi")[0] == (0, 0.0, 1.0, -1.0)
     scaled = features.select(*Scaler.fit(features, CLUSTER_FEATURES).scaled())
     assert all(abs(value) < 2 for row in scaled.collect() for value in row)
@@ -132,7 +132,7 @@ def test_updates_keep_the_latest_version_whatever_their_order(spark, catalogue):
         {"update_id": number, "updated_at": datetime(2024, 3, day, tzinfo=UTC), "id": film, "title": title}
         for number, day, film, title in versions * 2
     ]
-    current = apply_updates(catalogue.movies, table_of(spark, "movie_updates", records))
+    current = apply_updates(catalogue.records, table_of(spark, "movie_updates", records))
     assert column(current, "title") == ["Kept", "alpha", "Alphabet", None, "Beta", "Gamma", "Gamma", "Newer", "?"]
     assert column(current, "row_id") == list(range(9))
     assert column(current, "budget")[0] is None

@@ -5,10 +5,10 @@ import json
 import pytest
 
 from filmlake.cli import main
-from filmlake.sources.tables import read_table
+from filmlake.sources.tables import FILM_TABLE, read_table, table_path
 from tests.support import tuples
 
-MOVIES_CSV = """id,title,genres,overview,vote_average,vote_count,popularity,runtime,budget,revenue
+FILMS_CSV = """id,title,genres,overview,vote_average,vote_count,popularity,runtime,budget,revenue
 1,Harbour,"[{'id': 1, 'name': 'Drama'}]",A ship comes home.,7.5,90,3,100,10,40
 2,Harbour II,[],"The ship, again.",5.5,20,2,90,20,10
 3,Desert,[],Sand.,8.0,70,1,120,5,50
@@ -26,10 +26,10 @@ def filmlake(spark, capsys):
 
 
 def test_from_a_csv_file_to_stored_clusters_and_a_recommendation(filmlake, tmp_path):
-    movies, folders = tmp_path / "movies.csv", ["--data", tmp_path / "data", "--models", tmp_path / "models"]
-    movies.write_text(MOVIES_CSV)
-    assert "|movies|true|true|1|4|1|0|" in filmlake("check", "--movies", movies).replace(" ", "")
-    assert "movies: 3 rows" in filmlake("ingest", "--movies", movies, "--output", tmp_path / "data")
+    films, folders = tmp_path / "films.csv", ["--data", tmp_path / "data", "--models", tmp_path / "models"]
+    films.write_text(FILMS_CSV)
+    assert f"|{FILM_TABLE}|true|true|1|4|1|0|" in filmlake("check", "--films", films).replace(" ", "")
+    assert f"{FILM_TABLE}: 3 rows" in filmlake("ingest", "--films", films, "--output", tmp_path / "data")
     assert "|tfidf|recommendation|NULL|true|" in filmlake("train", *folders, "--only", "tfidf").replace(" ", "")
 
     answer = json.loads(filmlake("ask", "recommendations", "harbour", "-n", 1, *folders))
@@ -42,9 +42,9 @@ def test_from_a_csv_file_to_stored_clusters_and_a_recommendation(filmlake, tmp_p
         assert start in shown.replace(" ", "")
 
 
-def test_ingest_needs_the_movies(filmlake, tmp_path):
-    with pytest.raises(SystemExit, match="no movies files"):
-        filmlake("ingest", "--movies", tmp_path / "absent", "--output", tmp_path / "data")
+def test_ingest_needs_the_films(filmlake, tmp_path):
+    with pytest.raises(SystemExit, match="no film files"):
+        filmlake("ingest", "--films", tmp_path / "absent", "--output", tmp_path / "data")
     assert not (tmp_path / "data").exists()
 
 
@@ -59,7 +59,7 @@ def test_a_log_with_a_progress_folder_is_answered_once(filmlake, spark, small_di
 
 def test_updates_and_raw_calls_become_tables(filmlake, spark, tiny_dir, tmp_path):
     filmlake("update", "--data", tiny_dir, "--output", tmp_path)
-    assert spark.read.parquet(str(tmp_path / "movies.parquet")).where("update_id IS NOT NULL").count() > 0
+    assert spark.read.parquet(table_path(str(tmp_path), FILM_TABLE)).where("update_id IS NOT NULL").count() > 0
     assert tuples(read_table(spark, str(tmp_path), "movie_credits")) == tuples(
         read_table(spark, tiny_dir, "movie_credits")
     )
@@ -70,5 +70,5 @@ def test_updates_and_raw_calls_become_tables(filmlake, spark, tiny_dir, tmp_path
 def test_scores_and_rules_of_a_stored_tree(filmlake, spark, small_dir, model_dir, library, tmp_path):
     folders = ["--data", small_dir, "--models", model_dir]
     filmlake("score", *folders, "--output", tmp_path / "scores", "--only", "decision_tree")
-    assert spark.read.parquet(str(tmp_path / "scores")).count() == library.catalogue.movies.count()
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == library.catalogue.records.count()
     assert "If (vote_average <= 6.45" in filmlake("rules", "decision_tree", *folders)

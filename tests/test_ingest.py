@@ -14,7 +14,7 @@ from filmlake.functions.csv_text import split_fields
 from filmlake.plans import intake
 from filmlake.sources.deliveries import Delivery
 from filmlake.sources.ingest import QUARANTINE_TABLE, check_sources, ingest
-from filmlake.sources.tables import FILM_FIELDS, read_table, table_path
+from filmlake.sources.tables import FILM_FIELDS, FILM_TABLE, read_table, table_path
 from tests.support import table_of, tuples
 from tests.test_literals import python_list
 
@@ -64,10 +64,12 @@ def test_keywords_and_credits(spark, each_dir):
     assert len(found) == len(expected) and set(found) == expected
 
 
-def test_movies(spark, each_dir, many_partitions):
-    expected = {(*position, *map(values.get, FILM_FIELDS)) for *position, values in python_table(each_dir, "movies")}
-    found = tuples(intake.ingest_movies_csv(spark, each_dir), "file_id", "record_no", "row_id", "film_id", *FILM_FIELDS)
+def test_films(spark, each_dir, many_partitions):
+    expected = {(*position, *map(values.get, FILM_FIELDS)) for *position, values in python_table(each_dir, FILM_TABLE)}
+    table = intake.ingested_film_table(spark, each_dir)
+    found = tuples(table, "file_id", "record_no", "row_id", "film_id", *FILM_FIELDS)
     assert len(found) == len(expected) and set(found) == expected
+    assert set(tuples(intake.ingest_films_csv(spark, each_dir))) == {row[:3] + row[4:] for row in expected}
 
 
 def test_source_check_and_quarantine_count_the_same_records(spark, each_dir):
@@ -77,7 +79,7 @@ def test_source_check_and_quarantine_count_the_same_records(spark, each_dir):
     for row in report:
         records = list(python_rows(each_dir, row.source_name))
         wide = [(row.source_name, *place) for *place, header, fields in records if len(fields) > len(header)]
-        assert row.present and row.required == (row.source_name == "movies")
+        assert row.present and row.required == (row.source_name == FILM_TABLE)
         assert (row.records, row.wide_records) == (len(records), len(wide))
         assert row.short_records == sum(len(fields) < len(header) for _, _, header, fields in records)
         assert row.first_columns == ",".join(records[0][2][:10])
@@ -90,10 +92,10 @@ def test_source_check_reports_absent_and_unreadable_sources(spark):
         {"file_id": 2, "source_name": "keywords", "csv_text": "\n\nkeywords,id"},
         {"file_id": 3, "source_name": "keywords", "csv_text": "id,keywords\n1\n1,2,3\n"},
         {"file_id": 4, "source_name": "credits", "csv_text": ""},
-        {"file_id": 5, "source_name": "Movies", "csv_text": "id\n1"},
+        {"file_id": 5, "source_name": FILM_TABLE.title(), "csv_text": "id\n1"},
     ]
     assert set(tuples(check_sources(Delivery.from_table(table_of(spark, "csv_files", files))))) == {
-        ("movies", False, True, 0, 0, 0, 0, None),
+        (FILM_TABLE, False, True, 0, 0, 0, 0, None),
         ("keywords", True, False, 3, 2, 1, 1, "keywords,id"),
         ("credits", True, False, 1, 0, 0, 0, None),
     }
@@ -101,7 +103,7 @@ def test_source_check_reports_absent_and_unreadable_sources(spark):
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 20])
 def test_folders_with_absent_sources(spark, tmp_path, whole_file_bytes):
-    folders = {"keywords": write_files(tmp_path / "in", KEYWORD_FILES), "credits": str(tmp_path / "no"), "movies": None}
+    folders = {"keywords": write_files(tmp_path / "in", KEYWORD_FILES), "credits": str(tmp_path / "no"), FILM_TABLE: None}
     delivery = Delivery.from_folders(spark, folders, whole_file_bytes)
     tables = ingest(delivery, str(tmp_path / "out"))
 
@@ -115,7 +117,7 @@ def test_folders_with_absent_sources(spark, tmp_path, whole_file_bytes):
     ]
     assert tuples(tables[QUARANTINE_TABLE]) == [("keywords", 0, 2, 2, 3, "2,a,b")]
     assert read_table(spark, str(tmp_path / "out"), "movie_credits").count() == 0
-    assert dict(tuples(check_sources(delivery), "source_name", "files")) == {"movies": 0, "keywords": 4, "credits": 0}
+    assert dict(tuples(check_sources(delivery), "source_name", "files")) == {FILM_TABLE: 0, "keywords": 4, "credits": 0}
 
 
 def test_sub_folders_are_read_in_the_order_of_their_paths(spark, tmp_path):
@@ -144,7 +146,7 @@ def test_random_quoting_is_read_alike_whole_and_in_blocks(spark, tmp_path, many_
     folder = write_files(tmp_path / "in", {f"{number:02}.csv": text for number, text in enumerate(texts)})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
-        records = Delivery.from_folders(spark, {"movies": folder}, whole_file_bytes).records
+        records = Delivery.from_folders(spark, {FILM_TABLE: folder}, whole_file_bytes).records
         found = tuples(records, "file_id", "record_no", split_fields(F.col("record_text")))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from filmlake.models import inspection
 from filmlake.models.library import ModelLibrary, list_models
@@ -87,13 +89,13 @@ def test_logistic_regression_minimises_the_loss_with_unit_penalty(library):
     assert np.abs(gradient).max() < 0.02
 
 
-def test_boosting_starts_from_the_mean_and_shrinks_every_tree(library):
-    exact = {"subsamplingRate": 1.0, "maxDepth": 4, "maxBins": 1024}
-    one_tree = library.fit_spec(SPECS["revenue_boosting"].tuned(trees=1, **exact))
-    _, full = predictions(library, "revenue_tree", "train")
-    shrunk = one_tree.predict(library.examples(REVENUE).rows).toPandas().set_index("row_id").loc[full.row_id]
-    mean = full.label.mean()
-    np.testing.assert_allclose(shrunk.prediction, mean + 0.05 * (full.prediction - mean))
+def test_the_booster_has_300_successive_trees(library):
+    (booster,) = library.get("revenue_boosting").predictor.stages
+    assert booster.treeWeights == [1.0] + [0.05] * 299 and booster.getMaxDepth() == 8
+    training = library.examples(REVENUE).split(SPECS["revenue_boosting"], "train")
+    features = array_to_vector(F.array(*REVENUE.features)).alias("features")
+    losses = booster.evaluateEachIteration(training.select(features, "label"), "squared")
+    assert losses[0] > losses[30] > losses[100] > losses[299]
 
 
 def test_a_seeded_fit_does_not_depend_on_partitioning(spark, small_dir, library, many_partitions):
@@ -129,7 +131,7 @@ def test_walking_the_node_table_gives_the_models_predictions(library, name):
 
 
 @pytest.mark.parametrize(
-    "spec", [SPECS["revenue_boosting"].tuned(trees=15), SPECS["logistic"], SPECS["knn"]], ids=lambda spec: spec.name
+    "spec", [SPECS["revenue_boosting"].tuned(maxIter=5), SPECS["logistic"], SPECS["knn"]], ids=lambda spec: spec.name
 )
 def test_a_stored_model_scores_exactly_like_the_fitted_one(spark, library, tmp_path, spec):
     store, films = ModelStore(spark, str(tmp_path)), library.catalogue.facts

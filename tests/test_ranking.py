@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.operators.bounded import fetch, small_table
-from filmlake.operators.joins import lookup, lookup_in_small
+from filmlake.operators.joins import lookup, lookup_all, lookup_in_small
 from filmlake.operators.ranking import exact_quantiles, top_k, with_position
 from tests.support import plan_of, tuples
 
@@ -77,3 +77,11 @@ def test_fetch_refuses_more_rows_than_promised(spark):
     assert fetch(spark.range(5), 5).num_rows == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
         fetch(spark.range(5), 4)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_and_spread(spark, many_partitions):
+    rows = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = spark.range(450).selectExpr("id AS entry", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 2 * id END AS key")
+    joined = lookup_all(rows, table, ["key"], ["id"], ["entry"], slice_rows=30)
+    assert tuples(joined, "id", "entry") == tuples(rows.join(table, "key", "left"), "id", "entry")
+    assert joined.selectExpr("spark_partition_id()").where("key = 0").distinct().count() > 4

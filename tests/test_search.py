@@ -1,6 +1,7 @@
 """Substring search, TF-IDF and cosine search against plain Python."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from filmlake.operators.bounded import small_table
 from filmlake.operators.cosine import CosineIndex
 from filmlake.operators.substring import first_texts_containing
 from filmlake.operators.tfidf import fit_vocabulary, vectorize
+from filmlake.session import session_setting
 from filmlake.storage import checkpoint
 from tests.support import plan_of, tuples
 
@@ -96,11 +98,14 @@ def test_cosine_search_equals_all_pairs(spark, make, tile_rows):
     table = text_table(spark, texts)
     vectors = checkpoint(vectorize(table, fit_vocabulary(table, stop_words(spark), max_terms=300)))
     wanted = [(number, 1 + number % 12) for number in range(len(texts))]
-    found = CosineIndex(vectors, 12, tile_rows).search(small_table(spark, wanted, "id bigint, k int"))
+    queries = vectors.join(small_table(spark, wanted, "id bigint, k int"), "id")
+    index = CosineIndex.build(vectors, 12, tile_rows, most_skipped=5)
+    found = index.search(queries.selectExpr("*", "id + id % 5 AS last_skipped"))
 
     _, matrix = python_tfidf(texts, 300)
     scores = (matrix @ matrix.T).round(9)
-    np.fill_diagonal(scores, 0)
+    for number in range(len(texts)):
+        scores[number, number : number + number % 5 + 1] = 0
     assert tuples(found, "id", "rank", "match_id", "score") == [
         (number, rank, match, pytest.approx(scores[number, match], abs=2e-9))
         for number, k in wanted
@@ -109,9 +114,22 @@ def test_cosine_search_equals_all_pairs(spark, make, tile_rows):
     ]
 
 
+def test_a_small_batch_reads_only_its_own_buckets_of_a_stored_index(spark, tmp_path):
+    table = text_table(spark, made_up_texts())
+    vectors = checkpoint(vectorize(table, fit_vocabulary(table, stop_words(spark), max_terms=300)))
+    built = CosineIndex.build(vectors, 3, tile_rows=100)
+    built.write(str(tmp_path))
+    queries = checkpoint(vectors.where("size(term_ids) = 2").limit(2).selectExpr("*", "3 AS k", "id AS last_skipped"))
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        found = CosineIndex.read(spark, str(tmp_path)).search(queries)
+        pushed_to_the_scan = re.findall(r"EqualTo\(bucket,(\d+)\)", plan_of(found))
+    assert 0 < len(pushed_to_the_scan) < built.posting_counts.count() / 3
+    assert tuples(found) == tuples(built.search(queries)) != []
+
+
 @pytest.mark.parametrize("texts", [[], ["the", None], ["same text"] * 3])
 def test_texts_without_a_vocabulary_have_no_matches(spark, texts):
     table = text_table(spark, texts)
     vectors = vectorize(table, fit_vocabulary(table, stop_words(spark)))
     assert tuples(vectors) == [(number, [], []) for number in range(len(texts))]
-    assert CosineIndex(vectors, 2).search(vectors.selectExpr("id", "2 AS k")).count() == 0
+    assert CosineIndex.build(vectors, 2).search(vectors.selectExpr("*", "2 AS k", "id AS last_skipped")).count() == 0
