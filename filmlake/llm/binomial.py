@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmlake.llm.corpus import let
+from filmlake.functions.binding import let
 
 _BISECTIONS = 45
 _LARGEST_FACTORIAL = 20

@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm.batches import flat_list, interleave, join_lists, list_array, slices, split_words
-from filmlake.llm.corpus import document_id, document_text
+from filmlake.llm.corpus import document_id, document_text, most_frequent, stored
 from filmlake.llm.merges import Merges, byte_characters
 from filmlake.llm.tokenizing import read_tokenizer
 from filmlake.llm.transducer import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from filmlake.llm.word_splitting import SPECIAL_MARK, WordSplitter
-from filmlake.operators.bounded import fetch
 from filmlake.storage import create_file, scratch_path
 
 LEXICON_WORDS = 2**16
@@ -104,16 +103,10 @@ def write_lexicon(docs: DataFrame, tokenizer_file: str, path: str, lexicon_words
             summed = table.group_by("word", use_threads=False).aggregate([("count", "sum")])
             yield from summed.rename_columns(["word", "count"]).to_batches()
 
-    frequent = (
-        _valid_texts(docs)
-        .mapInArrow(count, "word binary, count bigint")
-        .where(F.length("word") <= MAX_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-    )
-    words = fetch(frequent.limit(lexicon_words), lexicon_words)["word"].combine_chunks()
+    counted = _valid_texts(docs).mapInArrow(count, "word binary, count bigint")
+    counts = counted.where(F.length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
+    words = most_frequent(stored(counts.where("count > 1"), "word-counts"), "word", lexicon_words)["word"]
+    words = words.combine_chunks()
     entries = dict(zip(words.to_pylist(), Merges(config["model"]).apply(words).to_pylist()))
     special = {SPECIAL_MARK + token["content"].encode(): [token["id"]] for token in config["added_tokens"]}
     create_file(docs.sparkSession, path, compile_lexicon(entries | special))

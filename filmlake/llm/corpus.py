@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import broadcast_if_few
+from filmlake.operators.bounded import broadcast_if_few, fetch
 from filmlake.operators.ranking import top_k
 from filmlake.session import session_setting
 from filmlake.storage import materialize
@@ -17,6 +18,7 @@ ROW_KEY = ("doc_id", "row_hash")
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_TASK_SHARE = 32
+_CANDIDATES_PER_PLACE = 64
 
 
 def document_id() -> Column:
@@ -33,11 +35,6 @@ def row_key(content: Sequence[str] = ("text",)) -> list[Column]:
     return [document_id(), F.xxhash64(*content).alias("row_hash")]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even where ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def split_at_spaces(text: Column) -> Column:
     """The non-empty runs between spaces. Splitting at one plain character needs no regular expression."""
     return F.array_remove(F.split(text, " "), "")
@@ -63,6 +60,15 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def most_frequent(counts: DataFrame, column: str, places: int) -> pa.Table:
+    """Up to ``places`` rows of a stored table with the highest ``count``, ties in the order of ``column``.
+
+    Values with a minute share of all counts do not compete, which bounds the sort however many there are.
+    """
+    least = total(counts, "count") // (_CANDIDATES_PER_PLACE * max(1, places))
+    return fetch(counts.where(F.col("count") >= least).orderBy(F.desc("count"), column).limit(places), places)
+
+
 def part_count(rows: DataFrame, size: Column | str, part_size: int) -> int:
     """Into how many parts of at most ``part_size`` to cut ``rows``; into smaller ones while cores would idle."""
     parts = total(rows, size) / part_size

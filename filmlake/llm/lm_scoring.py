@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.batches import binary_array, list_array, offsets_of, slices, split_words, sums, unpack
-from filmlake.llm.corpus import document_id, document_text, hash_bucket, stored
+from filmlake.llm.corpus import document_id, document_text, hash_bucket, most_frequent, stored
 from filmlake.llm.log_bilinear import END, RARE, LogBilinear
 from filmlake.operators.bounded import fetch
 from filmlake.operators.joins import lookup
@@ -35,7 +35,6 @@ _END_TOKEN = ""
 _FIRST_WORD = max(RARE, END) + 1
 _SYMBOL = np.dtype("<u2")
 _MAX_HEAD_WORD_BYTES = 64
-_HEAD_CANDIDATES_PER_WORD = 64
 _MAX_LANES = 2**14
 _ROWS_PER_BLOCK = 128
 _SLICE_BYTES = 2**23
@@ -107,10 +106,8 @@ class _Vocabulary:
     def of(cls, counts: DataFrame, shape: ModelShape) -> _Vocabulary:
         ends = F.sum(F.when(F.col("token") == _END_TOKEN, F.col("count")))
         tokens, distinct, ends = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
-        # Only so many words can each have this share of the tokens, which bounds the sort.
-        least = tokens // (_HEAD_CANDIDATES_PER_WORD * shape.head_words)
-        candidates = counts.where(F.octet_length("token").between(1, _MAX_HEAD_WORD_BYTES) & (F.col("count") >= least))
-        head = fetch(candidates.orderBy(F.desc("count"), "token").limit(shape.head_words), shape.head_words)
+        short = counts.where(F.octet_length("token").between(1, _MAX_HEAD_WORD_BYTES))
+        head = most_frequent(short, "token", shape.head_words)
         predicted = min(shape.words, head.num_rows, np.iinfo(_SYMBOL).max - _FIRST_WORD)
         return cls(tokens, distinct, ends, head["token"].combine_chunks(), head["count"].to_numpy(), predicted)
 

@@ -17,6 +17,7 @@ Within a block of the corpus, equal passages are sent once. Hash collisions only
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -35,6 +36,7 @@ BLOCK_BYTES = 6 * 2**20
 MATCH_SCHEMA = "passage_id bigint, match_start bigint, match_stop bigint"
 
 _SLICE_BYTES = 2**17
+_MOST_GROUPS_PER_TASK = 64
 _PAGE_WINDOWS = 20
 _COMMON_ANCHORS_PER_SHARD = 32
 _UNSHARED, _BY_WINDOW = -1, -2
@@ -114,9 +116,11 @@ def covered_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda length, span: length + span["stop"] - span["start"])
 
 
-def one_task_each(rows: DataFrame, column: str, groups: int) -> GroupedData:
-    """Group by a column that counts from 0, giving every group a partition of its own."""
-    return rows.repartitionById(groups, F.col(column)).groupBy(column)
+def group_evenly(rows: DataFrame, column: str, groups: int) -> GroupedData:
+    """Group by a column that counts from 0. Groups are dealt round the tasks, which a hash would do unevenly."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, configured), math.ceil(groups / _MOST_GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, F.col(column)).groupBy(column)
 
 
 def matches_table(passage_ids: np.ndarray, offsets: np.ndarray, repeats_at: np.ndarray, window: int) -> pa.Table:
@@ -149,15 +153,15 @@ def _occurrences(docs: DataFrame, windows: Windows, block_bytes: int) -> DataFra
     count = part_count(texts, F.octet_length("text"), block_bytes)
     pieces = texts.select(*ROW_KEY, F.inline(windows.units.pieces(F.col("text"), windows.length)))
     # Both passes over the blocks read the files of this one shuffle.
-    blocks = one_task_each(pieces.withColumn("block", hash_bucket(count, *ROW_KEY, "start")), "block", count)
+    blocks = group_evenly(pieces.withColumn("block", hash_bucket(count, *ROW_KEY, "start")), "block", count)
 
     sightings = blocks.applyInArrow(
         lambda block: _sight_anchors(block, windows, count), "bucket int, sender int, sightings binary"
     )
-    homes = one_task_each(sightings, "bucket", count).applyInArrow(
+    homes = group_evenly(sightings, "bucket", count).applyInArrow(
         lambda bucket: _assign_homes(bucket, windows), "receiver int, homes binary"
     )
-    return blocks.cogroup(one_task_each(homes, "receiver", count)).applyInArrow(
+    return blocks.cogroup(group_evenly(homes, "receiver", count)).applyInArrow(
         lambda block, its_homes: _cut_passages(block, its_homes, windows), _OCCURRENCE_SCHEMA
     )
 

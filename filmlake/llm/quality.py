@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.functions.binding import let
 from filmlake.llm.binomial import upper_bound
-from filmlake.llm.corpus import document_id, document_text, let, row_key, stored, window_starts, without, words_of
+from filmlake.llm.corpus import document_id, document_text, row_key, stored, window_starts, without, words_of
 from filmlake.operators.joins import lookup_in_small
 
 MIN_WORDS = 20

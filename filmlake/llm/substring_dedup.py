@@ -21,15 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.functions.binding import let
 from filmlake.llm.batches import flat_bytes, flat_list, list_array, offsets_of, ranges, slices, split_words
-from filmlake.llm.corpus import document_text, let, window_starts, words_of
+from filmlake.llm.corpus import document_text, window_starts, words_of
 from filmlake.llm.hashing import PrefixHashes, mix
 from filmlake.llm.passages import (
     BLOCK_BYTES,
     MATCH_SCHEMA,
     Windows,
+    group_evenly,
     matches_table,
-    one_task_each,
     with_repeated_spans,
 )
 from filmlake.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
@@ -67,7 +68,7 @@ def remove_repeated_words(
         streamed = _stream_past_broadcast(passages.where(is_broadcast), chosen, min_words)
         if len(chosen) == shards:
             return streamed
-        others = one_task_each(passages.where(~is_broadcast), "shard", shards)
+        others = group_evenly(passages.where(~is_broadcast), "shard", shards)
         return streamed.union(others.applyInArrow(lambda rows: _stream(rows, _index(rows), min_words), MATCH_SCHEMA))
 
     found = with_repeated_spans(docs, Windows(Words, min_words, shard_words), search, block_bytes)
@@ -117,7 +118,7 @@ def _stream_past_broadcast(passages: DataFrame, shards: list[int], min_words: in
         return pa.table({"shard": rows["shard"][:1], "automaton": [pickle.dumps(vars(_index(rows)))]})
 
     place = F.array_position(F.lit(shards).cast("array<int>"), F.col("shard")).cast("int") - 1
-    references = one_task_each(passages.withColumn("place", place), "place", max(1, len(shards)))
+    references = group_evenly(passages.withColumn("place", place), "place", max(1, len(shards)))
     built = fetch(references.applyInArrow(build, "shard int, automaton binary"), len(shards)).to_pylist()
     automata = passages.sparkSession.sparkContext.broadcast({row["shard"]: row["automaton"] for row in built})
 

@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.functions.binding import let
 from filmlake.llm.batches import binary_array, flat_bytes, offsets_of, owners, ranges, runs
-from filmlake.llm.corpus import document_text, let, window_starts
+from filmlake.llm.corpus import document_text, window_starts
 from filmlake.llm.hashing import PrefixHashes, sliding_minima
 from filmlake.llm.passages import (
     BLOCK_BYTES,
     MATCH_SCHEMA,
     Windows,
+    group_evenly,
     matches_table,
-    one_task_each,
     with_repeated_spans,
 )
 from filmlake.llm.suffix_array import Suffixes
@@ -45,7 +46,7 @@ def remove_repeated_bytes(
     windows = Windows(Bytes, min_bytes, shard_bytes)
 
     def search(passages: DataFrame, shards: int) -> DataFrame:
-        return one_task_each(passages, "shard", shards).applyInArrow(lambda rows: _search(rows, windows), MATCH_SCHEMA)
+        return group_evenly(passages, "shard", shards).applyInArrow(lambda rows: _search(rows, windows), MATCH_SCHEMA)
 
     kept = let(document_text().cast("binary"), lambda data: _outside(data, F.col("spans")))
     return with_repeated_spans(docs, windows, search, block_bytes).withColumn("kept", kept.cast("binary"))

@@ -75,7 +75,9 @@ def _shards(fingerprints: DataFrame, radius: int, layout: Layout) -> DataFrame:
     """Each fingerprint with every ``(tree, leaf)`` that it falls into."""
     count = fingerprints.count()
     trees, rows_per_tree = _forest(count, radius, layout)
-    drawn = fingerprints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(layout.sample_rows)
+    lot = F.xxhash64("fingerprint") / 2.0**64 + 0.5
+    candidates = fingerprints.select("fingerprint").where(lot * count <= 2 * layout.sample_rows)
+    drawn = candidates.orderBy(lot).limit(layout.sample_rows)
     sample = np.sort(fetch(drawn, layout.sample_rows)["fingerprint"].to_numpy()).view(np.uint64)
     top = _grow(sample, radius, max(_CANDIDATES, len(sample) * layout.shard_rows / max(1, rows_per_tree)))
 
