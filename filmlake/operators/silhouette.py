@@ -74,14 +74,15 @@ def euclidean_silhouette(points: DataFrame, probes: int = PROBES) -> Estimate:
     and Thorup, 2007), so the standard error is at most ``1 / sqrt(probes)``, under 0.003, whatever the
     data. It falls to 0 as the sample comes to hold every point.
     """
-    spark = points.sparkSession
+    spark, count = points.sparkSession, points.count()
     priority = F.col("weight") / ((F.shiftrightunsigned(F.xxhash64("id"), 11) + 1) / 2.0**53)
-    ranked = points.select("vector", "weight", "cluster_id", priority.alias("priority")).orderBy(F.desc("priority"))
-    drawn = fetch(ranked.limit(probes + 1), probes + 1)
+    # Four times as many points as are needed have this priority, so the others need not be sorted.
+    ranked = points.withColumn("priority", priority).where(F.col("priority") * 4 * probes >= count)
+    drawn = fetch(ranked.orderBy(F.desc("priority")).limit(probes + 1), probes + 1)
     threshold, drawn = drawn["priority"][probes].as_py() if drawn.num_rows > probes else 0, drawn[:probes]
 
     shared = spark.sparkContext.broadcast((to_matrix(drawn["vector"]), drawn["cluster_id"].to_numpy()))
-    tasks = task_count(spark, points.count(), _FEWEST_TASK_ROWS, _MOST_TASK_ROWS)
+    tasks = task_count(spark, count, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS)
     is_own, mean = F.col("is_own"), F.col("total") / F.col("size")
     own_total, own_size = (F.max(F.when(is_own, F.col(name))) for name in ("total", "size"))
     scores = (
