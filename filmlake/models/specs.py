@@ -54,8 +54,8 @@ _FOREST = {"numTrees": 100, "featureSubsetStrategy": "3", **_SHALLOW}
 _SHALLOW_BOOSTING = {"maxIter": 100, "stepSize": 0.1, **_SHALLOW}
 _SINGLE_TREE = {"maxDepth": 4, "minInstancesPerNode": 2, "maxBins": 1024}
 _DEEP_BOOSTING = {
-    "maxIter": 300,
-    "stepSize": 0.05,
+    "trees": 300,
+    "learning_rate": 0.05,
     "maxDepth": 8,
     "minInstancesPerNode": 2,
     "subsamplingRate": 0.8,

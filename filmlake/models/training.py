@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from filmlake.films.features import CATEGORY_FALLBACKS, require_films, with_feat
 from filmlake.functions.numbers import finite, or_zero
 from filmlake.models.knn import NeighbourVote
 from filmlake.models.specs import SUCCESS, TASKS, ModelSpec, Task
+from filmlake.operators.boosting import booster, booster_input, with_decoys
 from filmlake.operators.bounded import fetch, lay_out_for_fitting, small_table
 from filmlake.operators.encoding import CategoryCodes
 from filmlake.operators.holdout import TEST, TRAIN, with_balanced_weights, with_split
@@ -35,7 +36,7 @@ NAMELESS_GENRE = "unknown"
 # Trees split alike on raw and on standardised values; raw ones keep their thresholds readable.
 _TREES = {
     "regression_tree": DecisionTreeRegressor,
-    "boosted_regression": GBTRegressor,
+    "boosted_regression": booster,
     "tree": DecisionTreeClassifier,
     "forest": RandomForestClassifier,
     "boosting": GBTClassifier,
@@ -115,7 +116,8 @@ class FittedModel:
         if isinstance(self.predictor, NeighbourVote):
             scored = self.predictor.transform(inputs, key)
         else:
-            scored = self.predictor.transform(inputs.withColumn("features", array_to_vector("vector")))
+            vector = booster_input("vector") if self.spec.algorithm == "boosted_regression" else "vector"
+            scored = self.predictor.transform(inputs.withColumn("features", array_to_vector(vector)))
         has_probability = "probability" in scored.columns
         probability = vector_to_array("probability")[1] if has_probability else F.lit(None).cast("double")
         outputs = {"prediction": F.col("prediction"), "probability": probability}
@@ -151,8 +153,11 @@ def _fit_predictor(spec: ModelSpec, training: DataFrame) -> PipelineModel | Neig
         return NeighbourVote(training.toDF("id", "vector", "value"), **spec.settings)
 
     count = training.count()
+    if spec.algorithm == "boosted_regression":
+        training = with_decoys(training, "row_id", spec.settings["maxDepth"])
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES if spec.task is SUCCESS else {})
-    training = training.select("row_id", array_to_vector("vector").alias("features"), label)
+    others = [name for name in training.columns if name not in ("vector", "label")]
+    training = training.select(*others, array_to_vector("vector").alias("features"), label)
     # Spark averages the loss over the examples, so an L2 penalty with C = 1 is 1 / count here.
     penalty = {"regParam": 1 / count, "standardization": False}
     if spec.algorithm == "logistic":

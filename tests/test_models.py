@@ -12,6 +12,7 @@ from filmlake.models.library import ModelLibrary, list_models
 from filmlake.models.specs import COMPARED_MODELS, REVENUE, SPECS, SUCCESS
 from filmlake.models.store import ModelStore
 from filmlake.models.training import FittedModel
+from filmlake.operators.boosting import booster_input
 from filmlake.operators.bounded import small_table
 from filmlake.operators.holdout import with_split
 from filmlake.operators.metrics import CONFUSION_COUNTS, classification_metrics, regression_metrics
@@ -89,13 +90,24 @@ def test_logistic_regression_minimises_the_loss_with_unit_penalty(library):
     assert np.abs(gradient).max() < 0.02
 
 
-def test_the_booster_has_300_successive_trees(library):
+def test_the_booster_has_300_successive_trees_after_the_mean(library):
     (booster,) = library.get("revenue_boosting").predictor.stages
-    assert booster.treeWeights == [1.0] + [0.05] * 299 and booster.getMaxDepth() == 8
+    assert booster.treeWeights == [1.0] + [0.05 / 2] * 300 and booster.getMaxDepth() == 8
     training = library.examples(REVENUE).split(SPECS["revenue_boosting"], "train")
-    features = array_to_vector(F.array(*REVENUE.features)).alias("features")
-    losses = booster.evaluateEachIteration(training.select(features, "label"), "squared")
-    assert losses[0] > losses[30] > losses[100] > losses[299]
+    features = array_to_vector(booster_input(F.array(*REVENUE.features))).alias("features")
+    losses = booster.evaluateEachIteration(training.select(features, "label", F.lit(1.0).alias("weight")), "squared")
+    assert losses[0] == pytest.approx(training.agg(F.var_pop("label")).first()[0], rel=0.01)
+    assert (np.diff(losses) < 0).mean() > 0.95
+
+
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(library):
+    exact = {"subsamplingRate": 1.0, "maxDepth": 4, "maxBins": 1024, "minInstancesPerNode": 1}
+    one_tree = library.fit_spec(SPECS["revenue_boosting"].tuned(trees=1, **exact))
+    whole_tree = library.fit_spec(SPECS["revenue_tree"].tuned(minInstancesPerNode=1))
+    training = library.examples(REVENUE).split(one_tree.spec, "train")
+    shrunk, full = (model.predict(training).toPandas().sort_values("row_id") for model in (one_tree, whole_tree))
+    mean = full.label.mean()
+    np.testing.assert_allclose(shrunk.prediction, mean + 0.05 * (full.prediction - mean), rtol=1e-4)
 
 
 def test_a_seeded_fit_does_not_depend_on_partitioning(spark, small_dir, library, many_partitions):
@@ -131,7 +143,7 @@ def test_walking_the_node_table_gives_the_models_predictions(library, name):
 
 
 @pytest.mark.parametrize(
-    "spec", [SPECS["revenue_boosting"].tuned(maxIter=5), SPECS["logistic"], SPECS["knn"]], ids=lambda spec: spec.name
+    "spec", [SPECS["revenue_boosting"].tuned(trees=15), SPECS["logistic"], SPECS["knn"]], ids=lambda spec: spec.name
 )
 def test_a_stored_model_scores_exactly_like_the_fitted_one(spark, library, tmp_path, spec):
     store, films = ModelStore(spark, str(tmp_path)), library.catalogue.facts
