@@ -44,6 +44,8 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSEEN}
 
 
@@ -94,7 +96,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw:
-            self._texts.append(html.unescape(raw))
+            self._texts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self._link_chars += self._in_link * len(self._texts[-1])
 
     def open(self, tag: str, attributes: str) -> None:

@@ -68,6 +68,7 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
         ("<form><div class='menu-open'><main><p>Wrapped</p></main></div></form>", "Wrapped"),
         ("<div class=x>one</div><div class=x>two</div><div class=cookie-notice>We use cookies</div>", "one two"),
         ("<blockquote>" * 5000 + "deep", "deep"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<p>open <a href='", "open"),
     ],
     ids=lambda value: value[:20],
