@@ -42,9 +42,11 @@ class Merges:
         symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
         merged = np.full(len(symbols), -1, np.int32)
         self._merge_short(symbols, offsets[:-1], lengths, merged)
-        for word in np.flatnonzero(lengths > _SHORT_WORD):
+        long_words = np.flatnonzero(lengths > _SHORT_WORD)
+        rank_of = dict(zip(self._pairs.tolist(), self._ranks.tolist())) if len(long_words) else {}
+        for word in long_words:
             place = slice(offsets[word], offsets[word + 1])
-            merged[place] = self._merge_long(symbols[place])
+            merged[place] = self._merge_long(symbols[place], rank_of)
         return list_array(merged[merged >= 0], offsets_of(merged >= 0)[offsets])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -76,23 +78,23 @@ class Merges:
                 row = np.flatnonzero((column >= 0) & (column < width - 2))
                 ranks[row, column[row]] = self._rank(rows[row, column[row]], rows[row, column[row] + 1])
 
-    def _merge_long(self, word: np.ndarray) -> list[int]:
+    def _merge_long(self, word: np.ndarray, rank_of: dict[int, int]) -> list[int]:
         """Merge one word of any length with a heap; a symbol merged into its left neighbour becomes -1."""
         symbols, size = word.tolist(), len(word)
         ranks = [*self._rank(word[:-1], word[1:]).tolist(), _NO_MERGE]
         before, after = list(range(-1, size)), list(range(1, size + 1))
-        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE)
+        queue = sorted(rank * size + at for at, rank in enumerate(ranks) if rank != _NO_MERGE)
         while queue:
-            rank, at = heapq.heappop(queue)
+            rank, at = divmod(heapq.heappop(queue), size)
             if rank != ranks[at]:
                 continue
             gone = after[at]
-            symbols[at], symbols[gone] = int(self._results[rank]), -1
+            symbols[at], symbols[gone] = self._results.item(rank), -1
             ranks[at] = ranks[gone] = _NO_MERGE
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = int(self._rank(symbols[left], symbols[after[left]]))
+                    ranks[left] = rank_of.get(symbols[left] << 32 | symbols[after[left]], _NO_MERGE)
                     if ranks[left] != _NO_MERGE:
-                        heapq.heappush(queue, (ranks[left], left))
+                        heapq.heappush(queue, ranks[left] * size + left)
         return symbols
