@@ -7,12 +7,16 @@ Many short sequences are held as one flat array with ``offsets``: sequence ``i``
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Counted for every row on top of its text, so that a slice of empty texts is bounded too.
+_ROW_BYTES = 64
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -50,11 +54,21 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The batches, cut between rows so that each holds about ``size`` bytes of ``column``; none is empty."""
+    """The rows in batches of about ``size`` bytes of ``column``, however they were batched before; none is empty."""
+    for _, numbered in groupby(_numbered_parts(batches, column, size), itemgetter(0)):
+        parts = [part for _, part in numbered]
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+    # Workers outlive their tasks, and Arrow would keep what it has freed from the executor's next stage.
+    pa.default_memory_pool().release_unused()
+
+
+def _numbered_parts(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    before = 0
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, stop in pairwise([*runs(before // size)[0], batch.num_rows]):
-            yield batch.slice(start, stop - start)
+        offsets = before + offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+        numbers, before = offsets[:-1] // size, offsets[-1]
+        for start, count in zip(*runs(numbers)):
+            yield numbers[start], batch.slice(start, count)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
