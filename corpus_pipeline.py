@@ -20,6 +20,8 @@ from filmlake.llm.suffix_dedup import strip_repeats
 from filmlake.session import build_session
 from filmlake.storage import child_names, path_exists, scratch_path
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, with cutoffs calibrated on the folder's labels."""
@@ -28,6 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,9 +46,15 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
+    _limit_batches(spark)
     return encode_and_decode(docs)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Executors live through all stages, and keep outside their heap much of what their largest batch took."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", remove_near_duplicates),
