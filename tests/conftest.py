@@ -2,12 +2,14 @@
 
 import contextlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from filmlake.models.library import ModelLibrary
 from filmlake.session import build_session
+from tests.made_up import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -64,13 +66,42 @@ def each_dir(request, data_root):
 
 
 @pytest.fixture(scope="session")
-def model_dir(spark, small_dir, tmp_path_factory):
-    """A store with every model fitted to the small tables, at its default settings."""
-    folder = str(tmp_path_factory.mktemp("models"))
-    assert ModelLibrary.open(spark, small_dir, folder).train() == {}
+def made_up_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("made_up"))
+    write_data_folder(spark, folder)
     return folder
 
 
+@pytest.fixture(scope="session", autouse=True)
+def training(request, tmp_path_factory):
+    """Fill the stores that the chosen tests need while earlier tests run: boosting takes minutes but few cores."""
+
+    def train(spark, data_dir, folder):
+        assert ModelLibrary.open(spark, data_dir, folder).train() == {}
+        return folder
+
+    def start(store, data):
+        spark = request.getfixturevalue("spark").newSession()
+        return pool.submit(train, spark, request.getfixturevalue(data), str(tmp_path_factory.mktemp(store)))
+
+    needed = {name for test in request.session.items for name in test.fixturenames}
+    stores = {"model_dir": "small_dir", "made_up_model_dir": "made_up_dir"}
+    with ThreadPoolExecutor() as pool:
+        yield {store: start(store, data) for store, data in stores.items() if store in needed}
+
+
+@pytest.fixture(scope="session")
+def model_dir(training):
+    """A store with every model fitted to the small tables, at its default settings."""
+    return training["model_dir"].result()
+
+
+@pytest.fixture(scope="session")
+def made_up_model_dir(training):
+    """The same for the made-up tables."""
+    return training["made_up_model_dir"].result()
+
+
 @pytest.fixture(scope="session")
 def library(spark, small_dir, model_dir):
     return ModelLibrary.open(spark, small_dir, model_dir)

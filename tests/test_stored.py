@@ -78,6 +78,15 @@ def test_the_other_models_serve_when_one_cannot_be_loaded_or_fitted(spark, model
     assert info == {"available_classification_models": [], "available_revenue_models": ["tree"]}
 
 
+def test_the_default_store_is_reused_until_the_catalogue_changes(spark, library, tmp_path):
+    def store_after(rows):
+        if rows:
+            library.catalogue.records.limit(rows).write.mode("append").parquet(table_path(str(tmp_path), FILM_TABLE))
+        return ModelLibrary.stored(spark, str(tmp_path)).store.root
+
+    assert store_after(5) == store_after(0) != store_after(1)
+
+
 def test_recommendations_from_the_store_equal_fresh_ones(spark, small_dir, run, tmp_path):
     fresh = ModelLibrary.open(spark, small_dir)
     bodies = read_table(spark, small_dir, "request_bodies").where("route = 'recommendations'")
