@@ -252,6 +252,8 @@ def _cut_passages(block: pa.Table, packed_homes: pa.Table, windows: Windows) ->
             new_texts.append(None if text in seen else text)
             firsts.append(seen.setdefault(text, (first_id + len(seen), document)))
         passage_id, first_doc = np.array(firsts, np.int64).reshape(-1, 2).T
+        copied = doc_id > first_doc
+        heads, length = _join_copies(piece, start, length, copied)
         columns = {
             "doc_id": doc_id,
             "row_hash": row_hash,
@@ -259,10 +261,10 @@ def _cut_passages(block: pa.Table, packed_homes: pa.Table, windows: Windows) ->
             "length": length,
             "home": home,
             "passage_id": passage_id,
-            "copied": doc_id > first_doc,
+            "copied": copied,
             "text": pa.array(new_texts, pa.binary()),
         }
-        tables.append(pa.table(columns))
+        tables.append(pa.table(columns).take(heads))
     return pa.concat_tables(tables)
 
 
@@ -281,6 +283,18 @@ def _passages(found: _AnchorRuns, home: np.ndarray, window: int) -> tuple[np.nda
     return piece[heads], start[heads], length[shared], home[heads]
 
 
+def _join_copies(
+    piece: np.ndarray, start: np.ndarray, length: np.ndarray, copied: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences to keep, and new lengths by which the first of overlapping copies stands for them all."""
+    stop = start + length
+    follows_copy = np.zeros(len(start), bool)
+    follows_copy[1:] = copied[1:] & copied[:-1] & (piece[1:] == piece[:-1]) & (start[1:] <= stop[:-1])
+    heads, joined = np.flatnonzero(~follows_copy), length.copy()
+    joined[heads] = np.maximum.reduceat(stop, heads) - start[heads]
+    return heads, joined
+
+
 def _home_of(keys: np.ndarray) -> np.ndarray:
     return (mix(keys) >> 33).astype(np.int32)
 
