@@ -198,7 +198,7 @@ def _train_round(model: LogBilinear, lanes: DataFrame, seed: int) -> LogBilinear
     blocks = math.ceil(len(model.weights) / _ROWS_PER_BLOCK)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy, tokens = replace(model, weights=model.weights.copy(), squares=model.squares.copy()), 0
+        copy, tokens = model.copy(), 0
         for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
             symbols, offsets = unpack(batch["symbols"], _SYMBOL)
             copy.learn(symbols, offsets, np.random.default_rng([seed, batch["lane"][0].as_py(), tokens]))

@@ -6,7 +6,7 @@ frequency, plus a bias, plus the product of its own vector with the prediction.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -42,6 +42,11 @@ class LogBilinear:
         weights[: len(counts), :-1] = np.random.default_rng(seed).normal(0, 0.1, (len(counts), width - 1))
         return cls(counts / counts.sum(), sizes, weights, np.ones(len(weights), np.float32))
 
+    def copy(self) -> LogBilinear:
+        """A model that learns apart from this one."""
+        # An unpickled array has a dtype object of its own, with which np.add.at is twenty times slower.
+        return replace(self, weights=self.weights.view(np.float32).copy(), squares=self.squares.view(np.float32).copy())
+
     def learn(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad, in place and in random order, over every symbol of the texts between ``offsets``."""
         examples = self._examples(symbols, offsets)[:, random.permutation(len(symbols))]
