@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ TILE_ROWS = 2**15
 
 _FEWEST_TASK_ROWS = 500
 _TILES_PER_TASK = 4
-_MOST_NAMED_BUCKETS = 1000
+_MOST_BUCKET_RANGES = 32
 
 
 def apply_in_slices(
@@ -53,7 +54,7 @@ def apply_in_tiles(
     Both sides of a large bucket are cut into slices of about ``tile_rows`` rows, or ``visitor_rows``,
     and a tile is one slice of each. The kernel returns what it found, never the pairs that it looked
     at. An index that knows its ``(bucket, count)`` passes them, so its residents are read only once,
-    and only in the buckets that are visited if those are few.
+    and stored ones only around the buckets that are visited.
     """
     known = residents.selectExpr("bucket", "1L") if resident_counts is None else resident_counts
     sides = visitors.selectExpr("bucket", "0L AS r", "1L AS v").union(known.selectExpr("*", "0L"))
@@ -80,7 +81,7 @@ def apply_in_tiles(
     def search(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         return kernel(visiting, resident) if visiting.num_rows and resident.num_rows else pa.table({})
 
-    visited = residents if resident_counts is None else grid.narrow(residents)
+    visited = grid.narrow(residents) if resident_counts is not None and residents.inputFiles() else residents
     tiles = tiled(visitors, "visitor", "resident").cogroup(tiled(visited, "resident", "visitor"))
     return tiles.applyInArrow(search, schema)
 
@@ -107,12 +108,16 @@ class _Grid:
         return lookup(rows, slices, on=["bucket"], spread_by=["id"], how="inner")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Name few buckets in a filter, which unlike a join lets a Parquet scan skip the others."""
-        if not self._is_whole or self._listed.num_rows > _MOST_NAMED_BUCKETS:
+        """Filter by a few ranges that hold the buckets, which unlike a join lets a Parquet scan skip the others."""
+        buckets = np.sort(self._listed["bucket"].to_numpy())
+        if not self._is_whole or not len(buckets):
             return rows
-        # Parquet would be given a long IN list only as the range from its least to its greatest value.
-        tests = [f"bucket = {bucket}" for bucket in self._listed["bucket"].to_pylist()]
-        return rows.where(" OR ".join(tests) or "false")
+        widest_gaps = np.sort(np.argsort(-np.diff(buckets))[: _MOST_BUCKET_RANGES - 1])
+        tests = [
+            f"bucket = {run[0]}" if len(run) == 1 else f"bucket >= {run[0]} AND bucket <= {run[-1]}"
+            for run in np.split(buckets, widest_gaps + 1)
+        ]
+        return rows.where(" OR ".join(tests))
 
 
 def _slices(rows: str, slice_rows: int) -> Column:
