@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from filmlake.llm.batches import binary_array, flat_bytes, join_lists
+from filmlake.llm.batches import binary_array, flat_bytes, join_lists, list_array, offsets_of
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 CACHE_BYTES = 48 * 2**20
@@ -54,12 +55,16 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._cache_bytes = cache_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self._cuts_words:
+            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], self._ids.type)
         data, offsets = flat_bytes(texts)
-        is_border = _word_borders(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_border = _word_borders(data)
         # The last byte of a text was judged by the first of the next.
         is_border[offsets[1:] - 1] = False
         is_border[offsets] = True
@@ -71,25 +76,41 @@ class CachedTokenizer:
             self._forget()
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        parts = [self._ids]
-        for unseen in batched(numbered.dictionary[known:].cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays(parts)
+        self._ids = pa.concat_arrays([self._ids, self._encode_unseen(numbered.dictionary[known:])])
+        self._words = numbered.dictionary
         return self._ids.take(numbered.indices[known:])
 
+    def _encode_unseen(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Words go to the library as one pre-split text; the bytes of the tokens show where each word ends."""
+        parts = [np.empty(0, np.int32)]
+        for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(parts)
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, how many bytes of text a byte-level token stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 def _splits_at_words(config: dict) -> bool:
-    """Whether a tokenizer is byte-level with the usual pattern, and no added token reaches across a border."""
-    splitter = config["pre_tokenizer"] or {}
+    """Whether a tokenizer is plain byte-level BPE with the usual pattern, and no added token reaches across a border."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
         config["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"][0] != "<" or set(token["content"]) & {" ", *_MARKS}
             for token in config["added_tokens"]
