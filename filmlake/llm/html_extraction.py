@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with a wrapper learned for each host (see ``wrappers``).
 
-All pages of a host shape its wrapper, which records for every text whether it is fixed and how much
+All articles of a host shape its wrapper, which records for every text whether it is fixed and how much
 prose and link text fills it. The article is the container whose slots hold the most varying prose, so
 it is found on a page where it is short, and on sites whose markup names nothing.
 """
@@ -14,6 +14,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,7 @@ def extract_main_text(pages: DataFrame, fan_in: int = FAN_IN, broadcast_bytes: i
 def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """One ``(host, wrapper)`` row per host; ``wrappers.loads`` reads the latter.
 
+    Pages that carry the same article count once, or its text would pass for part of the site's template.
     Only the pages' patterns are shuffled, not their text. They are merged in a tree, about ``fan_in``
     at most to a group, in an order that hashes fix: a large host is spread over many tasks, and the
     result does not depend on the partitioning.
@@ -54,12 +56,19 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            patterns = [dumps(pattern_of(parse(page))) for page in batch["html"].to_pylist()]
-            yield batch.select(["host", "lane"]).append_column("wrapper", pa.array(patterns))
+            roots = map(parse, batch["html"].to_pylist())
+            contents, patterns = zip(*((_content_hash(root), dumps(pattern_of(root))) for root in roots))
+            yield pa.record_batch({"host": batch["host"], "content": contents, "wrapper": patterns})
 
     lanes = max(1, math.ceil(pages.count() / fan_in))
-    hosted = pages.select(_host(), hash_bucket(lanes, "page_id", "url").alias("lane"), _html())
-    merged = hosted.where("host is not null and html != ''").mapInArrow(sketch, "host string, lane int, wrapper string")
+    merged = (
+        pages.select(_host(), _html())
+        .where("host is not null and html != ''")
+        .mapInArrow(sketch, "host string, content binary, wrapper string")
+        .groupBy("host", "content")
+        .agg(F.min("wrapper").alias("wrapper"))
+        .select("host", hash_bucket(lanes, "content").alias("lane"), "wrapper")
+    )
     while lanes > 1:
         lanes = math.ceil(lanes / max(2, fan_in))
         merged = _merge_lanes(merged).withColumn("lane", F.col("lane") % lanes)
@@ -116,12 +125,22 @@ def _article_regions(root: Node, terms: dict[Node, Term]) -> list[Node]:
     def rank(region: Node) -> tuple:
         return score(best_container(region)), region.tag == "article", _text_length(region)
 
-    if declared := [node for node in root.outside_furniture() if node.tag in ("article", "main")]:
+    if declared := _declared_articles(root):
         return [max(declared, key=rank)]
     best = terms[best_container(root)]
     return [node for node in root.outside_furniture() if terms.get(node) is best]
 
 
+def _declared_articles(root: Node) -> list[Node]:
+    return [node for node in root.outside_furniture() if node.tag in ("article", "main")]
+
+
+def _content_hash(root: Node) -> bytes:
+    """A hash of what a page's own markup calls its article, or else of all that it does not call furniture."""
+    texts = (node.text for region in _declared_articles(root) or [root] for node in region.outside_furniture())
+    return xxhash.xxh64_digest("\n".join(texts).encode())
+
+
 def _headline(root: Node, regions: list[Node], terms: dict[Node, Term]) -> list[Node]:
     """The last varying ``h1`` before the article, if the article has none itself."""
     if any(node.tag == "h1" for region in regions for node in region.outside_furniture()):

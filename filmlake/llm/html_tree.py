@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     "breadcrumbs pagination masthead header footer contentinfo sidebar complementary related share social cookie "
     "cookies consent notice popup newsletter subscribe comment comments".split()
 )
+# Names such as "has-sidebar" and "tag-cookies" give an element's surroundings or topic, not what it is.
+_DESCRIBING_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
@@ -146,8 +148,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in _FURNITURE
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    # A name such as "has-sidebar" describes the layout around an element.
-    own_names = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-")))
+    own_names = " ".join(name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
     furniture = (
         tag in _FURNITURE
         or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(own_names)))

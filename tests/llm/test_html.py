@@ -67,6 +67,7 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
         ("<article>Short.</article><section id=comments><article>A longer comment.</article></section>", "Short."),
         ("<form><div class='menu-open'><main><p>Wrapped</p></main></div></form>", "Wrapped"),
         ("<div class=x>one</div><div class=x>two</div><div class=cookie-notice>We use cookies</div>", "one two"),
+        ("<article class='post tag-cookies category-social'><h2>Baking</h2>Flour</article>", "Baking Flour"),
         ("<blockquote>" * 5000 + "deep", "deep"),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<p>open <a href='", "open"),
@@ -90,6 +91,18 @@ def test_a_sites_wrapper_finds_articles_that_one_page_cannot(spark, many_partiti
     assert same_rows(found, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_many_copies_of_an_article_do_not_turn_its_text_into_the_sites_own(spark):
+    quoting = "<h1>Speech</h1><p>It began.</p><blockquote>A quoted line.</blockquote>"
+    articles = [(quoting, "Speech It began. A quoted line.")] * 20
+    articles += [(f"<h1>News {name}</h1><p>Story {name}.</p>", f"News {name} Story {name}.") for name in "abc"]
+    rows = [
+        (number, f"http://a.test/{number}", f"<div>offer {number}</div><article>{body}<h6>Print this</h6></article>")
+        for number, (body, _) in enumerate(articles)
+    ]
+    found = extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text")
+    assert same_rows(found, [(number, text) for number, (_, text) in enumerate(articles)])
+
+
 def test_wrappers_do_not_depend_on_partitioning_and_cover_all_pages(spark):
     rng = random.Random(2)
     rows = [(number, "http://a.test/", nameless_page(rng, 3)[0]) for number in range(40)]
