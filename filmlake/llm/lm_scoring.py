@@ -11,20 +11,21 @@ vocabulary and one unseen word. Only a bounded head of the counts is broadcast;
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm.batches import binary_array, list_array, offsets_of, slices, split_words, sums, unpack
 from filmlake.llm.corpus import document_id, document_text, hash_bucket, most_frequent, stored
 from filmlake.llm.log_bilinear import END, RARE, LogBilinear
-from filmlake.operators.bounded import fetch
+from filmlake.operators.bounded import fetch, small_table
 from filmlake.operators.joins import lookup
 
 SMOOTHING = 0.1
@@ -39,6 +40,7 @@ _MAX_LANES = 2**14
 _ROWS_PER_BLOCK = 128
 _SLICE_BYTES = 2**23
 _SYMBOL_SLICE_BYTES = 2**21
+_NETWORK_SCHEMA = "shape string, weights binary, squares binary"
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,45 @@ class ModelShape:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A model that is learned once, say from trusted texts, and then scores any others.
+
+    ``counts`` is the table of all training tokens, and stays distributed.
+    """
+
+    shape: ModelShape
+    counts: DataFrame
+    vocabulary: _Vocabulary
+    network: LogBilinear
+
+    @classmethod
+    def fit(cls, docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
+        """Learn from every row of ``docs``. Without any, the end and an unseen word are equally likely."""
+        return _learn(_texts(docs, held_out=F.lit(False)), shape)[0]
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``score_documents`` but for ``held_out``. A document's score depends on no other row."""
+        encoded = stored(_encode(_texts(docs, held_out=F.lit(True)), self.vocabulary), "token-symbols")
+        return _scores(self, encoded).drop("held_out")
+
+    def write(self, path: str) -> None:
+        """Write the model into a new folder."""
+        self.counts.write.parquet(f"{path}/counts", compression="zstd")
+        row = (json.dumps(asdict(self.shape)), self.network.weights.tobytes(), self.network.squares.tobytes())
+        small_table(self.counts.sparkSession, [row], _NETWORK_SCHEMA).write.parquet(f"{path}/network")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read what ``write`` wrote."""
+        settings, *arrays = spark.read.schema(_NETWORK_SCHEMA).parquet(f"{path}/network").first()
+        shape, counts = ModelShape(**json.loads(settings)), spark.read.parquet(f"{path}/counts")
+        vocabulary = _Vocabulary.of(counts, shape)
+        weights, squares = (np.frombuffer(array, np.float32) for array in arrays)
+        network = replace(_untrained(vocabulary, shape), weights=weights.reshape(-1, shape.width), squares=squares)
+        return cls(shape, counts, vocabulary, network)
+
+
 def score_documents(docs: DataFrame, shape: ModelShape = ModelShape()) -> DataFrame:
     """Per document ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -66,24 +107,7 @@ def score_documents(docs: DataFrame, shape: ModelShape = ModelShape()) -> DataFr
     Repeated rows are each counted and scored. Results do not depend on how the input is partitioned.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
-    texts = docs.select(document_id(), F.coalesce(fold == 0, F.lit(True)).alias("held_out"), document_text())
-    counts = stored(_count_tokens(texts.where("not held_out")), "token-counts")
-    vocabulary = _Vocabulary.of(counts, shape)
-    encoded = stored(_encode(texts, vocabulary), "token-symbols")
-    model = _train(encoded.where("not held_out"), vocabulary, shape)
-
-    scored = _score_symbols(encoded, model).join(_tail_counts(encoded, counts), "row", "left")
-    tail_logs = F.coalesce("tail_logs", F.lit(0.0))
-    among_rare = F.col("rare_logs") + tail_logs - F.col("n_rare") * math.log10(vocabulary.rare_mass)
-    return scored.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_head") + F.coalesce("n_tail", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("head_logs") + tail_logs - F.col("n_tokens") * math.log10(vocabulary.mass)).alias("base_score"),
-        (F.col("symbol_logs") + among_rare).alias("score"),
-    )
+    return _scores(*_learn(_texts(docs, F.coalesce(fold == 0, F.lit(True))), shape))
 
 
 def perplexity(score: Column | str = "score") -> Column:
@@ -146,6 +170,34 @@ class _Vocabulary:
         }
 
 
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    return docs.select(document_id(), held_out.alias("held_out"), document_text())
+
+
+def _learn(texts: DataFrame, shape: ModelShape) -> tuple[LanguageModel, DataFrame]:
+    """The model of the texts that are not held out, and all texts as its symbols."""
+    counts = stored(_count_tokens(texts.where("not held_out")), "token-counts")
+    vocabulary = _Vocabulary.of(counts, shape)
+    encoded = stored(_encode(texts, vocabulary), "token-symbols")
+    return LanguageModel(shape, counts, vocabulary, _train(encoded.where("not held_out"), vocabulary, shape)), encoded
+
+
+def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    vocabulary = model.vocabulary
+    scored = _score_symbols(encoded, model.network).join(_tail_counts(encoded, model.counts), "row", "left")
+    tail_logs = F.coalesce("tail_logs", F.lit(0.0))
+    among_rare = F.col("rare_logs") + tail_logs - F.col("n_rare") * math.log10(vocabulary.rare_mass)
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_head") + F.coalesce("n_tail", F.lit(0))).alias("n_known"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        (F.col("head_logs") + tail_logs - F.col("n_tokens") * math.log10(vocabulary.mass)).alias("base_score"),
+        (F.col("symbol_logs") + among_rare).alias("score"),
+    )
+
+
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -182,8 +234,12 @@ def _tail_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return counted.groupBy("row").agg(F.count("count").alias("n_tail"), summed.alias("tail_logs"))
 
 
+def _untrained(vocabulary: _Vocabulary, shape: ModelShape) -> LogBilinear:
+    return LogBilinear.untrained(vocabulary.symbol_counts(), shape.context_sizes, shape.width, shape.seed)
+
+
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, shape: ModelShape) -> LogBilinear:
-    model = LogBilinear.untrained(vocabulary.symbol_counts(), shape.context_sizes, shape.width, shape.seed)
+    model = _untrained(vocabulary, shape)
     lanes = min(_MAX_LANES, max(1, math.ceil(vocabulary.tokens / max(1, shape.rounds * shape.lane_tokens))))
     dealt = encoded.select("doc_id", "symbols", hash_bucket(lanes * shape.rounds, "doc_id").alias("lane"))
     for turn in range(shape.rounds):

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from filmlake.llm.lm_scoring import ModelShape, score_documents
+from filmlake.llm.lm_scoring import LanguageModel, ModelShape, score_documents
 from filmlake.llm.log_bilinear import END, LogBilinear
 from tests.llm.corpora import ascii_lower, documents, odd_rows, words
 
@@ -63,6 +63,24 @@ def test_the_model_learns_word_order_from_two_words_back(spark, many_partitions)
     assert scrambled.score.item() < scrambled.base_score.item()
 
 
+def test_a_stored_model_scores_new_documents_as_if_they_had_been_held_out(spark, tmp_path):
+    rows = odd_rows()
+    known, new = ([row for row in rows if is_held_out(row[0]) == side] for side in (False, True))
+    LanguageModel.fit(documents(spark, known), SMALL).write(str(tmp_path / "model"))
+    model = LanguageModel.read(spark, str(tmp_path / "model"))
+
+    together = score_documents(documents(spark, rows), SMALL).where("held_out").drop("held_out")
+    found, expected = (some.orderBy("doc_id", "n_tokens") for some in (model.score(documents(spark, new)), together))
+    assert [tuple(row) for row in found.collect()] == [pytest.approx(tuple(row)) for row in expected.collect()] != []
+    assert model.score(documents(spark, [])).count() == 0
+
+
+def test_a_model_of_no_documents_can_be_stored_and_used(spark, tmp_path):
+    LanguageModel.fit(documents(spark, []), SMALL).write(str(tmp_path / "model"))
+    scored = LanguageModel.read(spark, str(tmp_path / "model")).score(documents(spark, [(1, "two words")])).first()
+    assert scored.n_known == 0 and scored.score == pytest.approx(3 * math.log10(1 / 2))
+
+
 def test_probabilities_sum_to_one_in_every_context():
     random = np.random.default_rng(0)
     model = LogBilinear.untrained(np.arange(50.0, 0, -1), (20, 10), 8, seed=0)
