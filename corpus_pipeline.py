@@ -3,7 +3,7 @@
     spark-submit --py-files filmlake.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage reads what the one before it wrote. A run that is given the folder of an interrupted one
-goes on after the last stage that finished.
+goes on after the last stage that finished, provided that the input files are still the same.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ from filmlake.llm.quality import keep_good
 from filmlake.llm.queries import corpus_table, encode_and_decode
 from filmlake.llm.simhash import drop_near_duplicates
 from filmlake.llm.suffix_dedup import strip_repeats
-from filmlake.session import build_session
-from filmlake.storage import child_names, path_exists, scratch_path
+from filmlake.session import build_session, session_setting
+from filmlake.sources.tables import files_digest
+from filmlake.storage import child_names, create_marker, path_exists, scratch_path
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 
+_INPUT_MARKER = "_INPUT-"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, with cutoffs calibrated on the folder's labels."""
@@ -52,7 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def _limit_batches(spark: SparkSession) -> None:
     """Executors live through all stages, and keep outside their heap much of what their largest batch took."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -67,20 +72,33 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents, and return the last one's table.
 
-    Tables go to ``output_dir/<stage>/attempt-<n>``, by default in the shared checkpoint folder.
+    Tables go to ``output_dir/<stage>/attempt-<n>``, by default in the shared checkpoint folder. A folder
+    that was begun from other input files is refused.
     """
     output_dir = output_dir or scratch_path(spark, "corpus-pipeline")
     docs = corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        attempts = len(child_names(spark, f"{output_dir}/{name}"))
-        path = f"{output_dir}/{name}/attempt-{attempts}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            path = f"{output_dir}/{name}/attempt-{attempts + 1}"
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    _tie_to_input(spark, sf_dir, output_dir)
+    with session_setting(spark, ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING)):
+        for name, stage in STAGES:
+            attempts = len(child_names(spark, f"{output_dir}/{name}"))
+            path = f"{output_dir}/{name}/attempt-{attempts}"
+            if not path_exists(spark, f"{path}/_SUCCESS"):
+                path = f"{output_dir}/{name}/attempt-{attempts + 1}"
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 
+def _tie_to_input(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Mark the folder with a digest of the input files, so that its finished stages never stand in for other input."""
+    marker = f"{_INPUT_MARKER}{(files_digest(spark, sf_dir, INPUT_TABLES) or 0) % 2**64:016x}"
+    found = [name for name in child_names(spark, output_dir) if name.startswith(_INPUT_MARKER)]
+    if not found:
+        create_marker(spark, f"{output_dir}/{marker}")
+    elif found != [marker]:
+        raise ValueError(f"{output_dir} was begun from other input files than those in {sf_dir}; name a new folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
