@@ -51,6 +51,28 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(final)
 
 
-def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+def test_an_interrupted_run_goes_on_but_not_with_changed_input(spark, tmp_path, monkeypatch):
+    write_folder(spark, tmp_path, [(1, "one"), (2, "two")])
+    folders = str(tmp_path), str(tmp_path / "out")
+    stages = [
+        ("first", lambda _, docs, __: docs.where("doc_id = 2")),
+        ("second", lambda _, docs, __: docs.selectExpr("string(raise_error('interrupted')) as text")),
+    ]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, *folders)
+
+    stages[:] = [("first", lambda *_: pytest.fail("ran again")), ("second", lambda _, docs, __: docs.select("text"))]
+    assert same_rows(corpus_pipeline.run(spark, *folders), [("two",)])
+
+    label = small_table(spark, [(2, 0)], "doc_id bigint, quality int")
+    label.write.mode("append").parquet(table_path(str(tmp_path), "labels"))
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, *folders)
+
+
+def test_empty_tables_pass_through_every_stage_and_the_session_keeps_its_settings(spark, tmp_path):
     write_folder(spark, tmp_path, [])
+    before = spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == before
