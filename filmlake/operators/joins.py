@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import fits_broadcast
+from filmlake.operators.bounded import fetch, fits_broadcast
 from filmlake.storage import checkpoint
 
 SLICE_ROWS = 250_000
@@ -33,8 +33,8 @@ def lookup(
     A hot key's rows are dealt into slices by a hash of ``spread_by``, and its rows of ``table``
     are repeated once per slice; other keys join as usual. The result is that of a plain join.
 
-    ``how`` is ``left`` or ``inner``. The key columns of ``rows`` are read twice, so pass rows
-    that are cheap to compute or checkpointed. A stream's keys cannot be counted ahead, so all are salted.
+    ``how`` is ``left`` or ``inner``. The key columns of ``rows`` are read once ahead, by this call, so pass
+    rows that are cheap to compute or checkpointed. A stream's keys cannot be counted ahead, so all are salted.
     """
     if rows.isStreaming:
         dealt = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), F.lit(_STREAM_SLICES)))
@@ -87,10 +87,11 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], slic
 
     Any key beyond those holds under ``1 / MAX_HOT_KEYS`` of the rows. Sizes are estimated from
     rows drawn by hash, which shuffles next to nothing and gives the same answer on every attempt.
+    The result is a local table: both sides of a join and all its later uses share one scan for it.
     """
     one_in = max(1, slice_rows // _DRAWS_PER_SLICE)
     most_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    hottest = (
         rows.where(F.pmod(F.hash(*spread_by), F.lit(one_in)) == 0)
         .groupBy(F.xxhash64(*on).alias("_hot_key"))
         .agg(F.ceil(F.count("*") * one_in / slice_rows).alias("_slices"))
@@ -99,3 +100,4 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], slic
         .limit(MAX_HOT_KEYS)
         .withColumn("_slices", F.least("_slices", F.lit(most_slices)))
     )
+    return rows.sparkSession.createDataFrame(fetch(hottest, MAX_HOT_KEYS), hottest.schema)

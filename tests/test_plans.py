@@ -31,6 +31,11 @@ def test_cast_counts_read_only_ids_and_casts(spark, tiny_dir, whole_plans):
     assert scans == {"row_id:bigint,id:string", "row_id:bigint,id:string,cast_list:string"}
 
 
+@pytest.mark.parametrize("query", [catalogue.cast_counts, catalogue.film_texts], ids=lambda query: query.__name__)
+def test_a_salted_join_scans_each_of_its_tables_once(spark, tiny_dir, whole_plans, query):
+    assert plan_of(query(spark, tiny_dir)).count("ReadSchema") == 2
+
+
 def test_routing_shuffles_once_and_never_sorts(spark, tiny_dir, whole_plans):
     plan = plan_of(intake.route_requests(spark, tiny_dir))
     assert plan.count("Exchange") == 1 and "Sort" not in plan
