@@ -116,6 +116,12 @@ class ModelLibrary:
         models = map_concurrently(self.catalogue.records.sparkSession, attempt, names)
         return {name: model for name, model in zip(names, models) if model is not None}
 
+    def from_store(self, name: str) -> Model:
+        """One model as the store has it after ``train``; a failure to fit it is raised."""
+        if failures := self.train([name]):
+            raise failures[name]
+        return self.get(name)
+
     def fit(self, name: str) -> Model:
         """Fit a model anew, without reading or writing the store."""
         if name == TITLES:

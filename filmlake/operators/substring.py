@@ -9,16 +9,21 @@ on the number of needles, and frequent substrings are cut to ``k`` texts before
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.bounded import BROADCAST_BYTES, fits_broadcast
+from filmlake.operators.bounded import BROADCAST_BYTES, broadcast_if_few, fetch, fits_broadcast
 from filmlake.operators.joins import lookup
 from filmlake.storage import checkpoint
 
 ANCHOR_LENGTH = 4
+FEW_NEEDLES = 1_000
 
 _FEWEST_PIECE_STARTS = 256
+_ANCHOR_CHOICES = 64
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def first_texts_containing(
@@ -38,6 +43,53 @@ def first_texts_containing(
     return _first_texts(short_candidates, short, few_short, k).union(_first_texts(long_candidates, long, few_long, k))
 
 
+@dataclass(frozen=True)
+class AnchorIndex:
+    """Stored lists of the texts that hold each anchor, so that a small batch does not search all texts.
+
+    ``postings`` has ``(anchor, id)``, sorted so that a reader skips the other anchors, and ``counts`` their
+    number per anchor. A shorter substring is an anchor too, but lists only the first texts that hold it.
+    """
+
+    postings: DataFrame
+    counts: DataFrame
+
+    @staticmethod
+    def write(texts: DataFrame, max_k: int, path: str) -> None:
+        """Index ``(id, text)`` rows, into a new folder, for searches of up to ``max_k`` texts per needle."""
+        lengths = F.explode(F.lit(list(range(1, ANCHOR_LENGTH + 1))))
+        substrings = _openings(_suffixes(texts, ANCHOR_LENGTH).withColumn("length", lengths))
+        short = _first_ids(substrings.where(F.col("length") < ANCHOR_LENGTH), max_k).drop("rank")
+        full = substrings.where(F.col("length") == ANCHOR_LENGTH).select("needle", "id").distinct()
+        postings = short.union(full).toDF("anchor", "id").orderBy("anchor", "id")
+        postings.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{path}/postings", compression="zstd")
+        texts.sparkSession.read.parquet(f"{path}/postings").groupBy("anchor").count().write.parquet(f"{path}/counts")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> AnchorIndex:
+        """Read what ``write`` wrote."""
+        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/counts"))
+
+    def narrow(self, texts: DataFrame, needles: DataFrame, few_needles: int = FEW_NEEDLES) -> DataFrame:
+        """Those of the indexed ``texts`` that hold some needle's rarest anchor; searching them finds the same.
+
+        More than ``few_needles`` would name most texts anyway, so then all are returned.
+        """
+        openings = needles.select(F.substring("needle", 1, _ANCHOR_CHOICES + ANCHOR_LENGTH - 1).alias("opening"))
+        listed = openings.limit(few_needles + 1).toArrow()
+        if listed.num_rows > few_needles:
+            return texts
+        starts = F.sequence(F.lit(1), F.greatest(F.length("opening") - ANCHOR_LENGTH + 1, F.lit(1)))
+        choices = (
+            texts.sparkSession.createDataFrame(listed, openings.schema)
+            .withColumn("start", F.explode(starts))
+            .withColumn("anchor", F.substring("opening", F.col("start"), ANCHOR_LENGTH))
+        )
+        rarest = self.counts.join(F.broadcast(choices), "anchor").groupBy("opening").agg(F.min_by("anchor", "count"))
+        holders = self.postings.where(F.col("anchor").isin(fetch(rarest, few_needles)[1].unique().to_pylist()))
+        return texts.join(broadcast_if_few(holders.select("id").distinct()), "id", "left_semi")
+
+
 def _suffixes(texts: DataFrame, longest: int) -> DataFrame:
     """The next ``longest`` characters from every position of every text, and how much ``room`` they have.
 
@@ -81,11 +133,14 @@ def _hash_bit() -> Column:
 def _first_texts(candidates: DataFrame, needles: DataFrame, are_few: bool, k: int) -> DataFrame:
     if are_few:
         candidates = candidates.join(F.broadcast(needles), "needle", "left_semi")
-    if k == 1:
-        first = candidates.groupBy("needle").agg(F.lit(1).alias("rank"), F.min("id").alias("id"))
-    else:
-        # A text may hold a substring twice; the dense rank counts it once.
-        rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
-        first = candidates.select("needle", rank.alias("rank"), "id").where(F.col("rank") <= k).distinct()
+    first = _first_ids(candidates, k)
     # A semi-join would be moved below the cut, where frequent substrings are still hot keys.
     return first if are_few else first.join(needles, "needle")
+
+
+def _first_ids(candidates: DataFrame, k: int) -> DataFrame:
+    if k == 1:
+        return candidates.groupBy("needle").agg(F.lit(1).alias("rank"), F.min("id").alias("id"))
+    # A text may hold a substring twice; the dense rank counts it once.
+    rank = F.dense_rank().over(Window.partitionBy("needle").orderBy("id"))
+    return candidates.select("needle", rank.alias("rank"), "id").where(F.col("rank") <= k).distinct()

@@ -10,8 +10,7 @@ from filmlake.models.specs import SERVED_MODELS
 from filmlake.operators.bounded import small_table
 from filmlake.serving.answers import FORECAST_SCHEMA
 from filmlake.serving.outcomes import OUTCOME_SCHEMA, StoredModels
-from filmlake.serving.responses import RESPONSE_SCHEMA
-from filmlake.serving.service import FilmService
+from filmlake.serving.responses import RESPONSE_SCHEMA, suggestion_responses
 from filmlake.sources.tables import read_stream
 from filmlake.storage import path_exists, scratch_path
 from filmlake.streaming.films import score_stream
@@ -19,10 +18,11 @@ from filmlake.streaming.requests import answer_stream
 
 
 def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the type-ahead log as a stream, with exactly one JSON response per request."""
+    """Answer the type-ahead log as a stream from the stored titles, with exactly one JSON response per request."""
     output, progress = scratch_path(spark, "suggestions"), scratch_path(spark, "progress")
-    service = FilmService(ModelLibrary.open(spark, data_dir))
-    writer = answer_stream(read_stream(spark, data_dir, "search_requests"), service.answer_searches, output, progress)
+    titles = ModelLibrary.stored(spark, data_dir).from_store(TITLES)
+    requests = read_stream(spark, data_dir, "search_requests")
+    writer = answer_stream(requests, lambda batch: suggestion_responses(titles.suggest(batch)), output, progress)
     return _caught_up(spark, writer, output, RESPONSE_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.text import search_key
 from filmlake.operators.joins import lookup
 from filmlake.operators.ranking import ranked_list
-from filmlake.operators.substring import first_texts_containing
+from filmlake.operators.substring import AnchorIndex, first_texts_containing
 from filmlake.serving.requests import once_each, route
 from filmlake.storage import checkpoint, materialize
 
@@ -28,10 +28,12 @@ class TitleIndex:
 
     Matching ignores case and takes every character literally. Each distinct search is worked out
     once and then joined back with salting, so a title that everyone asks for costs no more than any.
+    A stored index also knows which titles hold which letters, so a small batch searches only those.
     """
 
     films: DataFrame
     _titles: DataFrame
+    _anchors: AnchorIndex | None = None
 
     @classmethod
     def build(cls, records: DataFrame) -> TitleIndex:
@@ -43,11 +45,13 @@ class TitleIndex:
         """Write the index into a new folder."""
         self.films.write.parquet(f"{path}/films")
         self._titles.write.parquet(f"{path}/titles")
+        AnchorIndex.write(self._titles, MAX_SUGGESTIONS, f"{path}/anchors")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> TitleIndex:
         """Read what ``write`` wrote."""
-        return cls(spark.read.parquet(f"{path}/films"), spark.read.parquet(f"{path}/titles"))
+        films, titles = (spark.read.parquet(f"{path}/{name}") for name in ("films", "titles"))
+        return cls(films, titles, AnchorIndex.read(spark, f"{path}/anchors"))
 
     def exact_titles(self) -> DataFrame:
         """``(search_key, row_id)``: the first film of each title."""
@@ -64,7 +68,7 @@ class TitleIndex:
         keys = routed.where(is_accepted).select("search_key").distinct()
         exact = checkpoint(keys.join(self.exact_titles(), "search_key", "left"))
         needles = exact.where(F.col("row_id").isNull()).select(F.col("search_key").alias("needle"))
-        partial = first_texts_containing(needles, self._titles, 1).select("needle", "id", F.lit("partial"))
+        partial = self._first_containing(needles, 1).select("needle", "id", F.lit("partial"))
         matches = exact.where(F.col("row_id").isNotNull()).withColumn("matched", F.lit("exact")).union(partial)
 
         outcome = F.when(F.col("row_id").isNull(), "not_found").otherwise("ok")
@@ -85,10 +89,15 @@ class TitleIndex:
         """Add the first ``limit`` distinct titles that contain ``search_key``; none if it is too short."""
         needles = requests.select(F.col("search_key").alias("needle")).where(F.length("needle") >= min_length)
         lists = (
-            first_texts_containing(needles.distinct(), self._titles, limit)
+            self._first_containing(needles.distinct(), limit)
             .join(self._titles.select("id", "title"), "id")
             .groupBy(F.col("needle").alias("search_key"))
             .agg(ranked_list(F.col("title")).alias("suggestions"))
         )
         answered = lookup(requests, lists, on=["search_key"], spread_by=["request_id"])
         return answered.withColumn("suggestions", F.coalesce("suggestions", F.array()))
+
+    def _first_containing(self, needles: DataFrame, k: int) -> DataFrame:
+        is_indexed = self._anchors is not None and k <= MAX_SUGGESTIONS
+        titles = self._anchors.narrow(self._titles, needles) if is_indexed else self._titles
+        return first_texts_containing(needles, titles, k)

@@ -9,7 +9,7 @@ import pytest
 
 from filmlake.operators.bounded import small_table
 from filmlake.operators.cosine import CosineIndex
-from filmlake.operators.substring import first_texts_containing
+from filmlake.operators.substring import AnchorIndex, first_texts_containing
 from filmlake.operators.tfidf import fit_vocabulary, vectorize
 from filmlake.session import session_setting
 from filmlake.storage import checkpoint
@@ -39,6 +39,14 @@ def nearly_equal_texts():
     return [text and f"{text} w{rng.randrange(400)} w{rng.randrange(3)}" for text in made_up_texts()]
 
 
+def python_search(needles, texts, k):
+    return [
+        (needle, rank, number)
+        for needle in sorted(needles)
+        for rank, number in enumerate([at for at, text in enumerate(texts) if needle in (text or "")][:k], start=1)
+    ]
+
+
 def python_tfidf(texts, max_terms):
     counts = [Counter(word for word in (text or "").split() if word != "the") for text in texts]
     totals, documents = sum(counts, Counter()), Counter(word for count in counts for word in count)
@@ -58,14 +66,25 @@ def test_substring_search(spark, many_partitions, broadcast_bytes, k):
     needles = (needles | {"%", "a.b", "zz", "xtail", "x" * 900 + "t", "x" * 1600}) - {""}
     wanted = small_table(spark, zip(needles), "needle string")
     found = first_texts_containing(wanted, text_table(spark, texts), k, broadcast_bytes)
-    assert tuples(found) == [
-        (needle, rank, number)
-        for needle in sorted(needles)
-        for rank, number in enumerate([at for at, text in enumerate(texts) if needle in (text or "")][:k], start=1)
-    ]
+    assert tuples(found) == python_search(needles, texts, k)
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_an_anchor_index_leaves_a_small_batch_few_texts_and_the_same_answers(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [f"the {''.join(rng.choices('abcdé🎬%', k=8))}" for _ in range(600)] + [None, "", "zq", "x" * 900 + "tail"]
+    table = text_table(spark, texts)
+    AnchorIndex.write(table, 3, str(tmp_path / "anchors"))
+    index = AnchorIndex.read(spark, str(tmp_path / "anchors"))
+
+    needles = {"t", "é🎬", "the", "zq", "none", texts[300], texts[599][2:9], texts[400][-4:], "xtail", "x" * 100 + "t"}
+    wanted = small_table(spark, zip(needles), "needle string")
+    narrowed = index.narrow(table, wanted)
+    assert narrowed.count() < 30
+    assert tuples(first_texts_containing(wanted, narrowed, 3)) == python_search(needles, texts, 3)
+    assert index.narrow(table, wanted, few_needles=9) is table and index.narrow(table, wanted.limit(0)).isEmpty()
+
+
 def test_a_very_long_text_is_searched_whole_and_across_its_pieces(spark):
     text = "".join(random.Random(2).choices("abcdé", k=100_000))
     needles = {text[start : start + 30] for start in (0, 227, 255, 256, 50_000, 99_970)}
