@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.arrays import lowest_connected
 from filmlake.operators.joins import lookup
-from filmlake.storage import checkpoint
+from filmlake.storage import checkpoint, materialize
 
 ONE_TASK_EDGES = 1_000_000
 
@@ -33,14 +33,15 @@ def _components(edges: DataFrame, one_task_edges: int, step: int) -> DataFrame:
     ends = F.array("source", "target")
     neighbours = edges.withColumn("id", F.explode(ends)).select("id", F.explode(ends).alias("neighbour"))
     hub = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
-    hubs = checkpoint(neighbours.groupBy("id").agg(hub.alias("hub")))
+    hubs = materialize(neighbours.groupBy("id").agg(hub.alias("hub")), "hubs")
 
     half_merged = lookup(edges, hubs.toDF("source", "source_hub"), on=["source"], spread_by=["target"])
-    merged = lookup(checkpoint(half_merged), hubs.toDF("target", "target_hub"), on=["target"], spread_by=["source"])
+    half_merged = materialize(half_merged, "half-merged-edges")
+    merged = lookup(half_merged, hubs.toDF("target", "target_hub"), on=["target"], spread_by=["source"])
     of_hubs = _components(merged.select("source_hub", "target_hub").toDF("source", "target"), one_task_edges, step + 1)
 
     grouped = lookup(hubs, of_hubs.toDF("hub", "group"), on=["hub"], spread_by=["id"])
-    grouped = checkpoint(grouped.select("id", F.coalesce("group", "hub").alias("group")))
+    grouped = materialize(grouped.select("id", F.coalesce("group", "hub").alias("group")), "grouped-nodes")
     lowest = grouped.groupBy("group").agg(F.min("id").alias("component"))
     return lookup(grouped, lowest, on=["group"], spread_by=["id"]).select("id", "component")
 

@@ -29,7 +29,7 @@ from filmlake.operators.cells import CELL_ROWS, Cells, KdTree
 from filmlake.operators.components import connected_components
 from filmlake.operators.ranking import top_k
 from filmlake.operators.tiles import apply_in_slices, apply_in_tiles
-from filmlake.storage import checkpoint
+from filmlake.storage import checkpoint, materialize
 
 TOP_CLUSTERS = 2**9
 
@@ -81,7 +81,7 @@ def _clusters_after(outcomes: DataFrame) -> DataFrame:
     merged = outcomes.where(F.col("absorbed").isNotNull()).selectExpr("explode(array(id, absorbed)) AS gone")
     clusters = outcomes.where(F.col("vector").isNotNull()).join(merged, F.expr("partner = gone"), "left")
     choice = ["nvl2(gone, id, partner) AS partner", "nvl2(gone, double('inf'), cost) AS cost"]
-    return checkpoint(clusters.selectExpr("id", "vector", "weight", *choice))
+    return materialize(clusters.selectExpr("id", "vector", "weight", *choice), "ward-clusters")
 
 
 def _merge_mutual_partners(clusters: DataFrame, count: int, cell_rows: int) -> DataFrame:

@@ -42,6 +42,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read it back.
 
     Unlike a checkpoint it is compressed, and later steps read only the columns and rows they need.
+    Loops that join their own result must use this: a checkpoint inherits Spark's size estimate, which
+    every join multiplies, until planning spends minutes on numbers with millions of digits.
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")

@@ -144,6 +144,13 @@ def test_ward_is_exact_on_a_row_of_points_with_one_mutual_pair(spark, sizes):
     assert labels_from(spark, points, ward, **sizes).tolist() == brute_force.ward(points, 5).tolist()
 
 
+def test_size_estimates_do_not_compound_over_the_steps_of_ward(spark):
+    points = spark.range(200).selectExpr("id", "array(double(hash(id)), double(hash(id, 1))) AS vector", "1L AS weight")
+    merges = merge_tree(points, top_clusters=50)
+    assert merges.count() == 199
+    assert int(merges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 64
+
+
 def test_ward_with_too_few_points(spark):
     assert labels_from(spark, np.array([[1.0], [2.0], [1.0]]), ward).tolist() == [0, 1, 0]
     assert labels_from(spark, np.array([[1.0], [1.0]]), ward).tolist() == [0, 0]
