@@ -63,8 +63,8 @@ def merge_tree(points: DataFrame, top_clusters: int = TOP_CLUSTERS, cell_rows: i
     Clusters are named by their lowest id. ``cost`` is the scatter that the merge adds, and
     ``weight`` is that of the new cluster. The two sizes steer the work only.
     """
-    clusters, count = points.selectExpr("id", "vector", "weight", *_UNDECIDED), points.count()
-    steps, stalled = [], False
+    clusters = materialize(points.selectExpr("id", "vector", "weight", *_UNDECIDED), "ward-clusters")
+    count, steps, stalled = clusters.count(), [], False
     while count > top_clusters:
         step = _merge_within_cells if stalled else _merge_mutual_partners
         steps.append(checkpoint(step(clusters, count, cell_rows)))
