@@ -8,12 +8,14 @@ it is found on a page where it is short, and on sites whose markup names nothing
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from filmlake.llm.batches import slices
 from filmlake.llm.corpus import hash_bucket, stored
 from filmlake.llm.html_tree import HEADINGS, TEXT, Node, parse
 from filmlake.llm.wrappers import Term, dumps, generalize, loads, match, pattern_of
-from filmlake.operators.bounded import BROADCAST_BYTES, fits_broadcast
-from filmlake.operators.joins import lookup
+from filmlake.operators.bounded import BROADCAST_BYTES, fetch, fits_broadcast
+from filmlake.operators.joins import interleaved
 
 FAN_IN = 256
 
@@ -33,6 +35,7 @@ _MAX_LINK_SHARE = 0.8
 # Fixed text still counts a little, for the host whose pages all carry one article.
 _FIXED_TEXT_WEIGHT = 0.05
 _SLICE_BYTES = 2**20
+_LOADED_BYTES = 2**23
 
 
 def extract_main_text(pages: DataFrame, fan_in: int = FAN_IN, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -76,31 +79,46 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Extract with wrappers learned before. Pages are shuffled, salted, only if those are too large to broadcast."""
+    """Extract with wrappers learned before. Pages are shuffled, salted, only if those are too large to broadcast.
+
+    Either way a task gets a wrapper once, not with each of its pages.
+    """
+    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _html(), _host())
+    fits, hosts = wrappers.agg(fits_broadcast(F.concat("host", "wrapper"), broadcast_bytes), F.count("*")).first()
+    if fits:
+        by_host = {row["host"]: row["wrapper"] for row in fetch(wrappers, hosts).to_pylist()}
+        rows = hosted.withColumns({"wrapper": F.lit(None).cast("string"), "from_table": F.lit(False)})
+    else:
+        by_host = {}
+        rows = interleaved(hosted, wrappers.withColumn("html", F.lit("")), on=["host"], spread_by=["page_id", "url"])
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _LoadedWrappers(shared.value)
         for batch in slices(batches, "html", _SLICE_BYTES):
-            known = {text: loads(text) for text in batch["wrapper"].drop_null().unique().to_pylist()}
-            rows = zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())
-            texts = [main_text(page, known.get(wrapper)) for page, wrapper in rows]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
+            texts = []
+            for host, page, wrapper in zip(*(batch[name].to_pylist() for name in ("host", "html", "wrapper"))):
+                if wrapper is None:
+                    texts.append(main_text(page, known.get(host)))
+                else:
+                    known = _LoadedWrappers({host: wrapper})
+            found = batch.select(["page_id", "url"]).filter(pc.invert(batch["from_table"]))
+            yield found.append_column("text", pa.array(texts, pa.string()))
 
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _html(), _host())
-    if wrappers.agg(fits_broadcast(F.concat("host", "wrapper"), broadcast_bytes)).first()[0]:
-        paired = hosted.join(F.broadcast(wrappers), "host", "left")
-    else:
-        paired = lookup(hosted, wrappers, on=["host"], spread_by=["page_id", "url"])
-    return paired.mapInArrow(extract, "page_id bigint, url string, text string")
+    return rows.mapInArrow(extract, "page_id bigint, url string, text string")
 
 
 def main_text(page: str, wrapper: Term | None = None) -> str:
     """The article of one page."""
     root = parse(page)
     terms = match(wrapper, root)
-    regions = _article_regions(root, terms)
+    container, regions = _article_regions(root, terms)
     # Fixed text inside the article is the site's own only if articles differ at all.
     varies = any(_prose(terms.get(node), 0) for region in regions for node in region.outside_furniture())
-    template_pages = max(_MIN_TEMPLATE_PAGES, terms[root].pages / 2) if varies else math.inf
+    # A layout's fixed text is held against the pages of that layout, which may be few of the host's.
+    container = _main_section(container, regions, terms)
+    layout = container if container.pages >= _MIN_TEMPLATE_PAGES and _prose(container, 0) else terms[root]
+    template_pages = max(_MIN_TEMPLATE_PAGES, layout.pages / 2) if varies else math.inf
 
     def blocks(node: Node) -> Iterator[str]:
         for child in node.children:
@@ -112,8 +130,28 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
     return " ".join(block for region in [*_headline(root, regions, terms), *regions] for block in blocks(region))
 
 
-def _article_regions(root: Node, terms: dict[Node, Term]) -> list[Node]:
-    """The ``article`` or else ``main`` around the best container; without either, all that fill its term."""
+class _LoadedWrappers:
+    """Wrappers by host, read when first asked for. Those used longest ago make room, and are read again if needed."""
+
+    def __init__(self, texts: dict[str, str]):
+        self._texts, self._bytes = texts, 0
+        self._loaded: OrderedDict[str, Term] = OrderedDict()
+        self._room = _LOADED_BYTES + max(map(len, texts.values()), default=0)
+
+    def get(self, host: str | None) -> Term | None:
+        if host not in self._texts:
+            return None
+        if host not in self._loaded:
+            self._bytes += len(self._texts[host])
+            while self._bytes > self._room:
+                self._bytes -= len(self._texts[self._loaded.popitem(last=False)[0]])
+            self._loaded[host] = loads(self._texts[host])
+        self._loaded.move_to_end(host)
+        return self._loaded[host]
+
+
+def _article_regions(root: Node, terms: dict[Node, Term]) -> tuple[Term, list[Node]]:
+    """The best container's term, and the ``article`` or else ``main`` around it; without either, all that fill it."""
 
     def score(node: Node) -> float:
         term = terms.get(node)
@@ -126,9 +164,10 @@ def _article_regions(root: Node, terms: dict[Node, Term]) -> list[Node]:
         return score(best_container(region)), region.tag == "article", _text_length(region)
 
     if declared := _declared_articles(root):
-        return [max(declared, key=rank)]
+        region = max(declared, key=rank)
+        return terms.get(best_container(region), terms[root]), [region]
     best = terms[best_container(root)]
-    return [node for node in root.outside_furniture() if terms.get(node) is best]
+    return best, [node for node in root.outside_furniture() if terms.get(node) is best]
 
 
 def _declared_articles(root: Node) -> list[Node]:
@@ -156,14 +195,26 @@ def _text_length(region: Node) -> int:
 
 def _prose(term: Term | None, fixed_weight: float) -> float:
     """The characters outside links that pages had in a term, without those in containers or furniture inside it."""
-    found = 0.0
-    for part in term.parts if term else ():
-        if part.label == TEXT:
-            is_fixed = part.literal is not None and part.pages > 1
-            found += (part.chars - part.link_chars) * (fixed_weight if is_fixed else 1)
-        elif not part.furniture and part.label.partition(".")[0] not in _CONTAINERS:
-            found += _prose(part, fixed_weight)
-    return found
+    if term is None:
+        return 0.0
+    pending = [term] if term.prose is None else []
+    for outer in pending:
+        pending.extend(part for part in outer.parts if part.prose is None and _passes_prose_on(part))
+    for outer in reversed(pending):
+        varying = fixed = 0
+        for part in outer.parts:
+            if _passes_prose_on(part):
+                varying, fixed = varying + part.prose[0], fixed + part.prose[1]
+            elif part.literal is not None and part.pages > 1:
+                fixed += part.chars - part.link_chars
+            else:
+                varying += part.chars - part.link_chars
+        outer.prose = varying, fixed
+    return term.prose[0] + fixed_weight * term.prose[1]
+
+
+def _passes_prose_on(term: Term) -> bool:
+    return bool(term.parts) and term.label.partition(".")[0] not in _CONTAINERS
 
 
 def _is_content(text: Term | None, parent_tag: str, template_pages: float) -> bool:
@@ -174,6 +225,21 @@ def _is_content(text: Term | None, parent_tag: str, template_pages: float) -> bo
     return not (is_template or is_menu)
 
 
+def _main_section(container: Term, regions: list[Node], terms: dict[Node, Term]) -> Term:
+    """``container``, or the innermost recurring ``section`` in it that holds more prose than anything beside it."""
+
+    def per_page(node: Node) -> float:
+        return (_prose(terms[node], 0) + terms[node].chars) / terms[node].pages
+
+    for node in (node for region in regions for node in region.outside_furniture()):
+        if terms[node] is container and node.children:
+            inner = max(node.children, key=per_page)
+            if inner.tag != "section" or terms[inner].pages < _MIN_TEMPLATE_PAGES or not per_page(inner):
+                break
+            container = terms[inner]
+    return container
+
+
 def _merge_lanes(wrappers: DataFrame) -> DataFrame:
     """One wrapper per host and lane. Rows stream through, so a task holds one wrapper at a time."""
 

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import pairwise
 
 from filmlake.llm.html_tree import TEXT, Node
 
-MAX_TERMS = 1_000
-
 _MAX_GROUP = 4
 _MAX_PARTS = 200
+_MANY_PARTS = 200
 
 
 @dataclass(eq=False)
@@ -27,7 +28,9 @@ class Term:
     """A text, an element with its content, or a group of terms, and what the pages held in its place.
 
     ``literal`` is the checksum of a text that was the same every time, and None for a slot. ``count``
-    is the number of occurrences, in ``pages`` pages. ``nodes`` are those of the page at hand.
+    is the number of occurrences, in ``pages`` pages. ``nodes`` are those of the page at hand. Furniture
+    is never extracted, so it has no parts and is not counted. ``places`` and ``prose`` keep what was worked
+    out from the parts, so that a large wrapper is not walked again for every page.
     """
 
     label: str
@@ -41,6 +44,8 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     nodes: list[Node] = field(default_factory=list)
+    places: dict[str, list[int]] | None = None
+    prose: tuple[int, int] | None = None
 
     @property
     def is_group(self) -> bool:
@@ -62,23 +67,17 @@ def pattern_of(node: Node) -> Term:
     if node.tag == TEXT:
         checksum = zlib.crc32(node.text.encode())
         return Term(TEXT, [], literal=checksum, chars=len(node.text), link_chars=node.link_chars, nodes=[node])
+    if node.furniture:
+        return Term(node.label, [], furniture=True, count=0, nodes=[node])
     parts = [pattern_of(child) for child in node.children]
     for size in range(1, min(_MAX_GROUP, len(parts) // 2) + 1):
         parts = _fold_repeats(parts, size)
-    return Term(node.label, parts[:_MAX_PARTS], node.furniture, nodes=[node])
+    return Term(node.label, parts[:_MAX_PARTS], nodes=[node])
 
 
 def generalize(wrapper: Term, other: Term) -> Term:
-    """Widen ``wrapper``, in place, to cover the pages of ``other`` too.
-
-    Past ``MAX_TERMS`` it forgets its rarest terms, so a site of endless variety cannot make it grow
-    without end. What a wrapper does not cover is still extracted, by the page's own markup.
-    """
+    """Widen ``wrapper``, in place, to cover the pages of ``other`` too. It keeps every term, however rare."""
     _absorb(wrapper, other, same_page=False)
-    pages = sorted((term.pages for term in _terms(wrapper)), reverse=True)
-    if len(pages) > MAX_TERMS:
-        for term in _terms(wrapper):
-            term.parts = [part for part in term.parts if part.pages > pages[MAX_TERMS]]
     return wrapper
 
 
@@ -89,9 +88,9 @@ def match(wrapper: Term | None, page: Node) -> dict[Node, Term]:
     pending = [(wrapper, pattern)]
     while pending:
         known, own = pending.pop()
-        if known and own:
+        if known and own and not known.furniture:
             filled.update(dict.fromkeys(own.nodes, known))
-            pending.extend(_align(known.parts, own.parts))
+            pending.extend(_align(_candidates(known, own), own.parts))
     return filled
 
 
@@ -122,6 +121,23 @@ def _labels(terms: list[Term]) -> list[str]:
     return [term.label for term in terms]
 
 
+def _members(term: Term) -> list[str]:
+    """The labels of the texts and elements in a group, or else the term's own."""
+    return [label for part in term.parts for label in _members(part)] if term.is_group else [term.label]
+
+
+def _candidates(known: Term, own: Term) -> list[Term]:
+    """The parts of ``known``; if they are many, without those that no part of ``own`` could be paired with."""
+    if len(known.parts) <= _MANY_PARTS:
+        return known.parts
+    if known.places is None:
+        known.places = {}
+        for place, part in enumerate(known.parts):
+            known.places.setdefault(_members(part)[0], []).append(place)
+    labels = {label for part in own.parts for label in _members(part)}
+    return [known.parts[place] for place in sorted(at for label in labels for at in known.places.get(label, ()))]
+
+
 def _group(parts: list[Term]) -> Term:
     return Term(f"({' '.join(_labels(parts))})", parts, pages=max(part.pages for part in parts))
 
@@ -146,6 +162,8 @@ def _fold_repeats(terms: list[Term], size: int) -> list[Term]:
 
 
 def _absorb(term: Term, other: Term, same_page: bool) -> None:
+    term.places = term.prose = None
+    term.furniture &= other.furniture
     term.optional |= other.optional
     term.repeated |= other.repeated
     term.literal = term.literal if term.literal == other.literal else None
@@ -167,17 +185,38 @@ def _absorb(term: Term, other: Term, same_page: bool) -> None:
 
 
 def _align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair the terms of two sequences in order; one that the other side lacks is paired with None."""
+    """Pair the terms of two sequences, in the order of ``left``; one that the other lacks is paired with None."""
     if _labels(left) == _labels(right):
         yield from zip(left, right)
         return
     left, right = _with_groups_of(left, right), _with_groups_of(right, left)
-    for outcome, a, b, c, d in SequenceMatcher(None, _labels(left), _labels(right), autojunk=False).get_opcodes():
-        if outcome == "equal":
-            yield from zip(left[a:b], right[c:d])
-        else:
-            yield from ((term, None) for term in left[a:b])
-            yield from ((None, term) for term in right[c:d])
+    blocks = SequenceMatcher(None, _labels(left), _labels(right), autojunk=False).get_matching_blocks()
+    pairs = [(a + step, b + step) for a, b, size in blocks for step in range(size)]
+    moved = _moved_pairs(left, right, pairs)
+    taken = set(moved.values())
+    for (a, c), (b, d) in pairwise([(-1, -1), *pairs, (len(left), len(right))]):
+        yield from ((left[at], right[moved[at]] if at in moved else None) for at in range(a + 1, b))
+        yield from ((None, right[at]) for at in range(c + 1, d) if at not in taken)
+        if b < len(left):
+            yield left[b], right[d]
+
+
+def _moved_pairs(left: list[Term], right: list[Term], pairs: list[tuple[int, int]]) -> dict[int, int]:
+    """Pair by label what ``pairs`` leave over between two required terms.
+
+    Layouts that never share a page stand in the order in which they were met, and that differs between wrappers.
+    """
+    ours, theirs, moved = {a for a, _ in pairs}, {b for _, b in pairs}, {}
+    required = [(a, b) for a, b in pairs if not (left[a].optional or right[b].optional)]
+    for (a, c), (b, d) in pairwise([(-1, -1), *required, (len(left), len(right))]):
+        waiting = defaultdict(list)
+        for at in reversed(range(c + 1, d)):
+            if at not in theirs:
+                waiting[right[at].label].append(at)
+        for at in range(a + 1, b):
+            if at not in ours and waiting.get(left[at].label):
+                moved[at] = waiting[left[at].label].pop()
+    return moved
 
 
 def _with_groups_of(terms: list[Term], others: list[Term]) -> list[Term]:

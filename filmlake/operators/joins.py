@@ -68,6 +68,20 @@ def lookup_in_small(
     return lookup(rows, table, on, spread_by)
 
 
+def interleaved(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """The rows of both, dealt and sorted so that a task reads a key's rows of ``table`` just before its ``rows``.
+
+    This is a ``lookup`` of values too large to repeat on every row; ``from_table`` tells the two kinds apart.
+    """
+    dealt, repeated = _salted(rows, table, on, spread_by, slice_rows, "_slice")
+    both = dealt.withColumn("from_table", F.lit(False)).unionByName(
+        repeated.withColumn("from_table", F.lit(True)), allowMissingColumns=True
+    )
+    return both.repartition(*on, "_slice").sortWithinPartitions(*on, F.desc("from_table")).drop("_slice")
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int, salt: str
 ) -> tuple[DataFrame, DataFrame]:

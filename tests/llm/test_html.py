@@ -1,12 +1,13 @@
 """Wrapper inference and extraction. All sites and pages are made up for the test."""
 
 import random
+from itertools import islice, product
 
 import pytest
 
 from filmlake.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from filmlake.llm.html_tree import parse
-from filmlake.llm.wrappers import MAX_TERMS, dumps, generalize, loads, pattern_of
+from filmlake.llm.wrappers import dumps, generalize, loads, pattern_of
 from tests.llm.corpora import documents, prose, same_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -20,6 +21,10 @@ def wrapper_of(*pages):
     return wrapper
 
 
+def class_names(count):
+    return ["".join(letters) for letters in islice(product("qxzjvw", repeat=4), count)]
+
+
 def nameless_page(rng, paragraphs):
     """A page whose markup gives no hint, with a long fixed notice, a varying advert and comments; and its article."""
     title, body = prose(rng, 4), [prose(rng, rng.randint(3, 60)) for _ in range(paragraphs)]
@@ -46,12 +51,37 @@ def test_mismatches_become_slots_optionals_and_repeats():
     assert str(wrapper_of(*pages)) == str(wrapper_of(*pages[::-1])) == expected
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text():
+def test_a_wrapper_holds_each_term_once_and_loses_no_text():
     rng = random.Random(0)
     names = ["".join(rng.choices("qxzjvw", k=9)) for _ in range(700)]
     pages = [f"<article><p>{name}</p><section class={name}>own {name}</section></article>" for name in names]
     wrapper = wrapper_of(*pages)
-    assert dumps(wrapper).count('["') <= MAX_TERMS and main_text(pages[0], wrapper) == f"{names[0]} own {names[0]}"
+    assert dumps(wrapper).count('["') == 4 + 2 * len(names)
+    assert [main_text(page, wrapper) for page in pages] == [f"{name} own {name}" for name in names]
+
+
+def test_furniture_is_one_term():
+    menu = "".join(f"<div class={name}>{name}</div>" for name in class_names(600))
+    assert str(wrapper_of(f"<nav>{menu}</nav><p>text")) == "<body><nav></nav><p>#fixed</p></body>"
+
+
+def test_a_template_of_over_a_thousand_terms_is_learned():
+    names = class_names(30)
+    lines = "".join(f"<p class={name}>{name}</p>" for name in names)
+    template = "".join(f"<div class={name}>{lines}</div>" for name in names)
+    pages = [f"<div class=story><p>Story {number}.</p><h5>Tell a friend</h5></div>{template}" for number in range(5)]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [f"Story {number}." for number in range(5)]
+
+
+@pytest.mark.parametrize("settings", [{}, {"fan_in": 16, "broadcast_bytes": 0}], ids=["broadcast", "tree and join"])
+def test_a_host_keeps_all_of_its_many_layouts(spark, settings):
+    rng, names = random.Random(3), class_names(300)
+    stories = [(name, prose(rng, 25)) for name in names * 3 + names[:1] * 100]
+    layout = "<div class={0}><p>{1}</p><h5>More on {0}</h5></div><div class={0}-terms><p>{2}</p></div>"
+    rows = [(number, "http://a.test/", layout.format(*story, LEGAL)) for number, story in enumerate(stories)]
+    found = extract_main_text(documents(spark, rows, PAGES), **settings).select("page_id", "text")
+    assert same_rows(found, [(number, text) for number, (_, text) in enumerate(stories)])
 
 
 @pytest.mark.parametrize(
@@ -110,5 +140,12 @@ def test_wrappers_do_not_depend_on_partitioning_and_cover_all_pages(spark):
     assert first == second and loads(first[0].wrapper).pages == 40
 
 
+def test_layouts_may_differ_only_in_a_section_of_the_article():
+    stories = [(name, f"Story {number}.") for number, name in enumerate(class_names(5) * 3)]
+    pages = [f"<article><section class={name}><p>{text}<h5>More on {name}</h5></article>" for name, text in stories]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [text for _, text in stories]
+
+
 def test_no_pages(spark):
     assert extract_main_text(documents(spark, [], PAGES)).count() == 0
