@@ -114,7 +114,7 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
     terms = match(wrapper, root)
     container, regions = _article_regions(root, terms)
     # Fixed text inside the article is the site's own only if articles differ at all.
-    varies = any(_prose(terms.get(node), 0) for region in regions for node in region.outside_furniture())
+    varies = any(_prose(terms[node], 0) for region in regions for node in region.outside_furniture())
     # A layout's fixed text is held against the pages of that layout, which may be few of the host's.
     container = _main_section(container, regions, terms)
     layout = container if container.pages >= _MIN_TEMPLATE_PAGES and _prose(container, 0) else terms[root]
@@ -124,7 +124,7 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
         for child in node.children:
             if child.tag != TEXT and not child.furniture:
                 yield from blocks(child)
-            elif child.tag == TEXT and _is_content(terms.get(child), node.tag, template_pages):
+            elif child.tag == TEXT and _is_content(terms[child], node.tag, template_pages):
                 yield child.text
 
     return " ".join(block for region in [*_headline(root, regions, terms), *regions] for block in blocks(region))
@@ -154,8 +154,7 @@ def _article_regions(root: Node, terms: dict[Node, Term]) -> tuple[Term, list[No
     """The best container's term, and the ``article`` or else ``main`` around it; without either, all that fill it."""
 
     def score(node: Node) -> float:
-        term = terms.get(node)
-        return _prose(term, _FIXED_TEXT_WEIGHT) / term.count if term else 0
+        return _prose(terms[node], _FIXED_TEXT_WEIGHT) / terms[node].count
 
     def best_container(region: Node) -> Node:
         return max((node for node in region.outside_furniture() if node.tag in _CONTAINERS), key=score)
@@ -165,9 +164,9 @@ def _article_regions(root: Node, terms: dict[Node, Term]) -> tuple[Term, list[No
 
     if declared := _declared_articles(root):
         region = max(declared, key=rank)
-        return terms.get(best_container(region), terms[root]), [region]
+        return terms[best_container(region)], [region]
     best = terms[best_container(root)]
-    return best, [node for node in root.outside_furniture() if terms.get(node) is best]
+    return best, [node for node in root.outside_furniture() if terms[node] is best]
 
 
 def _declared_articles(root: Node) -> list[Node]:
@@ -186,17 +185,15 @@ def _headline(root: Node, regions: list[Node], terms: dict[Node, Term]) -> list[
         return []
     nodes = list(root.outside_furniture())
     before = [node for node in nodes[: nodes.index(regions[0])] if node.tag == "h1"]
-    return [node for node in before if _prose(terms.get(node), 0) and regions[0] not in node.outside_furniture()][-1:]
+    return [node for node in before if _prose(terms[node], 0) and regions[0] not in node.outside_furniture()][-1:]
 
 
 def _text_length(region: Node) -> int:
     return sum(len(node.text) for node in region.outside_furniture())
 
 
-def _prose(term: Term | None, fixed_weight: float) -> float:
+def _prose(term: Term, fixed_weight: float) -> float:
     """The characters outside links that pages had in a term, without those in containers or furniture inside it."""
-    if term is None:
-        return 0.0
     pending = [term] if term.prose is None else []
     for outer in pending:
         pending.extend(part for part in outer.parts if part.prose is None and _passes_prose_on(part))
@@ -217,8 +214,8 @@ def _passes_prose_on(term: Term) -> bool:
     return bool(term.parts) and term.label.partition(".")[0] not in _CONTAINERS
 
 
-def _is_content(text: Term | None, parent_tag: str, template_pages: float) -> bool:
-    if text is None or parent_tag == "h1":
+def _is_content(text: Term, parent_tag: str, template_pages: float) -> bool:
+    if parent_tag == "h1":
         return True
     is_template = text.literal is not None and text.pages >= template_pages
     is_menu = text.link_chars > _MAX_LINK_SHARE * text.chars and parent_tag not in HEADINGS

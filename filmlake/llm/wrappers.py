@@ -11,15 +11,17 @@ from __future__ import annotations
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import pairwise
+from operator import attrgetter
 
+from filmlake.llm.alignment import anchored_pairs
 from filmlake.llm.html_tree import TEXT, Node
 
 _MAX_GROUP = 4
-_MAX_PARTS = 200
+# Longer lists of siblings are aligned by ``anchored_pairs``, since difflib can take cubic time.
 _MANY_PARTS = 200
 
 
@@ -72,7 +74,7 @@ def pattern_of(node: Node) -> Term:
     parts = [pattern_of(child) for child in node.children]
     for size in range(1, min(_MAX_GROUP, len(parts) // 2) + 1):
         parts = _fold_repeats(parts, size)
-    return Term(node.label, parts[:_MAX_PARTS], nodes=[node])
+    return Term(node.label, parts, nodes=[node])
 
 
 def generalize(wrapper: Term, other: Term) -> Term:
@@ -82,15 +84,15 @@ def generalize(wrapper: Term, other: Term) -> Term:
 
 
 def match(wrapper: Term | None, page: Node) -> dict[Node, Term]:
-    """The term that each node of a page fills: the wrapper's where the two align, else the page's own."""
+    """The term that each node outside furniture fills: the wrapper's where the two align, else the page's own."""
     pattern = pattern_of(page)
     filled = {node: term for term in _terms(pattern) for node in term.nodes}
     pending = [(wrapper, pattern)]
     while pending:
         known, own = pending.pop()
-        if known and own and not known.furniture:
+        if known and own and not known.furniture and known.literal in (None, own.literal):
             filled.update(dict.fromkeys(own.nodes, known))
-            pending.extend(_align(_candidates(known, own), own.parts))
+            pending.extend(_align(_candidates(known, own), own.parts, _are_long(known, own)))
     return filled
 
 
@@ -175,7 +177,7 @@ def _absorb(term: Term, other: Term, same_page: bool) -> None:
     if not (term.parts or other.parts):
         return
     parts = []
-    for ours, theirs in _align(term.parts, other.parts):
+    for ours, theirs in _align(term.parts, other.parts, _are_long(term, other)):
         parts.append(ours or theirs)
         if ours and theirs:
             _absorb(ours, theirs, same_page)
@@ -184,14 +186,29 @@ def _absorb(term: Term, other: Term, same_page: bool) -> None:
     term.parts = parts
 
 
-def _align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+def _are_long(term: Term, other: Term) -> bool:
+    return len(term.parts) > _MANY_PARTS or len(other.parts) > _MANY_PARTS
+
+
+def _wording(term: Term) -> Hashable:
+    """A term's label and first literal, by which fixed text is found among many siblings. A slot equals no other."""
+    first = term
+    while first.parts:
+        first = first.parts[0]
+    return term if first.literal is None else (term.label, first.literal)
+
+
+def _align(left: list[Term], right: list[Term], long: bool) -> Iterator[tuple[Term | None, Term | None]]:
     """Pair the terms of two sequences, in the order of ``left``; one that the other lacks is paired with None."""
     if _labels(left) == _labels(right):
         yield from zip(left, right)
         return
     left, right = _with_groups_of(left, right), _with_groups_of(right, left)
-    blocks = SequenceMatcher(None, _labels(left), _labels(right), autojunk=False).get_matching_blocks()
-    pairs = [(a + step, b + step) for a, b, size in blocks for step in range(size)]
+    if long:
+        pairs = anchored_pairs(left, right, [_wording, attrgetter("label")])
+    else:
+        blocks = SequenceMatcher(None, _labels(left), _labels(right), autojunk=False).get_matching_blocks()
+        pairs = [(a + step, b + step) for a, b, size in blocks for step in range(size)]
     moved = _moved_pairs(left, right, pairs)
     taken = set(moved.values())
     for (a, c), (b, d) in pairwise([(-1, -1), *pairs, (len(left), len(right))]):

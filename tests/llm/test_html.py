@@ -25,6 +25,12 @@ def class_names(count):
     return ["".join(letters) for letters in islice(product("qxzjvw", repeat=4), count)]
 
 
+def irregular_blocks(rng, count):
+    """Sibling blocks in an order that hardly folds, and their text."""
+    blocks = [(rng.choice(["p", "h2", "h3", "pre", "blockquote", "figure"]), prose(rng, 6)) for _ in range(count)]
+    return "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks), " ".join(text for _, text in blocks)
+
+
 def nameless_page(rng, paragraphs):
     """A page whose markup gives no hint, with a long fixed notice, a varying advert and comments; and its article."""
     title, body = prose(rng, 4), [prose(rng, rng.randint(3, 60)) for _ in range(paragraphs)]
@@ -60,6 +66,20 @@ def test_a_wrapper_holds_each_term_once_and_loses_no_text():
     assert [main_text(page, wrapper) for page in pages] == [f"{name} own {name}" for name in names]
 
 
+def test_long_articles_lose_the_sites_own_text_as_short_ones_do():
+    rng = random.Random(4)
+    halves = [(irregular_blocks(rng, count), irregular_blocks(rng, count)) for count in [2, 400, 3, 1500, 1, 300] * 5]
+    end = "<ul><li><a href=/>More stories</a></ul><p>Tell a friend</p>"
+    pages = [f"<article>{first[0]}<h5>Read on below</h5>{second[0]}{end}</article>" for first, second in halves]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [f"{first[1]} {second[1]}" for first, second in halves]
+
+
+def test_an_article_is_found_after_many_siblings():
+    teasers = "".join(f"<div class={name}>teaser</div>" for name in class_names(300))
+    assert main_text(f"{teasers}<div class=story>{LEGAL}</div>") == LEGAL
+
+
 def test_furniture_is_one_term():
     menu = "".join(f"<div class={name}>{name}</div>" for name in class_names(600))
     assert str(wrapper_of(f"<nav>{menu}</nav><p>text")) == "<body><nav></nav><p>#fixed</p></body>"
