@@ -29,6 +29,7 @@ from filmlake.operators.joins import interleaved
 
 FAN_IN = 256
 
+_ARTICLES = frozenset(["article", "main"])
 _CONTAINERS = frozenset("body main article div td".split())
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.8
@@ -120,12 +121,13 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
     layout = container if container.pages >= _MIN_TEMPLATE_PAGES and _prose(container, 0) else terms[root]
     template_pages = max(_MIN_TEMPLATE_PAGES, layout.pages / 2) if varies else math.inf
 
-    def blocks(node: Node) -> Iterator[str]:
-        for child in node.children:
-            if child.tag != TEXT and not child.furniture:
-                yield from blocks(child)
-            elif child.tag == TEXT and _is_content(terms[child], node.tag, template_pages):
-                yield child.text
+    def blocks(region: Node) -> Iterator[str]:
+        parent_tags = {}
+        for node in region.outside_furniture():
+            for child in node.children:
+                parent_tags[child] = node.tag
+            if node.tag == TEXT and _is_content(terms[node], parent_tags[node], template_pages):
+                yield node.text
 
     return " ".join(block for region in [*_headline(root, regions, terms), *regions] for block in blocks(region))
 
@@ -152,30 +154,38 @@ class _LoadedWrappers:
 
 def _article_regions(root: Node, terms: dict[Node, Term]) -> tuple[Term, list[Node]]:
     """The best container's term, and the ``article`` or else ``main`` around it; without either, all that fill it."""
+    nodes = list(root.outside_furniture())
+    scores, best, lengths = {}, {}, {}
+    for node in reversed(nodes):
+        term, length = terms[node], len(node.text)
+        score = _prose(term, _FIXED_TEXT_WEIGHT) / term.count if node.tag in _CONTAINERS else -1
+        for child in node.children:
+            if not child.furniture:
+                length += lengths[child]
+                if scores[child] > score:
+                    score, term = scores[child], best[child]
+        scores[node], best[node], lengths[node] = score, term, length
 
-    def score(node: Node) -> float:
-        return _prose(terms[node], _FIXED_TEXT_WEIGHT) / terms[node].count
-
-    def best_container(region: Node) -> Node:
-        return max((node for node in region.outside_furniture() if node.tag in _CONTAINERS), key=score)
-
-    def rank(region: Node) -> tuple:
-        return score(best_container(region)), region.tag == "article", _text_length(region)
-
-    if declared := _declared_articles(root):
-        region = max(declared, key=rank)
-        return terms[best_container(region)], [region]
-    best = terms[best_container(root)]
-    return best, [node for node in root.outside_furniture() if terms[node] is best]
+    if declared := [node for node in nodes if node.tag in _ARTICLES]:
+        region = max(declared, key=lambda node: (scores[node], node.tag == "article", lengths[node]))
+        return best[region], [region]
+    return best[root], [node for node in nodes if terms[node] is best[root]]
 
 
-def _declared_articles(root: Node) -> list[Node]:
-    return [node for node in root.outside_furniture() if node.tag in ("article", "main")]
+def _outermost_articles(root: Node) -> list[Node]:
+    found, pending = [], [root]
+    while pending:
+        node = pending.pop()
+        if node.tag in _ARTICLES:
+            found.append(node)
+        else:
+            pending.extend(child for child in reversed(node.children) if not child.furniture)
+    return found
 
 
 def _content_hash(root: Node) -> bytes:
     """A hash of what a page's own markup calls its article, or else of all that it does not call furniture."""
-    texts = (node.text for region in _declared_articles(root) or [root] for node in region.outside_furniture())
+    texts = (node.text for region in _outermost_articles(root) or [root] for node in region.outside_furniture())
     return xxhash.xxh64_digest("\n".join(texts).encode())
 
 
@@ -184,12 +194,13 @@ def _headline(root: Node, regions: list[Node], terms: dict[Node, Term]) -> list[
     if any(node.tag == "h1" for region in regions for node in region.outside_furniture()):
         return []
     nodes = list(root.outside_furniture())
-    before = [node for node in nodes[: nodes.index(regions[0])] if node.tag == "h1"]
-    return [node for node in before if _prose(terms[node], 0) and regions[0] not in node.outside_furniture()][-1:]
-
-
-def _text_length(region: Node) -> int:
-    return sum(len(node.text) for node in region.outside_furniture())
+    around = regions[0]
+    for node in reversed(nodes[: nodes.index(around)]):
+        if around in node.children:
+            around = node
+        elif node.tag == "h1" and _prose(terms[node], 0):
+            return [node]
+    return []
 
 
 def _prose(term: Term, fixed_weight: float) -> float:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_MAX_DEPTH = 64
-
 # Elements by the part they play in the HTML standard. All others are inline and only pass on their text.
 _UNSEEN = frozenset("script style title textarea noscript template iframe svg".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog button select".split())
@@ -73,7 +72,7 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The tree of a whole page. References are decoded, and white space inside a block becomes one space."""
+    """The tree of a whole page, at any depth. References are decoded; white space in a block becomes one space."""
     builder, position = _Builder(), 0
     while tag := _TAG.search(page, position):
         builder.add_text(page[position : tag.start()])
@@ -93,6 +92,9 @@ def parse(page: str) -> Node:
 class _Builder:
     def __init__(self):
         self._open = [Node("body", "body")]
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._open_forms: list[Node] = []
+        self._open_furniture: list[Node] = []
         self._texts: list[str] = []
         self._link_chars, self._in_link = 0, False
 
@@ -109,32 +111,44 @@ class _Builder:
         if tag in _BLOCKS or furniture:
             self._end_block()
             while tag in _BLOCKS and self._open[-1].tag in _CLOSES.get(tag, ("p",)):
-                self._open.pop()
+                self._pop()
             self._push(Node(tag, label, furniture))
         self._in_link |= tag == "a"
 
     def close(self, tag: str) -> None:
         self._in_link &= tag not in ("a", "li", "p", "td", "nav")
-        depth = next((at for at in range(len(self._open) - 1, 0, -1) if self._open[at].tag == tag), None)
-        if depth or tag in _BLOCKS:
+        is_open = self._open_tags[tag] > 0
+        if is_open or tag in _BLOCKS:
             self._end_block()
-        if depth:
-            del self._open[depth:]
+        while is_open:
+            is_open = self._pop().tag != tag
 
     def finish(self) -> Node:
         self._end_block()
         return self._open[0]
 
     def _push(self, node: Node) -> None:
-        """Open an element. Past the greatest depth it only separates blocks of text."""
-        if len(self._open) >= _MAX_DEPTH:
-            return
         self._open[-1].children.append(node)
         self._open.append(node)
-        # Whatever it is called, an element that holds the article is no furniture.
-        holds_article = node.tag == "main" or node.tag == "h1" and any(one.tag == "article" for one in self._open)
-        for ancestor in self._open if node.tag in ("main", "h1") else ():
-            ancestor.furniture &= not (holds_article or ancestor.tag == "form")
+        self._open_tags[node.tag] += 1
+        if node.furniture:
+            self._marked_like(node).append(node)
+        if node.tag in ("main", "h1"):
+            # Whatever it is called, an element that holds the article is no furniture.
+            holds_article = node.tag == "main" or self._open_tags["article"] > 0
+            for marked in (self._open_forms, self._open_furniture if holds_article else []):
+                while marked:
+                    marked.pop().furniture = False
+
+    def _pop(self) -> Node:
+        node = self._open.pop()
+        self._open_tags[node.tag] -= 1
+        if node.furniture:
+            self._marked_like(node).pop()
+        return node
+
+    def _marked_like(self, node: Node) -> list[Node]:
+        return self._open_forms if node.tag == "form" else self._open_furniture
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):

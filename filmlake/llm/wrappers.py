@@ -3,7 +3,7 @@
 A wrapper starts as one page and is aligned with the next, again and again. Each mismatch generalises
 it: texts that differ become a slot, tags that come again and again become a repeated group, and tags
 that only one side has become optional. Two wrappers align just as a wrapper and a page do, so parts of
-a site can be learned apart and then merged.
+a site can be learned apart and then merged. Unclosed tags nest without limit, so trees are walked in loops.
 """
 
 from __future__ import annotations
@@ -55,7 +55,12 @@ class Term:
 
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>``; a literal is written ``#fixed``."""
-        body = "".join(map(str, self.parts))
+        written: dict[Term, str] = {}
+        for term in reversed(list(_terms(self))):
+            written[term] = term._around("".join(map(written.pop, term.parts)))
+        return written[self]
+
+    def _around(self, body: str) -> str:
         if self.label == TEXT:
             body = TEXT if self.literal is None else "#fixed"
         elif not self.is_group:
@@ -66,15 +71,22 @@ class Term:
 
 def pattern_of(node: Node) -> Term:
     """The wrapper of a single page, or of a part of one."""
-    if node.tag == TEXT:
-        checksum = zlib.crc32(node.text.encode())
-        return Term(TEXT, [], literal=checksum, chars=len(node.text), link_chars=node.link_chars, nodes=[node])
-    if node.furniture:
-        return Term(node.label, [], furniture=True, count=0, nodes=[node])
-    parts = [pattern_of(child) for child in node.children]
-    for size in range(1, min(_MAX_GROUP, len(parts) // 2) + 1):
-        parts = _fold_repeats(parts, size)
-    return Term(node.label, parts, nodes=[node])
+    nodes, made = [node], {}
+    for outer in nodes:
+        if not outer.furniture:
+            nodes += outer.children
+    for one in reversed(nodes):
+        if one.tag == TEXT:
+            checksum = zlib.crc32(one.text.encode())
+            made[one] = Term(TEXT, [], literal=checksum, chars=len(one.text), link_chars=one.link_chars, nodes=[one])
+        elif one.furniture:
+            made[one] = Term(one.label, [], furniture=True, count=0, nodes=[one])
+        else:
+            parts = list(map(made.pop, one.children))
+            for size in range(1, min(_MAX_GROUP, len(parts) // 2) + 1):
+                parts = _fold_repeats(parts, size)
+            made[one] = Term(one.label, parts, nodes=[one])
+    return made[node]
 
 
 def generalize(wrapper: Term, other: Term) -> Term:
@@ -97,18 +109,21 @@ def match(wrapper: Term | None, page: Node) -> dict[Node, Term]:
 
 
 def dumps(wrapper: Term) -> str:
+    """A flat JSON list of the terms, each with the number of its parts."""
+
     def fields(term: Term) -> list:
         flags = map(int, (term.furniture, term.optional, term.repeated))
-        return [term.label, term.parts, *flags, term.literal, term.pages, term.count, term.chars, term.link_chars]
+        return [term.label, len(term.parts), *flags, term.literal, term.pages, term.count, term.chars, term.link_chars]
 
-    return json.dumps(wrapper, default=fields, separators=(",", ":"))
+    return json.dumps(list(map(fields, _terms(wrapper))), separators=(",", ":"))
 
 
 def loads(text: str) -> Term:
-    def term(label: str, parts: list, *facts: int | None) -> Term:
-        return Term(label, [term(*part) for part in parts], *facts)
-
-    return term(*json.loads(text))
+    made: list[Term] = []
+    for label, parts, *facts in reversed(json.loads(text)):
+        first = len(made) - parts
+        made[first:] = [Term(label, made[first:], *facts)]
+    return made[0]
 
 
 def _terms(wrapper: Term) -> Iterator[Term]:
@@ -163,27 +178,30 @@ def _fold_repeats(terms: list[Term], size: int) -> list[Term]:
     return folded
 
 
-def _absorb(term: Term, other: Term, same_page: bool) -> None:
-    term.places = term.prose = None
-    term.furniture &= other.furniture
-    term.optional |= other.optional
-    term.repeated |= other.repeated
-    term.literal = term.literal if term.literal == other.literal else None
-    term.pages += 0 if same_page else other.pages
-    term.count += other.count
-    term.chars += other.chars
-    term.link_chars += other.link_chars
-    term.nodes += other.nodes
-    if not (term.parts or other.parts):
-        return
-    parts = []
-    for ours, theirs in _align(term.parts, other.parts, _are_long(term, other)):
-        parts.append(ours or theirs)
-        if ours and theirs:
-            _absorb(ours, theirs, same_page)
-        else:
-            parts[-1].optional = True
-    term.parts = parts
+def _absorb(wrapper: Term, addition: Term, same_page: bool) -> None:
+    pending = [(wrapper, addition)]
+    while pending:
+        term, other = pending.pop()
+        term.places = term.prose = None
+        term.furniture &= other.furniture
+        term.optional |= other.optional
+        term.repeated |= other.repeated
+        term.literal = term.literal if term.literal == other.literal else None
+        term.pages += 0 if same_page else other.pages
+        term.count += other.count
+        term.chars += other.chars
+        term.link_chars += other.link_chars
+        term.nodes += other.nodes
+        if not (term.parts or other.parts):
+            continue
+        parts = []
+        for ours, theirs in _align(term.parts, other.parts, _are_long(term, other)):
+            parts.append(ours or theirs)
+            if ours and theirs:
+                pending.append((ours, theirs))
+            else:
+                parts[-1].optional = True
+        term.parts = parts
 
 
 def _are_long(term: Term, other: Term) -> bool:

@@ -80,6 +80,19 @@ def test_an_article_is_found_after_many_siblings():
     assert main_text(f"{teasers}<div class=story>{LEGAL}</div>") == LEGAL
 
 
+@pytest.mark.parametrize("depth", [70, 5000])
+def test_deep_pages_are_read_like_shallow_ones(depth):
+    opened, closed = "<div>" * depth, "</div>" * depth
+    assert main_text(f"{opened}<nav>Home</nav><p>Story</p><div class=ad>Buy</div><footer>Legal</footer>") == "Story"
+    assert main_text(f"<div><article><p>One</p>{opened}two{closed}<p>three</p></article></div>") == "One two three"
+
+    rng = random.Random(5)
+    made = [nameless_page(rng, 2) for _ in range(4)]
+    wrapper = wrapper_of(*(opened + page for page, _ in made))
+    assert [main_text(opened + page, wrapper) for page, _ in made] == [text for _, text in made]
+    assert opened in str(wrapper)
+
+
 def test_furniture_is_one_term():
     menu = "".join(f"<div class={name}>{name}</div>" for name in class_names(600))
     assert str(wrapper_of(f"<nav>{menu}</nav><p>text")) == "<body><nav></nav><p>#fixed</p></body>"
