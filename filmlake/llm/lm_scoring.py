@@ -4,15 +4,17 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 training tokens are counted, and each is learned from once: in every round, tasks train copies of the
 model on their share, and the copies are averaged (McDonald, Hall and Mann, 2010).
 
-The network predicts the most frequent words itself and all others as one rare symbol, whose
-probability they share by their smoothed counts. Probabilities thus sum to one over the whole
-vocabulary and one unseen word. Only a bounded head of the counts is broadcast; the rest are joined.
+The most frequent words are symbols of their own. All others are dealt into classes, which the network
+predicts and reads as context like words; a class's words share its probability by their smoothed counts.
+Probabilities thus sum to one over the whole vocabulary and one unseen word. Only a bounded head of the
+counts is broadcast; the rest are joined.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 
@@ -22,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.batches import binary_array, list_array, offsets_of, slices, split_words, sums, unpack
+from filmlake.llm.batches import binary_array, flat_list, list_array, offsets_of, slices, split_words, sums, unpack
 from filmlake.llm.corpus import document_id, document_text, hash_bucket, most_frequent, stored
-from filmlake.llm.log_bilinear import END, RARE, LogBilinear
+from filmlake.llm.log_bilinear import END, UNSEEN, LogBilinear
 from filmlake.operators.bounded import fetch, small_table
 from filmlake.operators.joins import lookup
 
@@ -33,7 +35,7 @@ FOLDS = 10
 
 # No word is empty, so that is how the end is spelled among the counts.
 _END_TOKEN = ""
-_FIRST_WORD = max(RARE, END) + 1
+_FIRST_WORD = max(UNSEEN, END) + 1
 _SYMBOL = np.dtype("<u2")
 _MAX_HEAD_WORD_BYTES = 64
 _MAX_LANES = 2**14
@@ -45,8 +47,9 @@ _NETWORK_SCHEMA = "shape string, weights binary, squares binary"
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The size of the model and of its training. Under 65,535 ``words`` are predicted one by one.
+    """The size of the model and of its training.
 
+    ``words`` are predicted one by one and the others in up to ``classes`` classes, under 65,535 in all.
     ``head_words`` counts are broadcast, and a task learns from about ``lane_tokens`` tokens per round.
     """
 
@@ -57,6 +60,7 @@ class ModelShape:
     lane_tokens: int = 2_500_000
     head_words: int = 400_000
     seed: int = 0
+    classes: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,10 @@ class LanguageModel:
         shape, counts = ModelShape(**json.loads(settings)), spark.read.parquet(f"{path}/counts")
         vocabulary = _Vocabulary.of(counts, shape)
         weights, squares = (np.frombuffer(array, np.float32) for array in arrays)
-        network = replace(_untrained(vocabulary, shape), weights=weights.reshape(-1, shape.width), squares=squares)
+        network = _untrained(vocabulary, shape)
+        if weights.size != network.weights.size:
+            raise ValueError(f"the network in {path} does not fit its counts; learn the model again")
+        network = replace(network, weights=weights.reshape(-1, shape.width), squares=squares)
         return cls(shape, counts, vocabulary, network)
 
 
@@ -117,7 +124,11 @@ def perplexity(score: Column | str = "score") -> Column:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The totals of the training tokens, and the most frequent words, of which the model predicts the first."""
+    """The totals of the training tokens, and the most frequent words, of which the first are ``predicted`` singly.
+
+    The other ``words`` are dealt into classes in turn, and all rarer ones by their CRC-32. ``class_masses`` are
+    the sums of the smoothed counts in each class; a class without words gets no symbol.
+    """
 
     tokens: int
     distinct: int
@@ -125,6 +136,7 @@ class _Vocabulary:
     words: pa.StringArray
     counts: np.ndarray
     predicted: int
+    class_masses: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame, shape: ModelShape) -> _Vocabulary:
@@ -132,44 +144,73 @@ class _Vocabulary:
         tokens, distinct, ends = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
         short = counts.where(F.octet_length("token").between(1, _MAX_HEAD_WORD_BYTES))
         head = most_frequent(short, "token", shape.head_words)
-        predicted = min(shape.words, head.num_rows, np.iinfo(_SYMBOL).max - _FIRST_WORD)
-        return cls(tokens, distinct, ends, head["token"].combine_chunks(), head["count"].to_numpy(), predicted)
+        predicted = min(shape.words, head.num_rows, np.iinfo(_SYMBOL).max - _FIRST_WORD - shape.classes)
+        if shape.classes < 1 or predicted < 0:
+            raise ValueError(f"cannot number {shape.classes} classes")
+        words, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
+        masses = _class_masses(counts, words, head_counts, predicted, shape.classes)
+        return cls(tokens, distinct, ends, words, head_counts, predicted, masses)
 
     @property
     def mass(self) -> float:
         """The sum of the smoothed counts of all tokens and one unseen word."""
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
-    @property
-    def rare_mass(self) -> float:
-        """The part of ``mass`` that the rare symbol stands for."""
-        tokens = self.tokens - self.ends - int(self.counts[: self.predicted].sum())
-        return tokens + SMOOTHING * (self.distinct - (self.ends > 0) - self.predicted + 1)
-
     def symbol_counts(self) -> np.ndarray:
-        counts = np.concatenate([np.zeros(_FIRST_WORD), self.counts[: self.predicted] + SMOOTHING])
-        counts[RARE], counts[END] = self.rare_mass, self.ends + SMOOTHING
+        singles = self.counts[: self.predicted] + SMOOTHING
+        counts = np.concatenate([np.zeros(_FIRST_WORD), singles, self.class_masses[self.class_masses > 0]])
+        counts[UNSEEN], counts[END] = SMOOTHING, self.ends + SMOOTHING
         return counts
 
+    def class_logs(self) -> np.ndarray:
+        """Per symbol the log10 of its mass if it is a class, and else 0."""
+        logs = np.log10(self.symbol_counts())
+        logs[: _FIRST_WORD + self.predicted] = 0
+        logs[UNSEEN] = math.log10(SMOOTHING)
+        return logs
+
     def encode(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         """Each text's symbols, what the head says about its tokens, and the ``tail`` of words that the head lacks."""
         words, offsets = split_words(pc.ascii_lower(texts))
         rank = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         in_tail, is_rare = rank == len(self.words), rank >= self.predicted
         logs = np.append(np.log10(self.counts + SMOOTHING), 0)[rank]
-        symbols = np.insert(np.where(is_rare, RARE, rank + _FIRST_WORD).astype(_SYMBOL), offsets[1:], END)
-        tail_offsets = offsets_of(in_tail)[offsets]
+        tail, tail_offsets = words.filter(in_tail), offsets_of(in_tail)[offsets]
+        tail_places = np.flatnonzero(in_tail) - np.repeat(offsets[:-1], np.diff(tail_offsets))
+        classes = (rank - self.predicted) % len(self.class_masses)
+        classes[in_tail] = _hashed_classes(tail, len(self.class_masses))
+        filled = self.class_masses > 0
+        class_symbols = np.where(filled, _FIRST_WORD + self.predicted + np.cumsum(filled) - 1, UNSEEN).astype(_SYMBOL)
+        symbols = np.where(is_rare, class_symbols[classes], rank + _FIRST_WORD).astype(_SYMBOL)
         return {
-            "symbols": binary_array(symbols, offsets + np.arange(len(offsets))),
-            "tail": list_array(words.filter(in_tail), tail_offsets),
+            "symbols": binary_array(np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets))),
+            "tail": list_array(tail, tail_offsets),
+            "tail_places": list_array(tail_places.astype(np.int32), tail_offsets),
             "n_tokens": np.diff(offsets) + 1,
             "n_head": np.diff(offsets - tail_offsets) + (self.ends > 0),
-            "n_rare": np.diff(offsets_of(is_rare)[offsets]),
             "head_logs": sums(logs, offsets) + math.log10(self.ends + SMOOTHING),
             "rare_logs": sums(logs * is_rare, offsets),
         }
 
 
+def _hashed_classes(words: pa.StringArray, classes: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64) % classes
+
+
+def _class_masses(
+    counts: DataFrame, head: pa.StringArray, head_counts: np.ndarray, predicted: int, classes: int
+) -> np.ndarray:
+    """Sum all words by their hash, and then move those of the head to where their rank puts them."""
+    hashed = (F.crc32(F.col("token").cast("binary")) % classes).alias("class")
+    summed = counts.where(F.col("token") != _END_TOKEN).groupBy(hashed).agg(F.sum("count"), F.count("*"))
+    found, *amounts = (column.to_numpy() for column in fetch(summed, classes).columns)
+    totals, of_head = np.zeros((classes, 2), np.int64), np.column_stack([head_counts, np.ones_like(head_counts)])
+    totals[found] = np.column_stack(amounts)
+    np.subtract.at(totals, _hashed_classes(head, classes), of_head)
+    np.add.at(totals, np.arange(len(head) - predicted) % classes, of_head[predicted:])
+    return totals @ np.array([1, SMOOTHING])
+
+
 def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select(document_id(), held_out.alias("held_out"), document_text())
 
@@ -184,9 +225,9 @@ def _learn(texts: DataFrame, shape: ModelShape) -> tuple[LanguageModel, DataFram
 
 def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
     vocabulary = model.vocabulary
-    scored = _score_symbols(encoded, model.network).join(_tail_counts(encoded, model.counts), "row", "left")
+    counted = encoded.drop("tail", "tail_places").join(_tail_counts(encoded, model.counts), "row", "left")
+    scored = _score_symbols(counted, model.network, vocabulary.class_logs())
     tail_logs = F.coalesce("tail_logs", F.lit(0.0))
-    among_rare = F.col("rare_logs") + tail_logs - F.col("n_rare") * math.log10(vocabulary.rare_mass)
     return scored.select(
         "doc_id",
         "held_out",
@@ -194,7 +235,7 @@ def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
         (F.col("n_head") + F.coalesce("n_tail", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("head_logs") + tail_logs - F.col("n_tokens") * math.log10(vocabulary.mass)).alias("base_score"),
-        (F.col("symbol_logs") + among_rare).alias("score"),
+        (F.col("symbol_logs") + F.col("rare_logs") + tail_logs).alias("score"),
     )
 
 
@@ -218,20 +259,21 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "held_out")} | known.encode(batch["text"]))
 
     schema = (
-        "doc_id bigint, held_out boolean, symbols binary, tail array<string>, "
-        "n_tokens bigint, n_head bigint, n_rare bigint, head_logs double, rare_logs double"
+        "doc_id bigint, held_out boolean, symbols binary, tail array<string>, tail_places array<int>, "
+        "n_tokens bigint, n_head bigint, head_logs double, rare_logs double"
     )
     return texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _tail_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row, how many words of its tail were seen in training, and the sum of the logs of their smoothed counts."""
-    words = encoded.select("row", F.explode("tail").alias("token"))
+    """Per row, how many words of its tail training saw, the places of the ``unseen``, and their summed log counts."""
+    words = encoded.select("row", F.inline(F.arrays_zip("tail", "tail_places")).alias("token", "place"))
     # As decimals, the logs add up alike in any order.
     logs = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
     summed = F.sum((logs * 1e12).cast("long").cast("decimal(18, 0)")).cast("double") / 1e12
     counted = lookup(words, counts, on=["token"], spread_by=["row"])
-    return counted.groupBy("row").agg(F.count("count").alias("n_tail"), summed.alias("tail_logs"))
+    unseen = F.collect_list(F.when(F.col("count").isNull(), F.col("place"))).alias("unseen")
+    return counted.groupBy("row").agg(F.count("count").alias("n_tail"), summed.alias("tail_logs"), unseen)
 
 
 def _untrained(vocabulary: _Vocabulary, shape: ModelShape) -> LogBilinear:
@@ -279,15 +321,18 @@ def _train_round(model: LogBilinear, lanes: DataFrame, seed: int) -> LogBilinear
     return replace(model, weights=state[:, :-1].copy(), squares=state[:, -1].copy())
 
 
-def _score_symbols(encoded: DataFrame, model: LogBilinear) -> DataFrame:
-    """The encoded rows with ``symbol_logs``, the log10 probability of their symbols, in place of those."""
+def _score_symbols(encoded: DataFrame, model: LogBilinear, class_logs: np.ndarray) -> DataFrame:
+    """The rows with ``symbol_logs`` in place of their symbols: the log10 probability of those, less ``class_logs``."""
     normalizers = encoded.sparkSession.sparkContext.broadcast(model.log_normalizers())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
             symbols, offsets = unpack(batch["symbols"], _SYMBOL)
-            logs = sums(model.log_probabilities(symbols, offsets, normalizers.value), offsets) / math.log(10)
-            yield batch.drop_columns("symbols").append_column("symbol_logs", pa.array(logs))
-
-    rows = encoded.drop("tail")
-    return rows.mapInArrow(score, rows.drop("symbols").withColumn("symbol_logs", F.lit(None).cast("double")).schema)
+            unseen, unseen_offsets = flat_list(batch["unseen"])
+            symbols = symbols.copy()
+            symbols[np.repeat(offsets[:-1], np.diff(unseen_offsets)) + unseen.to_numpy()] = UNSEEN
+            logs = model.log_probabilities(symbols, offsets, normalizers.value) / math.log(10) - class_logs[symbols]
+            yield batch.drop_columns(["symbols", "unseen"]).append_column("symbol_logs", pa.array(sums(logs, offsets)))
+
+    schema = encoded.drop("symbols", "unseen").withColumn("symbol_logs", F.lit(None).cast("double")).schema
+    return encoded.withColumn("unseen", F.coalesce("unseen", F.array())).mapInArrow(score, schema)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-RARE, END = 0, 1
+UNSEEN, END = 0, 1
 
 _BATCH = 1_024
 _GROUP = 32
@@ -24,9 +24,9 @@ _CONTEXTS_AT_ONCE = 256
 class LogBilinear:
     """``weights`` stacks a row per predicted symbol, per previous symbol and per symbol before that.
 
-    Symbols are numbered by falling frequency after ``RARE`` and ``END``. As context, one beyond
-    ``context_sizes`` counts as ``RARE``, and ``END`` stands before a text. The last entry of a prediction
-    is always 1, which makes that column the bias. ``squares`` is AdaGrad's sum of each row.
+    As context, the first ``context_sizes`` symbols have a row of their own, and the others are dealt in turn
+    over up to as many rows again. ``END`` stands before a text. The last entry of a prediction is always 1,
+    which makes that column the bias. ``squares`` is AdaGrad's sum of each row.
     """
 
     frequencies: np.ndarray
@@ -38,10 +38,16 @@ class LogBilinear:
     def untrained(cls, counts: np.ndarray, context_sizes: tuple[int, int], width: int, seed: int) -> LogBilinear:
         """A model that predicts every symbol by its share of the positive ``counts``."""
         sizes = tuple(min(size, len(counts)) for size in context_sizes)
-        weights = np.zeros((len(counts) + sum(sizes), width), np.float32)
+        weights = np.zeros((len(counts) + sum(_context_rows(size, len(counts)) for size in sizes), width), np.float32)
         weights[: len(counts), :-1] = np.random.default_rng(seed).normal(0, 0.1, (len(counts), width - 1))
         return cls(counts / counts.sum(), sizes, weights, np.ones(len(weights), np.float32))
 
+    @property
+    def _first_rows(self) -> tuple[int, int]:
+        """Where in ``weights`` the rows of previous symbols begin, and those of the symbols before them."""
+        symbols = len(self.frequencies)
+        return symbols, symbols + _context_rows(self.context_sizes[0], symbols)
+
     def copy(self) -> LogBilinear:
         """A model that learns apart from this one."""
         # An unpickled array has a dtype object of its own, with which np.add.at is twenty times slower.
@@ -57,25 +63,25 @@ class LogBilinear:
             self._step(batch, np.searchsorted(cumulative[:-1], random.random((groups, _NOISE_PER_GROUP))))
 
     def log_normalizers(self) -> np.ndarray:
-        """The exact log of the softmax's denominator, for every pair of context symbols.
+        """The exact log of the softmax's denominator, for every pair of context rows.
 
         A logit is a sum of one term per context symbol, so its exponential is a product, and the sums
         over all symbols for all pairs are one matrix product.
         """
-        outputs, previous, earlier = np.split(self.weights, np.cumsum([len(self.frequencies), self.context_sizes[0]]))
+        outputs, previous, earlier = np.split(self.weights, self._first_rows)
         prior = (np.log(self.frequencies) + outputs[:, -1]).astype(np.float32)
         far, far_shifts = _shifted_exponentials(earlier[:, :-1] @ outputs[:, :-1].T)
-        blocks = []
+        logs = np.empty((len(previous), len(earlier)), np.float32)
         for start in range(0, len(previous), _CONTEXTS_AT_ONCE):
             logits = previous[start : start + _CONTEXTS_AT_ONCE, :-1] @ outputs[:, :-1].T + prior
             near, near_shifts = _shifted_exponentials(logits)
-            blocks.append(np.log(near @ far.T) + near_shifts + far_shifts.T)
-        return np.concatenate(blocks)
+            logs[start : start + _CONTEXTS_AT_ONCE] = np.log(near @ far.T) + near_shifts + far_shifts.T
+        return logs
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray, log_normalizers: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each symbol, given the two before it in its text."""
         examples = self._examples(symbols, offsets)
-        first_previous, first_earlier = np.cumsum([len(self.frequencies), self.context_sizes[0]])
+        first_previous, first_earlier = self._first_rows
         logits = np.log(self.frequencies)[symbols]
         for start in range(0, len(symbols), _SCORED_AT_ONCE):
             own, predicted = self._vectors(examples[:, start : start + _SCORED_AT_ONCE])
@@ -88,10 +94,9 @@ class LogBilinear:
         previous[offsets[:-1]] = END
         earlier = np.roll(previous, 1)
         earlier[offsets[:-1]] = END
-        rows, first_row = [symbols.astype(np.int32)], len(self.frequencies)
-        for context, size in zip((previous, earlier), self.context_sizes):
-            rows.append(np.where(context < size, context, RARE).astype(np.int32) + first_row)
-            first_row += size
+        rows, every = [symbols.astype(np.int32)], np.arange(len(self.frequencies), dtype=np.int32)
+        for context, size, first_row in zip((previous, earlier), self.context_sizes, self._first_rows):
+            rows.append((first_row + np.minimum(every, size + every % size)).take(context))
         return np.stack(rows)
 
     def _vectors(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +125,10 @@ class LogBilinear:
         np.add.at(self.weights.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), gradients.ravel())
 
 
+def _context_rows(size: int, symbols: int) -> int:
+    return min(2 * size, symbols)
+
+
 def _share_of_data(scores: np.ndarray) -> np.ndarray:
     """The probability that a symbol with this score came from the text and not from the noise."""
     return 1 / (1 + _NOISE_PER_GROUP * np.exp(-scores.clip(-30, 30)))

@@ -4,10 +4,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from filmlake.llm.batches import unpack
 from filmlake.llm.lm_scoring import LanguageModel, ModelShape, score_documents
 from filmlake.llm.log_bilinear import END, LogBilinear
 from tests.llm.corpora import ascii_lower, documents, odd_rows, words
@@ -63,6 +66,32 @@ def test_the_model_learns_word_order_from_two_words_back(spark, many_partitions)
     assert scrambled.score.item() < scrambled.base_score.item()
 
 
+@pytest.mark.parametrize("head_words", [100, 40], ids=["broadcast counts", "joined counts"])
+def test_word_order_is_learned_in_a_small_language_beside_a_large_one(spark, head_words):
+    rng = random.Random(1)
+    large = [" ".join(f"common{rng.randrange(40)}" for _ in range(200)) for _ in range(400)]
+    small = [f"rare{number % 12}" for number in range(96)]
+    rows = list(enumerate(large + [" ".join(small)] * 100))
+    model = LanguageModel.fit(documents(spark, rows), replace(SMALL, head_words=head_words))
+    texts = documents(spark, [(0, " ".join(small)), (1, " ".join(rng.sample(small, 96)))])
+    ordered, scrambled = model.score(texts).orderBy("doc_id").collect()
+    assert ordered.score > 0.5 * scrambled.score
+
+
+def test_a_class_is_shared_by_exactly_its_words_and_by_no_unseen_one(spark):
+    rng = random.Random(2)
+    tokens = [f"é{rng.randrange(400)}" for _ in range(5000)]
+    model = LanguageModel.fit(documents(spark, [(1, " ".join(tokens))]), replace(SMALL, classes=16))
+    counts = Counter(tokens)
+    symbols = unpack(model.vocabulary.encode(pa.array(list(counts)))["symbols"], np.uint16)[0][::2]
+    masses = np.bincount(symbols, [count + 0.1 for count in counts.values()])
+    assert masses[END + 1 :] == pytest.approx(model.vocabulary.symbol_counts()[END + 1 :])
+
+    texts = documents(spark, [(number, f"é1 é2 new{number} é3") for number in range(20)])
+    first, *others = (row.score for row in model.score(texts).collect())
+    assert others == pytest.approx([first] * 19)
+
+
 def test_a_stored_model_scores_new_documents_as_if_they_had_been_held_out(spark, tmp_path):
     rows = odd_rows()
     known, new = ([row for row in rows if is_held_out(row[0]) == side] for side in (False, True))
