@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from filmlake.operators import cells, tiles
+from filmlake.operators import cells, silhouette, tiles
 from filmlake.operators.arrays import lowest_connected
 from filmlake.operators.bounded import small_table
 from filmlake.operators.components import connected_components
@@ -176,6 +176,14 @@ def test_both_silhouettes_equal_all_pairs_with_copies_and_many_clusters(spark, n
     assert abs(value - expected) < 3 * standard_error < 0.03
 
 
+def test_few_centres_are_sent_to_the_points_without_a_search(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "NeighbourIndex", lambda *_: pytest.fail("shuffled the points"))
+    points = blobs(300)
+    labels = brute_force.nearest(points, np.unique(points, axis=0)[-8:], 1)[:, 0]
+    table, _ = distinct_points(spark, points, 3 * labels + 2)
+    assert squared_silhouette(table) == pytest.approx(brute_force.silhouette(points, labels, power=2), abs=1e-9)
+
+
 def test_oversized_regions_are_split_again_by_space(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_REGIONS", 2)
     points, queries = blobs(), blobs(300, seed=1)
