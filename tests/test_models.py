@@ -5,13 +5,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from filmlake.models import inspection
 from filmlake.models.library import ModelLibrary, list_models
 from filmlake.models.specs import COMPARED_MODELS, REVENUE, SPECS, SUCCESS
 from filmlake.models.store import ModelStore
-from filmlake.models.training import FittedModel
+from filmlake.models.training import Examples, FittedModel
 from filmlake.operators.boosting import booster_input
 from filmlake.operators.bounded import small_table
 from filmlake.operators.holdout import with_split
@@ -110,6 +111,19 @@ def test_boosting_starts_from_the_mean_and_shrinks_every_tree(library):
     np.testing.assert_allclose(shrunk.prediction, mean + 0.05 * (full.prediction - mean), rtol=1e-4)
 
 
+def test_deep_boosting_adds_tasks_with_the_rows_and_not_with_the_cores(spark, monkeypatch):
+    tasks, fit, spec = [], GBTRegressor.fit, SPECS["revenue_boosting"]
+
+    def recorded(estimator, rows):
+        return tasks.append(rows.rdd.getNumPartitions()) if rows.sparkSession is spark else fit(estimator, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recorded)
+    features = [f"double(hash(id, '{name}')) AS {name}" for name in (*REVENUE.features, "label")]
+    for films in (20_000, 340_000):
+        FittedModel.fit(spec, Examples(spark.range(films).selectExpr("id AS row_id", *features), None), measure=False)
+    assert tasks == [1, min(2, spark.sparkContext.defaultParallelism)]
+
+
 def test_a_seeded_fit_does_not_depend_on_partitioning(spark, small_dir, library, many_partitions):
     assert ModelLibrary.open(spark, small_dir).get("random_forest").metrics == library.get("random_forest").metrics
 
