@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from filmlake.models.recommender import Recommender
+from filmlake.operators import cosine
 from filmlake.operators.bounded import small_table
 from filmlake.operators.cosine import CosineIndex
 from filmlake.operators.substring import AnchorIndex, first_texts_containing
@@ -146,6 +148,43 @@ def test_a_small_batch_reads_only_its_own_buckets_of_a_stored_index(spark, tmp_p
     assert tuples(found) == tuples(built.search(queries)) != []
 
 
+def test_postings_of_tfidf_vectors_are_small_and_lose_nothing(spark):
+    texts = [*made_up_texts(), "w3 w3 w9 w9 w9", "w5 " * 70 + "w9", "w5 " * 6 + "w9"]
+    table = text_table(spark, texts)
+    vocabulary = fit_vocabulary(table, stop_words(spark), max_terms=300)
+    vectors = checkpoint(vectorize(table, vocabulary).selectExpr("*", "id AS row_id"))
+    index = Recommender(vocabulary, vectors).index(1)
+    assert index.postings.toArrow().nbytes < 60 * index.postings.count()
+
+    _, matrix = python_tfidf(texts, 300)
+    scores = (matrix @ matrix.T).round(9) * (1 - np.eye(len(texts)))
+    found = index.search(vectors.selectExpr("*", "1 AS k", "id AS last_skipped"))
+    assert tuples(found, "id", "match_id", "score") == [
+        (number, row.argmax(), pytest.approx(row.max(), abs=2e-9)) for number, row in enumerate(scores) if row.any()
+    ]
+
+
+def test_a_tile_searched_in_parts_gives_the_same_matches(spark, monkeypatch):
+    table = text_table(spark, nearly_equal_texts())
+    vectors = checkpoint(vectorize(table, fit_vocabulary(table, stop_words(spark), max_terms=300)))
+    index = CosineIndex.build(vectors, 4)
+    documents = index.postings.dropDuplicates(["id"]).toArrow()
+    queries = spark.createDataFrame(documents).selectExpr("*", "4 AS k", "id AS last_skipped", "id % 3 / 4 AS floor")
+
+    def matches():
+        found = cosine._search_tile(queries.toArrow(), documents, index.scales)
+        return sorted(zip(*found.to_pydict().values()))
+
+    at_once = matches()
+    monkeypatch.setattr(cosine, "TILE_ROWS", 50)
+    assert matches() == at_once != []
+
+
+def test_an_index_stored_unpacked_is_left_to_be_built_again(spark, tmp_path):
+    small_table(spark, [(50, 2**15, 1)], "max_k int, tile_rows int, waves int").write.parquet(f"{tmp_path}/settings")
+    assert CosineIndex.read(spark, str(tmp_path)) is None
+
+
 @pytest.mark.parametrize("texts", [[], ["the", None], ["same text"] * 3])
 def test_texts_without_a_vocabulary_have_no_matches(spark, texts):
     table = text_table(spark, texts)
