@@ -191,3 +191,15 @@ def test_texts_without_a_vocabulary_have_no_matches(spark, texts):
     vectors = vectorize(table, fit_vocabulary(table, stop_words(spark)))
     assert tuples(vectors) == [(number, [], []) for number in range(len(texts))]
     assert CosineIndex.build(vectors, 2).search(vectors.selectExpr("*", "2 AS k", "id AS last_skipped")).count() == 0
+
+
+def test_pairs_that_share_only_a_light_common_term_are_not_scored(spark, monkeypatch):
+    rows = [(number, [number // 2, 1000], [0.96, 0.28]) for number in range(1000)]
+    vectors = small_table(spark, rows, "id bigint, term_ids array<int>, weights array<double>")
+    documents = cosine.pack(vectors, np.ones(1001))
+    queries = documents.selectExpr("*", "1 AS k", "id AS last_skipped", "0.2d AS floor").toArrow()
+    scored, cheapest = [], cosine.cheapest_cells
+    monkeypatch.setattr(cosine, "cheapest_cells", lambda *given: scored.append(given[0].size) or cheapest(*given))
+    found = cosine._search_tile(queries, documents.toArrow(), np.ones(1001))
+    assert sorted(zip(*found.to_pydict().values())) == [(number, 1, number ^ 1, 1.0) for number in range(1000)]
+    assert sum(scored) < 10 * len(rows)

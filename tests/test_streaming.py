@@ -67,3 +67,18 @@ def test_updates_are_scored_and_clustered_without_state(spark, small_dir, librar
 def test_a_neighbour_vote_refuses_a_stream(spark, small_dir, library):
     with pytest.raises(ValueError, match="foreachBatch"):
         score_updates(read_stream(spark, small_dir, "movie_updates"), library.get("knn"), library.catalogue)
+
+
+def test_a_first_batch_is_answered_without_a_shuffled_copy_of_the_log(spark, tmp_path):
+    service, given = FilmService(ModelLibrary(hand_written_catalogue(spark))), []
+    data, responses = str(tmp_path / "data"), str(tmp_path / "responses")
+    log = log_of(spark, "search_requests", [{"request_id": 1, "q": "bet"}] * 3)
+    log.write.parquet(table_path(data, "search_requests"))
+
+    def answer(batch):
+        given.append(batch.count())
+        return service.answer_searches(batch)
+
+    writer = answer_stream(read_stream(spark, data, "search_requests"), answer, responses, str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert given == [3] and tuples(spark.read.parquet(responses), "request_id") == [(1,)]
