@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from filmlake.llm.corpus import document_id, document_text, hash_bucket, most_fr
 from filmlake.llm.log_bilinear import END, UNSEEN, LogBilinear
 from filmlake.operators.bounded import fetch, small_table
 from filmlake.operators.joins import lookup
+from filmlake.storage import checkpoint
 
 SMOOTHING = 0.1
 FOLDS = 10
@@ -40,6 +42,7 @@ _SYMBOL = np.dtype("<u2")
 _MAX_HEAD_WORD_BYTES = 64
 _MAX_LANES = 2**14
 _ROWS_PER_BLOCK = 128
+_NORMALIZER_ROWS_PER_TASK = 512
 _SLICE_BYTES = 2**23
 _SYMBOL_SLICE_BYTES = 2**21
 _NETWORK_SCHEMA = "shape string, weights binary, squares binary"
@@ -321,17 +324,33 @@ def _train_round(model: LogBilinear, lanes: DataFrame, seed: int) -> LogBilinear
     return replace(model, weights=state[:, :-1].copy(), squares=state[:, -1].copy())
 
 
+def _shared_normalizers(spark: SparkSession, model: LogBilinear) -> list[Broadcast]:
+    """The model's ``log_normalizers`` in runs of rows. Tasks compute them, and the driver relays one at a time."""
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                logs = model.log_normalizers(slice(start, start + _NORMALIZER_ROWS_PER_TASK))
+                yield pa.record_batch({"rows": [len(logs)], "logs": [logs.tobytes()]})
+
+    tasks = math.ceil(model.previous_rows / _NORMALIZER_ROWS_PER_TASK)
+    starts = spark.range(0, model.previous_rows, _NORMALIZER_ROWS_PER_TASK, tasks)
+    runs = checkpoint(starts.mapInArrow(normalize, "rows bigint, logs binary")).toLocalIterator()
+    return [spark.sparkContext.broadcast(np.frombuffer(logs, np.float32).reshape(rows, -1)) for rows, logs in runs]
+
+
 def _score_symbols(encoded: DataFrame, model: LogBilinear, class_logs: np.ndarray) -> DataFrame:
     """The rows with ``symbol_logs`` in place of their symbols: the log10 probability of those, less ``class_logs``."""
-    normalizers = encoded.sparkSession.sparkContext.broadcast(model.log_normalizers())
+    shared = _shared_normalizers(encoded.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalizers = np.concatenate([run.value for run in shared])
         for batch in slices(batches, "symbols", _SYMBOL_SLICE_BYTES):
             symbols, offsets = unpack(batch["symbols"], _SYMBOL)
             unseen, unseen_offsets = flat_list(batch["unseen"])
             symbols = symbols.copy()
             symbols[np.repeat(offsets[:-1], np.diff(unseen_offsets)) + unseen.to_numpy()] = UNSEEN
-            logs = model.log_probabilities(symbols, offsets, normalizers.value) / math.log(10) - class_logs[symbols]
+            logs = model.log_probabilities(symbols, offsets, normalizers) / math.log(10) - class_logs[symbols]
             yield batch.drop_columns(["symbols", "unseen"]).append_column("symbol_logs", pa.array(sums(logs, offsets)))
 
     schema = encoded.drop("symbols", "unseen").withColumn("symbol_logs", F.lit(None).cast("double")).schema

@@ -42,11 +42,16 @@ class LogBilinear:
         weights[: len(counts), :-1] = np.random.default_rng(seed).normal(0, 0.1, (len(counts), width - 1))
         return cls(counts / counts.sum(), sizes, weights, np.ones(len(weights), np.float32))
 
+    @property
+    def previous_rows(self) -> int:
+        """How many rows stand for previous symbols, in ``weights`` as in ``log_normalizers``."""
+        return _context_rows(self.context_sizes[0], len(self.frequencies))
+
     @property
     def _first_rows(self) -> tuple[int, int]:
         """Where in ``weights`` the rows of previous symbols begin, and those of the symbols before them."""
         symbols = len(self.frequencies)
-        return symbols, symbols + _context_rows(self.context_sizes[0], symbols)
+        return symbols, symbols + self.previous_rows
 
     def copy(self) -> LogBilinear:
         """A model that learns apart from this one."""
@@ -62,14 +67,14 @@ class LogBilinear:
             groups = _BATCH // _GROUP if batch.shape[1] == _BATCH else batch.shape[1]
             self._step(batch, np.searchsorted(cumulative[:-1], random.random((groups, _NOISE_PER_GROUP))))
 
-    def log_normalizers(self) -> np.ndarray:
-        """The exact log of the softmax's denominator, for every pair of context rows.
+    def log_normalizers(self, rows: slice = slice(None)) -> np.ndarray:
+        """The exact log of the softmax's denominator, for every pair of context rows, or some ``rows`` of that table.
 
         A logit is a sum of one term per context symbol, so its exponential is a product, and the sums
         over all symbols for all pairs are one matrix product.
         """
         outputs, previous, earlier = np.split(self.weights, self._first_rows)
-        prior = (np.log(self.frequencies) + outputs[:, -1]).astype(np.float32)
+        previous, prior = previous[rows], (np.log(self.frequencies) + outputs[:, -1]).astype(np.float32)
         far, far_shifts = _shifted_exponentials(earlier[:, :-1] @ outputs[:, :-1].T)
         logs = np.empty((len(previous), len(earlier)), np.float32)
         for start in range(0, len(previous), _CONTEXTS_AT_ONCE):
